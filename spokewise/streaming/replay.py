@@ -1,0 +1,57 @@
+"""Run a streaming job over a stored table, by handing it the unchanged rows in several deliveries."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from spokewise.functions.clock import period_number
+from spokewise.sources.files import Files
+from spokewise.sources.scratch import new_folder
+from spokewise.sources.store import Store
+from spokewise.streaming.runner import StreamJob
+
+DEFAULT_DELIVERIES = 2
+
+
+def replay(
+    rows: DataFrame,
+    store: Store,
+    start: Callable[[StreamJob], StreamingQuery],
+    in_order_of: str | None = None,
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> None:
+    """Deliver `rows` to the job that `start` starts, which resumes for each delivery.
+
+    With `in_order_of`, deliveries follow that time column, and equal times stay together. Without
+    it they mix all times, as late data would. Each delivery appears at once, however many files
+    it has.
+    """
+    folder = new_folder(store.spark, "replay")
+    job = StreamJob(f"{folder}/inbox", store, f"{folder}/restart")
+    files = Files(store.spark, folder)
+    files.make_folder(job.source_dir)
+    delivery = _by_time(rows, in_order_of, deliveries) if in_order_of else _mixed(deliveries)
+    rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(
+        f"{folder}/waiting", partitionBy="delivery"
+    )
+    waiting = files.partitions(f"{folder}/waiting", "delivery")
+    if not waiting:
+        # A job must still publish its results once when there is nothing to deliver.
+        waiting = {"0": f"{folder}/nothing"}
+        rows.write.parquet(waiting["0"])
+    for number in sorted(waiting, key=int):
+        files.publish(waiting[number], f"{job.source_dir}/{number}")
+        start(job).awaitTermination()
+
+
+def _by_time(rows: DataFrame, time: str, deliveries: int) -> str:
+    """Split at quantiles of the time, so that deliveries are about equally large."""
+    second = period_number(time, 1)
+    shares = [step / deliveries for step in range(1, deliveries)]
+    cuts = rows.selectExpr(f"{second} AS second").approxQuantile("second", shares, 0.01)
+    return " + ".join(["0", *(f"int({second} > {int(cut)})" for cut in cuts)])
+
+
+def _mixed(deliveries: int) -> str:
+    return f"pmod(hash(*), {deliveries})"
