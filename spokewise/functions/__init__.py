@@ -1,13 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, so that it can be used in `selectExpr`,
-`where`, `F.expr` and SQL statements alike, and runs inside the JVM.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*texts: str) -> list[Column]:
-    """Turn expression texts into columns, for `agg` and `groupBy`, which take no text."""
-    return [F.expr(text) for text in texts]
+"""Column expressions that many jobs share. They use built-in functions only and stay in the JVM."""

@@ -1,49 +1,82 @@
-"""Arithmetic on zoneless UTC times that gives the same result in every session time zone."""
+"""Arithmetic on zoneless UTC times that gives the same result in every session time zone.
 
-from datetime import UTC, datetime
+Spark's `date_trunc`, `unix_micros` and `timestamp_seconds` pass through the session's zone, which
+shifts times or loses the hour that daylight saving skips. Intervals since 1970 do not.
+"""
 
-HOUR = 3600
-DAY = 24 * HOUR
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def moment(time: datetime) -> str:
-    """A time literal. A time without a zone is taken as UTC."""
+from spokewise.functions.columns import ColumnOrName, as_column, clamp, quotient
+
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
+HOURS_PER_WEEK = WEEK // HOUR
+
+_EPOCH = datetime(1970, 1, 1)
+# Longer than any calendar, yet short enough that subtracting it cannot overflow a timestamp.
+_LONGEST_LOOK_BACK_MICROS = 1e18
+
+
+def time_literal(time: datetime) -> Column:
+    """A constant time. One without a zone is taken as UTC."""
     if time.tzinfo:
         time = time.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{time.isoformat(' ')}'"
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def exact_seconds(interval: str) -> str:
-    """The length of an interval as a decimal, for sums that must keep every microsecond."""
-    return f"CAST({interval} AS DECIMAL(18, 6))"
+def micros(interval: Column) -> Column:
+    """The length of an interval in whole microseconds."""
+    return quotient(interval, F.lit(MICROSECOND))
 
 
-def seconds(interval: str) -> str:
-    """The length of an interval as a double."""
-    return f"CAST({exact_seconds(interval)} AS DOUBLE)"
+def seconds(interval: Column) -> Column:
+    """The length of an interval in seconds, with fractions."""
+    return micros(interval) / 1e6
 
 
-def from_posix(count: str) -> str:
+def from_posix(count: Column) -> Column:
     """The time that a number of POSIX seconds stands for."""
-    return f"timestampadd(SECOND, {count}, {EPOCH})"
+    return time_literal(_EPOCH) + count * F.lit(SECOND)
 
 
-def period_number(time: str, length: int) -> str:
-    """Which period of `length` seconds, counted from 1970, holds a time."""
-    return f"floor({seconds(f'{time} - {EPOCH}')} / {length})"
+def look_back(time: ColumnOrName, amount: ColumnOrName, unit: timedelta) -> Column:
+    """`time` minus a number of units, which may be fractional, negative or absurdly large."""
+    most = _LONGEST_LOOK_BACK_MICROS
+    length = clamp(as_column(amount) * (unit / MICROSECOND), -most, most)
+    return as_column(time) - F.rint(length).cast("bigint") * F.lit(MICROSECOND)
 
 
-def midnight(time: str) -> str:
-    """The start of the day of a time or date."""
-    return f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
+def period_start(time: ColumnOrName, length: timedelta) -> Column:
+    """The start of the hour, day or other period, counted from 1970, that holds a time."""
+    time = as_column(time)
+    into_period = F.pmod(micros(time - time_literal(_EPOCH)), F.lit(length // MICROSECOND))
+    return time - into_period * F.lit(MICROSECOND)
 
 
-def hour_start(time: str) -> str:
-    """The start of the clock hour of a time."""
-    return f"timestampadd(HOUR, hour({time}), {midnight(time)})"
+def time_steps(first: Column, last: Column, step: timedelta) -> Column:
+    """The array of times from `first` up to `last`, which must not lie before it."""
+    counts = F.sequence(F.lit(0), quotient(last - first, F.lit(step)))
+    return F.transform(counts, lambda count: first + count * F.lit(step))
 
 
-def hour_of_week(time: str) -> str:
+def date_of(time: ColumnOrName) -> Column:
+    """The UTC date of a time."""
+    return as_column(time).cast("date")
+
+
+def hour_of_week(time: ColumnOrName) -> Column:
     """0 for the first hour of Monday, up to 167 for the last hour of Sunday."""
-    return f"(weekday({time}) * 24 + hour({time}))"
+    return F.weekday(time) * 24 + F.hour(time)
+
+
+def sun_time(time: ColumnOrName, lon: ColumnOrName) -> Column:
+    """Local time by the sun, which makes the days of towns all over the world comparable."""
+    degrees_east = F.pmod(as_column(lon).cast("double") + 180, F.lit(360)) - 180
+    return as_column(time) + degrees_east * F.lit(DAY / 360)

@@ -4,57 +4,65 @@ Spark's casts alone are too forgiving for a load: they take 'NaN' and '1f' as nu
 year as a time. Each conversion therefore checks the spelling first.
 """
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from spokewise.functions.clock import from_posix
+from spokewise.functions.columns import ColumnOrName, as_column
 
 # Accepted spellings, apart from spaces at both ends.
-_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_INTEGER = r"[+-]?[0-9]+"
-_TRUE = r"(?i:true|t|yes|y|on|1)"
-_FALSE = r"(?i:false|f|no|n|off|0)"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"[+-]?[0-9]++"
 _POSIX_SECONDS = r"[0-9]{1,10}"
 _DATE_AND_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TRUE = ("true", "t", "yes", "y", "on", "1")
+_FALSE = ("false", "f", "no", "n", "off", "0")
 
 
-def _spelled(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^ *{pattern} *\z'"
+def _is_spelled(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^ *+{pattern} *+\z")
 
 
-def _cast(text: str, pattern: str, kind: str) -> str:
-    return f"CASE WHEN {_spelled(text, pattern)} THEN try_cast({text} AS {kind}) END"
+def _cast_if_spelled(text: ColumnOrName, pattern: str, kind: str) -> Column:
+    text = as_column(text)
+    return F.when(_is_spelled(text, pattern), text.try_cast(kind))
 
 
-def to_number(text: str, kind: str = "double") -> str:
+def to_number(text: ColumnOrName, kind: str = "double") -> Column:
     """A decimal number that is finite as a `kind`, which is 'float' or 'double'."""
-    value = f"try_cast({text} AS {kind})"
-    finite = f"abs({value}) < CAST('Infinity' AS {kind})"
-    return f"CASE WHEN {_spelled(text, _NUMBER)} AND {finite} THEN {value} END"
+    text = as_column(text)
+    value = text.try_cast(kind)
+    return F.when(_is_spelled(text, _NUMBER) & (F.abs(value) < math.inf), value)
 
 
-def to_int(text: str) -> str:
+def to_int(text: ColumnOrName) -> Column:
     """A whole number within 32 bits."""
-    return _cast(text, _INTEGER, "int")
+    return _cast_if_spelled(text, _INTEGER, "int")
 
 
-def to_boolean(text: str) -> str:
+def to_boolean(text: ColumnOrName) -> Column:
     """A truth value in any of its usual spellings."""
-    return f"CASE WHEN {_spelled(text, _FALSE)} THEN false WHEN {_spelled(text, _TRUE)} THEN true END"
+    word = F.lower(F.trim(text))
+    return F.when(word.isin(*_FALSE), False).when(word.isin(*_TRUE), True)
 
 
-def to_posix_time(text: str) -> str:
+def to_posix_time(text: ColumnOrName) -> Column:
     """A time written as POSIX seconds; milliseconds have too many digits and are refused."""
-    return from_posix(_cast(text, _POSIX_SECONDS, "bigint"))
+    return from_posix(_cast_if_spelled(text, _POSIX_SECONDS, "bigint"))
 
 
-def to_calendar_time(text: str) -> str:
+def to_calendar_time(text: ColumnOrName) -> Column:
     """An existing time written as `yyyy-MM-dd HH:mm:ss`."""
-    return _cast(text, _DATE_AND_TIME, "timestamp_ntz")
+    return _cast_if_spelled(text, _DATE_AND_TIME, "timestamp_ntz")
 
 
-def convert(text: str, kind: str, *, posix_times: bool = False) -> str:
+def convert(text: ColumnOrName, kind: str, *, posix_times: bool = False) -> Column:
     """Convert text to any column type of the staging table."""
     match kind:
         case "string":
-            return text
+            return as_column(text)
         case "float" | "double":
             return to_number(text, kind)
         case "int":

@@ -1,25 +1,33 @@
 """How times and durations are written in exported records."""
 
-from spokewise.functions.clock import DAY, HOUR
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from spokewise.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, SECOND, date_of
+from spokewise.functions.columns import ColumnOrName, as_column, quotient
 
-def http_date(time: str) -> str:
+
+def http_date(time: ColumnOrName) -> Column:
     """A time as in HTTP headers, such as 'Sun, 01 Jun 2025 07:03:04 GMT'."""
-    day = f"date_format(CAST({time} AS DATE), 'EEE, dd MMM yyyy')"
-    clock = f"format_string(' %02d:%02d:%02d GMT', hour({time}), minute({time}), second({time}))"
-    return f"concat({day}, {clock})"
+    day = F.date_format(date_of(time), "EEE, dd MMM yyyy ")
+    clock = F.substring(F.substring_index(as_column(time).cast("string"), " ", -1), 1, 8)
+    return F.concat(day, clock, F.lit(" GMT"))
 
 
-def duration_text(exact_seconds: str) -> str:
-    """Decimal seconds as '0:02:10', '1 day, 3:00:00' or '-1 day, 23:59:50'; 'None' for null."""
-    whole = f"CAST(floor({exact_seconds}) AS BIGINT)"
-    micros = f"CAST(({exact_seconds} - {whole}) * 1000000 AS BIGINT)"
-    in_day = f"pmod({whole}, {DAY})"
-    days = f"(({whole} - {in_day}) DIV {DAY})"
-    return f"""
-        CASE WHEN {exact_seconds} IS NULL THEN 'None' ELSE concat(
-            CASE abs({days}) WHEN 0 THEN '' WHEN 1 THEN {days} || ' day, '
-                 ELSE {days} || ' days, ' END,
-            format_string('%d:%02d:%02d', {in_day} DIV {HOUR}, {in_day} DIV 60 % 60, {in_day} % 60),
-            if({micros} = 0, '', format_string('.%06d', {micros}))
-        ) END"""
+def duration_text(total_micros: ColumnOrName) -> Column:
+    """Microseconds as '0:02:10', '1 day, 3:00:00' or '-1 day, 23:59:50'; 'None' for null."""
+    total_micros = as_column(total_micros)
+    in_day = F.pmod(total_micros, F.lit(DAY // MICROSECOND)).cast("bigint")
+    days = quotient(total_micros - in_day, DAY // MICROSECOND)
+    hours, minutes, seconds = (
+        quotient(in_day, unit // MICROSECOND) for unit in (HOUR, MINUTE, SECOND)
+    )
+    fraction = in_day % (SECOND // MICROSECOND)
+    day_word = F.when(F.abs(days) == 1, "day").otherwise("days")
+    text = F.concat_ws(
+        "",
+        F.when(days != 0, F.format_string("%d %s, ", days, day_word)),
+        F.format_string("%d:%02d:%02d", hours, minutes % 60, seconds % 60),
+        F.when(fraction != 0, F.format_string(".%06d", fraction)),
+    )
+    return F.when(total_micros.isNull(), "None").otherwise(text)

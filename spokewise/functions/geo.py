@@ -3,110 +3,132 @@
 import math
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from spokewise.functions.columns import ColumnOrName, as_column, clamp
 
 # A degree of arc is 60 minutes of 1.1515 statute miles; the other units follow from the mile.
 MILES_PER_DEGREE = 60 * 1.1515
 KM_PER_MILE = 1.609344
 NAUTICAL_MILES_PER_MILE = 0.8684
 
-KM_PER_DEGREE = MILES_PER_DEGREE * KM_PER_MILE
-EARTH_RADIUS_METERS = math.degrees(KM_PER_DEGREE * 1000)
+METERS_PER_DEGREE = MILES_PER_DEGREE * KM_PER_MILE * 1000
+EARTH_RADIUS_METERS = math.degrees(METERS_PER_DEGREE)
 
 # Map cells are a hundredth of a degree wide and high.
 CELLS_PER_DEGREE = 100
 
+AXES = ("x", "y", "z")
+
+
+def _as_double(column: ColumnOrName) -> Column:
+    return as_column(column).cast("double")
 
-def miles(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+
+def miles(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """Great-circle miles by the spherical law of cosines; null if any coordinate is null."""
-    north1, north2 = f"radians({lat1})", f"radians({lat2})"
-    apart = f"radians(CAST({lon1} AS DOUBLE) - {lon2})"
-    cosine = f"sin({north1}) * sin({north2}) + cos({north1}) * cos({north2}) * cos({apart})"
-    # `least` and `greatest` skip nulls, so a missing coordinate must not get as far as them.
-    offset = f"abs(CAST({lat1} AS DOUBLE) - {lat2}) + abs(CAST({lon1} AS DOUBLE) - {lon2})"
-    arc = f"degrees(acos(greatest(-1D, least(1D, {cosine}))))"
-    return f"CASE WHEN {offset} > 0 THEN {arc} * {MILES_PER_DEGREE}D WHEN {offset} = 0 THEN 0D END"
+    lat1, lon1, lat2, lon2 = map(_as_double, (lat1, lon1, lat2, lon2))
+    north1, north2, apart = F.radians(lat1), F.radians(lat2), F.radians(lon1 - lon2)
+    cosine = F.sin(north1) * F.sin(north2) + F.cos(north1) * F.cos(north2) * F.cos(apart)
+    arc = F.degrees(F.acos(clamp(cosine, -1.0, 1.0)))
+    # Rounding would put equal points up to 10 cm apart. A null offset meets neither case.
+    offset = F.abs(lat1 - lat2) + F.abs(apart)
+    return F.when(offset > 0, arc * MILES_PER_DEGREE).when(offset == 0, 0.0)
 
 
-def km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """Great-circle kilometres."""
-    return f"({miles(lat1, lon1, lat2, lon2)} * {KM_PER_MILE}D)"
+    return miles(lat1, lon1, lat2, lon2) * KM_PER_MILE
 
 
-def meters(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def meters(
+    lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName
+) -> Column:
     """Great-circle metres."""
-    return f"({km(lat1, lon1, lat2, lon2)} * 1000)"
+    return km(lat1, lon1, lat2, lon2) * 1000
 
 
-def register_distance_function(spark: SparkSession, name: str = "calculate_distance") -> None:
-    """Offer `name(lat1, lon1, lat2, lon2, unit)` to SQL users of this session.
+def register_distance_function(spark: SparkSession) -> None:
+    """Offer `calculate_distance(lat1, lon1, lat2, lon2, unit)` to SQL users of this session.
 
     The unit is 'K' for kilometres, 'N' for nautical miles, and anything else for miles. Spark
-    inlines the body, so the function costs no more than the expression.
+    inlines the body, so the function costs no more than `miles`, which it equals.
     """
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        CREATE OR REPLACE TEMPORARY FUNCTION calculate_distance(
             lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE, unit STRING) RETURNS DOUBLE
-        RETURN {miles("lat1", "lon1", "lat2", "lon2")} * CASE unit
-            WHEN 'K' THEN {KM_PER_MILE}D WHEN 'N' THEN {NAUTICAL_MILES_PER_MILE}D ELSE 1D END""")
-
-
-def has_fix(lat: str, lon: str) -> str:
+        RETURN CASE
+            WHEN lat1 + lon1 + lat2 + lon2 IS NULL THEN NULL
+            WHEN lat1 = lat2 AND lon1 = lon2 THEN 0D
+            ELSE {MILES_PER_DEGREE}D * degrees(acos(greatest(-1D, least(1D,
+                sin(radians(lat1)) * sin(radians(lat2))
+                + cos(radians(lat1)) * cos(radians(lat2)) * cos(radians(lon1 - lon2))))))
+        END * CASE unit
+            WHEN 'K' THEN {KM_PER_MILE}D WHEN 'N' THEN {NAUTICAL_MILES_PER_MILE}D ELSE 1D
+        END""")
+
+
+def has_fix(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     """Whether a position is real: trackers without a satellite fix send (0, 0)."""
-    return f"({lat} IS NOT NULL AND {lon} IS NOT NULL AND ({lat} != 0 OR {lon} != 0))"
+    lat, lon = as_column(lat), as_column(lon)
+    return lat.isNotNull() & lon.isNotNull() & ((lat != 0) | (lon != 0))
 
 
-def map_cell(degrees: str) -> str:
+def map_cell(degrees: ColumnOrName) -> Column:
     """The map cell index of a latitude or longitude."""
-    return f"floor({CELLS_PER_DEGREE} * CAST({degrees} AS DOUBLE))"
+    return F.floor(_as_double(degrees) * CELLS_PER_DEGREE)
 
 
-def cell_centre(index: str) -> str:
+def cell_centre(index: ColumnOrName) -> Column:
     """The latitude or longitude in the middle of a map cell."""
-    return f"(({index} + 0.5D) / {CELLS_PER_DEGREE})"
+    return (as_column(index) + 0.5) / CELLS_PER_DEGREE
 
 
-def in_space(lat: str, lon: str) -> dict[str, str]:
-    """A position as x, y and z metres from the centre of the earth.
+def in_space(lat: ColumnOrName, lon: ColumnOrName, prefix: str = "") -> dict[str, Column]:
+    """A position as the columns `x`, `y` and `z`, in metres from the centre of the earth.
 
     Straight lines between such points order like great-circle distances, with no special cases at
     the poles or at longitude 180.
     """
-    radius = f"{EARTH_RADIUS_METERS}D"
+    north, east = F.radians(lat), F.radians(lon)
+    from_axis = F.cos(north) * EARTH_RADIUS_METERS
     return {
-        "x": f"({radius} * cos(radians({lat})) * cos(radians({lon})))",
-        "y": f"({radius} * cos(radians({lat})) * sin(radians({lon})))",
-        "z": f"({radius} * sin(radians({lat})))",
+        f"{prefix}x": from_axis * F.cos(east),
+        f"{prefix}y": from_axis * F.sin(east),
+        f"{prefix}z": F.sin(north) * EARTH_RADIUS_METERS,
     }
 
 
-def chord(arc_meters: str) -> str:
+def chord(arc_meters: ColumnOrName) -> Column:
     """The straight-line length that spans a great-circle distance."""
-    diameter = f"{2 * EARTH_RADIUS_METERS}D"
-    return f"({diameter} * sin(least({arc_meters} / {diameter}, pi() / 2)))"
+    diameter = 2 * EARTH_RADIUS_METERS
+    return F.sin(F.least(as_column(arc_meters) / diameter, F.lit(math.pi / 2))) * diameter
 
 
-def hilbert_index(lat: str, lon: str, bits: int = 22) -> str:
+def hilbert_index(lat: ColumnOrName, lon: ColumnOrName, bits: int = 22) -> Column:
     """A position's place on a Hilbert curve over the map; near places mean near positions."""
-    side = 2**bits
-    start = ", ".join(
-        f"pmod(floor(({degrees} + 180D) / 360 * {side}), {side}) AS {axis}"
-        for axis, degrees in (("x", lon), ("y", lat))
-    )
-    east, north = "(getbit(s.x, bit) = 1)", "(getbit(s.y, bit) = 1)"
-    # Each bit picks a quadrant; the two southern ones are mirrored so that the curve stays whole.
-    step = f"""CASE
-        WHEN {north} THEN struct(s.x AS x, s.y AS y, 4 * s.place + if({east}, 2, 1) AS place)
-        WHEN {east} THEN struct(~s.y AS x, ~s.x AS y, 4 * s.place + 3 AS place)
-        ELSE struct(s.y AS x, s.x AS y, 4 * s.place AS place) END"""
-    first = f"struct({start}, 0L AS place)"
-    return f"aggregate(sequence({bits - 1}, 0), {first}, (s, bit) -> {step}).place"
+
+    def state(x: Column, y: Column, place: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"), place.alias("place"))
+
+    def enter_quadrant(at: Column, bit: Column) -> Column:
+        # The two southern quadrants are mirrored so that the curve stays in one piece.
+        east, north = F.getbit(at.x, bit), F.getbit(at.y, bit)
+        return (
+            F.when(north == 1, state(at.x, at.y, at.place * 4 + 1 + east))
+            .when(east == 1, state(F.bitwise_not(at.y), F.bitwise_not(at.x), at.place * 4 + 3))
+            .otherwise(state(at.y, at.x, at.place * 4))
+        )
+
+    x, y = (F.floor((_as_double(degrees) + 180) / 360 * 2**bits) for degrees in (lon, lat))
+    high_to_low = F.sequence(F.lit(bits - 1), F.lit(0))
+    return F.aggregate(high_to_low, state(x, y, F.lit(0).cast("bigint")), enter_quadrant).place
 
 
 def meters_between(places: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The great-circle metres between two small arrays of (lat, lon) rows, inside a task."""
     (lat1, lon1), (lat2, lon2) = np.radians(places).T[:, :, None], np.radians(others).T
-    haversine = (
-        np.sin((lat1 - lat2) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon1 - lon2) / 2) ** 2
-    )
+    along, across = np.sin((lat1 - lat2) / 2) ** 2, np.sin((lon1 - lon2) / 2) ** 2
+    haversine = along + np.cos(lat1) * np.cos(lat2) * across
     return 2 * EARTH_RADIUS_METERS * np.arcsin(np.sqrt(haversine.clip(0, 1)))

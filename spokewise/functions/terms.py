@@ -1,38 +1,60 @@
 """The business terms that many jobs share, as expressions over the standard columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from spokewise.functions.clock import seconds
 from spokewise.functions.geo import has_fix, km
 
-# Bikes and staged rows. A null flag meets none of these conditions.
-IS_AVAILABLE = "(NOT is_reserved AND NOT is_disabled)"
-IS_RENTABLE = f"(is_free AND {IS_AVAILABLE})"
 LOW_RANGE_METERS = 5000
+TRIP_ENDS = ("start_lat", "start_lon", "end_lat", "end_lon")
+
+
+def is_available() -> Column:
+    """A listed bike is neither reserved nor disabled. A null flag does not count as false."""
+    return ~F.col("is_reserved") & ~F.col("is_disabled")
+
+
+def is_rentable() -> Column:
+    """A stored bike is free and available."""
+    return F.col("is_free") & is_available()
+
+
+def is_low(range_column: str = "current_range_meters") -> Column:
+    """A battery is nearly empty. Bikes without a motor report a range of 0."""
+    return F.col(range_column).between(1, LOW_RANGE_METERS - 1)
+
+
+def is_closed() -> Column:
+    """A trip has ended."""
+    return F.isnotnull("end_time")
+
+
+def runs_forward() -> Column:
+    """A trip ends after it starts, which a faulty bike clock can prevent."""
+    return F.col("end_time") > F.col("start_time")
+
+
+def is_located() -> Column:
+    """A trip is closed, and both of its ends are real positions."""
+    return is_closed() & has_fix("start_lat", "start_lon") & has_fix("end_lat", "end_lon")
 
 
-def is_low(range_meters: str) -> str:
-    """Whether a battery is nearly empty. Bikes without a motor report a range of 0."""
-    return f"({range_meters} > 0 AND {range_meters} < {LOW_RANGE_METERS})"
+def trip_km() -> Column:
+    """The straight-line length of a trip; null without an end position."""
+    return km(*TRIP_ENDS)
 
 
-# Trips.
-IS_CLOSED = "end_time IS NOT NULL"
-RUNS_FORWARD = "end_time > start_time"
-IS_LOCATED = (
-    f"({IS_CLOSED} AND {has_fix('start_lat', 'start_lon')} AND {has_fix('end_lat', 'end_lon')})"
-)
-TRIP_KM = km("start_lat", "start_lon", "end_lat", "end_lon")
-TRIP_SECONDS = seconds("end_time - start_time")
+def trip_seconds() -> Column:
+    """The duration of a trip, negative if so; null while it is open."""
+    return seconds(F.col("end_time") - F.col("start_time"))
 
-# Window frames.
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def trip_totals() -> list[Column]:
+    """The aggregates `total_seconds` and `total_distance` over trips."""
+    return [F.sum(trip_seconds()).alias("total_seconds"), F.sum(trip_km()).alias("total_distance")]
 
-def over_bike(order: str = "", frame: str = "") -> str:
-    """A window over one bike's rows.
 
-    A bike has at most one row or trip per snapshot, so this window grows with the length of the
-    history and not with the size of a system.
-    """
-    ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY system_id, bike_id {ordering} {frame})"
+def added_up(*subtotals: str) -> list[Column]:
+    """Aggregates that sum columns of subtotals under their own names."""
+    return [F.sum(column).alias(column) for column in subtotals]

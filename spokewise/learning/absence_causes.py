@@ -1,25 +1,20 @@
-"""Tell rentals from repairs, van moves and feed flicker. Nobody labels absences, so they are
-clustered, and each cluster is named after the textbook case that its centre resembles most."""
+"""Tell rentals from repairs, van moves and feed flicker.
+
+Nobody labels absences, so they are clustered, and each cluster is named after the textbook case
+that its centre resembles most.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.geo import has_fix, meters
+from spokewise.functions.columns import clamp
+from spokewise.functions.geo import has_fix
 from spokewise.learning.common import with_features, with_named_groups
-from spokewise.model import BIKE_KEY
-from spokewise.operators.timeline import departures
+from spokewise.operators.history import absences
 from spokewise.sources.scratch import checkpointed
 
-_MOVED = "least(coalesce(moved_meters, range_drop) / 200, 1)"
-# Each sign runs from 0 to 1. A bike without a motor is taken as ridden if it moved.
-_SIGNS = {
-    "moved": _MOVED,
-    "drained": f"if(has_motor, range_drop / 200, {_MOVED})",
-    "recharged": "-range_drop / 5000",
-    "disabled": "int(was_disabled)",
-    "long": "log2(missed_snapshots) / 4",
-}
+_SIGNS = ("moved", "drained", "recharged", "disabled", "long")
 _TEXTBOOK_CASES = (
     ("rental", (1, 1, 0, 0, 0.1)),
     ("rental", (0, 1, 0, 0, 0.1)),
@@ -29,37 +24,53 @@ _TEXTBOOK_CASES = (
     ("flicker", (0, 0, 0, 0, 0)),
     ("flicker", (0, 0, 0, 1, 0)),
 )
-
-
-def _cause_of(centre: np.ndarray) -> str:
-    return min(_TEXTBOOK_CASES, key=lambda case: np.linalg.norm(centre - case[1]))[0]
+# From these values on, a sign counts in full.
+_CLEAR_MOVE_METERS = 200
+_CLEAR_RECHARGE_METERS = 5000
+_LONG_ABSENCE_SNAPSHOTS = 16.0
 
 
 def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
     """Every absence with its learnt group and likely `cause`; 'still_away' if it has not ended."""
-    located = f"{has_fix('lat', 'lon')} AND {has_fix('back_lat', 'back_lon')}"
-    absences = checkpointed(
-        departures(rows, "system_update_time", "lat", "lon", "current_range_meters").selectExpr(
-            *BIKE_KEY,
-            "system_update_time AS last_seen",
-            "back_system_update_time AS back_at",
-            "coalesce(back_seq - 1, last_seq) - seq AS missed_snapshots",
-            f"if({located}, {meters('lat', 'lon', 'back_lat', 'back_lon')}, NULL) AS moved_meters",
-            "bigint(current_range_meters) - back_current_range_meters AS range_drop",
-            "is_disabled AS was_disabled",
-            "current_range_meters > 0 AS has_motor",
+    described = checkpointed(
+        absences(
+            rows,
+            F.col("is_disabled").alias("was_disabled"),
+            (F.col("current_range_meters") > 0).alias("has_motor"),
+            (has_fix("lat", "lon") & has_fix("back_lat", "back_lon")).alias("is_located"),
         )
     )
-    signs = [f"round(greatest(0D, least({value}, 1D)), 1) AS {name}" for name, value in _SIGNS.items()]
-    ended = absences.where("back_at IS NOT NULL").selectExpr("*", *signs)
+    ended = described.where("back_at IS NOT NULL").withColumns(_signs())
     # The square root keeps the many rentals from taking all the groups from the rare causes.
-    patterns = checkpointed(ended.groupBy(*_SIGNS).agg(*exprs("sqrt(count(*)) AS weight")))
+    patterns = checkpointed(ended.groupBy(*_SIGNS).agg(F.sqrt(F.count("*")).alias("weight")))
     grouped = with_named_groups(
-        with_features(ended, _SIGNS), with_features(patterns, _SIGNS), group_count, _cause_of, "cause"
+        with_features(ended, _SIGNS), with_features(patterns, _SIGNS), group_count, _cause, "cause"
     )
-    open_ended = absences.where("back_at IS NULL").selectExpr("*", "'still_away' AS cause")
+    open_ended = described.where("back_at IS NULL").withColumn("cause", F.lit("still_away"))
     return (
-        grouped.select(*absences.columns, "group_number", "cause")
+        grouped.select(*described.columns, "group_number", "cause")
         .unionByName(open_ended, allowMissingColumns=True)
-        .drop("has_motor")
+        .drop("has_motor", "is_located")
     )
+
+
+def _signs() -> dict[str, Column]:
+    """Each sign in tenths from 0 to 1, so that there are few different patterns to cluster.
+
+    A bike without a motor counts as ridden if it moved, and one without a position as moved if it
+    lost range.
+    """
+    drained = F.col("range_drop") / _CLEAR_MOVE_METERS
+    moved = F.when(F.col("is_located"), F.col("moved_meters") / _CLEAR_MOVE_METERS).otherwise(drained)
+    strengths = (
+        moved,
+        F.when(F.col("has_motor"), drained).otherwise(moved),
+        -F.col("range_drop") / _CLEAR_RECHARGE_METERS,
+        F.col("was_disabled").cast("double"),
+        F.log(_LONG_ABSENCE_SNAPSHOTS, "missed_snapshots"),
+    )
+    return {sign: F.round(clamp(value, 0.0, 1.0), 1) for sign, value in zip(_SIGNS, strengths)}
+
+
+def _cause(centre: np.ndarray) -> str:
+    return min(_TEXTBOOK_CASES, key=lambda case: np.linalg.norm(centre - case[1]))[0]

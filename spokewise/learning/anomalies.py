@@ -2,32 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import moment, seconds
+from spokewise.functions.clock import seconds, time_literal
+from spokewise.functions.columns import each_row, total_of
 from spokewise.functions.geo import map_cell
-from spokewise.functions.terms import IS_CLOSED, IS_LOCATED, TRIP_KM
+from spokewise.functions.terms import is_closed, is_located, runs_forward, trip_km
 from spokewise.model import BIKE_KEY, TRIPS
-from spokewise.operators.skew import salted_join
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
 # Compared with the median and quartiles of the system's trips by the same kind of vehicle.
-_MEASURES = {
-    "duration": "ln(greatest(seconds, 0) + 60) + 0 * seconds",
-    "distance": "ln(km + 1)",
-    "speed": "ln(3600 * km / greatest(seconds, 1) + 5)",
-}
+_MEASURES = ("duration", "distance", "speed")
 # Compared with how often the system's trips have the same value.
-_CATEGORIES = {
-    "start_place": f"array({map_cell('start_lat')}, {map_cell('start_lon')})",
-    "end_place": f"array({map_cell('coalesce(end_lat, start_lat)')},"
-    f" {map_cell('coalesce(end_lon, start_lon)')})",
-    "start_hour": "hour(start_time)",
-}
+_CATEGORIES = ("start_place", "end_place", "start_hour")
+
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _LEAST_DEVIATION = 0.1
-_TRACKER_FAULT_SURPRISE = 15
+_DEGREES_OF_FREEDOM = 8
+_TRACKER_FAULT_SURPRISE = 15.0
 
 
 def anomaly_scores(trips: DataFrame, bikes: DataFrame, now: datetime) -> DataFrame:
@@ -36,59 +30,65 @@ def anomaly_scores(trips: DataFrame, bikes: DataFrame, now: datetime) -> DataFra
     A trip that is still open while its bike is away counts as lasting until `now`, so a stolen
     bike climbs the list as time passes.
     """
-    lasts_until = f"coalesce(end_time, if(NOT is_free AND last_reported <= start_time, {moment(now)}, NULL))"
-    described = checkpointed(
-        trips.join(
-            bikes.select(*BIKE_KEY, "vehicle_type_id", "is_free", "last_reported"),
-            list(BIKE_KEY),
-            "left",
-        )
-        .selectExpr(
-            "*",
-            f"if({IS_LOCATED}, {TRIP_KM}, NULL) AS km",
-            f"{seconds(f'{lasts_until} - start_time')} AS seconds",
-        )
-        .selectExpr(
-            *TRIPS.key,
-            "coalesce(vehicle_type_id, '') AS vehicle",
-            f"{IS_CLOSED} AND (NOT {IS_LOCATED} OR seconds <= 0) AS is_faulty",
-            *(f"{value} AS {name}" for name, value in (_MEASURES | _CATEGORIES).items()),
-        )
-    )
-    norms = described.groupBy("system_id", "vehicle").agg(
-        *exprs(*(f"approx_percentile({m}, array(.25D, .5D, .75D), 500) AS {m}_q" for m in _MEASURES))
-    )
-    scored = salted_join(described, norms, ["system_id", "vehicle"], ["bike_id"])
+    described = checkpointed(_described(trips, bikes, now))
+    quartiles = (F.approx_percentile(m, [0.25, 0.5, 0.75], 500).alias(f"{m}_norm") for m in _MEASURES)
+    norms = checkpointed(described.groupBy("system_id", "vehicle").agg(*quartiles))
+    scored = join_lookup(described, norms, ["system_id", "vehicle"], spread_by=TRIPS.key)
+    rarities = _rarities(described)
     for category in _CATEGORIES:
-        scored = scored.join(_rarity(described, category), ["system_id", category])
+        own = rarities.where(F.col("category") == category).select(
+            "system_id", F.col("value").alias(category), F.col("rarity").alias(f"{category}_rarity")
+        )
+        scored = join_lookup(scored, own, ["system_id", category], spread_by=TRIPS.key)
     surprises = {
-        "tracker_fault": f"if(is_faulty, {_TRACKER_FAULT_SURPRISE}D, 0D)",
+        "tracker_fault": F.when(F.col("is_faulty"), _TRACKER_FAULT_SURPRISE).otherwise(0.0),
         **{measure: _deviation_surprise(measure) for measure in _MEASURES},
-        **{category: f"{category}_rarity" for category in _CATEGORIES},
+        **{category: F.col(f"{category}_rarity") for category in _CATEGORIES},
     }
-    labelled = ", ".join(f"struct(by_{name} AS nats, '{name}' AS name)" for name in surprises)
-    return scored.selectExpr(
-        *TRIPS.key, *(f"{nats} AS by_{name}" for name, nats in surprises.items())
-    ).selectExpr(
+    named = (F.struct(F.col(name).alias("nats"), F.lit(name).alias("reason")) for name in surprises)
+    return scored.withColumns(surprises).select(
+        *TRIPS.key,
+        total_of(map(F.col, surprises)).alias("anomaly_score"),
+        F.greatest(*named).reason.alias("main_reason"),
+    )
+
+
+def _described(trips: DataFrame, bikes: DataFrame, now: datetime) -> DataFrame:
+    is_still_out = ~F.col("is_free") & (F.col("last_reported") <= F.col("start_time"))
+    lasts_until = F.coalesce("end_time", F.when(is_still_out, time_literal(now)))
+    elapsed = seconds(lasts_until - F.col("start_time"))
+    hours, km = F.when(elapsed > 0, elapsed / 3600), F.when(is_located(), trip_km())
+    end = F.coalesce("end_lat", "start_lat"), F.coalesce("end_lon", "start_lon")
+    states = bikes.select(*BIKE_KEY, "vehicle_type_id", "is_free", "last_reported")
+    # The offsets keep the logarithms from making much of very short, near or slow trips.
+    return trips.join(states, [*BIKE_KEY], "left").select(
         *TRIPS.key,
-        f"{' + '.join(f'by_{name}' for name in surprises)} AS anomaly_score",
-        f"greatest({labelled}).name AS main_reason",
+        F.coalesce("vehicle_type_id", F.lit("")).alias("vehicle"),
+        (is_closed() & ~(is_located() & runs_forward())).alias("is_faulty"),
+        F.log(hours * 60 + 1).alias("duration"),
+        F.log(km + 1).alias("distance"),
+        F.log(km / hours + 5).alias("speed"),
+        F.xxhash64(map_cell("start_lat"), map_cell("start_lon")).alias("start_place"),
+        F.xxhash64(*map(map_cell, end)).alias("end_place"),
+        F.hour("start_time").cast("bigint").alias("start_hour"),
     )
 
 
-def _deviation_surprise(measure: str) -> str:
-    """The log-likelihood lost against the median, under Student's t with 8 degrees of freedom."""
-    spread = f"({measure}_q[2] - {measure}_q[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}D"
-    deviations = f"({measure} - {measure}_q[1]) / greatest({spread}, {_LEAST_DEVIATION}D)"
-    return f"coalesce(4.5D * ln(1 + pow({deviations}, 2) / 8), 0D)"
+def _deviation_surprise(measure: str) -> Column:
+    """The log-likelihood lost against the median, under Student's t distribution."""
+    lower, median, upper = (F.col(f"{measure}_norm")[place] for place in range(3))
+    deviation = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_LEAST_DEVIATION))
+    squared = F.pow((F.col(measure) - median) / deviation, 2)
+    return F.zeroifnull(F.log1p(squared / _DEGREES_OF_FREEDOM) * (_DEGREES_OF_FREEDOM + 1) / 2)
 
 
-def _rarity(described: DataFrame, category: str) -> DataFrame:
-    """How much rarer each value is than that of a typical trip of the system, in nats."""
-    system = "OVER (PARTITION BY system_id)"
-    typical = f"sum(count * ln(count)) {system} / sum(count) {system}"
-    return (
-        described.groupBy("system_id", category)
-        .count()
-        .selectExpr("system_id", category, f"greatest({typical} - ln(count), 0D) AS {category}_rarity")
+def _rarities(described: DataFrame) -> DataFrame:
+    """How much rarer each value of a category is than that of the system's typical trip, in nats."""
+    values = each_row(("category", "value"), *((F.lit(name), name) for name in _CATEGORIES))
+    group = ["system_id", "category"]
+    counts = checkpointed(described.select("system_id", values).groupBy(*group, "value").count())
+    mean_log_count = F.sum(F.col("count") * F.log("count")) / F.sum("count")
+    typical = checkpointed(counts.groupBy(*group).agg(mean_log_count.alias("typical")))
+    return join_lookup(counts, typical, group, spread_by=["value"]).withColumn(
+        "rarity", F.greatest(F.col("typical") - F.log("count"), F.lit(0.0))
     )

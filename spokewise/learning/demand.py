@@ -5,57 +5,52 @@ refined in steps: by hour of the day, by that hour on workdays or weekends, and
 of the week. Each step moves the rate as far as its own counts justify (a gamma-Poisson update).
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, moment
-from spokewise.operators.usage import HOURS_PER_WEEK
+from spokewise.functions.clock import HOUR, HOURS_PER_WEEK, WEEK, hour_of_week, time_literal
+from spokewise.operators.usage import for_every_hour_of_week
 
-# The hours that each step pools, and how many trips it takes to be trusted half.
+# What the hours that each step pools have in common, and how many trips earn it half the trust.
 _STEPS = (
-    ("hour(hour_start)", 2),
-    ("hour(hour_start), weekday(hour_start) < 5", 8),
-    ("hour_start", 40),
+    (["hour_of_day"], 2),
+    (["hour_of_day", "is_workday"], 8),
+    (["hour_of_week"], 40),
 )
 
 
 def forecast_week(trips: DataFrame, week_start: datetime, training_weeks: int = 2) -> DataFrame:
     """Each hour of a week with `predicted_trips`, learnt only from the weeks before it.
 
-    `actual_trips` and the `baseline`, the system's mean over the training hours, stand beside it.
+    The week must start at a full hour. `actual_trips` and the `baseline`, the system's mean over
+    the training hours, stand beside the forecast.
     """
-    first = moment(week_start - timedelta(weeks=training_weeks))
-    start, end = moment(week_start), moment(week_start + timedelta(weeks=1))
-    slot = f"int(bigint(start_time - {first}) DIV {HOUR} % {HOURS_PER_WEEK}) AS slot"
-    hours = (
-        trips.where(f"start_time >= {first} AND start_time < {end}")
-        .groupBy("system_id", *exprs(slot))
-        .agg(*exprs(f"count_if(start_time < {start}) AS seen", f"count_if(start_time >= {start}) AS later"))
-        .groupBy("system_id")
+    start, started = time_literal(week_start), F.col("start_time")
+    counts = (
+        trips.where(started >= time_literal(week_start - training_weeks * WEEK))
+        .where(started < time_literal(week_start + WEEK))
+        .groupBy("system_id", hour_of_week(started).alias("hour_of_week"))
         .agg(
-            *exprs(
-                "map_from_entries(collect_list(struct(slot, struct(seen, later)))) AS counts",
-                f"sum(seen) / {training_weeks * HOURS_PER_WEEK} AS baseline",
-            )
+            F.count_if(started < start).alias("seen_trips"),
+            F.count_if(started >= start).alias("actual_trips"),
         )
+    )
+    hours_in = F.pmod(F.col("hour_of_week") - hour_of_week(start), F.lit(HOURS_PER_WEEK))
+    system_mean = F.avg("seen_trips").over(Window.partitionBy("system_id")) / training_weeks
+    hours = (
+        for_every_hour_of_week(counts)
+        .fillna(0)
+        .withColumn("baseline", system_mean)
         .where("baseline > 0")
-        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
-        .selectExpr(
-            "system_id",
-            f"timestampadd(HOUR, slot, {start}) AS hour_start",
-            "coalesce(counts[slot].later, 0) AS actual_trips",
-            "coalesce(counts[slot].seen, 0) AS seen",
-            "baseline",
-            "baseline AS predicted_trips",
-        )
+        .withColumn("predicted_trips", F.col("baseline"))
+        .withColumn("hour_start", start + hours_in * F.lit(HOUR))
+        .withColumns({"hour_of_day": F.hour("hour_start"), "is_workday": F.weekday("hour_start") < 5})
     )
     for pooled_by, half_trust in _STEPS:
-        pool = f"OVER (PARTITION BY system_id, {pooled_by})"
-        expected = f"{training_weeks} * sum(predicted_trips) {pool}"
-        factor = f"(sum(seen) {pool} + {half_trust}) / ({expected} + {half_trust})"
-        hours = hours.selectExpr(
-            "* EXCEPT (predicted_trips)", f"predicted_trips * {factor} AS predicted_trips"
-        )
-    return hours.drop("seen")
+        pool = Window.partitionBy("system_id", *pooled_by)
+        expected = F.sum("predicted_trips").over(pool) * training_weeks
+        factor = (F.sum("seen_trips").over(pool) + half_trust) / (expected + half_trust)
+        hours = hours.withColumn("predicted_trips", F.col("predicted_trips") * factor)
+    return hours.select("system_id", "hour_start", "actual_trips", "predicted_trips", "baseline")

@@ -5,14 +5,16 @@ offset, mainly because a trip's ends are only known to the nearest snapshot of t
 """
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.terms import TRIP_KM, TRIP_SECONDS
-from spokewise.learning.common import with_features
+from spokewise.functions.clock import sun_time
+from spokewise.functions.columns import clamp
+from spokewise.functions.terms import runs_forward, trip_km, trip_seconds
+from spokewise.learning.common import Predictor, daily_waves, mean_absolute_error, with_features
 from spokewise.model import BIKE_KEY, TRIPS
-from spokewise.operators.skew import salted_join
-from spokewise.session import side_by_side
+from spokewise.operators.skew import join_lookup
+from spokewise.session import run_concurrently
 
 MAX_SECONDS = 7200
 MAX_KM = 50
@@ -21,40 +23,31 @@ _VEHICLE_SLOTS = 16
 # A system's offset counts half when it rests on this many trips.
 _TRIPS_FOR_HALF_TRUST = 10
 
-_FEATURES = (
-    "km",
-    "sqrt(km)",
-    "km = 0",
-    "sin(radians(15 * hour(start_time) + start_lon))",
-    "cos(radians(15 * hour(start_time) + start_lon))",
-    *(f"if(vehicle_slot = {slot}, km, 0)" for slot in range(_VEHICLE_SLOTS)),
-)
-
 
 def examples(trips: DataFrame, bikes: DataFrame) -> DataFrame:
     """The plausible closed trips, with `actual_seconds` and what the model may know of them."""
     return (
-        trips.selectExpr(*TRIPS.key, "start_lon", f"{TRIP_KM} AS km", f"{TRIP_SECONDS} AS actual_seconds")
-        .where(f"actual_seconds > 0 AND actual_seconds <= {MAX_SECONDS} AND km < {MAX_KM}")
-        .join(bikes.select(*BIKE_KEY, "vehicle_type_id"), list(BIKE_KEY), "left")
-        .selectExpr(
-            "* EXCEPT (vehicle_type_id)",
-            f"pmod(hash(vehicle_type_id), {_VEHICLE_SLOTS}) AS vehicle_slot",
+        trips.where(runs_forward())
+        .join(bikes.select(*BIKE_KEY, "vehicle_type_id"), [*BIKE_KEY], "left")
+        .select(
+            *TRIPS.key,
+            trip_seconds().alias("actual_seconds"),
+            trip_km().alias("km"),
+            F.hour(sun_time("start_time", "start_lon")).alias("sun_hour"),
+            F.pmod(F.hash("vehicle_type_id"), F.lit(_VEHICLE_SLOTS)).alias("vehicle_slot"),
         )
+        .where((F.col("actual_seconds") <= MAX_SECONDS) & (F.col("km") < MAX_KM))
     )
 
 
 def train(training: DataFrame, model_dir: str) -> None:
     """Fit the model to at least one example, and save it in a new folder."""
-    featured = with_features(training, _FEATURES)
+    featured = with_features(training, _features())
     pace = LinearRegression(labelCol="actual_seconds", regParam=0.1, solver="normal").fit(featured)
-    trust = f"count(*) / (count(*) + {_TRIPS_FOR_HALF_TRUST})"
-    offsets = (
-        pace.transform(featured)
-        .groupBy("system_id")
-        .agg(*exprs(f"approx_percentile(actual_seconds - prediction, 0.5, 500) * {trust} AS offset"))
-    )
-    side_by_side(
+    trust = F.count("*") / (F.count("*") + _TRIPS_FOR_HALF_TRUST)
+    offset = _median(F.col("actual_seconds") - F.col("prediction")) * trust
+    offsets = pace.transform(featured).groupBy("system_id").agg(offset.alias("offset"))
+    run_concurrently(
         training.sparkSession,
         lambda: pace.save(f"{model_dir}/pace"),
         lambda: offsets.write.parquet(f"{model_dir}/offsets"),
@@ -65,8 +58,23 @@ def predict(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add `predicted_seconds` to examples, from a saved model."""
     pace = LinearRegressionModel.load(f"{model_dir}/pace")
     offsets = rows.sparkSession.read.parquet(f"{model_dir}/offsets")
-    paced = pace.transform(with_features(rows, _FEATURES)).drop("features")
-    seconds = f"greatest(1, least(prediction + coalesce(offset, 0), {MAX_SECONDS}))"
-    return salted_join(paced, offsets, ["system_id"], ["bike_id"], "left").selectExpr(
-        *rows.columns, f"{seconds} AS predicted_seconds"
+    paced = pace.transform(with_features(rows, _features())).drop("features")
+    predicted = clamp(F.col("prediction") + F.zeroifnull("offset"), 1, MAX_SECONDS)
+    return join_lookup(paced, offsets, ["system_id"], spread_by=TRIPS.key, how="left").select(
+        *rows.columns, predicted.alias("predicted_seconds")
     )
+
+
+def _features() -> list[Column]:
+    km, slot = F.col("km"), F.col("vehicle_slot")
+    km_by_vehicle = (F.when(slot == number, km).otherwise(0) for number in range(_VEHICLE_SLOTS))
+    return [km, F.sqrt(km), km == 0, *daily_waves(F.col("sun_hour"), 1), *km_by_vehicle]
+
+
+def _median(value: Column) -> Column:
+    return F.approx_percentile(value, 0.5, 1000)
+
+
+PREDICTOR = Predictor(
+    train, predict, "actual_seconds", "predicted_seconds", _median, mean_absolute_error
+)

@@ -3,43 +3,41 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.terms import SO_FAR, is_low, over_bike
-from spokewise.learning.common import with_features
+from spokewise.functions.clock import sun_time
+from spokewise.functions.terms import is_low
+from spokewise.functions.windows import per_bike, so_far
+from spokewise.learning.common import Predictor, daily_waves, mean_squared_error, with_features
 from spokewise.model import STAGING
-from spokewise.operators.timeline import on_timeline
+from spokewise.operators.timeline import misses_next_snapshot, on_timeline
 from spokewise.sources.scratch import checkpointed
 
 # What is known of a row at its own time. Each trait has few values, so that rows can be counted.
-_TRAITS = {
-    "is_reserved": "is_reserved",
-    "is_disabled": "is_disabled",
-    "is_low": is_low("current_range_meters"),
-    "at_station": "station_id IS NOT NULL",
-    "just_back": "back_since <=> seq",
-    "rest": "floor(log2(seq - coalesce(back_since, 0) + 1))",
-    "sun_hour": "floor(pmod(hour(system_update_time) + lon / 15, 24))",
-}
-_FEATURES = (
-    *(trait for trait in _TRAITS if trait != "sun_hour"),
-    *(f"{wave}(radians({15 * cycles} * sun_hour))" for wave in ("sin", "cos") for cycles in (1, 2)),
-)
+_TRAITS = ("is_reserved", "is_disabled", "is_low", "at_station", "just_back", "rest", "sun_hour")
 
 
 def examples(rows: DataFrame) -> DataFrame:
     """Every row that a later snapshot follows, with its traits and the label `is_gone`."""
-    last_return = f"max(if(seq > previous_seq + 1, seq, NULL)) {over_bike('seq', SO_FAR)}"
+    in_order, seq = per_bike("seq"), F.col("seq")
+    last_return = F.max(F.when(seq > F.col("previous_seq") + 1, seq)).over(so_far(in_order))
     return (
         on_timeline(rows)
-        .selectExpr(
-            "*",
-            f"lag(seq) {over_bike('seq')} AS previous_seq",
-            f"NOT lead(seq) {over_bike('seq')} <=> seq + 1 AS is_gone",
-        )
-        .selectExpr("*", f"{last_return} AS back_since")
+        .withColumn("previous_seq", F.lag(seq).over(in_order))
+        .withColumn("next_seq", F.lead(seq).over(in_order))
+        .withColumn("back_since", F.zeroifnull(last_return))
         .where("seq < last_seq")
-        .selectExpr(*STAGING.key, "is_gone", *(f"{v} AS {name}" for name, v in _TRAITS.items()))
+        .select(
+            *STAGING.key,
+            misses_next_snapshot(F.col("next_seq")).alias("is_gone"),
+            "is_reserved",
+            "is_disabled",
+            is_low().alias("is_low"),
+            F.isnotnull("station_id").alias("at_station"),
+            (seq == F.col("back_since")).alias("just_back"),
+            F.floor(F.log2(seq - F.col("back_since") + 1)).alias("rest"),
+            F.hour(sun_time("system_update_time", "lon")).alias("sun_hour"),
+        )
     )
 
 
@@ -48,12 +46,21 @@ def train(training: DataFrame, model_dir: str) -> None:
 
     Equal examples become one weighted row, so the data is read once and not once per iteration.
     """
-    counted = checkpointed(training.groupBy(*_TRAITS, *exprs("double(is_gone) AS label")).count())
+    label = F.col("is_gone").cast("double").alias("label")
+    counted = checkpointed(training.groupBy(*_TRAITS, label).count())
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, family="binomial")
-    regression.fit(with_features(counted, _FEATURES)).save(model_dir)
+    regression.fit(_featured(counted)).save(model_dir)
 
 
 def predict(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add the `probability` of being gone to examples, from a saved model."""
-    scored = LogisticRegressionModel.load(model_dir).transform(with_features(rows, _FEATURES))
+    scored = LogisticRegressionModel.load(model_dir).transform(_featured(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _featured(rows: DataFrame) -> DataFrame:
+    plain = [trait for trait in _TRAITS if trait != "sun_hour"]
+    return with_features(rows, [*plain, *daily_waves(F.col("sun_hour"), 2)])
+
+
+PREDICTOR = Predictor(train, predict, "is_gone", "probability", F.avg, mean_squared_error)

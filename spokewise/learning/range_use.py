@@ -1,10 +1,9 @@
 """How much battery range a straight-line kilometre costs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.geo import km
-from spokewise.operators.timeline import departures
+from spokewise.operators.history import absences
 
 
 def fit_range_use(rows: DataFrame, max_km: float = 50) -> DataFrame:
@@ -12,22 +11,16 @@ def fit_range_use(rows: DataFrame, max_km: float = 50) -> DataFrame:
 
     A slope of 1300 suggests that riders cover 1.3 km for each kilometre of straight line.
     """
-    x_varies, y_varies = "min(x) < max(x)", "min(y) < max(y)"
+    km, lost = F.col("moved_meters") / 1000, F.col("range_drop")
+    km_varies, lost_varies = (F.min(value) < F.max(value) for value in (km, lost))
     return (
-        departures(rows, "lat", "lon", "current_range_meters")
-        .selectExpr(
-            "vehicle_type_id",
-            f"{km('lat', 'lon', 'back_lat', 'back_lon')} AS x",
-            "double(current_range_meters) - back_current_range_meters AS y",
-        )
-        .where(f"y > 0 AND x > 0 AND x < {float(max_km)}D")
+        absences(rows, F.col("vehicle_type_id"))
+        .where((lost > 0) & (km > 0) & (km < max_km))
         .groupBy("vehicle_type_id")
         .agg(
-            *exprs(
-                "count(*) AS observation_count",
-                f"if({x_varies}, regr_slope(y, x), NULL) AS slope",
-                f"if({x_varies}, regr_intercept(y, x), NULL) AS intercept",
-                f"if({x_varies} AND {y_varies}, regr_r2(y, x), NULL) AS r_squared",
-            )
+            F.count("*").alias("observation_count"),
+            F.when(km_varies, F.regr_slope(lost, km)).alias("slope"),
+            F.when(km_varies, F.regr_intercept(lost, km)).alias("intercept"),
+            F.when(km_varies & lost_varies, F.regr_r2(lost, km)).alias("r_squared"),
         )
     )

@@ -44,18 +44,18 @@ LISTED_VALUES = {
     "rental_uri_android": "string",
     "rental_uri_ios": "string",
 }
-_BIKE_IDS = dict.fromkeys(BIKE_KEY, "string")
+BIKE_IDS = dict.fromkeys(BIKE_KEY, "string")
 
 STAGING = Table(
     "current_free_bikes",
-    {"system_update_time": "timestamp_ntz", **_BIKE_IDS, **LISTED_VALUES},
+    {"system_update_time": "timestamp_ntz", **BIKE_IDS, **LISTED_VALUES},
     key=("system_update_time", *BIKE_KEY),
     optional=("station_id",),
 )
 
 BIKES = Table(
     "bikes",
-    {**_BIKE_IDS, **LISTED_VALUES, "is_free": "boolean", "free_state_start": "timestamp_ntz"},
+    {**BIKE_IDS, **LISTED_VALUES, "is_free": "boolean", "free_state_start": "timestamp_ntz"},
     key=BIKE_KEY,
     optional=("is_reserved", "is_disabled", "station_id", "free_state_start"),
 )
@@ -63,7 +63,7 @@ BIKES = Table(
 TRIPS = Table(
     "trips",
     {
-        **_BIKE_IDS,
+        **BIKE_IDS,
         "start_time": "timestamp_ntz",
         "end_time": "timestamp_ntz",
         "start_lat": "float",

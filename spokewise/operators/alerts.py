@@ -1,43 +1,39 @@
 """Alert conditions over a batch of snapshots and what earlier batches left behind."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from spokewise.functions.terms import SO_FAR, is_low, over_bike
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokewise.functions.clock import HOUR
+from spokewise.functions.columns import is_true
+from spokewise.functions.terms import is_low
+from spokewise.functions.windows import per_bike
 from spokewise.model import BIKE_KEY
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
-OVERDUE_HOURS = 3
+OVERDUE_AFTER = 3 * HOUR
 
 
-def overdue(rows: DataFrame, watched: DataFrame, hours: int = OVERDUE_HOURS) -> DataFrame:
+def overdue(rows: DataFrame, watched: DataFrame, after: timedelta = OVERDUE_AFTER) -> DataFrame:
     """The sightings after which a bike stayed away too long, and those to watch from now on.
 
-    `alert_at` is the system's first snapshot that comes `hours` or more after `last_seen` without
-    the bike having returned. It is null for a bike's latest sighting if that is not overdue yet;
-    these rows are the next batch's `watched`. Alerted bikes are forgotten until they are listed.
+    `alert_at` is the system's first snapshot that comes at least `after` later than `last_seen`
+    without the bike having returned. It is null for a bike's latest sighting if that is not
+    overdue yet; these rows are the next batch's `watched`. Alerted bikes are forgotten until they
+    are listed again.
     """
-    seen = rows.selectExpr(*BIKE_KEY, "system_update_time AS last_seen", "lat", "lon")
     candidates = checkpointed(
-        seen.unionByName(watched)
-        .selectExpr(
-            "*",
-            f"last_seen + INTERVAL '{int(hours)}' HOUR AS due",
-            f"lead(last_seen) {over_bike('last_seen')} AS back_at",
-        )
+        rows.select(*BIKE_KEY, F.col("system_update_time").alias("last_seen"), "lat", "lon")
+        .unionByName(watched)
+        .withColumn("back_at", F.lead("last_seen").over(per_bike("last_seen")))
+        .withColumn("due", F.col("last_seen") + F.lit(after))
         .where("back_at IS NULL OR back_at > due")
     )
-    snapshots = rows.selectExpr(
-        "system_id", "system_update_time AS due", "system_update_time AS snapshot"
-    )
-    from_then_on = f"OVER (PARTITION BY system_id ORDER BY due DESC, snapshot NULLS LAST {SO_FAR})"
-    deadlines = (
-        snapshots.unionByName(candidates.select("system_id", "due"), allowMissingColumns=True)
-        .distinct()
-        .selectExpr("*", f"min(snapshot) {from_then_on} AS alert_at")
-        .where("snapshot IS NULL")
-    )
+    deadlines = _first_snapshots_from(candidates.select("system_id", "due"), rows)
     return (
-        candidates.join(deadlines, ["system_id", "due"])
+        join_lookup(candidates, deadlines, ["system_id", "due"], spread_by=["bike_id"])
         .where("back_at IS NULL OR alert_at < back_at")
         .select(*BIKE_KEY, "last_seen", "alert_at", "lat", "lon")
     )
@@ -45,21 +41,28 @@ def overdue(rows: DataFrame, watched: DataFrame, hours: int = OVERDUE_HOURS) ->
 
 def turning_low(rows: DataFrame, last_ranges: DataFrame) -> DataFrame:
     """The readings in which a battery `turns_low`, and those that are a bike's `is_latest`."""
-    in_order = over_bike("alert_at NULLS FIRST")
-    was_not_low = f"{is_low('previous_range')} IS NOT TRUE"
+    # The stored ranges have no time, so they sort first.
+    in_order = per_bike("alert_at")
+    turns_low = F.isnotnull("alert_at") & is_low() & ~is_true(is_low("previous_range"))
     return (
-        rows.selectExpr(
-            *BIKE_KEY, "system_update_time AS alert_at", "current_range_meters", "lat", "lon"
-        )
+        rows.withColumnRenamed("system_update_time", "alert_at")
+        .select(*BIKE_KEY, "alert_at", "current_range_meters", "lat", "lon")
         .unionByName(last_ranges, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"lag(current_range_meters) {in_order} AS previous_range",
-            f"lead(alert_at) {in_order} IS NULL AS is_latest",
-        )
-        .selectExpr(
-            "*",
-            f"alert_at IS NOT NULL AND {is_low('current_range_meters')} AND {was_not_low} AS turns_low",
-        )
+        .withColumn("previous_range", F.lag("current_range_meters").over(in_order))
+        .withColumn("is_latest", F.lead("alert_at").over(in_order).isNull())
+        .withColumn("turns_low", turns_low)
         .where("turns_low OR is_latest")
     )
+
+
+def _first_snapshots_from(deadlines: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each different `due` time of a system, its first snapshot from then on as `alert_at`."""
+    time = F.col("system_update_time")
+    snapshots = rows.select("system_id", time.alias("due"), time.alias("snapshot"))
+    from_then_on = Window.partitionBy("system_id").orderBy(F.desc("due"))
+    return checkpointed(
+        snapshots.unionByName(deadlines, allowMissingColumns=True)
+        .distinct()
+        .withColumn("alert_at", F.min("snapshot").over(from_then_on))
+        .where("snapshot IS NULL")
+    )

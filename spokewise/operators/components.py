@@ -4,9 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
+from spokewise.functions.columns import each_row
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
 
@@ -18,28 +20,34 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     component. Only the pieces that share a node are linked in the next pass. Names that sort
     neighbours close together make the passes few.
     """
-    passes = []
+    labelled = nodes.withColumn("component", F.col("node"))
     while True:
-        both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        both_ways = links.where("a != b").select(each_row(("a", "b"), ("a", "b"), ("b", "a")))
+        # A node has one row per batch that it occurs in.
+        same_node = Window.partitionBy("component").orderBy("piece")
         pieces = checkpointed(
-            both_ways.orderBy("a", "b").mapInPandas(_contract, "node string, piece string")
+            both_ways.orderBy("a", "b")
+            .mapInPandas(_contract, "component string, piece string")
+            .withColumn("joined_to", F.first("piece").over(same_node))
+            .withColumn("is_first", F.row_number().over(same_node) == 1)
         )
-        smallest = pieces.groupBy("node").agg(*exprs("min(piece) AS joined_to"))
-        passes.append(smallest.withColumnRenamed("node", "component"))
-        links = checkpointed(
-            pieces.join(smallest, "node")
-            .where("piece != joined_to")
-            .selectExpr("piece AS a", "joined_to AS b")
-            .distinct()
+        new_labels = pieces.where("is_first").select("component", "joined_to")
+        labelled = (
+            join_lookup(labelled, new_labels, ["component"], spread_by=["node"], how="left")
+            .withColumn("component", F.coalesce("joined_to", "component"))
+            .drop("joined_to")
         )
+        links = pieces.where("piece != joined_to").select("piece", "joined_to").toDF("a", "b")
         if links.isEmpty():
-            break
-    labelled = nodes.selectExpr("*", "node AS component")
-    for relabelling in passes:
-        labelled = labelled.join(checkpointed(relabelling), "component", "left").selectExpr(
-            *nodes.columns, "coalesce(joined_to, component) AS component"
-        )
-    return labelled
+            return checkpointed(labelled)
+        links = links.distinct()
+
+
+def with_component_totals(nodes: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:
+    """Give each node the `totals`, which are aggregates over the nodes of its component."""
+    labelled = connected_components(nodes, links)
+    per_component = checkpointed(labelled.groupBy("component").agg(*totals))
+    return join_lookup(labelled, per_component, ["component"], spread_by=["node"]).drop("component")
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,4 +60,4 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": names, "piece": names[root]})
+        yield pd.DataFrame({"component": names, "piece": names[root]})

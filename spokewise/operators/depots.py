@@ -1,83 +1,125 @@
 """Depot sites: k-means on the sphere, for all systems at once."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.geo import EARTH_RADIUS_METERS, cell_centre, has_fix, in_space, map_cell
-from spokewise.functions.terms import IS_CLOSED
-from spokewise.operators.skew import salted_join
+from spokewise.functions.columns import total_of
+from spokewise.functions.geo import (
+    AXES,
+    EARTH_RADIUS_METERS,
+    cell_centre,
+    has_fix,
+    in_space,
+    map_cell,
+)
+from spokewise.functions.terms import added_up, is_closed
+from spokewise.operators.skew import join_lookup, split_by_size
 from spokewise.sources.scratch import checkpointed
 
-_AXES = ("x", "y", "z")
+_SITE_KEY = ["system_id", "site_number"]
+_SITES = "system_id string, site_number int, x double, y double, z double, point_count bigint"
 # Distances that differ by less than this are rounding noise, and count as a tie.
 _TIE_METERS = 1e-8
 
 
-def depot_sites(trips: DataFrame, sites_per_system: int = 4, iterations: int = 10) -> DataFrame:
+def depot_sites(
+    trips: DataFrame,
+    sites_per_system: int = 4,
+    iterations: int = 10,
+    max_points_per_task: int = 500_000,
+) -> DataFrame:
     """The centres of where each system's trips end, starting from its busiest cells.
 
-    A system's sites travel as one row. Each iteration joins that row to the points, and adds the
-    points up per site before anything is shuffled.
+    Each iteration gives every point to its nearest site, and moves every site to the centre of
+    its points. A system with at most `max_points_per_task` different points is iterated inside one
+    task. Larger ones are iterated with a join and an aggregation each time.
     """
-    point = in_space("end_lat", "end_lon")
-    points = checkpointed(
-        trips.where(f"{IS_CLOSED} AND {has_fix('end_lat', 'end_lon')}")
+    points = (
+        trips.where(is_closed() & has_fix("end_lat", "end_lon"))
         .groupBy("system_id", "end_lat", "end_lon")
-        .agg(*exprs("count(*) AS n", *(f"{point[a]} AS {a}" for a in _AXES)))
+        .agg(F.count("*").alias("point_count"))
+        .withColumns(in_space("end_lat", "end_lon"))
     )
-    sites = _busiest_cells(points, sites_per_system)
-    for _ in range(iterations):
-        sites = checkpointed(_moved(points, sites, sites_per_system))
-    return sites.selectExpr("system_id", "posexplode(sites) AS (place, site)").selectExpr(
-        "system_id",
-        "place + 1 AS site_number",
-        "degrees(atan2(site.z, hypot(site.x, site.y))) AS lat",
-        "degrees(atan2(site.y, site.x)) AS lon",
-        "site.point_count",
+    small, large = split_by_size(points, "system_id", max_points_per_task, AXES)
+
+    def iterate(own_points: pd.DataFrame, own_sites: pd.DataFrame) -> pd.DataFrame:
+        return _iterate_in_task(own_points, own_sites, iterations)
+
+    starts = _busiest_cells(small, sites_per_system).groupBy("system_id")
+    sites = small.groupBy("system_id").cogroup(starts).applyInPandas(iterate, _SITES)
+    if large is not None:
+        moving = _busiest_cells(large, sites_per_system)
+        for _ in range(iterations):
+            moving = _moved(large, checkpointed(moving), sites_per_system)
+        sites = sites.unionByName(moving)
+    return sites.select(
+        *_SITE_KEY,
+        F.degrees(F.atan2("z", F.hypot("x", "y"))).alias("lat"),
+        F.degrees(F.atan2("y", "x")).alias("lon"),
+        "point_count",
     )
 
 
 def _busiest_cells(points: DataFrame, count: int) -> DataFrame:
-    centre = in_space(cell_centre("cell_y"), cell_centre("cell_x"))
-    site = f"struct(place, {', '.join(f'{centre[a]} AS {a}' for a in _AXES)})"
-    place = "row_number() OVER (PARTITION BY system_id ORDER BY n DESC, cell_y, cell_x)"
-    cell = exprs(f"{map_cell('end_lat')} AS cell_y", f"{map_cell('end_lon')} AS cell_x")
+    busiest_first = Window.partitionBy("system_id").orderBy(F.desc("point_count"), "north", "east")
     return (
-        points.groupBy("system_id", *cell)
-        .agg(*exprs("sum(n) AS n"))
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {int(count)}")
-        .groupBy("system_id")
-        .agg(*exprs(f"sort_array(collect_list({site})) AS sites"))
+        points.groupBy("system_id", map_cell("end_lat").alias("north"), map_cell("end_lon").alias("east"))
+        .agg(*added_up("point_count"))
+        .withColumn("site_number", F.row_number().over(busiest_first))
+        .where(F.col("site_number") <= count)
+        .withColumns(in_space(cell_centre("north"), cell_centre("east")))
+        .select(*_SITE_KEY, *AXES)
     )
 
 
-def _moved(points: DataFrame, sites: DataFrame, count: int) -> DataFrame:
-    """Give each point to its nearest site, and move each site to the centre of its points."""
-    places = range(count)
+def _iterate_in_task(points: pd.DataFrame, sites: pd.DataFrame, iterations: int) -> pd.DataFrame:
+    sites = sites.sort_values("site_number")
+    places, weights = points[[*AXES]].to_numpy(), points["point_count"].to_numpy()
+    centres = sites[[*AXES]].to_numpy(copy=True)
+    for _ in range(iterations):
+        gaps = np.array([np.linalg.norm(places - centre, axis=1) for centre in centres])
+        nearest = (gaps <= gaps.min(axis=0) + _TIE_METERS).argmax(axis=0)
+        given = (nearest == np.arange(len(centres))[:, None]) * weights
+        pulls = given @ places
+        lengths = np.linalg.norm(pulls, axis=1, keepdims=True)
+        np.divide(pulls * EARTH_RADIUS_METERS, lengths, out=centres, where=lengths > 0)
+    return sites.assign(**dict(zip(AXES, centres.T)), point_count=given.sum(axis=1))
 
-    def gap(place: int) -> str:
-        offsets = [f"({a} - get(sites, {place}).{a})" for a in _AXES]
-        return f"sqrt({' + '.join(f'{offset} * {offset}' for offset in offsets)}) AS gap_{place}"
 
-    def pull(place: int) -> str:
-        sums = [f"sum(if(nearest = {place}, n * {a}, 0)) AS {a}" for a in _AXES]
-        return f"struct({', '.join(sums)}, sum(if(nearest = {place}, n, 0)) AS point_count)"
+def _moved(points: DataFrame, sites: DataFrame, count: int) -> DataFrame:
+    """One iteration. Points are added up per site before anything is shuffled."""
+
+    def length(parts: list[Column]) -> Column:
+        return F.sqrt(total_of(part * part for part in parts))
 
-    least = f"array_min(array({', '.join(f'gap_{p}' for p in places)})) + {_TIE_METERS}D"
-    nearest = " ".join(f"WHEN gap_{p} <= least_gap THEN {p}" for p in places)
-    scale = f"try_divide({EARTH_RADIUS_METERS}D, sqrt({' + '.join(f'p.{a} * p.{a}' for a in _AXES)}))"
-    moved = ", ".join(f"coalesce(p.{a} * {scale}, site.{a}) AS {a}" for a in _AXES)
+    numbers = range(1, count + 1)
+    # One row per system, with the columns `1_x` to `4_z`.
+    side_by_side = (
+        sites.groupBy("system_id")
+        .pivot("site_number", [*numbers])
+        .agg(*(F.max(axis).alias(axis) for axis in AXES))
+    )
+    gaps = F.array(*(length([F.col(a) - F.col(f"{n}_{a}") for a in AXES]) for n in numbers))
+    least_gap = F.array_min("gaps") + _TIE_METERS
+    nearest = F.coalesce(*(F.when(F.element_at("gaps", n) <= least_gap, n) for n in numbers))
     pulls = (
-        salted_join(points, sites, ["system_id"], ["x"])
-        .selectExpr("*", *map(gap, places))
-        .selectExpr("*", f"{least} AS least_gap")
-        .selectExpr("*", f"CASE {nearest} END AS nearest")
-        .groupBy("system_id")
-        .agg(*exprs(f"array({', '.join(map(pull, places))}) AS pulls"))
+        join_lookup(points, side_by_side, ["system_id"], spread_by=AXES)
+        .withColumn("gaps", gaps)
+        .groupBy("system_id", nearest.alias("site_number"))
+        .agg(
+            *(F.sum(F.col(axis) * F.col("point_count")).alias(f"pull_{axis}") for axis in AXES),
+            *added_up("point_count"),
+        )
     )
-    return sites.join(pulls, "system_id").selectExpr(
-        "system_id",
-        f"""zip_with(sites, slice(pulls, 1, size(sites)),
-                     (site, p) -> struct({moved}, p.point_count AS point_count)) AS sites""",
+    scale = F.try_divide(F.lit(EARTH_RADIUS_METERS), length([F.col(f"pull_{a}") for a in AXES]))
+    return (
+        sites.drop("point_count")
+        .join(pulls, _SITE_KEY, "left")
+        .select(
+            *_SITE_KEY,
+            *(F.coalesce(F.col(f"pull_{axis}") * scale, axis).alias(axis) for axis in AXES),
+            F.zeroifnull("point_count").alias("point_count"),
+        )
     )

@@ -1,16 +1,28 @@
 """Turn feed documents into typed staging rows, and say why a document cannot be loaded.
 
-A document is judged inside its own row, so none of this needs a shuffle.
+A document is judged inside its own row. Feeds are polled faster than they change, so each distinct
+document is judged only once, and polls find theirs by its `document_id`.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.columns import any_of, first_label, is_true
 from spokewise.functions.conversion import convert
 from spokewise.model import STAGING
-from spokewise.operators.payloads import fields_of, is_object, read_payloads, scalar, unmarked
+from spokewise.operators.payloads import (
+    fields_of,
+    holds_no_value,
+    is_object,
+    read_payloads,
+    scalar,
+    unmarked,
+)
+from spokewise.operators.skew import join_lookup
+from spokewise.sources.scratch import checkpointed
 
 VALID = "valid"
 
@@ -18,126 +30,205 @@ VALID = "valid"
 # envelope, and has every other staging column as a field of the bike.
 _LINK_FIELDS = {"rental_uri_android": "android", "rental_uri_ios": "ios"}
 _PLAIN_FIELDS = [c for c in STAGING.columns if c not in (*_LINK_FIELDS, "system_update_time")]
-_STANDARD_TEXTS = {
-    "system_update_time": "last_updated_text",
-    **{column: f"record.fields['{column}']" for column in _PLAIN_FIELDS},
-    **{column: f"record.links['{field}']" for column, field in _LINK_FIELDS.items()},
-}
-_STANDARD_RECORDS = f"""
-    transform(bikes, b -> named_struct('fields', b, 'links', {fields_of("b['rental_uris']")}))"""
-
 _TIME_COLUMNS = sorted(c for c, kind in STAGING.types.items() if kind == "timestamp_ntz")
-_ONLY_EMPTY_OBJECTS = r'^\{(?:[{},]|"(?:[^"\\]++|\\.)*+":)*+\z'
+
+
+@dataclass(frozen=True)
+class CheckedPolls:
+    """Polls and the distinct documents in them, both with `document_id` and `verdict`.
+
+    Attributes:
+        polls: each poll without its payload, with `bike_count` and, if it is valid,
+            `system_update_time` and `ttl`.
+        documents: the `staging_rows` of each valid document, and the `payload` of each other one.
+    """
+
+    polls: DataFrame
+    documents: DataFrame
+
+    def with_payloads(self, invalid_polls: DataFrame) -> DataFrame:
+        """Give polls that are not valid their payloads back."""
+        invalid = self.documents.where(F.col("verdict") != VALID).select("document_id", "payload")
+        return join_lookup(invalid_polls, invalid, ["document_id"], spread_by=["poll_id"])
+
+    def staging_rows(self, valid_polls: DataFrame) -> DataFrame:
+        """The listed bikes of a stored selection of valid polls, with the columns of these."""
+        listings = self.documents.select("document_id", "staging_rows")
+        joined = join_lookup(listings, valid_polls, ["document_id"], spread_by=["document_id"])
+        return joined.select(*valid_polls.columns, F.inline("staging_rows"))
 
 
 def flatten_documents(polls: DataFrame) -> DataFrame:
     """One typed row per listed bike, whatever else is wrong; bad values become null."""
-    documents = read_payloads(polls).selectExpr("*", f"{_STANDARD_RECORDS} AS records")
+    # An inner explode would make Spark parse every payload once more to filter out empty lists.
     return (
-        _with_rows(documents, _STANDARD_TEXTS)
-        .selectExpr("poll_id", "posexplode_outer(staging_rows) AS (bike_index, bike)")
+        read_payloads(polls)
+        .select("*", F.posexplode_outer("bikes").alias("bike_index", "bike"))
         .where("bike_index IS NOT NULL")
-        .select("poll_id", "bike_index", "bike.*")
+        .withColumn("record", _standard_record(F.col("bike")))
+        .withColumn("texts", _texts(F.col("record"), _standard_text))
+        .select("poll_id", "bike_index", *_typed(F.col("texts")))
     )
 
 
-def check_documents(polls: DataFrame) -> DataFrame:
-    """Judge each poll by the standard layout.
+def check_polls(polls: DataFrame) -> CheckedPolls:
+    """Judge each poll by the standard layout, whatever configuration it names."""
 
-    Gives the poll's columns with `verdict`, `bike_count`, `last_updated`, `ttl` and, for a valid
-    one, its `staging_rows`. The payload is kept only where it is not valid.
-    """
-    documents = read_payloads(polls).selectExpr("*", f"{_STANDARD_RECORDS} AS records")
-    odd_field = _has_other_keys("record.fields", [*_PLAIN_FIELDS, "rental_uris"])
-    odd_link = _has_other_keys("record.links", _LINK_FIELDS.values())
-    faults = {"unknown_field": f"exists(records, record -> {odd_field} OR {odd_link})"}
-    return _judged(_with_rows(documents, _STANDARD_TEXTS), faults)
+    def has_unknown_field(record: Column) -> Column:
+        in_bike = _has_other_names(F.map_keys(record.fields), [*_PLAIN_FIELDS, "rental_uris"])
+        return in_bike | _has_other_names(F.map_keys(record.links), _LINK_FIELDS.values())
+
+    documents = read_payloads(polls.select("payload").distinct())
+    documents = documents.withColumn("records", F.transform("bikes", _standard_record))
+    faults = {"unknown_field": F.exists("records", has_unknown_field)}
+    return _checked(polls, _judged(documents, _standard_text, faults), _document_id())
 
 
-def check_configured_documents(polls: DataFrame, depth: int) -> DataFrame:
-    """Judge each poll by the layout in its `name_mapping` and `timestamp_conversion` columns.
+def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) -> CheckedPolls:
+    """Judge each poll by the layout that its configuration describes; others are left out.
 
-    Nested fields get dotted names, down to `depth` objects below the bike; no mapping names
-    anything deeper. The result has the columns of `check_documents`.
+    Nested fields get dotted names, down to `depth` objects below the bike, which must be as deep
+    as any mapping goes.
     """
-    fields = f"transform(map_entries(bike), f -> {_field(unmarked('f.key'), 'f.value')})"
-    for _ in range(depth):
-        inner = _field(f"concat(f.key, '.', {unmarked('g.key')})", "g.value")
-        opened = f"transform(map_entries({fields_of('f.value')}), g -> {inner})"
-        fields = f"flatten(transform({fields}, f -> coalesce({opened}, array(f))))"
-    holds_nothing = f"({is_object('f.value')} AND f.value RLIKE r'{_ONLY_EMPTY_OBJECTS}')"
-    fields = f"filter({fields}, f -> {holds_nothing} IS NOT TRUE)"
-    fields = f"concat({fields}, array({_field(repr('last_updated'), 'last_updated_text')}))"
-    target = "get(targets, int(array_position(sources, f.key)) - 1)"
-    renamed = f"transform({fields}, f -> {_field(f'coalesce({target}, f.key)', 'f.value')})"
-    as_map = "r -> if(size(array_distinct(r.key)) = size(r), map_from_entries(r), NULL)"
-    documents = (
-        read_payloads(polls)
-        .withColumn("sources", F.col("name_mapping.source_field"))
-        .withColumn("targets", F.col("name_mapping.target_column"))
-        .selectExpr("*", f"transform(transform(bikes, bike -> {renamed}), {as_map}) AS records")
-    )
-    times = "array_sort(array_distinct(timestamp_conversion))"
+
+    def record(bike: Column) -> Column:
+        snapshot_time = _field(F.lit("last_updated"), F.col("last_updated_text"))
+        fields = F.array_append(_dotted_fields(bike, F.lit(""), depth), snapshot_time)
+        return F.transform(fields, lambda field: _field(_mapped_name(field.key), field.value))
+
+    distinct = polls.select("config_name", "payload").distinct()
+    documents = read_payloads(join_lookup(distinct, configs, ["config_name"], ["payload"]))
+    documents = documents.withColumn("records", F.transform("bikes", record))
+    time_columns = F.array_sort(F.array_distinct("timestamp_conversion"))
     faults = {
-        "bad_configuration": f"NOT {times} <=> array({_quoted(_TIME_COLUMNS)})",
-        "repeated_field": "exists(records, record -> record IS NULL)",
-        "unknown_field": f"exists(records, record -> {_has_other_keys('record', STAGING.columns)})",
+        "bad_configuration": ~time_columns.eqNullSafe(F.lit(_TIME_COLUMNS)),
+        "unknown_field": F.exists("records", lambda r: _has_other_names(r.key, STAGING.columns)),
+        "repeated_field": F.exists("records", lambda r: _has_repeats(r.key)),
     }
-    texts = {column: f"record['{column}']" for column in STAGING.columns}
-    return _judged(_with_rows(documents, texts), faults)
+    judged = _judged(documents, _configured_text, faults)
+    return _checked(polls, judged, _document_id("config_name"))
 
 
-def _field(key: str, value: str) -> str:
-    return f"named_struct('key', {key}, 'value', {value})"
+def _standard_record(bike: Column) -> Column:
+    return F.struct(bike.alias("fields"), fields_of(bike["rental_uris"]).alias("links"))
 
 
-def _quoted(names: Collection[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
+def _standard_text(record: Column, column: str) -> Column:
+    if column in _LINK_FIELDS:
+        return record.links[_LINK_FIELDS[column]]
+    return record.fields[column] if column in _PLAIN_FIELDS else F.col("last_updated_text")
 
 
-def _has_other_keys(fields: str, known: Collection[str]) -> str:
-    return f"exists(map_keys({fields}), name -> name NOT IN ({_quoted(known)}))"
+def _field(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
 
 
-def _with_rows(documents: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-    """Pick each staging column's text out of every `record`, and convert it."""
-    picked = ", ".join(f"{texts[column]} AS {column}" for column in STAGING.columns)
-    typed = ", ".join(
-        f"{scalar(f't.{c}') if kind == 'string' else convert(f't.{c}', kind, posix_times=True)}"
-        f" AS {c}"
-        for c, kind in STAGING.types.items()
-    )
-    return documents.selectExpr(
-        "*", f"transform(records, record -> struct({picked})) AS texts"
-    ).selectExpr("*", f"transform(texts, t -> struct({typed})) AS staging_rows")
+def _dotted_fields(fields: Column, prefix: Column, depth: int) -> Column:
+    """The values in a map of fields and in `depth` levels of objects below it, by their paths."""
+
+    def path(entry: Column) -> Column:
+        return F.concat(prefix, unmarked(entry.key))
+
+    def opened(entry: Column) -> Column:
+        return _dotted_fields(fields_of(entry.value), F.concat(path(entry), F.lit(".")), depth - 1)
+
+    entries = F.map_entries(fields)
+    is_container = is_object if depth else holds_no_value
+    values = F.filter(entries, lambda entry: ~is_true(is_container(entry.value)))
+    values = F.transform(values, lambda entry: _field(path(entry), entry.value))
+    if not depth:
+        return values
+    objects = F.filter(entries, lambda entry: is_object(entry.value))
+    return F.concat(values, F.flatten(F.transform(objects, opened)))
+
+
+def _mapped_name(path: Column) -> Column:
+    place = F.array_position("name_mapping.source_field", path)
+    return F.coalesce(F.get("name_mapping.target_column", place.cast("int") - 1), path)
 
 
-def _judged(documents: DataFrame, layout_faults: Mapping[str, str]) -> DataFrame:
-    lacks_value = " OR ".join(f"r.{column} IS NULL" for column in STAGING.required)
-    odd_station = f"r.station_id IS NOT NULL AND {scalar('r.station_id')} IS NULL"
-    # The length keeps ('a', 'bc') apart from ('ab', 'c'); strings are hashed, structs would not be.
-    bike_key = "concat(length(r.system_id), ':', r.system_id, r.bike_id)"
-    different_bikes = f"size(array_distinct(transform(staging_rows, r -> {bike_key})))"
+def _configured_text(record: Column, column: str) -> Column:
+    return F.get(record, F.array_position(record.key, column).cast("int") - 1).value
+
+
+def _has_other_names(names: Column, known: Collection[str]) -> Column:
+    return F.exists(names, lambda name: ~name.isin(*known))
+
+
+def _has_repeats(texts: Column) -> Column:
+    return F.array_size(F.array_distinct(texts)) < F.array_size(texts)
+
+
+def _texts(record: Column, text_of: Callable[[Column, str], Column]) -> Column:
+    return F.struct(*(text_of(record, column).alias(column) for column in STAGING.columns))
+
+
+def _typed(texts: Column) -> list[Column]:
+    def value(text: Column, kind: str) -> Column:
+        return scalar(text) if kind == "string" else convert(text, kind, posix_times=True)
+
+    return [value(texts[column], kind).alias(column) for column, kind in STAGING.types.items()]
+
+
+def _judged(
+    documents: DataFrame,
+    text_of: Callable[[Column, str], Column],
+    layout_faults: Mapping[str, Column],
+) -> DataFrame:
+    """Add the `staging_rows` of each document's `records`, and its first fault as `verdict`."""
+
+    def lacks_value(row: Column) -> Column:
+        return any_of(row[column].isNull() for column in STAGING.required)
+
+    def is_no_text(value: Column) -> Column:
+        return value.isNotNull() & scalar(value).isNull()
+
+    def bike_name(row: Column) -> Column:
+        # The length keeps ('a', 'bc') apart from ('ab', 'c'). Spark hashes strings to find repeats,
+        # but would compare structs pair by pair.
+        return F.concat_ws(":", F.length(row.system_id), row.system_id, row.bike_id)
+
+    lacks_head = F.isnull("last_updated") | F.isnull("ttl") | F.isnull("bikes")
     faults = {
-        "unreadable": "NOT is_readable",
-        "bad_envelope": "last_updated IS NULL OR ttl IS NULL OR bikes IS NULL"
-        " OR exists(bikes, bike -> bike IS NULL)",
-        "empty": "size(bikes) = 0",
+        "unreadable": ~F.col("is_readable"),
+        "bad_envelope": lacks_head | F.exists("bikes", lambda bike: bike.isNull()),
+        "empty": F.array_size("bikes") == 0,
         **layout_faults,
-        "missing_value": f"exists(texts, r -> {lacks_value})",
-        "bad_value": f"exists(staging_rows, r -> {lacks_value}) OR exists(texts, r -> {odd_station})",
-        "duplicate_bike": f"{different_bikes} < size(bikes)",
+        "missing_value": F.exists("texts", lacks_value),
+        "bad_value": (
+            F.exists("staging_rows", lacks_value) | F.exists("texts.station_id", is_no_text)
+        ),
+        "duplicate_bike": _has_repeats(F.transform("staging_rows", bike_name)),
     }
-    first_fault = " ".join(f"WHEN {test} THEN '{name}'" for name, test in faults.items())
-    return documents.selectExpr("*", f"CASE {first_fault} ELSE '{VALID}' END AS verdict").selectExpr(
-        "poll_id",
-        "feed_id",
-        "config_name",
-        "fetched_at",
-        f"if(verdict = '{VALID}', NULL, payload) AS payload",
-        "verdict",
-        "if(verdict IN ('unreadable', 'bad_envelope'), NULL, size(bikes)) AS bike_count",
-        f"if(verdict = '{VALID}', last_updated, NULL) AS last_updated",
-        f"if(verdict = '{VALID}', ttl, NULL) AS ttl",
-        f"if(verdict = '{VALID}', staging_rows, NULL) AS staging_rows",
+    return (
+        documents.withColumn("texts", F.transform("records", lambda r: _texts(r, text_of)))
+        .withColumn("staging_rows", F.transform("texts", lambda texts: F.struct(*_typed(texts))))
+        .withColumn("verdict", first_label(faults, otherwise=VALID))
+    )
+
+
+def _document_id(*qualifiers: str) -> Column:
+    digest = F.coalesce(F.sha2("payload", 256), F.lit("no payload"))
+    return F.concat_ws(" ", digest, *qualifiers).alias("document_id")
+
+
+def _checked(polls: DataFrame, judged: DataFrame, document_id: Column) -> CheckedPolls:
+    is_valid = F.col("verdict") == VALID
+    has_list = ~F.col("verdict").isin("unreadable", "bad_envelope")
+    documents = checkpointed(
+        judged.select(
+            document_id,
+            "verdict",
+            F.when(has_list, F.array_size("bikes")).alias("bike_count"),
+            F.when(is_valid, F.col("last_updated")).alias("system_update_time"),
+            F.when(is_valid, F.col("ttl")).alias("ttl"),
+            F.when(is_valid, F.col("staging_rows")).alias("staging_rows"),
+            F.when(~is_valid, F.col("payload")).alias("payload"),
+        )
+    )
+    verdicts = documents.drop("staging_rows", "payload")
+    fetches = polls.select("poll_id", "feed_id", "config_name", "fetched_at", document_id)
+    return CheckedPolls(
+        checkpointed(join_lookup(fetches, verdicts, ["document_id"], spread_by=["poll_id"])),
+        documents,
     )

@@ -1,30 +1,28 @@
 """Whole fleets: availability over time, stations, and bikes that need a person to look at them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, hour_start, moment, seconds
-from spokewise.functions.terms import IS_AVAILABLE, is_low, over_bike
+from spokewise.functions.clock import DAY, HOUR, period_start, seconds, time_literal
+from spokewise.functions.columns import each_label, is_true
+from spokewise.functions.terms import added_up, is_available, is_closed, is_low
+from spokewise.functions.windows import per_bike
 from spokewise.model import BIKE_KEY, SNAPSHOT_KEY, STAGING
-from spokewise.operators.skew import salted_join
-from spokewise.operators.timeline import on_timeline
-
-
-def _labels(tests: dict[str, str]) -> str:
-    """One row for each label whose test is true."""
-    cases = ", ".join(f"if({test}, '{label}', NULL)" for label, test in tests.items())
-    return f"explode(array_compact(array({cases})))"
+from spokewise.operators.skew import join_lookup
+from spokewise.operators.timeline import misses_next_snapshot, on_timeline
+from spokewise.sources.scratch import checkpointed
 
 
 def listed_at(rows: DataFrame, time: datetime) -> DataFrame:
     """The rows of each system's latest snapshot at or before `time`."""
-    until_then = rows.where(f"system_update_time <= {moment(time)}")
-    latest = until_then.groupBy("system_id").agg(
-        *exprs("max(system_update_time) AS system_update_time")
+    until_then = rows.where(F.col("system_update_time") <= time_literal(time))
+    latest = checkpointed(
+        until_then.groupBy("system_id").agg(F.max("system_update_time").alias("system_update_time"))
     )
-    return until_then.join(latest, list(SNAPSHOT_KEY), "left_semi").select(*STAGING.columns)
+    listed = join_lookup(until_then, latest, SNAPSHOT_KEY, spread_by=["bike_id"], how="left_semi")
+    return listed.select(*STAGING.columns)
 
 
 def availability(rows: DataFrame) -> DataFrame:
@@ -34,145 +32,138 @@ def availability(rows: DataFrame) -> DataFrame:
     stayed. That takes one shuffle of the rows and no join.
     """
     counts = {
-        "listed_count": "true",
-        "reserved_count": "is_reserved",
-        "disabled_count": "is_disabled",
-        "available_count": IS_AVAILABLE,
+        "listed_count": F.lit(True),
+        "reserved_count": F.col("is_reserved"),
+        "disabled_count": F.col("is_disabled"),
+        "available_count": is_available(),
     }
-    in_order = "OVER (PARTITION BY system_id ORDER BY system_update_time)"
-    stayed = f"if(freshest.seen_before = lag(system_update_time) {in_order}, freshest.listed_count, 0)"
-    return (
-        rows.selectExpr(
-            "*", f"lag(system_update_time) {over_bike('system_update_time')} AS seen_before"
-        )
+    per_snapshot = (
+        rows.withColumn("seen_before", F.lag("system_update_time").over(per_bike("system_update_time")))
         .groupBy(*SNAPSHOT_KEY, "seen_before")
-        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in counts.items())))
+        .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            *exprs(
-                *(f"sum({name}) AS {name}" for name in counts),
-                "sum(if(seen_before IS NULL, listed_count, 0)) AS new_count",
-                "max(struct(seen_before, listed_count)) AS freshest",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"sum(new_count) {in_order} AS known_count",
-            f"lag(listed_count, 1, 0) {in_order} AS listed_before",
-            f"{stayed} AS stayed",
-        )
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            *counts,
-            "known_count",
-            "listed_before - stayed AS vanished_count",
-            "2 * stayed < listed_before AS is_mass_dropout",
+            *added_up(*counts),
+            F.sum(F.when(F.isnull("seen_before"), F.col("listed_count"))).alias("new_count"),
+            F.max(F.struct("seen_before", "listed_count")).alias("freshest"),
         )
     )
+    in_order = Window.partitionBy("system_id").orderBy("system_update_time")
+    any_stayed = F.col("freshest.seen_before") == F.lag("system_update_time").over(in_order)
+    stayed = F.when(any_stayed, F.col("freshest.listed_count")).otherwise(0)
+    listed_before = F.lag("listed_count", default=0).over(in_order)
+    return per_snapshot.select(
+        *SNAPSHOT_KEY,
+        *counts,
+        F.sum("new_count").over(in_order).alias("known_count"),
+        (listed_before - stayed).alias("vanished_count"),
+        (2 * stayed < listed_before).alias("is_mass_dropout"),
+    )
 
 
 def station_occupancy(rows: DataFrame) -> DataFrame:
     """Each station's stock of rentable bikes per hour in which its system sent snapshots."""
     station = ["system_id", "station_id"]
-    hour = exprs(f"{hour_start('system_update_time')} AS hour_start")
-    hours = (
+    hour = period_start("system_update_time", HOUR).alias("hour_start")
+    hours = checkpointed(
         rows.select(*SNAPSHOT_KEY)
         .distinct()
-        .groupBy("system_id", *hour)
-        .agg(*exprs("count(*) AS snapshot_count"))
+        .groupBy("system_id", hour)
+        .agg(F.count("*").alias("snapshot_count"))
     )
     at_station = rows.where("station_id IS NOT NULL")
     stocks = (
-        at_station.where(IS_AVAILABLE)
+        at_station.where(is_available())
         .groupBy(*station, "system_update_time")
-        .count()
-        .groupBy(*station, *hour)
-        .agg(*exprs("sum(count) AS total", "max(count) AS most", "count(*) AS stocked"))
-    )
-    station_hours = salted_join(
-        at_station.select(*station).distinct(), hours, ["system_id"], ["station_id"]
+        .agg(F.count("*").alias("stock"))
+        .groupBy(*station, hour)
+        .agg(
+            F.sum("stock").alias("total_stock"),
+            F.max("stock").alias("max_stock"),
+            F.count("*").alias("stocked_snapshots"),
+        )
     )
-    return station_hours.join(stocks, [*station, "hour_start"], "left").selectExpr(
-        *station,
-        "hour_start",
-        "snapshot_count",
-        "coalesce(total, 0) / snapshot_count AS mean_stock",
-        "coalesce(most, 0) AS max_stock",
-        "snapshot_count - coalesce(stocked, 0) AS empty_snapshots",
+    stations = at_station.select(*station).distinct()
+    return (
+        join_lookup(stations, hours, ["system_id"], spread_by=["station_id"])
+        .join(stocks, [*station, "hour_start"], "left")
+        .fillna(0)
+        .select(
+            *station,
+            "hour_start",
+            "snapshot_count",
+            (F.col("total_stock") / F.col("snapshot_count")).alias("mean_stock"),
+            "max_stock",
+            (F.col("snapshot_count") - F.col("stocked_snapshots")).alias("empty_snapshots"),
+        )
     )
 
 
 def id_rotation(rows: DataFrame, bikes: DataFrame) -> DataFrame:
     """Per system, whether unknown ids turn up more often than departed ids come back."""
-    per_bike = (
+    next_seq = F.col("next_seq")
+    return (
         on_timeline(rows)
-        .selectExpr("*", f"lead(seq) {over_bike('seq')} AS back_seq")
+        .withColumn("next_seq", F.lead("seq").over(per_bike("seq")))
         .groupBy(*BIKE_KEY)
         .agg(
-            *exprs(
-                "count_if(coalesce(back_seq, last_seq + 1) > seq + 1) AS departures",
-                "count_if(back_seq > seq + 1) AS returns",
-                "min(seq) > 1 AS came_later",
-            )
+            F.count_if(misses_next_snapshot(next_seq)).alias("departure_count"),
+            F.count_if(next_seq > F.col("seq") + 1).alias("return_count"),
+            (F.min("seq") > 1).alias("came_later"),
         )
-    )
-    return (
-        per_bike.join(bikes.selectExpr(*BIKE_KEY, "true AS is_stored"), list(BIKE_KEY), "left")
+        .join(bikes.select(*BIKE_KEY, F.lit(True).alias("is_stored")), [*BIKE_KEY], "left")
         .groupBy("system_id")
         .agg(
-            *exprs(
-                "sum(departures) AS departure_count",
-                "sum(returns) AS return_count",
-                "count_if(came_later AND is_stored IS NULL) AS new_id_count",
-            )
-        )
-        .selectExpr(
-            "*",
-            "try_divide(return_count, departure_count) AS return_share",
-            "new_id_count > return_count AS seems_to_rotate",
+            *added_up("departure_count", "return_count"),
+            F.count_if(F.col("came_later") & F.isnull("is_stored")).alias("new_id_count"),
         )
+        .withColumn("return_share", F.try_divide("return_count", "departure_count"))
+        .withColumn("seems_to_rotate", F.col("new_id_count") > F.col("return_count"))
     )
 
 
 def state_issues(bikes: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per bike and way in which the stored bikes and trips contradict each other."""
-    per_bike = trips.groupBy(*BIKE_KEY).agg(
-        *exprs(
-            "count_if(end_time IS NULL) AS open_trips",
-            "max(start_time) <=> max(if(end_time IS NULL, start_time, NULL)) AS latest_is_open",
-        )
+    latest_open_start = F.max(F.when(~is_closed(), F.col("start_time")))
+    of_trips = trips.groupBy(*BIKE_KEY).agg(
+        F.count_if(~is_closed()).alias("open_trip_count"),
+        F.max("start_time").eqNullSafe(latest_open_start).alias("latest_is_open"),
     )
+    is_free, latest_is_open = F.col("is_free"), is_true(F.col("latest_is_open"))
     issues = {
-        "no_bike_row": "is_free IS NULL",
-        "away_without_open_trip": "NOT is_free AND latest_is_open IS NOT TRUE",
-        "free_with_open_trip": "is_free AND latest_is_open",
-        "older_trip_open": "open_trips > int(latest_is_open)",
-        "free_start_mismatch": "is_free = (free_state_start IS NULL)",
+        "no_bike_row": is_free.isNull(),
+        "away_without_open_trip": ~is_free & ~latest_is_open,
+        "free_with_open_trip": is_free & latest_is_open,
+        "older_trip_open": F.col("open_trip_count") > latest_is_open.cast("int"),
+        "free_start_mismatch": is_free == F.isnull("free_state_start"),
     }
-    return bikes.join(per_bike, list(BIKE_KEY), "full").selectExpr(
-        *BIKE_KEY, f"{_labels(issues)} AS issue", "coalesce(open_trips, 0) AS open_trip_count"
+    return (
+        bikes.join(of_trips, [*BIKE_KEY], "full")
+        .select(*BIKE_KEY, each_label(issues).alias("issue"), "open_trip_count")
+        .fillna({"open_trip_count": 0})
     )
 
 
 def needing_attention(
-    bikes: DataFrame, now: datetime, missing_hours: int = 24, idle_hours: int = 72
+    bikes: DataFrame,
+    now: datetime,
+    missing_after: timedelta = DAY,
+    idle_after: timedelta = 3 * DAY,
 ) -> DataFrame:
     """One row per bike and reason for a visit: 'missing', 'idle', 'disabled' or 'low_range'."""
-
-    def longer_ago(time: str, hours: int) -> str:
-        return f"{time} < {moment(now)} - INTERVAL '{int(hours)}' HOUR"
-
+    is_free = F.col("is_free")
+    waits_since = F.when(is_free, F.col("free_state_start")).otherwise(F.col("last_reported"))
+    waiting = time_literal(now) - waits_since
     reasons = {
-        "missing": f"NOT is_free AND {longer_ago('last_reported', missing_hours)}",
-        "idle": f"is_free AND {longer_ago('free_state_start', idle_hours)}",
-        "disabled": "is_free AND is_disabled",
-        "low_range": f"is_free AND {is_low('current_range_meters')}",
+        "missing": ~is_free & (waiting > F.lit(missing_after)),
+        "idle": is_free & (waiting > F.lit(idle_after)),
+        "disabled": is_free & F.col("is_disabled"),
+        "low_range": is_free & is_low(),
     }
-    waiting = seconds(f"{moment(now)} - if(is_free, free_state_start, last_reported)")
-    return bikes.selectExpr(
+    return bikes.select(
         *BIKE_KEY,
-        f"{_labels(reasons)} AS reason",
+        each_label(reasons).alias("reason"),
         "lat",
         "lon",
-        f"{waiting} / {HOUR} AS waiting_hours",
+        (seconds(waiting) / HOUR.total_seconds()).alias("waiting_hours"),
     )

@@ -10,13 +10,17 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.operators.flows import CELL_KEY, route_counts
-from spokewise.operators.skew import salted_join
+from spokewise.functions.columns import each_row
+from spokewise.functions.terms import added_up
+from spokewise.operators.flows import CELL_KEY, ROUTE, origin_share, route_counts
+from spokewise.operators.skew import join_lookup, split_by_size
 from spokewise.sources.scratch import checkpointed
 
 FOLLOW = 0.85
+
+_SHARES = "system_id string, cell_y bigint, cell_x bigint, long_run_share double"
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -29,59 +33,50 @@ def long_run_shares(
     are iterated with joins.
     """
     steps = math.ceil(math.log(tolerance) / math.log(FOLLOW))
-    routes = route_counts(trips)
-    sizes = routes.groupBy("system_id").agg(*exprs(f"count(*) > {max_routes_per_task} AS is_large"))
-    routes = checkpointed(salted_join(routes, sizes, ["system_id"], ["from_y", "from_x"]))
-    shares = (
-        routes.where("NOT is_large")
-        .groupBy("system_id")
-        .applyInPandas(
-            lambda system: _iterate_in_task(system, steps),
-            "system_id string, cell_y bigint, cell_x bigint, long_run_share double",
-        )
-    )
-    large = routes.where("is_large")
-    return shares if large.isEmpty() else shares.union(_iterate_with_joins(large, steps))
+    small, large = split_by_size(route_counts(trips), "system_id", max_routes_per_task, ROUTE)
+
+    def iterate(routes: pd.DataFrame) -> pd.DataFrame:
+        return _iterate_in_task(routes, steps)
+
+    shares = small.groupBy("system_id").applyInPandas(iterate, _SHARES)
+    return shares if large is None else shares.union(_iterate_with_joins(large, steps))
 
 
 def _iterate_in_task(routes: pd.DataFrame, steps: int) -> pd.DataFrame:
     ends = np.concatenate([routes[["from_y", "from_x"]], routes[["to_y", "to_x"]]])
     cells, codes = np.unique(ends, axis=0, return_inverse=True)
     origin, destination = codes.reshape(2, -1)
-    counts = routes["trips"].to_numpy()
+    counts = routes["trip_count"].to_numpy()
     chance = FOLLOW * counts / np.bincount(origin, counts)[origin]
     score = np.ones(len(cells))
     for _ in range(steps):
         score = 1 + np.bincount(destination, score[origin] * chance, len(cells))
-    return pd.DataFrame(
-        {
-            "system_id": routes["system_id"].iat[0],
-            "cell_y": cells[:, 0],
-            "cell_x": cells[:, 1],
-            "long_run_share": score / score.sum(),
-        }
-    )
+    shares = pd.DataFrame(cells, columns=["cell_y", "cell_x"])
+    return shares.assign(system_id=routes["system_id"].iat[0], long_run_share=score / score.sum())
 
 
 def _iterate_with_joins(routes: DataFrame, steps: int) -> DataFrame:
-    chance = f"{FOLLOW}D * trips / sum(trips) OVER (PARTITION BY system_id, from_y, from_x)"
     # A loop with no chance keeps cells in the iteration that no trip ends in.
+    targets = each_row(
+        ("y", "x", "chance"), ("to_y", "to_x", "share"), ("cell_y", "cell_x", F.lit(0.0))
+    )
     edges = checkpointed(
-        routes.selectExpr("*", "from_y AS cell_y", "from_x AS cell_x", f"{chance} AS share")
-        .selectExpr(*CELL_KEY, "stack(2, to_y, to_x, share, from_y, from_x, 0D) AS (y, x, chance)")
+        routes.withColumn("share", origin_share() * FOLLOW)
+        .withColumnsRenamed({"from_y": "cell_y", "from_x": "cell_x"})
+        .select(*CELL_KEY, targets)
         .groupBy(*CELL_KEY, "y", "x")
-        .agg(*exprs("sum(chance) AS chance"))
+        .agg(*added_up("chance"))
     )
-    scores = edges.selectExpr(*CELL_KEY, "1D AS score").distinct()
+    scores = edges.select(*CELL_KEY, F.lit(1.0).alias("score")).distinct()
     for step in range(1, steps + 1):
         scores = (
-            edges.join(scores, list(CELL_KEY))
-            .groupBy("system_id", *exprs("y AS cell_y", "x AS cell_x"))
-            .agg(*exprs("1 + sum(score * chance) AS score"))
+            edges.join(scores, [*CELL_KEY])
+            .groupBy("system_id", F.col("y").alias("cell_y"), F.col("x").alias("cell_x"))
+            .agg((1 + F.sum(F.col("score") * F.col("chance"))).alias("score"))
         )
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             scores = checkpointed(scores)
-    totals = scores.groupBy("system_id").agg(*exprs("sum(score) AS total"))
-    return salted_join(scores, totals, ["system_id"], ["cell_y", "cell_x"]).selectExpr(
-        *CELL_KEY, "score / total AS long_run_share"
+    totals = checkpointed(scores.groupBy("system_id").agg(F.sum("score").alias("total")))
+    return join_lookup(scores, totals, ["system_id"], spread_by=["cell_y", "cell_x"]).select(
+        *CELL_KEY, (F.col("score") / F.col("total")).alias("long_run_share")
     )

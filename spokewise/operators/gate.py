@@ -1,9 +1,12 @@
 """Let only strictly newer snapshots through. Feeds repeat themselves, and caches serve old data."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, period_number, seconds
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokewise.functions.clock import HOUR, period_start, seconds, time_literal
+from spokewise.functions.columns import first_label
 from spokewise.functions.conversion import to_calendar_time
 from spokewise.operators.skew import greatest_before
 
@@ -13,67 +16,64 @@ POLLS_PER_TTL = 3
 DELIVERY_KEY = ("system_id", "received_at", "load_id", "system_update_time")
 
 
-def _with_mark_before(
-    arrivals: DataFrame, marks: DataFrame | None, source: str, *order: str
-) -> DataFrame:
-    """Add the greatest `system_update_time` that a source had sent before each arrival.
+def gate_polls(checked_polls: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Add each checked poll's `decision`: 'accepted', 'repeat', 'older' or 'invalid'.
 
-    The stored `marks` of earlier runs join in as arrivals that precede all others.
+    `marks` holds each feed's greatest accepted `system_update_time` from earlier runs.
     """
-    if marks is not None:
-        arrivals = arrivals.unionByName(marks, allowMissingColumns=True)
-    block = f"coalesce({period_number(order[0], HOUR)}, {-(2**62)})"
-    return greatest_before(
-        arrivals, [source], block, ", ".join(order), mark_before="system_update_time"
-    ).where(f"{order[0]} IS NOT NULL")
-
-
-def raised_marks(marks: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each source's greatest `system_update_time` after these arrivals."""
-    source = [column for column in marks.columns if column != "system_update_time"]
-    return (
-        marks.union(arrivals.select(*marks.columns))
-        .groupBy(*source)
-        .agg(*exprs("max(system_update_time) AS system_update_time"))
-        .where("system_update_time IS NOT NULL")
-    )
-
-
-def gate_polls(documents: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """Decide for each checked poll whether it is 'accepted', a 'repeat', 'older' or 'invalid'."""
-    arrivals = documents.selectExpr(
-        "poll_id", "feed_id", "fetched_at", "ttl", "last_updated AS system_update_time"
-    )
-    return _with_mark_before(arrivals, marks, "feed_id", "fetched_at", "poll_id").selectExpr(
-        "poll_id",
-        "feed_id",
-        "fetched_at",
-        """CASE WHEN system_update_time IS NULL THEN 'invalid'
-                WHEN system_update_time = mark_before THEN 'repeat'
-                WHEN system_update_time < mark_before THEN 'older'
-                ELSE 'accepted' END AS decision""",
-        "system_update_time",
-        "mark_before",
-        f"ttl / {POLLS_PER_TTL} AS poll_interval_seconds",
+    decisions = {"invalid": F.isnull("system_update_time"), **_not_newer("repeat", "older")}
+    return _with_mark_before(checked_polls, marks, "feed_id", "fetched_at", "poll_id").select(
+        "*",
+        first_label(decisions, otherwise="accepted").alias("decision"),
+        (F.col("ttl") / POLLS_PER_TTL).alias("poll_interval_seconds"),
     )
 
 
 def delivered_rows(load_rows: DataFrame) -> DataFrame:
     """The load rows that name a system and a snapshot, with the snapshot time converted."""
-    time = to_calendar_time("system_update_time")
-    return load_rows.selectExpr(
-        "* EXCEPT (system_update_time)", f"{time} AS system_update_time"
-    ).where("system_id IS NOT NULL AND system_update_time IS NOT NULL")
+    converted = load_rows.withColumn("system_update_time", to_calendar_time("system_update_time"))
+    return converted.where("system_id IS NOT NULL AND system_update_time IS NOT NULL")
 
 
 def gate_deliveries(delivered: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Decide for each delivery of a snapshot whether it is 'new', a 'repeat' or 'late'."""
-    deliveries = delivered.groupBy(*DELIVERY_KEY).agg(*exprs("count(*) AS row_count"))
-    return _with_mark_before(deliveries, marks, *DELIVERY_KEY).selectExpr(
+    deliveries = delivered.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
+    return _with_mark_before(deliveries, marks, *DELIVERY_KEY).select(
         *DELIVERY_KEY,
-        """CASE WHEN system_update_time = mark_before THEN 'repeat'
-                WHEN system_update_time < mark_before THEN 'late'
-                ELSE 'new' END AS decision""",
+        first_label(_not_newer("repeat", "late"), otherwise="new").alias("decision"),
         "row_count",
-        f"{seconds('received_at - system_update_time')} AS lag_seconds",
+        seconds(F.col("received_at") - F.col("system_update_time")).alias("lag_seconds"),
+    )
+
+
+def raised_marks(marks: DataFrame, arrivals: DataFrame, source: str) -> DataFrame:
+    """Each source's greatest `system_update_time` after these arrivals."""
+    return (
+        marks.unionByName(arrivals.select(*marks.columns))
+        .where("system_update_time IS NOT NULL")
+        .groupBy(source)
+        .agg(F.max("system_update_time").alias("system_update_time"))
     )
+
+
+def _not_newer(if_equal: str, if_older: str) -> dict[str, Column]:
+    time, mark = F.col("system_update_time"), F.col("mark_before")
+    return {if_equal: time == mark, if_older: time < mark}
+
+
+def _with_mark_before(
+    arrivals: DataFrame, marks: DataFrame | None, source: str, arrived_at: str, *tie_breaks: str
+) -> DataFrame:
+    """Add the greatest `system_update_time` that a source had sent before each arrival.
+
+    The stored `marks` join in as arrivals without a time, which sort before all others.
+    """
+    if marks is not None:
+        arrivals = arrivals.unionByName(marks, allowMissingColumns=True)
+    return greatest_before(
+        arrivals,
+        keys=[source],
+        block=F.coalesce(period_start(arrived_at, HOUR), time_literal(datetime.min)),
+        order=[arrived_at, *tie_breaks],
+        mark_before=F.col("system_update_time"),
+    ).where(F.isnotnull(arrived_at))

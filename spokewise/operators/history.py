@@ -1,107 +1,83 @@
 """What the snapshot history says about each single bike."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
 from spokewise.functions.clock import HOUR, seconds
+from spokewise.functions.columns import is_true
 from spokewise.functions.geo import has_fix, meters
-from spokewise.functions.terms import BEFORE, IS_AVAILABLE, LOW_RANGE_METERS, SO_FAR, over_bike
+from spokewise.functions.terms import LOW_RANGE_METERS, is_available
+from spokewise.functions.windows import before, per_bike, so_far, whole
 from spokewise.model import BIKE_KEY, LISTED_VALUES, SNAPSHOT_KEY
+from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import departures, on_timeline, snapshots
+from spokewise.sources.scratch import checkpointed
 
-_BY_TIME = over_bike("system_update_time")
-_FIRST_AND_LAST = (
-    "min(system_update_time) AS first_seen",
-    "max(system_update_time) AS last_seen",
-    "count(*) AS snapshot_count",
-)
 
+def absences(rows: DataFrame, *more_columns: Column) -> DataFrame:
+    """Every absence of a bike, with its length, the distance moved and the range lost.
 
-def absences(rows: DataFrame) -> DataFrame:
-    """Every absence of a bike, with its length, the distance moved and the range lost."""
-    return departures(rows, "system_update_time", "lat", "lon", "current_range_meters").selectExpr(
+    `more_columns` may draw on the row before the absence, and on `back_lat` and `back_lon`.
+    """
+    last_missed = F.coalesce(F.col("back_seq") - 1, "last_seq")
+    range_drop = F.col("current_range_meters").cast("bigint") - F.col("back_current_range_meters")
+    return departures(rows, "system_update_time", "lat", "lon", "current_range_meters").select(
         *BIKE_KEY,
-        "system_update_time AS last_seen",
-        "next_snapshot AS missing_from",
-        "back_system_update_time AS back_at",
-        "coalesce(back_seq - 1, last_seq) - seq AS missed_snapshots",
-        f"{meters('lat', 'lon', 'back_lat', 'back_lon')} AS moved_meters",
-        "bigint(current_range_meters) - back_current_range_meters AS range_drop",
+        F.col("system_update_time").alias("last_seen"),
+        F.col("next_snapshot").alias("missing_from"),
+        F.col("back_system_update_time").alias("back_at"),
+        (last_missed - F.col("seq")).alias("missed_snapshots"),
+        meters("lat", "lon", "back_lat", "back_lon").alias("moved_meters"),
+        range_drop.alias("range_drop"),
+        *more_columns,
     )
 
 
 def free_spells(rows: DataFrame) -> DataFrame:
     """The longest runs of consecutive snapshots that list a bike."""
-    # The first row's station becomes part of the group key, which keeps this a hash aggregation.
-    opening = "if(seq - 1 <=> previous_seq, NULL, struct(seq, station_id))"
+    in_order = per_bike("seq")
+    opens = ~F.lag("seq").over(in_order).eqNullSafe(F.col("seq") - 1)
+    first_row = F.when(F.col("opens"), F.struct("system_update_time", "station_id"))
+    # The first row's station is part of the group key, which keeps this a hash aggregation.
     return (
         on_timeline(rows)
-        .selectExpr("*", f"lag(seq) {over_bike('seq')} AS previous_seq")
-        .selectExpr("*", f"last({opening}, true) {over_bike('seq', SO_FAR)} AS opening")
-        .groupBy(*BIKE_KEY, *exprs("opening.seq AS spell", "opening.station_id AS station_id"))
+        .withColumn("opens", opens)
+        .withColumn("spell", F.last(first_row, ignorenulls=True).over(so_far(in_order)))
+        .groupBy(*BIKE_KEY, "spell")
         .agg(
-            *exprs(
-                *_FIRST_AND_LAST,
-                "min(last_reported) AS free_state_start",
-                "bool_or(seq = last_seq) AS is_ongoing",
-            )
-        )
-        .select(
-            *BIKE_KEY,
-            "first_seen",
-            "last_seen",
-            "snapshot_count",
-            "free_state_start",
-            "station_id",
-            "is_ongoing",
-        )
-    )
-
-
-def unchanged_stretches(rows: DataFrame) -> DataFrame:
-    """One row per run of consecutive snapshots in which only a bike's report time changed."""
-    steady = f"struct({', '.join(c for c in LISTED_VALUES if c != 'last_reported')})"
-    in_order = over_bike("seq")
-    continues = f"lag(seq) {in_order} = seq - 1 AND lag({steady}) {in_order} = {steady}"
-    opening = "if(continues, NULL, struct(seq, system_update_time))"
-    return (
-        on_timeline(rows)
-        .selectExpr("*", f"{continues} AS continues")
-        .selectExpr(
-            "*",
-            f"last({opening}, true) {over_bike('seq', SO_FAR)} AS opening",
-            f"lead(continues) {in_order} AS goes_on",
-        )
-        .where("goes_on IS NOT TRUE")
-        .selectExpr(
-            *BIKE_KEY,
-            "opening.system_update_time AS first_seen",
-            "system_update_time AS last_seen",
-            "seq - opening.seq + 1L AS snapshot_count",
-            *LISTED_VALUES,
+            F.col("spell.system_update_time").alias("first_seen"),
+            F.max("system_update_time").alias("last_seen"),
+            F.count("*").alias("snapshot_count"),
+            F.min("last_reported").alias("free_state_start"),
+            F.col("spell.station_id").alias("station_id"),
+            F.bool_or(F.col("seq") == F.col("last_seq")).alias("is_ongoing"),
         )
+        .drop("spell")
     )
 
 
 def plan_periods(rows: DataFrame) -> DataFrame:
     """Each bike's pricing plans as gapless validity periods, the last of them open."""
+    in_order = per_bike("system_update_time")
+    next_place = F.coalesce(F.lead("place").over(in_order), F.col("places") + 1)
     return (
-        rows.selectExpr(
-            *SNAPSHOT_KEY,
-            "bike_id",
-            "pricing_plan_id",
-            f"lag(pricing_plan_id) {_BY_TIME} AS previous_plan_id",
-            f"row_number() {_BY_TIME} AS place",
-            f"count(*) {over_bike()} AS places",
+        rows.withColumns(
+            {
+                "previous_plan_id": F.lag("pricing_plan_id").over(in_order),
+                "place": F.row_number().over(in_order),
+                "places": F.count("*").over(whole(in_order)),
+            }
         )
-        .where("NOT pricing_plan_id <=> previous_plan_id")
-        .selectExpr(
+        .where("pricing_plan_id IS DISTINCT FROM previous_plan_id")
+        .select(
             *BIKE_KEY,
-            "system_update_time AS valid_from",
-            f"lead(system_update_time) {_BY_TIME} AS valid_to",
+            F.col("system_update_time").alias("valid_from"),
+            F.lead("system_update_time").over(in_order).alias("valid_to"),
             "pricing_plan_id",
             "previous_plan_id",
-            f"coalesce(lead(place) {_BY_TIME}, places + 1) - place AS row_count",
+            (next_place - F.col("place")).alias("row_count"),
         )
     )
 
@@ -111,88 +87,92 @@ def time_budgets(rows: DataFrame) -> DataFrame:
 
     Time away is what the listed states leave over, so absent bikes never need rows of their own.
     """
-    states = {
-        "available": IS_AVAILABLE,
-        "reserved": "is_reserved AND NOT is_disabled",
-        "disabled": "is_disabled",
-    }
-    no_time = "INTERVAL '0' SECOND"
-    listed = [f"{seconds(f'sum(if({test}, lasts, {no_time}))')} AS {state}_seconds"
-              for state, test in states.items()]
-    away = seconds("max(last_snapshot) - min(system_update_time) - sum(lasts)")
+    lasts = F.coalesce("next_snapshot", "system_update_time") - F.col("system_update_time")
+    observed = F.max("last_snapshot") - F.min("system_update_time")
+
+    def time_as(state: Column) -> Column:
+        return F.zeroifnull(seconds(F.sum(F.when(state, lasts))))
+
     return (
         on_timeline(rows)
-        .selectExpr("*", f"coalesce(next_snapshot - system_update_time, {no_time}) AS lasts")
         .groupBy(*BIKE_KEY)
-        .agg(*exprs(*listed, f"{away} AS away_seconds"))
+        .agg(
+            time_as(is_available()).alias("available_seconds"),
+            time_as(F.col("is_reserved") & ~F.col("is_disabled")).alias("reserved_seconds"),
+            time_as(F.col("is_disabled")).alias("disabled_seconds"),
+            seconds(observed - F.sum(lasts)).alias("away_seconds"),
+        )
     )
 
 
 def silent_moves(rows: DataFrame, min_meters: float = 200) -> DataFrame:
     """Moves between two consecutive snapshots that both list the bike; no trip records them."""
-    following = "struct(system_update_time, lat, lon, station_id)"
+    in_order = per_bike("system_update_time")
+    compared = ("system_update_time", "lat", "lon", "station_id")
     moves = (
-        rows.selectExpr("*", f"lead({following}) {_BY_TIME} AS next")
-        .where(f"{has_fix('lat', 'lon')} AND {has_fix('next.lat', 'next.lon')}")
-        .selectExpr("*", f"{meters('lat', 'lon', 'next.lat', 'next.lon')} AS moved_meters")
-        .where(f"moved_meters > {float(min_meters)}D")
+        rows.withColumns({f"to_{name}": F.lead(name).over(in_order) for name in compared})
+        .where(has_fix("lat", "lon") & has_fix("to_lat", "to_lon"))
+        .withColumn("moved_meters", meters("lat", "lon", "to_lat", "to_lon"))
+        .where(F.col("moved_meters") > min_meters)
     )
     return (
-        moves.join(snapshots(rows), list(SNAPSHOT_KEY))
-        .where("next.system_update_time <= next_snapshot")
-        .selectExpr(
+        _with_next_snapshot(moves, rows)
+        .where("to_system_update_time = next_snapshot")
+        .select(
             *BIKE_KEY,
-            "system_update_time AS from_time",
-            "next_snapshot AS to_time",
+            F.col("system_update_time").alias("from_time"),
+            F.col("next_snapshot").alias("to_time"),
             "moved_meters",
-            "station_id AS from_station_id",
-            "next.station_id AS to_station_id",
+            F.col("station_id").alias("from_station_id"),
+            "to_station_id",
         )
     )
 
 
 def battery_swaps(rows: DataFrame, min_gain_meters: int = 10_000) -> DataFrame:
     """Jumps in a bike's range, with the time since which its battery had been low."""
-    low = LOW_RANGE_METERS
-    turns_low = f"current_range_meters < {low} AND (range_before < {low}) IS NOT TRUE"
-    last_turn = f"max(if({turns_low}, system_update_time, NULL))"
+    in_order = per_bike("detected_at")
+    was_low = is_true(F.col("range_before") < LOW_RANGE_METERS)
+    turns_low = (F.col("range_after") < LOW_RANGE_METERS) & ~was_low
+    last_turned_low = F.max(F.when(turns_low, F.col("detected_at"))).over(before(in_order))
     swaps = (
-        rows.selectExpr(
-            "*",
-            f"lag(current_range_meters) {_BY_TIME} AS range_before",
-            f"lag(system_update_time) {_BY_TIME} AS seen_before",
+        rows.withColumnsRenamed(
+            {"system_update_time": "detected_at", "current_range_meters": "range_after"}
         )
-        .selectExpr("*", f"{last_turn} {over_bike('system_update_time', BEFORE)} AS turned_low")
-        .where(f"bigint(current_range_meters) - range_before >= {int(min_gain_meters)}")
+        .withColumn("range_before", F.lag("range_after").over(in_order))
+        .withColumn("system_update_time", F.lag("detected_at").over(in_order))
+        .withColumn("low_since", F.when(was_low, last_turned_low))
+        .where(F.col("range_after").cast("bigint") - F.col("range_before") >= min_gain_meters)
     )
-    timeline = snapshots(rows).withColumnRenamed("system_update_time", "seen_before")
-    return swaps.join(timeline, ["system_id", "seen_before"]).selectExpr(
+    return _with_next_snapshot(swaps, rows).select(
         *BIKE_KEY,
-        "system_update_time AS detected_at",
+        "detected_at",
         "range_before",
-        "current_range_meters AS range_after",
-        "next_snapshot < system_update_time AS while_away",
-        f"if(range_before < {low}, turned_low, NULL) AS low_since",
+        "range_after",
+        (F.col("next_snapshot") < F.col("detected_at")).alias("while_away"),
+        "low_since",
     )
 
 
-def clock_faults(rows: DataFrame, stale_seconds: int = HOUR) -> DataFrame:
+def clock_faults(rows: DataFrame, stale_after: timedelta = HOUR) -> DataFrame:
     """The bikes whose report times lie in the future, are stale or run backwards."""
+    reported_before = F.lag("last_reported").over(per_bike("system_update_time"))
+    lag = F.col("system_update_time") - F.col("last_reported")
     return (
-        rows.selectExpr(
-            *BIKE_KEY,
-            "system_update_time - last_reported AS lag",
-            f"last_reported < lag(last_reported) {_BY_TIME} AS went_back",
-        )
+        rows.withColumn("went_back", F.col("last_reported") < reported_before)
         .groupBy(*BIKE_KEY)
         .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count_if(lag < INTERVAL '0' SECOND) AS future_rows",
-                f"count_if(lag > INTERVAL '{int(stale_seconds)}' SECOND) AS stale_rows",
-                "count_if(went_back) AS backward_rows",
-                f"{seconds('max(lag)')} AS max_lag_seconds",
-            )
+            F.count("*").alias("row_count"),
+            F.count_if(lag < F.lit(timedelta(0))).alias("future_rows"),
+            F.count_if(lag > F.lit(stale_after)).alias("stale_rows"),
+            F.count_if("went_back").alias("backward_rows"),
+            seconds(F.max(lag)).alias("max_lag_seconds"),
         )
         .where("future_rows + stale_rows + backward_rows > 0")
     )
+
+
+def _with_next_snapshot(few: DataFrame, rows: DataFrame) -> DataFrame:
+    """Look up the next snapshot of `rows` for a few of them, which spares the rest that join."""
+    timeline = checkpointed(snapshots(rows).select(*SNAPSHOT_KEY, "next_snapshot"))
+    return join_lookup(few, timeline, SNAPSHOT_KEY, spread_by=["bike_id"])

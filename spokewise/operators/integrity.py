@@ -1,8 +1,9 @@
 """Key and not-null rules, which Parquet files cannot enforce themselves."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
+from spokewise.functions.columns import any_of
 from spokewise.model import Table
 
 
@@ -12,15 +13,15 @@ class IntegrityError(ValueError):
 
 def rule_breaches(rows: DataFrame, table: Table) -> DataFrame:
     """The keys that occur twice or have a null in a required column."""
-    has_null = " OR ".join(f"{column} IS NULL" for column in table.required)
+    has_null = any_of(map(F.isnull, table.required))
     return (
         rows.groupBy(*table.key)
-        .agg(*exprs("count(*) AS row_count", f"bool_or({has_null}) AS has_null"))
+        .agg(F.count("*").alias("row_count"), F.bool_or(has_null).alias("has_null"))
         .where("row_count > 1 OR has_null")
     )
 
 
 def enforce_rules(rows: DataFrame, table: Table) -> None:
     """Raise an `IntegrityError` with an example if any row breaks the table's rules."""
-    for example in rule_breaches(rows, table).take(1):
+    if example := rule_breaches(rows, table).first():
         raise IntegrityError(f"{table.name} breaks its key or not-null rules at {example}")

@@ -1,47 +1,35 @@
 """Check flattened text rows against the staging table's types, not-null rules and key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
+from spokewise.functions.columns import any_of, each_row, first_label
 from spokewise.functions.conversion import convert
 from spokewise.model import LISTED_VALUES, SNAPSHOT_KEY, STAGING
 from spokewise.operators.gate import delivered_rows
-from spokewise.operators.skew import salted_join
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
 
-def _violation(column: str) -> str:
-    """'null' or 'type' for a text value that the staging column refuses, else null."""
-    if_null = "'null'" if column in STAGING.required else "NULL"
-    converted = convert(column, STAGING.types[column])
-    return f"CASE WHEN {column} IS NULL THEN {if_null} WHEN {converted} IS NULL THEN 'type' END"
-
-
-def _converted(column: str) -> str:
-    return f"{convert(column, STAGING.types[column])} AS {column}"
-
-
-def _staged_keys(staged: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The staged keys in the snapshots of `wanted`; loads touch very few of the staged ones."""
-    touched = wanted.select(*SNAPSHOT_KEY).distinct()
-    return staged.join(touched, list(SNAPSHOT_KEY), "left_semi").select(*STAGING.key)
-
-
 def typed_rows(load_rows: DataFrame) -> DataFrame:
-    """Load rows with the staging table's types."""
-    return load_rows.selectExpr("load_id", *map(_converted, STAGING.columns))
+    """Load rows with the staging table's types; a value that does not convert becomes null."""
+    return load_rows.withColumns({column: _converted(column) for column in STAGING.columns})
 
 
 def column_violations(load_rows: DataFrame) -> DataFrame:
     """Count the refused values per load, column and kind, with the smallest as an example."""
-    checks = ", ".join(f"'{c}', {_violation(c)}, {c}" for c in STAGING.required)
+    refused = {column: _converted(column).isNull() for column in STAGING.required}
+    checks = each_row(
+        ("column_name", "text", "is_refused"),
+        *((F.lit(column), column, is_refused) for column, is_refused in refused.items()),
+    )
     return (
-        load_rows.selectExpr(
-            "load_id", f"stack({len(STAGING.required)}, {checks}) AS (column_name, violation, text)"
-        )
-        .where("violation IS NOT NULL")
+        load_rows.where(any_of(refused.values()))
+        .select("load_id", checks)
+        .where("is_refused")
+        .withColumn("violation", F.when(F.isnull("text"), "null").otherwise("type"))
         .groupBy("load_id", "column_name", "violation")
-        .agg(*exprs("count(*) AS row_count", "min(text) AS example_value"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example_value"))
     )
 
 
@@ -52,16 +40,14 @@ def duplicate_keys(load_rows: DataFrame, staged: DataFrame) -> DataFrame:
     """
     keyed = delivered_rows(load_rows).where("bike_id IS NOT NULL")
     counts = keyed.groupBy(*STAGING.key).agg(
-        *exprs(
-            "count(*) AS row_count",
-            "count(DISTINCT load_id) AS load_count",
-            f"count(DISTINCT struct({', '.join(LISTED_VALUES)})) AS version_count",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct("load_id").alias("load_count"),
+        F.count_distinct(F.struct(*LISTED_VALUES)).alias("version_count"),
     )
-    taken = _staged_keys(staged, keyed).selectExpr("*", "true AS taken")
+    taken = _staged_keys(staged, keyed).withColumn("already_staged", F.lit(True))
     return (
-        counts.join(taken, list(STAGING.key), "left")
-        .selectExpr(*counts.columns, "taken IS NOT NULL AS already_staged")
+        counts.join(taken, [*STAGING.key], "left")
+        .fillna({"already_staged": False})
         .where("row_count > 1 OR already_staged")
     )
 
@@ -73,40 +59,56 @@ def judge_loads(load_rows: DataFrame, staged: DataFrame) -> DataFrame:
     is rejected if a key is 'already_staged' or 'in_earlier_load', among the sound loads only, so
     that a failed attempt never blocks its retry.
     """
-    has_null = " OR ".join(f"{column} IS NULL" for column in STAGING.required)
-    has_violation = f"coalesce({', '.join(map(_violation, STAGING.required))}) IS NOT NULL"
+    has_null = any_of(map(F.isnull, STAGING.required))
     keys = checkpointed(
-        load_rows.selectExpr(
-            "load_id",
-            f"{has_null} AS has_null",
-            f"{has_violation} AS has_violation",
-            *map(_converted, STAGING.key),
-        )
+        typed_rows(load_rows.withColumn("came_with_null", has_null))
         .groupBy("load_id", *STAGING.key)
         .agg(
-            *exprs(
-                "count(*) AS copies",
-                "bool_or(has_null) AS has_null",
-                "bool_or(has_violation) AS has_violation",
-            )
+            F.bool_or("came_with_null").alias("null_value"),
+            F.bool_or(has_null).alias("bad_value"),
+            (F.count("*") > 1).alias("repeated_key"),
         )
     )
-    own_fault = """CASE WHEN bool_or(has_null) THEN 'null_value'
-                        WHEN bool_or(has_violation) THEN 'bad_value'
-                        WHEN max(copies) > 1 THEN 'repeated_key' END AS reason"""
-    loads = keys.groupBy("load_id").agg(*exprs(own_fault))
-    claims = salted_join(keys, loads.where("reason IS NULL"), ["load_id"], ["bike_id"]).select(
-        "load_id", *STAGING.key
+    faults = {fault: F.bool_or(fault) for fault in ("null_value", "bad_value", "repeated_key")}
+    loads = checkpointed(keys.groupBy("load_id").agg(first_label(faults).alias("reason")))
+    unsound = loads.where("reason IS NOT NULL")
+    claims = join_lookup(keys, unsound, ["load_id"], spread_by=["bike_id"], how="left_anti")
+    return (
+        loads.unionByName(_conflicts(claims.select("load_id", *STAGING.key), staged))
+        .groupBy("load_id")
+        .agg(F.min("reason").alias("reason"))
     )
-    contested = (
-        claims.unionByName(_staged_keys(staged, keys), allowMissingColumns=True)
+
+
+def _conflicts(claims: DataFrame, staged: DataFrame) -> DataFrame:
+    """The loads that claim a key which is staged, or which a load with a smaller id claims."""
+    contested = checkpointed(
+        claims.unionByName(_staged_keys(staged, claims), allowMissingColumns=True)
         .groupBy(*STAGING.key)
-        .agg(*exprs("count(*) AS n", "bool_or(load_id IS NULL) AS taken", "min(load_id) AS winner"))
-        .where("n > 1")
+        .agg(
+            F.count("*").alias("holders"),
+            F.bool_or(F.isnull("load_id")).alias("is_staged"),
+            F.min("load_id").alias("first_load_id"),
+        )
+        .where("holders > 1")
     )
-    losers = (
-        salted_join(claims, contested, STAGING.key, ["load_id"])
-        .where("taken OR load_id > winner")
-        .selectExpr("load_id", "if(taken, 'already_staged', 'in_earlier_load') AS reason")
+    reasons = {
+        "already_staged": F.col("is_staged"),
+        "in_earlier_load": F.col("load_id") > F.col("first_load_id"),
+    }
+    return (
+        join_lookup(claims, contested, STAGING.key, spread_by=["load_id"])
+        .select("load_id", first_label(reasons).alias("reason"))
+        .where("reason IS NOT NULL")
     )
-    return loads.union(losers).groupBy("load_id").agg(*exprs("min(reason) AS reason"))
+
+
+def _converted(column: str) -> Column:
+    return convert(column, STAGING.types[column])
+
+
+def _staged_keys(staged: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The staged keys in the snapshots of `wanted`; loads touch very few of the staged ones."""
+    touched = checkpointed(wanted.select(*SNAPSHOT_KEY).distinct())
+    keys = staged.select(*STAGING.key)
+    return join_lookup(keys, touched, SNAPSHOT_KEY, spread_by=["bike_id"], how="left_semi")

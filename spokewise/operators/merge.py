@@ -8,19 +8,25 @@ Taken one at a time, a snapshot does this to its system:
   replaces any trip of the bike with the same start time.
 
 No bike affects another, so the whole history can be read off each bike's own rows: the stored
-state comes first as snapshot 0, and every gap in the snapshot numbers is an absence. The cost is
-the same for one snapshot or for years of them, and it is spread by bike, not by system.
+state comes first as one more snapshot, and every gap in the snapshot numbers is an absence. The
+plan is the same for one snapshot or for years of them, and it is spread by bike, not by system.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.terms import SO_FAR, over_bike
+from spokewise.functions.clock import DAY, time_literal
+from spokewise.functions.columns import each_row, first_label, is_true
+from spokewise.functions.windows import per_bike, so_far, whole
 from spokewise.model import BIKE_KEY, BIKES, LISTED_VALUES, TRIPS
-from spokewise.operators.skew import salted_join
-from spokewise.operators.timeline import BY_PUBLICATION, snapshots
+from spokewise.operators.timeline import BY_PUBLICATION, misses_next_snapshot, on_timeline
+
+# The trip columns that a departure and a return fill, and the listed values that they take.
+_ORIGIN = {"start_lat": "lat", "start_lon": "lon", "pricing_plan_id": "pricing_plan_id"}
+_ENDING = {"end_time": "last_reported", "end_lat": "lat", "end_lon": "lon"}
 
 
 def turning_points(
@@ -28,58 +34,73 @@ def turning_points(
 ) -> DataFrame:
     """The few rows of each bike, stored or listed, that decide its state and its trips.
 
-    A row is kept if the bike `is_new` in it, `returns` in it or `leaves` after it, or if it
-    `is_latest`. `previous` holds values of the bike's row before it.
+    A row is kept if it is the bike's first, if the bike `returns` in it or `leaves` after it, or
+    if it `is_latest`. The latest row holds the bike's final `is_free` and `free_state_start`.
     """
-    timeline = snapshots(rows, order)
-    listed = rows.join(timeline, ["system_id", *order]).selectExpr(
-        *BIKE_KEY,
-        *LISTED_VALUES,
-        "true AS is_free",
-        "last_reported AS free_state_start",
-        f"{order[0]} AS snapshot",
-        "next_snapshot",
-        "seq",
-        "last_seq",
-    )
-    firsts = timeline.where("seq = 1").selectExpr(
-        "system_id", f"{order[0]} AS next_snapshot", "last_seq"
-    )
-    stored = salted_join(bikes, firsts, ["system_id"], ["bike_id"], "left").selectExpr(
-        *BIKES.columns, "next_snapshot", "0 AS seq", "coalesce(last_seq, 0) AS last_seq"
-    )
-    newest_first = over_bike("seq DESC")
-    before = "struct(seq, is_free, last_reported, lat, lon, pricing_plan_id)"
-    in_final_spell = "seq + age - 1 = last_seq"
+    newest_first = per_bike(F.desc("seq"))
+    seq, previous_seq = F.col("seq"), F.col("previous_seq")
+    is_current = seq == F.col("last_seq")
+    latest_spell_start = F.first(F.when(F.col("starts_spell"), F.col("earliest_from_here")), True)
     return (
-        listed.unionByName(stored, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"row_number() {newest_first} AS age",
-            f"lag(seq) {newest_first} AS next_seq",
-            f"lead({before}) {newest_first} AS previous",
+        on_timeline(_after_stored_state(rows, bikes, order), order)
+        .withColumns(
+            {
+                "next_seq": F.lag("seq").over(newest_first),
+                "previous_seq": F.lead("seq").over(newest_first),
+                "was_free": F.lead("is_free").over(newest_first),
+                "earliest_from_here": F.min("free_state_start").over(so_far(newest_first)),
+            }
+        )
+        .withColumns(
+            {
+                "starts_spell": ~previous_seq.eqNullSafe(seq - 1),
+                "returns": is_true(~F.col("was_free") | (previous_seq < seq - 1)),
+                "leaves": F.col("is_free") & misses_next_snapshot(F.col("next_seq")),
+                "is_latest": F.isnull("next_seq"),
+            }
         )
-        .selectExpr(
+        .where("starts_spell OR returns OR leaves OR is_latest")
+        .select(
             *BIKE_KEY,
             *LISTED_VALUES,
+            (F.col("is_free") & is_current).alias("is_free"),
+            F.when(is_current, latest_spell_start.over(whole(newest_first))).alias(
+                "free_state_start"
+            ),
             "seq",
-            "snapshot",
+            F.col(order[0]).alias("snapshot"),
             "next_snapshot",
-            "previous",
-            "seq > 0 AND previous IS NULL AS is_new",
-            "coalesce(NOT previous.is_free OR previous.seq < seq - 1, false) AS returns",
-            "is_free AND coalesce(next_seq, last_seq + 1) > seq + 1 AS leaves",
-            "age = 1 AS is_latest",
-            "is_free AND seq = last_seq AS is_free",
-            f"min(if({in_final_spell}, free_state_start, NULL)) {over_bike()} AS free_state_start",
+            (F.col("is_listed") & previous_seq.isNull()).alias("is_new"),
+            "returns",
+            "leaves",
+            "is_latest",
         )
-        .where("is_new OR returns OR leaves OR is_latest")
     )
 
 
+def _after_stored_state(rows: DataFrame, bikes: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The listed rows, and the stored bikes as a snapshot that precedes any real one."""
+    time, *tie_breaks = order
+    stored = bikes.select(
+        "*",
+        (time_literal(datetime.min) - F.lit(DAY)).alias(time),
+        *(F.lit(0).alias(column) for column in tie_breaks),
+        F.lit(False).alias("is_listed"),
+    )
+    listed = rows.select(
+        *order,
+        *BIKE_KEY,
+        *LISTED_VALUES,
+        F.lit(True).alias("is_free"),
+        F.col("last_reported").alias("free_state_start"),
+        F.lit(True).alias("is_listed"),
+    )
+    return listed.unionByName(stored)
+
+
 def merged_bikes(points: DataFrame) -> DataFrame:
     """The bikes table after the snapshots behind these turning points."""
-    return points.where("is_latest").selectExpr(*BIKES.columns)
+    return points.where("is_latest").select(*BIKES.columns)
 
 
 def merged_trips(points: DataFrame, trips: DataFrame) -> DataFrame:
@@ -90,72 +111,64 @@ def merged_trips(points: DataFrame, trips: DataFrame) -> DataFrame:
     the greatest start time so far, and the last write to each trip wins, so frozen and
     backward-running bike clocks need no special treatment.
     """
-    writes = points.selectExpr("*", "explode(array(false, true)) AS departs").where(
-        "if(departs, leaves, returns)"
-    )
-    writes = writes.selectExpr(
-        *BIKE_KEY,
-        "2 * seq + int(departs) AS step",
-        "if(departs, last_reported, NULL) AS start_time",
-        "if(departs, struct(lat, lon, pricing_plan_id), NULL) AS origin",
-        "if(departs, NULL, struct(last_reported, lat, lon)) AS ending",
-    )
     carried = [column for column in trips.columns if column not in TRIPS.types]
-    stored = trips.selectExpr(
+    stored = trips.select(
         *TRIPS.key,
         *carried,
-        "-1 AS step",
-        "struct(start_lat AS lat, start_lon AS lon, pricing_plan_id) AS origin",
-        "struct(end_time AS last_reported, end_lat AS lat, end_lon AS lon) AS ending",
+        F.lit(0).alias("step"),
+        F.struct(*_ORIGIN).alias("origin"),
+        F.struct(*_ENDING).alias("ending"),
+    )
+    returns = points.where("returns").select(
+        *BIKE_KEY, (F.col("seq") * 2).alias("step"), _renamed(_ENDING).alias("ending")
+    )
+    departures = points.where("leaves").select(
+        *BIKE_KEY,
+        (F.col("seq") * 2 + 1).alias("step"),
+        F.col("last_reported").alias("start_time"),
+        _renamed(_ORIGIN).alias("origin"),
     )
-    latest_start = f"max(start_time) {over_bike('step', SO_FAR)}"
+    latest_start = F.max("start_time").over(so_far(per_bike("step")))
     return (
-        writes.unionByName(stored, allowMissingColumns=True)
-        .selectExpr("* EXCEPT (start_time)", f"coalesce(start_time, {latest_start}) AS start_time")
+        stored.unionByName(returns, allowMissingColumns=True)
+        .unionByName(departures, allowMissingColumns=True)
+        .withColumn("start_time", F.coalesce("start_time", latest_start))
         .where("start_time IS NOT NULL")
         .groupBy(*TRIPS.key)
         .agg(
-            *exprs(
-                "max_by(origin, step) FILTER (WHERE origin IS NOT NULL) AS origin",
-                "max_by(ending, step) AS ending",
-                *(f"max({column}) AS {column}" for column in carried),
-            )
-        )
-        .selectExpr(
-            *TRIPS.key,
-            "ending.last_reported AS end_time",
-            "origin.lat AS start_lat",
-            "origin.lon AS start_lon",
-            "ending.lat AS end_lat",
-            "ending.lon AS end_lon",
-            "origin.pricing_plan_id",
-            *carried,
+            F.max_by("origin", F.when(F.isnotnull("origin"), F.col("step"))).alias("origin"),
+            F.max_by("ending", "step").alias("ending"),
+            *(F.max(column).alias(column) for column in carried),
         )
+        .select("*", "origin.*", "ending.*")
+        .select(*TRIPS.columns, *carried)
     )
 
 
 def closed_trips(points: DataFrame) -> DataFrame:
     """One row per return, from the bike's row before it; unlike a stored trip, it never changes."""
-    return points.where("returns").selectExpr(
-        *BIKE_KEY,
-        "snapshot AS closed_at",
-        "previous.last_reported AS start_time",
-        "last_reported AS end_time",
-        "previous.lat AS start_lat",
-        "previous.lon AS start_lon",
-        "lat AS end_lat",
-        "lon AS end_lon",
-        "previous.pricing_plan_id",
+    start = _renamed({"start_time": "last_reported", **_ORIGIN})
+    return (
+        points.withColumn("start", F.lag(start).over(per_bike("seq")))
+        .withColumn("ending", _renamed(_ENDING))
+        .where("returns")
+        .select(*BIKE_KEY, F.col("snapshot").alias("closed_at"), "start.*", "ending.*")
     )
 
 
 def bike_changes(points: DataFrame) -> DataFrame:
     """The snapshots as a change feed: which bikes are 'new', 'returned' or 'vanished' in each."""
-    changes = """stack(2,
-        snapshot, CASE WHEN is_new THEN 'new' WHEN returns THEN 'returned' END,
-        next_snapshot, CASE WHEN leaves THEN 'vanished' END) AS (system_update_time, change_kind)"""
+    changes = each_row(
+        ("system_update_time", "change_kind"),
+        ("snapshot", first_label({"new": F.col("is_new"), "returned": F.col("returns")})),
+        ("next_snapshot", F.when(F.col("leaves"), "vanished")),
+    )
     return (
-        points.selectExpr("*", changes)
+        points.select("*", changes)
         .where("change_kind IS NOT NULL")
         .select("system_update_time", *BIKE_KEY, "change_kind", "lat", "lon", "last_reported")
     )
+
+
+def _renamed(sources: dict[str, str]) -> Column:
+    return F.struct(*(F.col(source).alias(name) for name, source in sources.items()))

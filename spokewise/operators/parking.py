@@ -3,18 +3,21 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.geo import has_fix, in_space, meters
+from spokewise.functions.columns import total_of
+from spokewise.functions.geo import AXES, has_fix, in_space, meters
 from spokewise.model import BIKE_KEY
-from spokewise.operators.components import connected_components
-from spokewise.operators.proximity import sites_in_reach
-from spokewise.operators.skew import salted_join
+from spokewise.operators.components import with_component_totals
+from spokewise.operators.proximity import Pairing, sites_in_reach
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
-_AXES = ("x", "y", "z")
+_CUBE = tuple(f"cube_{axis}" for axis in AXES)
 # Linked bikes are at most two cubes apart, so blocks of four cubes need two lookups per axis.
+_CUBES_APART = 2
 _CUBES_PER_BLOCK = 4
+_ROUNDING_METERS = 1
 
 
 def clusters(bikes: DataFrame, link_meters: float = 100) -> DataFrame:
@@ -25,63 +28,65 @@ def clusters(bikes: DataFrame, link_meters: float = 100) -> DataFrame:
     adds no pairs.
     """
     edge = 0.99 * link_meters / math.sqrt(3)
-    point = in_space("lat", "lon")
     parked = (
-        bikes.where(f"is_free AND {has_fix('lat', 'lon')}")
-        .selectExpr(*BIKE_KEY, "lat", "lon", *(f"{point[a]} AS {a}" for a in _AXES))
-        .selectExpr("*", *(f"floor({a} / {edge}D) AS cube_{a}" for a in _AXES))
-        .selectExpr("*", "concat_ws(' ', system_id, cube_x, cube_y, cube_z) AS node")
+        bikes.where(F.col("is_free") & has_fix("lat", "lon"))
+        .withColumns(in_space("lat", "lon"))
+        .withColumns({f"cube_{axis}": F.floor(F.col(axis) / edge) for axis in AXES})
+        .withColumn("node", F.concat_ws(" ", "system_id", *_CUBE))
     )
     cubes = checkpointed(
-        parked.groupBy("node", "system_id", "cube_x", "cube_y", "cube_z").agg(
-            *exprs(
-                "min(bike_id) AS first_bike",
-                "count(*) AS bike_count",
-                "min(struct(lat, lon)) AS sample",
-                *(f"min({a}) AS low_{a}" for a in _AXES),
-                *(f"max({a}) AS high_{a}" for a in _AXES),
-            )
+        parked.groupBy("node", "system_id", *_CUBE).agg(
+            F.min("bike_id").alias("first_bike"),
+            F.count("*").alias("bike_count"),
+            F.min(F.struct("lat", "lon")).alias("sample"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
     )
-    links = checkpointed(_links(cubes, parked, float(link_meters)))
-    joined = checkpointed(
-        connected_components(cubes.select("node", "first_bike", "bike_count"), links)
+    named = with_component_totals(
+        cubes.select("node", "first_bike", "bike_count"),
+        _links(_nearby_cubes(cubes, link_meters), parked, link_meters),
+        F.min("first_bike").alias("cluster_id"),
+        F.sum("bike_count").alias("cluster_size"),
     )
-    totals = joined.groupBy("component").agg(
-        *exprs("min(first_bike) AS cluster_id", "sum(bike_count) AS cluster_size")
-    )
-    named = salted_join(joined, totals, ["component"], ["node"])
-    return parked.join(named, "node").select(*BIKE_KEY, "cluster_id", "cluster_size")
-
+    clustered = join_lookup(parked, named, ["node"], spread_by=["bike_id"])
+    return clustered.select(*BIKE_KEY, "cluster_id", "cluster_size")
 
-def _links(cubes: DataFrame, parked: DataFrame, link_meters: float) -> DataFrame:
-    """The pairs of cubes with two linked bikes.
 
-    One sample bike from each cube settles most pairs. For the rest, each position in one cube
-    looks up its nearest in the other.
-    """
-    lookups = cubes.selectExpr("system_id", "struct(*) AS one")
-    for a in _AXES:
-        first, last = (f"floor((one.cube_{a} {step}) / {_CUBES_PER_BLOCK})" for step in ("- 2", "+ 2"))
-        lookups = lookups.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{a}")
-    blocks = cubes.selectExpr(
-        "system_id",
-        "struct(*) AS other",
-        *(f"floor(cube_{a} / {_CUBES_PER_BLOCK}) AS block_{a}" for a in _AXES),
-    )
-    box_gap = " + ".join(
-        f"pow(greatest(one.low_{a} - other.high_{a}, other.low_{a} - one.high_{a}, 0), 2)"
-        for a in _AXES
+def _nearby_cubes(cubes: DataFrame, link_meters: float) -> DataFrame:
+    """The pairs of cubes that may be linked. One sample bike of each makes most of them sure."""
+    one = cubes.select("system_id", F.struct("*").alias("one"))
+    other = cubes.select("system_id", F.struct("*").alias("other"))
+    for cube in _CUBE:
+        first, last = (
+            F.floor((F.col(f"one.{cube}") + step) / _CUBES_PER_BLOCK)
+            for step in (-_CUBES_APART, _CUBES_APART)
+        )
+        one = one.withColumn(cube, F.explode(F.sequence(first, last)))
+        other = other.withColumn(cube, F.floor(F.col(f"other.{cube}") / _CUBES_PER_BLOCK))
+    a, b = F.col("one"), F.col("other")
+    box_gaps = (
+        F.greatest(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"], F.lit(0.0))
+        for x in AXES
     )
-    sample_gap = meters("one.sample.lat", "one.sample.lon", "other.sample.lat", "other.sample.lon")
-    pairs = checkpointed(
-        lookups.join(blocks, ["system_id", "block_x", "block_y", "block_z"])
-        .where(f"one.node < other.node AND sqrt({box_gap}) <= {link_meters + 1}D")
-        .selectExpr("one.node AS a", "other.node AS b", f"{sample_gap} <= {link_meters}D AS is_sure")
+    is_sure = meters(a.sample.lat, a.sample.lon, b.sample.lat, b.sample.lon) <= link_meters
+    return checkpointed(
+        one.join(other, ["system_id", *_CUBE])
+        .where(a.node < b.node)
+        .where(F.sqrt(total_of(gap * gap for gap in box_gaps)) <= link_meters + _ROUNDING_METERS)
+        .select(a.node.alias("a"), b.node.alias("b"), is_sure.alias("is_sure"))
     )
+
+
+def _links(pairs: DataFrame, parked: DataFrame, link_meters: float) -> DataFrame:
+    """The sure pairs, and those in which a position of one cube has a near enough nearest."""
     positions = parked.select("node", "lat", "lon").distinct()
-    probes = pairs.where("NOT is_sure").join(positions.withColumnRenamed("node", "a"), "a")
-    sites = positions.selectExpr("node AS b", "lat AS site_lat", "lon AS site_lon", "1 AS weight")
-    measured = sites_in_reach(probes, sites, link_meters + 1, nearest=1, on=["b"])
-    confirmed = measured.where(f"distance <= {link_meters}D").select("a", "b").distinct()
+    probes = (
+        pairs.where("NOT is_sure")
+        .join(positions.toDF("a", "lat", "lon"), "a")
+        .withColumn("radius", F.lit(link_meters + _ROUNDING_METERS))
+    )
+    sites = positions.toDF("b", "site_lat", "site_lon").withColumn("weight", F.lit(1))
+    nearest = sites_in_reach(probes, sites, Pairing(on=["b"]), nearest=1)
+    confirmed = nearest.where(F.col("distance") <= link_meters).select("a", "b").distinct()
     return pairs.where("is_sure").select("a", "b").union(confirmed)

@@ -6,98 +6,120 @@ mistaken for a string that starts with a bracket. Such strings get a mark before
 `scalar` takes it off again.
 """
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
 
-from spokewise.functions.conversion import to_int, to_posix_time
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-STRING_MARK = "~"
-_MARK_AMBIGUOUS_STRINGS = (r'"(?=[\[{~]|\\u00(?i:5b|7b|7e))(?<!\\")', '"~')
-_MARK_ALL_STRINGS = (r'"((?:[^"\\]++|\\.)*+)"', '"~$1"')
+from spokewise.functions.columns import first_label
+from spokewise.functions.conversion import to_int, to_posix_time
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _FIELDS = "map<string, string>"
-FEED_SCHEMA = f"struct<last_updated: string, ttl: string, data: struct<bikes: array<{_FIELDS}>>>"
-_ANY_ENVELOPE = "struct<last_updated: string, ttl: string, data: string>"
+_HEAD = "last_updated: string, ttl: string"
+FEED_SCHEMA = f"struct<{_HEAD}, data: struct<bikes: array<{_FIELDS}>>>"
+_ANY_ENVELOPE = f"struct<{_HEAD}, data: string>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_MARK = "~"
+# An opening quote before a bracket or the mark itself, plain or escaped.
+_AMBIGUOUS_STRING_START = r'"(?=[\[{~]|\\u00(?i:5b|7b|7e))(?<!\\")'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# All text up to the opening quote of the next field that holds a string, and the rest of that.
+_NEXT_STRING_FIELD = rf'\G((?:[^":]++|"{_REST_OF_STRING}|:(?!\s*+"))*+:\s*+")({_REST_OF_STRING})'
+# What no document can contain.
+_END_TOKEN = uuid4().hex
 
-def unmarked(text: str) -> str:
-    """A field name or string as the feed sent it."""
-    return f"if(startswith({text}, '{STRING_MARK}'), substr({text}, 2), {text})"
 
+def read_envelopes(polls: DataFrame) -> DataFrame:
+    """Add the typed `last_updated` and `ttl` of each payload, without building its bikes."""
+    return _with_document(polls, "envelope", F.col("payload"), f"struct<{_HEAD}>").select(
+        *polls.columns,
+        to_posix_time("envelope.last_updated").alias("last_updated"),
+        to_int("envelope.ttl").alias("ttl"),
+    )
 
-def scalar(value: str) -> str:
-    """The text of a string, number or boolean; null for an object or a list."""
-    return (
-        f"CASE substr({value}, 1, 1) WHEN '{STRING_MARK}' THEN substr({value}, 2) "
-        f"WHEN '{{' THEN NULL WHEN '[' THEN NULL ELSE {value} END"
+
+def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFrame:
+    """Add what each `payload` holds.
+
+    * `is_readable`: the payload is a well-formed JSON object.
+    * `last_updated`, `ttl`: typed, or null. `last_updated_text` is the former as it was sent.
+    * `bikes`: a map of field texts per item of `data.bikes`, or null for an item that is no
+      object. The column is null if there is no such list.
+
+    A payload of the feed's schema is parsed once. Only the others are taken apart level by level.
+    With `keep_json_types` all string values are marked, which `json_type` relies on.
+    """
+    if keep_json_types:
+        marked = F.regexp_replace("payload", _NEXT_STRING_FIELD, f"$1{_MARK}$2")
+    else:
+        marked = F.regexp_replace("payload", _AMBIGUOUS_STRING_START, f'"{_MARK}')
+    text, is_regular = F.col("text"), F.isnotnull("regular.data.bikes")
+    parsed = _with_document(polls.withColumn("text", marked), "regular", text, FEED_SCHEMA)
+    parsed = _with_document(parsed, "odd", F.when(~is_regular, text), _ANY_ENVELOPE)
+
+    def head(field: str) -> Column:
+        return F.when(is_regular, F.col(f"regular.{field}")).otherwise(F.col(f"odd.{field}"))
+
+    odd_items = _nested(fields_of(F.col("odd.data"))["bikes"], "[", "array<string>")
+    return parsed.select(
+        *polls.columns,
+        (is_regular | F.isnotnull("odd")).alias("is_readable"),
+        head("last_updated").alias("last_updated_text"),
+        to_posix_time(head("last_updated")).alias("last_updated"),
+        to_int(head("ttl")).alias("ttl"),
+        F.coalesce("regular.data.bikes", F.transform(odd_items, fields_of)).alias("bikes"),
     )
 
 
-def is_object(value: str) -> str:
-    """Whether a field holds a nested object."""
-    return f"startswith({value}, '{{')"
+def _with_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the parsed text if it is one JSON object and nothing else; otherwise null.
 
+    `from_json` ignores whatever follows the first value, so the text is parsed as the first item
+    of a list, and counts only if the item put behind it comes next.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"ttl":"{_END_TOKEN}"}}]'))
+    items = rows.withColumn(name, F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON))
+    return items.withColumn(name, F.when(F.get(name, 1).ttl == _END_TOKEN, F.get(name, 0)))
 
-def fields_of(value: str) -> str:
-    """The map of a nested object's fields; null for any other value."""
-    return _nested(value, "{", _FIELDS)
 
+def unmarked(text: Column) -> Column:
+    """A field name or string as the feed sent it."""
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
-def _nested(value: str, bracket: str, schema: str) -> str:
-    return f"CASE WHEN startswith({value}, '{bracket}') THEN from_json({value}, '{schema}') END"
 
+def scalar(value: Column) -> Column:
+    """The text of a string, number or boolean; null for an object or a list."""
+    return F.when(~(is_object(value) | value.startswith("[")), unmarked(value))
 
-def _whole_document(text: str, schema: str) -> str:
-    """Parse text that is one JSON object and nothing else; otherwise give null.
 
-    `from_json` ignores whatever follows the first value, so the text is parsed as the first item
-    of a list, and counts only if the item put behind it is reached.
-    """
-    end_mark = f"concat('end of ', octet_length({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"ttl":"', {end_mark}, '"}}]')"""
-    items = f"from_json({wrapped}, 'array<{schema}>', {_STRICT_JSON})"
-    first_if_whole = f"items -> if(get(items, 1).ttl = {end_mark}, items[0], NULL)"
-    return f"transform(array({items}), {first_if_whole})[0]"
+def is_object(value: Column) -> Column:
+    """Whether a field holds a nested object."""
+    return value.startswith("{")
 
 
-def _marked(rule: tuple[str, str]) -> str:
-    return f"regexp_replace(payload, r'{rule[0]}', r'{rule[1]}')"
+def holds_no_value(value: Column) -> Column:
+    """Whether a field is an object with nothing in it but, at most, more such objects."""
+    without_names = F.regexp_replace(value, f'"{_REST_OF_STRING}:', "")
+    return is_object(value) & without_names.rlike(r"^[{},]+\z")
 
 
-def read_envelopes(polls: DataFrame) -> DataFrame:
-    """Add the typed `last_updated` and `ttl` of each payload, without building its bikes."""
-    envelope = _whole_document("payload", "struct<last_updated: string, ttl: string>")
-    return polls.selectExpr("*", f"{envelope} AS envelope").selectExpr(
-        *polls.columns,
-        f"{to_posix_time('envelope.last_updated')} AS last_updated",
-        f"{to_int('envelope.ttl')} AS ttl",
-    )
+def fields_of(value: Column) -> Column:
+    """The map of a nested object's fields; null for any other value."""
+    return _nested(value, "{", _FIELDS)
 
 
-def read_payloads(polls: DataFrame, *, mark_all_strings: bool = False) -> DataFrame:
-    """Add what each payload holds.
+def json_type(value: Column) -> Column:
+    """The JSON type of a value that was read with `keep_json_types`."""
+    types = {
+        "null": value.isNull(),
+        "string": value.startswith(_MARK),
+        "boolean": value.isin("true", "false"),
+        "array": value.startswith("["),
+        "object": is_object(value),
+    }
+    return first_label(types, otherwise="number")
 
-    * `is_readable`: the payload is a well-formed JSON object.
-    * `last_updated`, `ttl`: typed, or null. `last_updated_text` is the former as it was sent.
-    * `bikes`: a map of field texts per item of `data.bikes`, or null for an item that is no
-      object. The column is null if there is no such list.
 
-    A payload of the feed's schema is parsed once. Only the others are taken apart level by level.
-    With `mark_all_strings`, the first character of every value tells its JSON type.
-    """
-    rule = _MARK_ALL_STRINGS if mark_all_strings else _MARK_AMBIGUOUS_STRINGS
-    odd_list = _nested(f"{fields_of('odd.data')}['bikes']", "[", "array<string>")
-    return (
-        polls.selectExpr("*", f"{_marked(rule)} AS text")
-        .selectExpr("*", f"{_whole_document('text', FEED_SCHEMA)} AS regular")
-        .selectExpr("*", "regular.data.bikes IS NOT NULL AS is_regular")
-        .selectExpr("*", f"if(is_regular, NULL, {_whole_document('text', _ANY_ENVELOPE)}) AS odd")
-        .selectExpr(
-            *polls.columns,
-            "is_regular OR odd IS NOT NULL AS is_readable",
-            "if(is_regular, regular.last_updated, odd.last_updated) AS last_updated_text",
-            f"{to_int('if(is_regular, regular.ttl, odd.ttl)')} AS ttl",
-            f"coalesce(regular.data.bikes, transform({odd_list}, b -> {fields_of('b')})) AS bikes",
-        )
-        .selectExpr("*", f"{to_posix_time('last_updated_text')} AS last_updated")
-    )
+def _nested(value: Column, bracket: str, schema: str) -> Column:
+    return F.when(value.startswith(bracket), F.from_json(value, schema))

@@ -1,191 +1,255 @@
 """Exact radius and nearest-neighbour joins on the sphere that stay cheap in crowded places.
 
-Probes are points with a radius, and sites are the distinct positions that they look for. Sites are
-put into cubic cells in space, and a probe visits only the cells that its radius touches. The box
-around a cell's sites then settles the visit: out of reach, wholly within reach and simply counted,
-or small enough to measure site by site. A crowded cell that is none of these is split, and the
-visit goes on in its parts. So a probe is never paired with all the sites of a heap.
+Probes are points with a radius, and sites are the positions that they look for. Sites are put into
+cubic cells in space, and a probe visits only the cells that its radius touches. The box around a
+cell's sites then settles the visit: out of reach, wholly within reach and simply counted, or small
+enough to measure site by site. A crowded cell that is none of these is split, and the visit goes on
+in its parts. So a probe is never paired with all the sites of a heap.
 """
 
-import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.geo import EARTH_RADIUS_METERS, chord, in_space, meters
+from spokewise.functions.columns import first_label, total_of
+from spokewise.functions.geo import AXES, EARTH_RADIUS_METERS, chord, in_space, meters
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
-MAX_SITES_PER_CELL = 128
+MAX_SITES_PER_CELL = 512
 ANY_DISTANCE = 4 * EARTH_RADIUS_METERS
 
-_AXES = ("x", "y", "z")
 _PARTS_PER_AXIS = 8
-# Entry cells come in few sizes, since every site is entered once for each size in use.
-_ENTRY_EDGES = [256 * _PARTS_PER_AXIS**step for step in range(7)]
-_SMALLEST_EXTENT_METERS = 1e-6
+# Probes enter through cubes of few sizes, from 256 m up to more than the whole earth.
+_CUBE_EDGES = tuple(256 * 4**step for step in range(10))
+_POSITION = ("site_lat", "site_lon")
+
+
+@dataclass(frozen=True)
+class Pairing:
+    """What a probe and a site must have in common besides being near.
+
+    Attributes:
+        on: columns that must be equal in both.
+        condition: a test on columns of both. It is also applied to whole cells, with the greatest
+            value of each site column, so it must never turn false as such a value rises.
+        layers: site columns that are exempt from that rule, because cells never mix their values.
+        min_cell_meters: how wide cells are at first; wide ones suit thinly spread layers.
+    """
+
+    on: Sequence[str] = ()
+    condition: Column | bool = True
+    layers: Sequence[str] = ()
+    min_cell_meters: float = 0
+
+
+_BY_DISTANCE_ALONE = Pairing()
 
 
 def sites_in_reach(
     probes: DataFrame,
     sites: DataFrame,
-    radius: str | float,
+    pairing: Pairing = _BY_DISTANCE_ALONE,
     *,
     nearest: int | None = None,
     count_rest: bool = False,
-    on: Sequence[str] = (),
-    layers: Sequence[str] = (),
-    visible: str = "true",
 ) -> DataFrame:
-    """Pair each probe with the sites strictly under `radius` metres from it.
+    """Pair each probe with the sites strictly under its `radius` in metres from it.
 
     Args:
-        probes: distinct rows with `lat`, `lon` and any other columns.
-        sites: one row per position and group, with `site_lat`, `site_lon` and a `weight`.
-        radius: a number, or the name of a column of the probes.
+        probes: distinct rows with `lat`, `lon`, `radius` and any other columns.
+        sites: rows with `site_lat`, `site_lon`, a `weight` and the columns that `pairing` uses.
+            Rows that differ only in weight may come back as one.
+        pairing: further demands on a pair.
         nearest: how many of a probe's nearest sites must be listed; None lists all of them.
             Ties and some farther sites may be listed too.
         count_rest: also give rows without a position that carry the weight of unlisted sites.
-        on: columns that must be equal in probe and site.
-        layers: columns of the sites that `visible` needs; cells never mix their values.
-        visible: a condition on probe and layer columns that a pair must meet.
 
     Returns:
         The columns of probe and site, and the `distance` in metres.
     """
-    probe_columns, site_columns = probes.columns, [c for c in sites.columns if c not in on]
-    cell_key = [*on, *layers, "parent", "part"]
-    limit = radius if isinstance(radius, str) else f"{float(radius)}D"
-    visits, members = _enter(probes.where(f"{limit} > 0"), sites, radius, limit)
-    parent_key = [*on, "parent"]
-    found = []
+    details = [c for c in sites.columns if c not in (*_POSITION, "weight", *pairing.on)]
+    descent = _Descent(probes.columns, details, pairing, nearest, count_rest)
+    visits, members, cells = descent.enter(probes, sites)
+    all_members, all_decided = [], []
     while True:
-        visits = visits.join(_cells(members, cell_key), parent_key).where(visible)
-        visits = checkpointed(_decide(visits, probe_columns, nearest, count_rest))
-        state = [*probe_columns, *_AXES, "reach", "bound"]
-        measured = (
-            visits.where("action = 'measure'")
-            .select(*state, *cell_key[len(on) :])
-            .join(members, cell_key)
-            .where(_at_most(_squares(lambda a: f"{a} - site_{a}"), "reach" if count_rest else "bound"))
-            .selectExpr(
-                *probe_columns,
-                *site_columns,
-                f"{meters('lat', 'lon', 'site_lat', 'site_lon')} AS distance",
-            )
-        )
-        found.append(measured.where(f"distance < {limit}"))
-        if count_rest:
-            found.append(visits.where("action = 'count'").select(*probe_columns, *layers, "weight"))
-        crowded = visits.where("action = 'split'")
+        decided = checkpointed(descent.decide(visits, cells))
+        all_members.append(members.drop("parent"))
+        all_decided.append(decided)
+        crowded = decided.where("action = 'split'")
         if crowded.isEmpty():
-            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-        members = checkpointed(_split(members, crowded, cell_key))
-        visits = crowded.selectExpr(*state, *layers, "array_append(parent, part) AS parent")
-        parent_key = cell_key[:-1]
+            return descent.finish(*(reduce(DataFrame.unionByName, x) for x in (all_decided, all_members)))
+        visits, members, cells = descent.split(crowded, members)
 
 
-def _squares(term: Callable[[str], str]) -> str:
-    return " + ".join(f"({term(axis)}) * ({term(axis)})" for axis in _AXES)
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of one join.
 
+    A visit is a probe on its way into the cells below a `parent`. Its `reach` is the squared
+    straight-line radius, and its `bound` a square that is known to hold the nearest sites. Members
+    are sites with their `cell`. Cells are named by 64-bit hashes, which keeps the joins narrow.
+    """
 
-def _at_most(squared: str, limit: str) -> str:
-    """Compare squared lengths with room for the rounding in the great-circle formula."""
-    return f"{squared} <= {limit} * (1 + 1e-14D) + 0.1D"
-
-
-def _part(offset: Callable[[str], str], parts: int) -> str:
-    """Which of a cube's `parts` ** 3 parts holds a site; `offset` runs from 0 to 1 on each axis."""
-    places = [f"least(floor({offset(axis)} * {parts}), {parts - 1})" for axis in _AXES]
-    return f"({places[0]} * {parts} + {places[1]}) * {parts} + {places[2]}"
-
-
-def _enter(
-    probes: DataFrame, sites: DataFrame, radius: str | float, limit: str
-) -> tuple[DataFrame, DataFrame]:
-    """Put probes and sites into cells at least as wide as a probe's circle: at most 8 per probe."""
-    margin = f"({chord(limit)} + 1)"
-    if isinstance(radius, str):
-        edge = " ".join(f"WHEN 2 * {margin} <= {edge} THEN {edge}" for edge in _ENTRY_EDGES)
-        probes = checkpointed(probes.selectExpr("*", f"CASE {edge} END AS edge"))
-        edges = [row.edge for row in probes.select("edge").distinct().collect()] or _ENTRY_EDGES[:1]
-    else:
-        width = 2 * (min(radius, 2 * EARTH_RADIUS_METERS) + 1)
-        edges = [max(math.ceil(width), _ENTRY_EDGES[0])]
-        probes = probes.selectExpr("*", f"{edges[0]} AS edge")
-
-    point = in_space("lat", "lon")
-    visits = probes.selectExpr(
-        "*",
-        *(f"{point[a]} AS {a}" for a in _AXES),
-        f"pow({chord(limit)}, 2) AS reach",
-        f"pow({chord(limit)}, 2) AS bound",
-    )
-    for a in _AXES:
-        touched = f"sequence(floor(({a} - {margin}) / edge), floor(({a} + {margin}) / edge))"
-        visits = visits.selectExpr("*", f"explode({touched}) AS cell_{a}")
-    visits = visits.selectExpr(
-        "* EXCEPT (edge, cell_x, cell_y, cell_z)", "array(edge, cell_x, cell_y, cell_z) AS parent"
-    )
-
-    point = in_space("site_lat", "site_lon")
-    members = (
-        sites.selectExpr("*", *(f"{point[a]} AS site_{a}" for a in _AXES))
-        .selectExpr("*", f"explode(array({', '.join(map(str, edges))})) AS edge")
-        .selectExpr(
-            "* EXCEPT (edge)",
-            f"array(edge, {', '.join(f'floor(site_{a} / edge)' for a in _AXES)}) AS parent",
-            f"{_part(lambda a: f'(site_{a} / edge - floor(site_{a} / edge))', 2)} AS part",
+    probe_columns: Sequence[str]
+    site_details: Sequence[str]
+    pairing: Pairing
+    nearest: int | None
+    count_rest: bool
+
+    @property
+    def _probe(self) -> list[str]:
+        return [*self.probe_columns, *AXES, "reach"]
+
+    def enter(self, probes: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Send each probe to the at most 8 cubes that it touches, of a size to hold its circle.
+
+        Sites go into the smallest cubes in use. Only these cells, and not their sites, are then
+        listed under each of the larger cubes as well.
+        """
+        margin = chord("radius") + 1
+        allowed = [edge for edge in _CUBE_EDGES if edge >= self.pairing.min_cell_meters]
+        fitting = F.filter(F.lit(allowed), lambda edge: edge >= 2 * margin)[0]
+        reach = F.pow(chord("radius"), 2)
+        visits = checkpointed(
+            probes.where("radius > 0").withColumns(
+                {**in_space("lat", "lon"), "reach": reach, "bound": reach, "edge": fitting}
+            )
+        )
+        edges = sorted(row.edge for row in visits.select("edge").distinct().collect()) or allowed[:1]
+        for axis in AXES:
+            first, last = (F.floor((F.col(axis) + s * margin) / F.col("edge")) for s in (-1, 1))
+            visits = visits.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
+        cube = self._cube(F.col("edge"), lambda axis: F.col(f"cube_{axis}"))
+        visits = visits.select(*self._probe, "bound", cube.alias("parent"))
+
+        smallest = self._cube(F.lit(edges[0]), lambda a: F.floor(F.col(f"site_{a}") / edges[0]))
+        members = sites.withColumns(in_space(*_POSITION, prefix="site_")).withColumn(
+            "cell", F.xxhash64(smallest, *self.pairing.layers)
         )
-    )
-    return visits, members
-
-
-def _cells(members: DataFrame, cell_key: Sequence[str]) -> DataFrame:
-    """Each cell's number of sites, their weight and the box around them."""
-    return members.groupBy(*cell_key).agg(
-        *exprs(
-            "count(*) AS site_count",
-            "sum(weight) AS weight",
-            *(f"min(site_{a}) AS low_{a}" for a in _AXES),
-            *(f"max(site_{a}) AS high_{a}" for a in _AXES),
-            f"greatest({', '.join(f'max(site_{a}) - min(site_{a})' for a in _AXES)}) AS extent",
+        around = self._cube(F.col("edge"), lambda a: F.floor(F.col(f"low_{a}") / F.col("edge")))
+        cells = (
+            self._cells(members, *self.pairing.on, is_merged=False)
+            .withColumn("edge", F.explode(F.lit(edges)))
+            .withColumn("parent", around)
+            .drop("edge", *self.pairing.on)
+        )
+        return visits, members.drop(*self.pairing.on), cells
+
+    def decide(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
+        """Give each meeting of a probe and a cell its `action`: 'count', 'measure' or 'split'."""
+        needs_sites = _at_most("least_gap", "bound") if self.nearest != 0 else F.lit(False)
+        if self.count_rest:
+            needs_sites = needs_sites | _at_most("reach", "greatest_gap")
+        action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
+        box = [*(f"low_{axis}" for axis in AXES), "extent"]
+        return self._meet(self._tightened(visits, cells), cells).select(
+            *self._probe, "bound", "cell", "weight", *self.site_details, *box, action.alias("action")
+        )
+
+    def split(self, crowded: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Cut the boxes of crowded cells into parts, which skips any empty space around them."""
+        boxes = checkpointed(crowded.select("cell", "low_x", "low_y", "low_z", "extent").distinct())
+        offsets = (F.col(f"site_{axis}") - F.col(f"low_{axis}") for axis in AXES)
+        part = (F.floor(F.try_divide(offset, "extent") * _PARTS_PER_AXIS) for offset in offsets)
+        members = checkpointed(
+            join_lookup(members, boxes, ["cell"], spread_by=_POSITION)
+            .groupBy(
+                F.col("cell").alias("parent"),
+                F.xxhash64("cell", *part).alias("cell"),
+                *_POSITION,
+                *(f"site_{axis}" for axis in AXES),
+                *self.site_details,
+            )
+            .agg(F.sum("weight").alias("weight"))
+        )
+        return self._going_on(crowded), members, self._cells(members, "parent", is_merged=True)
+
+    def finish(self, decided: DataFrame, members: DataFrame) -> DataFrame:
+        """Measure the sites of the cells that call for it, each site as a cell of its own."""
+        visits = self._going_on(decided.where("action = 'measure'"))
+        corners = {f"{end}_{a}": F.col(f"site_{a}") for end in ("low", "high") for a in AXES}
+        sites = members.withColumns(
+            {**corners, "parent": F.col("cell"), "cell": F.hash(*_POSITION), "site_count": F.lit(1)}
+        )
+        if not self.count_rest:
+            visits = self._tightened(visits, sites)
+        distance = meters("lat", "lon", *_POSITION)
+        # The costly formula decides only for pairs on the very edge of the circle.
+        is_within = ~_at_most("reach", "least_gap") | (distance < F.col("radius"))
+        pair = [*self.probe_columns, *self.site_details, "weight"]
+        measured = (
+            self._meet(visits, sites)
+            .where(is_within)
+            .select(*pair, *_POSITION, distance.alias("distance"))
+        )
+        if not self.count_rest:
+            return measured
+        counted = decided.where("action = 'count'").select(*pair)
+        return measured.unionByName(counted, allowMissingColumns=True)
+
+    def _cube(self, edge: Column, index: Callable[[str], Column]) -> Column:
+        return F.xxhash64(*self.pairing.on, edge, *map(index, AXES))
+
+    def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
+        """Each cell's number of sites, their weight and the box around them."""
+        # Once equal sites are merged, splitting a box without any extent would gain nothing.
+        can_shrink = (F.col("extent") > 0) | F.lit(not is_merged)
+        return (
+            members.groupBy("cell", *kept)
+            .agg(
+                F.count("*").alias("site_count"),
+                F.sum("weight").alias("weight"),
+                *(F.max(column).alias(column) for column in self.site_details),
+                *(F.min(f"site_{axis}").alias(f"low_{axis}") for axis in AXES),
+                *(F.max(f"site_{axis}").alias(f"high_{axis}") for axis in AXES),
+            )
+            .withColumn("extent", F.greatest(*(F.col(f"high_{a}") - F.col(f"low_{a}") for a in AXES)))
+            .withColumn("is_crowded", (F.col("site_count") > MAX_SITES_PER_CELL) & can_shrink)
         )
-    )
 
+    def _going_on(self, decided: DataFrame) -> DataFrame:
+        return decided.select(*self._probe, "bound", F.col("cell").alias("parent"))
+
+    def _meet(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
+        """The cells that a visit cannot rule out, with its squared gaps to their boxes."""
+        outside = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES]
+        gaps = {
+            "least_gap": total_of(F.pow(F.greatest(*by, F.lit(0.0)), 2) for by in outside),
+            "greatest_gap": total_of(F.pow(F.least(*by), 2) for by in outside),
+        }
+        return (
+            visits.join(cells, "parent")
+            .withColumns(gaps)
+            .where(F.lit(self.pairing.condition))
+            .where(_at_most("least_gap", "reach" if self.count_rest else "bound"))
+        )
 
-def _decide(
-    visits: DataFrame, probe_columns: Sequence[str], nearest: int | None, count_rest: bool
-) -> DataFrame:
-    """Give each visit its `action`. `bound` shrinks to a square that holds the nearest sites."""
-    visits = visits.selectExpr(
-        "*",
-        f"{_squares(lambda a: f'greatest(low_{a} - {a}, {a} - high_{a}, 0)')} AS least_gap",
-        f"{_squares(lambda a: f'greatest(high_{a} - {a}, {a} - low_{a})')} AS greatest_gap",
-    ).where(_at_most("least_gap", "reach"))
-    if nearest:
-        probe = f"PARTITION BY {', '.join(probe_columns)}"
-        sites_so_near = f"sum(site_count) OVER ({probe} ORDER BY greatest_gap)"
-        enough = f"min(if(sites_so_near >= {nearest}, greatest_gap, NULL)) OVER ({probe})"
-        visits = visits.selectExpr("*", f"{sites_so_near} AS sites_so_near").withColumn(
-            "bound", F.expr(f"least(bound, {enough})")
+    def _tightened(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
+        """Shrink each probe's bound to a square that is sure to hold enough of these cells' sites.
+
+        Cells are dealt into as many lots as sites are wanted. The nearest cell of every lot, or a
+        single cell that is large enough, gives such a square, and neither needs a sort.
+        """
+        if not self.nearest:
+            return visits
+        lot = F.pmod("cell", F.lit(self.nearest))
+        is_enough = F.col("site_count") >= self.nearest
+        nearest_of_lots = [
+            F.min(F.least("bound", F.when(is_enough | (lot == number), F.col("greatest_gap"))))
+            for number in range(self.nearest)
+        ]
+        bounds = (
+            self._meet(visits, cells)
+            .groupBy(*self.probe_columns)
+            .agg(F.array_max(F.array(*nearest_of_lots)).alias("bound"))
         )
-    look_inside = "false" if nearest == 0 else _at_most("least_gap", "bound")
-    if count_rest:
-        look_inside = f"{look_inside} OR {_at_most('reach', 'greatest_gap')}"
-    is_crowded = f"site_count > {MAX_SITES_PER_CELL} AND extent > {_SMALLEST_EXTENT_METERS}D"
-    action = f"CASE WHEN NOT ({look_inside}) THEN 'count' WHEN {is_crowded} THEN 'split' ELSE 'measure' END"
-    decided = visits.selectExpr("*", f"{action} AS action")
-    return decided if count_rest else decided.where("action != 'count'")
-
-
-def _split(members: DataFrame, crowded: DataFrame, cell_key: Sequence[str]) -> DataFrame:
-    """Move the sites of crowded cells into parts of their box, which skips any empty space."""
-    boxes = crowded.select(*cell_key, "low_x", "low_y", "low_z", "extent").distinct()
-    part = _part(lambda a: f"(site_{a} - low_{a}) / extent", _PARTS_PER_AXIS)
-    kept = [column for column in members.columns if column not in ("parent", "part")]
-    return members.join(boxes, list(cell_key)).selectExpr(
-        *kept, "array_append(parent, part) AS parent", f"{part} AS part"
-    )
+        return visits.drop("bound").join(bounds, [*self.probe_columns])
+
+
+def _at_most(square: str, limit: str) -> Column:
+    """Compare squared lengths with room for the rounding in the great-circle formula."""
+    return F.col(square) <= F.col(limit) * (1 + 1e-14) + 0.1

@@ -1,92 +1,101 @@
 """Exact and estimated quantiles of trip duration and distance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.terms import RUNS_FORWARD, TRIP_KM, TRIP_SECONDS
-from spokewise.operators.skew import running_sum
+from spokewise.functions.clock import date_of
+from spokewise.functions.columns import each_row, quotient
+from spokewise.functions.terms import runs_forward, trip_km, trip_seconds
+from spokewise.functions.windows import so_far, whole
+from spokewise.operators.skew import join_lookup, running_sum
 from spokewise.sources.scratch import checkpointed
 
 PERCENTS = (50, 90, 99)
-_MEASURES = {"seconds": TRIP_SECONDS, "km": TRIP_KM}
 
+_MEASURES = {"seconds": trip_seconds, "km": trip_km}
+_BAND_KEY = ("system_id", "measure_name", "band")
+_BANDS_PER_DOUBLING = 8
+_BLOCKS_PER_BAND = 256
 # The sketch's ranks are off by at most one in this many values.
 _SKETCH_ACCURACY = 2000
 
 
-def _measured(trips: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{name}', {value}" for name, value in _MEASURES.items())
-    return (
-        trips.where(RUNS_FORWARD)
-        .selectExpr("system_id", "start_time", f"stack(2, {pairs}) AS (measure_name, value)")
-        .where("value IS NOT NULL")
-    )
-
-
-def _band(per_doubling: int) -> str:
-    """A band number that never falls as `value` rises; bands are equally wide on a log scale."""
-    return f"floor(log2(value + 1e-6D) * {per_doubling})"
-
-
 def exact_percentiles(trips: DataFrame) -> DataFrame:
     """Interpolated percentiles per system, without ever sorting a system's trips in one task.
 
-    A histogram tells which band holds each wanted rank. Only the values in those few bands are
-    then put in order, in many narrow blocks.
+    A histogram tells which band of values holds each wanted rank. Only the values in those few
+    bands are then put in order, in many narrow blocks.
     """
-    group = ["system_id", "measure_name"]
-    banded = _measured(trips).selectExpr("*", f"{_band(8)} AS band")
-    whole_group = "PARTITION BY system_id, measure_name"
-    # Rank r, counted from 0, takes the weight 1 - |r - position| in a percentile.
-    wanted = f"""
-        filter(
-            flatten(transform(array{PERCENTS}, percent -> transform(array(0, 1), above -> struct(
-                percent AS percent,
-                (n - 1) * percent DIV 100 + above - below_band AS rank_in_band,
-                abs(1 - above - (n - 1) * percent % 100 / 100) AS weight)))),
-            w -> w.weight > 0 AND w.rank_in_band >= 0 AND w.rank_in_band < count)"""
-    bands = checkpointed(
-        banded.groupBy(*group, "band")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({whole_group}) AS n",
-            f"sum(count) OVER ({whole_group} ORDER BY band) - count AS below_band",
-        )
-        .selectExpr(*group, "band", "n", f"inline({wanted})")
+    banded = _measured(trips).withColumn("band", _band(_BANDS_PER_DOUBLING))
+    wanted = checkpointed(_wanted_ranks(banded.groupBy(*_BAND_KEY).count()))
+    in_bands = join_lookup(banded, wanted, _BAND_KEY, spread_by=["start_time"], how="left_semi")
+    ranked = running_sum(
+        in_bands.groupBy(*_BAND_KEY, "value").count(),
+        keys=_BAND_KEY,
+        block=_band(_BANDS_PER_DOUBLING * _BLOCKS_PER_BAND),
+        order=["value"],
+        up_to=F.col("count"),
     )
-    band_key = [*group, "band"]
-    values = banded.join(bands, band_key, "left_semi").groupBy(*band_key, "value").count()
-    percentiles = [
-        f"sum(value * weight) FILTER (WHERE measure_name = '{name}' AND percent = {percent})"
-        f" AS {name}_p{percent}"
-        for name in _MEASURES
-        for percent in PERCENTS
-    ]
+
+    def percentile(measure: str, percent: int) -> Column:
+        is_meant = (F.col("measure_name") == measure) & (F.col("percent") == percent)
+        weighted = F.when(is_meant, F.col("value") * F.col("weight"))
+        return F.sum(weighted).alias(f"{measure}_p{percent}")
+
     return (
-        running_sum(values, band_key, _band(8 * 256), "value", up_to="count")
-        .join(bands, band_key)
+        ranked.join(wanted, [*_BAND_KEY])
         .where("rank_in_band >= up_to - count AND rank_in_band < up_to")
         .groupBy("system_id")
-        .agg(*exprs("max(n) AS trip_count", *percentiles))
+        .agg(
+            F.max("value_count").alias("trip_count"),
+            *(percentile(measure, percent) for measure in _MEASURES for percent in PERCENTS),
+        )
     )
 
 
 def estimated_quantiles(trips: DataFrame) -> DataFrame:
     """Quantiles over all systems per start date and overall, from small mergeable sketches."""
-    shares = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
-    estimates = f"approx_percentile(value, array({shares}), {_SKETCH_ACCURACY})"
+    shares = [percent / 100 for percent in PERCENTS]
+    daily = ["measure_name", "trip_date"]
     return (
         _measured(trips)
-        .selectExpr("*", "date(start_time) AS trip_date")
-        .groupingSets([["measure_name", "trip_date"], ["measure_name"]], "measure_name", "trip_date")
-        .agg(*exprs("count(*) AS value_count", f"{estimates} AS estimates"))
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr(
-            "measure_name",
-            "trip_date",
-            f"array{PERCENTS}[place] AS quantile_pct",
-            "value_count",
-            "estimate",
+        .withColumn("trip_date", date_of("start_time"))
+        .groupingSets([daily, ["measure_name"]], *daily)
+        .agg(
+            F.count("*").alias("value_count"),
+            F.lit(list(PERCENTS)).alias("quantile_pct"),
+            F.approx_percentile("value", shares, _SKETCH_ACCURACY).alias("estimate"),
         )
+        .select(*daily, "value_count", F.inline(F.arrays_zip("quantile_pct", "estimate")))
+        .select(*daily, "quantile_pct", "value_count", "estimate")
+    )
+
+
+def _measured(trips: DataFrame) -> DataFrame:
+    values = ((F.lit(name), measure()) for name, measure in _MEASURES.items())
+    return (
+        trips.where(runs_forward())
+        .select("system_id", "start_time", each_row(("measure_name", "value"), *values))
+        .where("value IS NOT NULL")
+    )
+
+
+def _band(per_doubling: int) -> Column:
+    """A band number that never falls as `value` rises; bands are equally wide on a log scale."""
+    return F.floor(F.log2(F.col("value") + 1e-6) * per_doubling)
+
+
+def _wanted_ranks(histogram: DataFrame) -> DataFrame:
+    """The two ranks around each percentile, with their bands and interpolation weights."""
+    rising = Window.partitionBy("system_id", "measure_name").orderBy("band")
+    hundredths = (F.col("value_count") - 1) * F.col("percent")
+    lower, fraction = quotient(hundredths, 100), hundredths % 100 / 100
+    return (
+        histogram.withColumn("value_count", F.sum("count").over(whole(rising)))
+        .withColumn("below_band", F.sum("count").over(so_far(rising)) - F.col("count"))
+        .withColumn("percent", F.explode(F.lit(list(PERCENTS))))
+        .select("*", each_row(("rank", "weight"), (lower, 1 - fraction), (lower + 1, fraction)))
+        .withColumn("rank_in_band", F.col("rank") - F.col("below_band"))
+        .where("weight > 0 AND rank_in_band >= 0 AND rank_in_band < count")
+        .select(*_BAND_KEY, "value_count", "percent", "rank_in_band", "weight")
     )

@@ -1,35 +1,35 @@
 """Van moves that undo the drift of bikes between cells: a transport problem per system."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import moment
+from spokewise.functions.clock import time_literal
+from spokewise.functions.columns import each_row
 from spokewise.functions.geo import CELLS_PER_DEGREE, cell_centre, km, meters_between
+from spokewise.functions.terms import added_up
 from spokewise.operators.flows import ROUTE, routed
-from spokewise.operators.skew import salted_join
+from spokewise.operators.skew import split_by_size
 from spokewise.sources.scratch import checkpointed
 
-_BLOCK = ["system_id", "block_y", "block_x"]
-_MOVES = (
-    "system_id string, from_y bigint, from_x bigint, from_width bigint,"
-    " to_y bigint, to_x bigint, to_width bigint, bike_count bigint"
-)
+# A square is `width` map cells wide, and `y` and `x` count squares of that width.
+_SQUARE = ("y", "x", "width")
+_SENDER = tuple(f"from_{column}" for column in _SQUARE)
+_RECEIVER = tuple(f"to_{column}" for column in _SQUARE)
+_MOVE = (*_SENDER, *_RECEIVER, "bike_count")
+_MOVES = ", ".join(["system_id string", *(f"{column} bigint" for column in _MOVE)])
 
 
 def surpluses(trips: DataFrame, since: datetime) -> DataFrame:
     """Arrivals minus departures per system and cell (`y`, `x`), where they differ."""
-    return (
-        routed(trips.where(f"start_time > {moment(since)}"))
-        .selectExpr("system_id", "stack(2, to_y, to_x, 1, from_y, from_x, -1) AS (y, x, change)")
-        .groupBy("system_id", "y", "x")
-        .agg(*exprs("sum(change) AS surplus"))
-        .where("surplus != 0")
+    changes = each_row(
+        ("y", "x", "surplus"), ("to_y", "to_x", F.lit(1)), ("from_y", "from_x", F.lit(-1))
     )
+    recent = routed(trips.where(F.col("start_time") > time_literal(since)))
+    return _unbalanced(recent.select("system_id", changes))
 
 
 def plan_moves(cells: DataFrame, max_cells_per_task: int = 3000, block_side: int = 32) -> DataFrame:
@@ -39,71 +39,69 @@ def plan_moves(cells: DataFrame, max_cells_per_task: int = 3000, block_side: int
     across, gets the plan with the fewest bike-kilometres. A larger one is planned between square
     blocks of cells first and then within each block, which is near the best but not proven so.
     """
-    centres = [cell_centre(index) for index in ROUTE]
-    return _plan(cells, 1, max_cells_per_task, block_side).selectExpr(
-        "system_id", *ROUTE, "bike_count", f"{km(*centres)} AS km"
+    return _plan(cells, 1, max_cells_per_task, block_side).select(
+        "system_id", *ROUTE, "bike_count", km(*map(cell_centre, ROUTE)).alias("km")
     )
 
 
-def _plan(cells: DataFrame, width: int, max_cells: int, side: int) -> DataFrame:
-    """Plan between squares that are `width` map cells wide."""
-    sizes = cells.groupBy("system_id").agg(*exprs(f"count(*) > {max_cells} AS is_large"))
-    cells = checkpointed(
-        salted_join(cells, sizes, ["system_id"], ["y", "x"]).selectExpr("*", f"{width}L AS width")
-    )
-    moves = _solve(cells.where("NOT is_large"), ["system_id"])
-    large = cells.where("is_large").drop("is_large")
-    return moves if large.isEmpty() else moves.union(_plan_by_blocks(large, width, max_cells, side))
+def _unbalanced(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("system_id", "y", "x").agg(*added_up("surplus")).where("surplus != 0")
 
 
-def _plan_by_blocks(cells: DataFrame, width: int, max_cells: int, side: int) -> DataFrame:
-    cells = cells.selectExpr("*", f"floor(y / {side}) AS block_y", f"floor(x / {side}) AS block_x")
-    blocks = (
-        cells.groupBy("system_id", *exprs("block_y AS y", "block_x AS x"))
-        .agg(*exprs("sum(surplus) AS surplus"))
-        .where("surplus != 0")
-    )
+def _plan(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
+    squares = squares.withColumn("width", F.lit(width).cast("bigint"))
+    small, large = split_by_size(squares, "system_id", max_squares, spread_by=["y", "x"])
+    moves = _solve(small)
+    return moves if large is None else moves.union(_plan_by_blocks(large, width, max_squares, side))
+
+
+def _plan_by_blocks(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
+    def block_of(y: str, x: str) -> list[Column]:
+        return [F.floor(F.col(y) / side).alias("y"), F.floor(F.col(x) / side).alias("x")]
+
+    blocks = _unbalanced(squares.select("system_id", *block_of("y", "x"), "surplus"))
+    bikes, group = F.col("bike_count"), ("group", *_SQUARE, "surplus")
     # Within a block, each block that it trades with stands in as one more square.
-    partners = _plan(blocks, width * side, max_cells, side).selectExpr(
+    partners = _plan(blocks, width * side, max_squares, side).select(
         "system_id",
-        "from_width AS width",
-        """stack(2, from_y, from_x, to_y, to_x, -bike_count, to_y, to_x, from_y, from_x, bike_count)
-           AS (block_y, block_x, y, x, surplus)""",
+        each_row(
+            group,
+            (F.array("from_y", "from_x"), *_RECEIVER, -bikes),
+            (F.array("to_y", "to_x"), *_SENDER, bikes),
+        ),
     )
-    inside = checkpointed(_solve(cells.unionByName(partners), _BLOCK))
-    senders = inside.where(f"to_width > {width}").selectExpr(
-        "system_id",
-        f"array(floor(from_y / {side}), floor(from_x / {side}), to_y, to_x) AS trade",
-        *("from_y AS y", "from_x AS x", "from_width AS width", "bike_count AS surplus"),
+    in_blocks = squares.withColumn("group", F.array(*block_of("y", "x")))
+    inside = checkpointed(_solve(in_blocks.unionByName(partners), "group"))
+    # The squares that the two sides of a trade have chosen for it are then matched up.
+    senders = inside.where(F.col("to_width") > width).select(
+        "system_id", F.array(*block_of("from_y", "from_x"), "to_y", "to_x"), *_SENDER, bikes
     )
-    receivers = inside.where(f"from_width > {width}").selectExpr(
-        "system_id",
-        f"array(from_y, from_x, floor(to_y / {side}), floor(to_x / {side})) AS trade",
-        *("to_y AS y", "to_x AS x", "to_width AS width", "-bike_count AS surplus"),
+    receivers = inside.where(F.col("from_width") > width).select(
+        "system_id", F.array("from_y", "from_x", *block_of("to_y", "to_x")), *_RECEIVER, -bikes
     )
-    across = _solve(senders.union(receivers), ["system_id", "trade"])
+    across = _solve(senders.union(receivers).toDF("system_id", *group), "group")
     return inside.where("from_width = to_width").union(across)
 
 
-def _solve(squares: DataFrame, group: Sequence[str]) -> DataFrame:
-    return squares.groupBy(*group).applyInPandas(_cheapest_moves, _MOVES)
+def _solve(squares: DataFrame, *group: str) -> DataFrame:
+    # Few rows mean much work here, so Spark must not merge partitions by their size.
+    tasks = squares.sparkSession.sparkContext.defaultParallelism
+    grouped = squares.repartition(tasks, "system_id", *group).groupBy("system_id", *group)
+    return grouped.applyInPandas(_cheapest_moves, _MOVES)
 
 
 def _cheapest_moves(squares: pd.DataFrame) -> pd.DataFrame:
-    table = squares[["y", "x", "width", "surplus"]].to_numpy()
+    table = squares[[*_SQUARE, "surplus"]].to_numpy()
     table = table[np.lexsort(table.T)]
     full, short = table[table[:, 3] > 0], table[table[:, 3] < 0]
     centres = [(side[:, :2] + 0.5) * side[:, 2:3] / CELLS_PER_DEGREE for side in (full, short)]
-    flow = cheapest_flow(meters_between(*centres), full[:, 3], -short[:, 3])
+    flow = _cheapest_flow(meters_between(*centres), full[:, 3], -short[:, 3])
     senders, receivers = np.nonzero(flow)
-    moves = pd.DataFrame(
-        np.column_stack([full[senders, :3], short[receivers, :3], flow[senders, receivers]]),
-        columns=["from_y", "from_x", "from_width", "to_y", "to_x", "to_width", "bike_count"],
-    )
-    return moves.assign(system_id=squares["system_id"].iat[0])
+    moves = np.column_stack([full[senders, :3], short[receivers, :3], flow[senders, receivers]])
+    return pd.DataFrame(moves, columns=_MOVE).assign(system_id=squares["system_id"].iat[0])
 
 
-def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+def _cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """Solve a balanced transport problem exactly, by successive shortest paths with prices."""
     supply, demand = supply.copy(), demand.copy()
     flow = np.zeros(cost.shape, dtype=np.int64, order="F")

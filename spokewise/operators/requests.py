@@ -4,14 +4,12 @@ import math
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokewise.functions.conversion import to_int, to_number
 
 DEFAULT_HOUR_WINDOW = 24.0
 
-# Longer than any calendar, yet short enough that subtracting it cannot overflow a timestamp.
-_LONGEST_LOOK_BACK_MICROS = 1e18
-
 
 @dataclass(frozen=True)
 class Search:
@@ -19,7 +17,7 @@ class Search:
 
     lat: float = 48.731243
     lon: float = 2.171251
-    free_since: float = 1440
+    free_since: float = 1440.0
     max_distance: int = 500_000
 
     def __post_init__(self) -> None:
@@ -30,24 +28,17 @@ class Search:
 DEFAULT_SEARCH = Search()
 
 
-def look_back(time: str, amount: str, unit_seconds: int) -> str:
-    """`time` minus a number of units, which may be fractional, negative or absurdly large."""
-    most = f"{_LONGEST_LOOK_BACK_MICROS}D"
-    micros = f"greatest(-{most}, least({most}, {amount} * {unit_seconds}e6D))"
-    return f"timestampadd(MICROSECOND, -bigint(rint({micros})), {time})"
-
-
 def typed_searches(log: DataFrame) -> DataFrame:
     """One row per logged search; a missing or unreadable parameter takes its default."""
-    numbers = [
-        f"coalesce({to_number(name)}, {getattr(DEFAULT_SEARCH, name)}D) AS {name}"
-        for name in ("lat", "lon", "free_since")
-    ]
-    radius = f"coalesce({to_int('max_distance')}, {DEFAULT_SEARCH.max_distance}) AS max_distance"
-    return log.selectExpr("request_id", "requested_at", *numbers, radius).distinct()
+    readers = {"lat": to_number, "lon": to_number, "free_since": to_number, "max_distance": to_int}
+    parameters = {
+        name: F.coalesce(read(name), F.lit(getattr(DEFAULT_SEARCH, name)))
+        for name, read in readers.items()
+    }
+    return log.withColumns(parameters).distinct()
 
 
 def typed_stats_requests(log: DataFrame) -> DataFrame:
     """One row per logged statistics request, with its window in hours."""
-    hours = f"coalesce({to_number('hour_window')}, {DEFAULT_HOUR_WINDOW}D) AS hour_window"
-    return log.selectExpr("request_id", "requested_at", hours, "system_id", "bike_id").distinct()
+    hours = F.coalesce(to_number("hour_window"), F.lit(DEFAULT_HOUR_WINDOW))
+    return log.withColumn("hour_window", hours).distinct()

@@ -1,17 +1,26 @@
 """Free bikes near one point, near every point of a request log, and near each other."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, moment, period_number
-from spokewise.functions.geo import KM_PER_DEGREE, has_fix, meters
-from spokewise.functions.terms import IS_AVAILABLE, IS_RENTABLE
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokewise.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    look_back,
+    period_start,
+    time_literal,
+    time_steps,
+)
+from spokewise.functions.columns import is_true
+from spokewise.functions.geo import METERS_PER_DEGREE, has_fix, meters
+from spokewise.functions.terms import is_available, is_rentable
 from spokewise.model import BIKE_KEY
-from spokewise.operators.proximity import ANY_DISTANCE, sites_in_reach
-from spokewise.operators.requests import DEFAULT_SEARCH, Search, look_back
-from spokewise.operators.skew import with_list_position
+from spokewise.operators.proximity import ANY_DISTANCE, Pairing, sites_in_reach
+from spokewise.operators.requests import DEFAULT_SEARCH, Search
+from spokewise.operators.skew import join_lookup, with_list_position, with_position_in_group
 from spokewise.operators.timeline import departures, on_timeline
 from spokewise.sources.scratch import checkpointed
 
@@ -26,35 +35,26 @@ FOUND_BIKE_COLUMNS = (
 )
 NEAREST_FIRST = ("distance", *BIKE_KEY)
 
-_AS_SITE = ("lat AS site_lat", "lon AS site_lon")
-_POSITION = ["site_lat", "site_lon"]
-
-
-def _sites(rows: DataFrame, *groups: str) -> DataFrame:
-    """Count rows per position: a full station is one site, however many bikes stand in it."""
-    return rows.groupBy(*exprs(*groups, *_AS_SITE)).agg(*exprs("count(*) AS weight"))
+_POINT = ("lat", "lon")
+_SITE = ("site_lat", "site_lon")
+# Covers the rounding of latitudes to 32 bits.
+_BAND_SLACK_DEGREES = 1e-4
+_TOWN_METERS = 15_000
 
 
 def rentable_with_distance(bikes: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """All bikes that a search can show, with their `distance` in metres from its point."""
-    distance = meters(f"{float(search.lat)}D", f"{float(search.lon)}D", "lat", "lon")
-    return (
-        bikes.where(f"{IS_RENTABLE} AND free_state_start IS NOT NULL")
-        .selectExpr("*", f"{distance} AS distance")
-        .select(*FOUND_BIKE_COLUMNS)
-    )
+    distance = meters(F.lit(search.lat), F.lit(search.lon), *_POINT)
+    return _shown(bikes).withColumn("distance", distance).select(*FOUND_BIKE_COLUMNS)
 
 
 def free_bikes_near(bikes: DataFrame, now: datetime, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The rentable bikes within the search's radius that became free within its minutes."""
-    since = look_back(moment(now), f"{float(search.free_since)}D", 60)
-    if abs(search.lat) <= 90:
-        # A band of latitudes that Parquet can skip data by. Latitudes past a pole are left in.
-        margin = search.max_distance / 1000 / KM_PER_DEGREE + 1e-4
-        band = f"lat BETWEEN float({search.lat - margin}D) AND float({search.lat + margin}D)"
-        bikes = bikes.where(f"{band} OR lat > 90F OR lat < -90F")
-    return rentable_with_distance(bikes, search).where(
-        f"free_state_start > {since} AND distance < {float(search.max_distance)}D"
+    since = look_back(time_literal(now), F.lit(search.free_since), MINUTE)
+    return (
+        rentable_with_distance(bikes.where(_in_latitude_band(search)), search)
+        .where(F.col("free_state_start") > since)
+        .where(F.col("distance") < search.max_distance)
     )
 
 
@@ -64,68 +64,68 @@ def nearest_first(found: DataFrame) -> DataFrame:
 
 
 def answer_searches(searches: DataFrame, bikes: DataFrame) -> DataFrame:
-    """`free_bikes_near` for every typed search at its own time, numbered within each request."""
-    rentable = bikes.where(f"{IS_RENTABLE} AND free_state_start IS NOT NULL")
-    probes = searches.selectExpr(
+    """`free_bikes_near` for every typed search at its own time, numbered within each request.
+
+    A site holds the bikes that became free at one position in one hour, so a search for the last
+    few minutes skips most of even a very full station.
+    """
+    site_key = [*_SITE, "freed_before"]
+    hour_end = period_start("free_state_start", HOUR) + F.lit(HOUR)
+    shown = _with_site(_shown(bikes)).withColumn("freed_before", hour_end)
+    probes = searches.select(
         "request_id",
-        "lat",
-        "lon",
-        "max_distance",
-        f"{look_back('requested_at', 'free_since', 60)} AS since",
+        *_POINT,
+        F.col("max_distance").alias("radius"),
+        look_back("requested_at", "free_since", MINUTE).alias("since"),
+    )
+    recent_enough = Pairing(
+        condition=F.col("freed_before") > F.col("since"), min_cell_meters=_TOWN_METERS
     )
+    reached = sites_in_reach(probes, _sites(shown, "freed_before"), recent_enough)
     found = (
-        sites_in_reach(probes, _sites(rentable), "max_distance")
-        .select("request_id", "since", "distance", *_POSITION)
-        .join(rentable.selectExpr("*", *_AS_SITE), _POSITION)
+        join_lookup(reached.drop(*_POINT), shown, site_key, spread_by=["request_id"])
         .where("free_state_start > since")
         .select("request_id", *FOUND_BIKE_COLUMNS)
     )
-    return with_list_position(found, NEAREST_FIRST, within=["request_id"])
+    return with_position_in_group(found, "request_id", NEAREST_FIRST)
 
 
 def nearest_bikes(searches: DataFrame, bikes: DataFrame, count: int = 3) -> DataFrame:
     """The `count` rentable bikes nearest to each typed search, at any distance."""
-    first_by_id = "row_number() OVER (PARTITION BY lat, lon ORDER BY system_id, bike_id)"
-    sites = checkpointed(
-        bikes.where(IS_RENTABLE)
-        .selectExpr("*", f"{first_by_id} AS place")
-        .where(f"place <= {int(count)}")
-        .groupBy(*exprs(*_AS_SITE))
-        .agg(*exprs("count(*) AS weight", "collect_list(struct(system_id, bike_id)) AS bikes"))
+    # Of the bikes at one position, only the first few by id can ever be listed.
+    first_by_id = F.row_number().over(Window.partitionBy(*_SITE).orderBy(*BIKE_KEY))
+    candidates = checkpointed(
+        _with_site(bikes.where(is_rentable()))
+        .select(*_SITE, *BIKE_KEY, first_by_id.alias("place"))
+        .where(F.col("place") <= count)
     )
     # An open page repeats its search, so each point is looked up once.
-    points = searches.select("lat", "lon").distinct()
-    by_distance = f"row_number() OVER (PARTITION BY lat, lon ORDER BY {', '.join(NEAREST_FIRST)})"
-    nearest = (
-        sites_in_reach(points, sites, ANY_DISTANCE, nearest=count)
-        .selectExpr("lat", "lon", "distance", "inline(bikes)")
-        .selectExpr("*", f"{by_distance} AS list_position")
-        .where(f"list_position <= {int(count)}")
-    )
-    return searches.join(checkpointed(nearest), ["lat", "lon"]).select(
-        "request_id", "list_position", *BIKE_KEY, "distance"
+    points = searches.select(*_POINT, F.lit(ANY_DISTANCE).alias("radius")).distinct()
+    reached = sites_in_reach(points, _sites(candidates), nearest=count)
+    by_distance = F.row_number().over(Window.partitionBy(*_POINT).orderBy(*NEAREST_FIRST))
+    nearest = checkpointed(
+        join_lookup(reached, candidates, _SITE, spread_by=_POINT)
+        .select(*_POINT, by_distance.alias("list_position"), *BIKE_KEY, "distance")
+        .where(F.col("list_position") <= count)
     )
+    requests = searches.select("request_id", *_POINT)
+    return join_lookup(requests, nearest, _POINT, spread_by=["request_id"]).drop(*_POINT)
 
 
 def neighbours(bikes: DataFrame, radius_meters: float = 250) -> DataFrame:
     """For each rentable bike, how many others stand within the radius, and how near the nearest."""
-    placed = bikes.where(f"{IS_RENTABLE} AND {has_fix('lat', 'lon')}")
-    sites = checkpointed(_sites(placed))
-    probes = sites.selectExpr("site_lat AS lat", "site_lon AS lon")
-    is_only_itself = "site_lat = lat AND site_lon = lon AND weight = 1"
-    per_position = (
-        sites_in_reach(probes, sites, radius_meters, nearest=2, count_rest=True)
-        .groupBy("lat", "lon")
+    placed = bikes.where(is_rentable() & has_fix(*_POINT)).select(*BIKE_KEY, *_POINT)
+    probes = placed.select(*_POINT, F.lit(radius_meters).alias("radius")).distinct()
+    is_only_itself = F.expr("site_lat = lat AND site_lon = lon AND weight = 1")
+    per_position = checkpointed(
+        sites_in_reach(probes, _sites(_with_site(placed)), nearest=2, count_rest=True)
+        .groupBy(*_POINT)
         .agg(
-            *exprs(
-                "sum(weight) - 1 AS neighbour_count",
-                f"min(if({is_only_itself}, NULL, distance)) AS nearest_meters",
-            )
+            (F.sum("weight") - 1).alias("neighbour_count"),
+            F.min(F.when(~is_only_itself, F.col("distance"))).alias("nearest_meters"),
         )
     )
-    return placed.join(checkpointed(per_position), ["lat", "lon"]).select(
-        *BIKE_KEY, "neighbour_count", "nearest_meters"
-    )
+    return join_lookup(placed, per_position, _POINT, spread_by=BIKE_KEY).drop(*_POINT)
 
 
 def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
@@ -134,63 +134,84 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     A snapshot meets only the searches of the hours in which it was current. The few that stayed
     current for more than a day, such as each system's last one, share one extra period instead.
     """
-    first, last = period_number("current_from", HOUR), period_number("current_until", HOUR)
-    lasting = f"{-(2**62)}L"
-    periods = f"if({last} - {first} <= 24, sequence({first}, {last}), array({lasting}))"
-    listed = on_timeline(rows).where(IS_AVAILABLE)
-    sites = _sites(listed, "system_update_time AS current_from", "next_snapshot AS current_until")
-    probes = searches.drop("free_since").selectExpr(
-        "*", f"explode(array({period_number('requested_at', HOUR)}, {lasting})) AS period"
-    )
-    matches = sites_in_reach(
-        probes,
-        checkpointed(sites).selectExpr("*", f"explode({periods}) AS period"),
-        "max_distance",
-        nearest=1,
-        count_rest=True,
-        on=["period"],
-        layers=["current_from", "current_until"],
-        visible="current_from <= requested_at AND (current_until <= requested_at) IS NOT TRUE",
-    )
-    return _per_request(
-        searches, matches, "sum(weight) AS match_count", "min(distance) AS nearest_meters"
+    span = ("system_update_time", "next_snapshot")
+    first_hour, last_hour = (period_start(time, HOUR) for time in span)
+    lasting = time_literal(datetime.max)
+    hours = F.when(last_hour - first_hour <= F.lit(DAY), time_steps(first_hour, last_hour, HOUR))
+    sites = _with_site(on_timeline(rows).where(is_available())).select(
+        *_SITE,
+        *span,
+        F.lit(1).alias("weight"),
+        F.explode(hours.otherwise(F.array(lasting))).alias("period"),
+    )
+    probes = searches.select(
+        "request_id",
+        "requested_at",
+        *_POINT,
+        F.col("max_distance").alias("radius"),
+        F.explode(F.array(period_start("requested_at", HOUR), lasting)).alias("period"),
     )
+    has_begun, has_ended = (is_true(F.col(time) <= F.col("requested_at")) for time in span)
+    is_current = Pairing(["period"], has_begun & ~has_ended, span, _TOWN_METERS)
+    matches = sites_in_reach(probes, sites, is_current, nearest=1, count_rest=True)
+    totals = (F.sum("weight").alias("match_count"), F.min("distance").alias("nearest_meters"))
+    return _per_request(searches, matches, *totals)
 
 
 def pickups_after(
-    searches: DataFrame, rows: DataFrame, radius_meters: float = 300, within_seconds: int = 1800
+    searches: DataFrame,
+    rows: DataFrame,
+    radius_meters: float = 300,
+    within: timedelta = 30 * MINUTE,
 ) -> DataFrame:
     """For each typed search, how many bikes near its point vanished soon after it."""
-    span = int(within_seconds)
-    sites = checkpointed(_sites(departures(rows), "next_snapshot AS picked_at"))
-    own_period = period_number("requested_at", span)
-    probes = searches.selectExpr(
+    pickups = _with_site(departures(rows)).withColumnRenamed("next_snapshot", "picked_at")
+    sites = checkpointed(
+        _sites(pickups, "picked_at").withColumn("period", period_start("picked_at", within))
+    )
+    own_period = period_start("requested_at", within)
+    probes = searches.select(
         "request_id",
         "requested_at",
-        "lat",
-        "lon",
-        f"explode(array({own_period}, {own_period} + 1)) AS period",
-    )
-    matches = sites_in_reach(
-        probes,
-        sites.selectExpr("*", f"{period_number('picked_at', span)} AS period"),
-        radius_meters,
-        nearest=0,
-        count_rest=True,
-        on=["period"],
-        layers=["picked_at"],
-        visible=f"picked_at > requested_at AND picked_at <= requested_at + INTERVAL '{span}' SECOND",
-    )
-    return _per_request(
-        searches, matches, "sum(weight) AS pickup_count", "min(picked_at) AS first_pickup_at"
+        *_POINT,
+        F.lit(radius_meters).alias("radius"),
+        F.explode(F.array(own_period, own_period + F.lit(within))).alias("period"),
     )
+    delay = F.col("picked_at") - F.col("requested_at")
+    is_soon = (delay > F.lit(timedelta(0))) & (delay <= F.lit(within))
+    soon_after = Pairing(["period"], is_soon, ["picked_at"])
+    matches = sites_in_reach(probes, sites, soon_after, nearest=0, count_rest=True)
+    totals = (F.sum("weight").alias("pickup_count"), F.min("picked_at").alias("first_pickup_at"))
+    return _per_request(searches, matches, *totals)
+
+
+def _shown(bikes: DataFrame) -> DataFrame:
+    columns = [column for column in FOUND_BIKE_COLUMNS if column != "distance"]
+    return bikes.where(is_rentable() & F.isnotnull("free_state_start")).select(*columns)
+
+
+def _in_latitude_band(search: Search) -> Column:
+    """A test that Parquet can skip data by. Latitudes past a pole wrap around, and always pass."""
+    if abs(search.lat) > 90:
+        return F.lit(True)
+    margin = search.max_distance / METERS_PER_DEGREE + _BAND_SLACK_DEGREES
 
+    def between(south: float, north: float) -> Column:
+        return F.col("lat").between(F.lit(south).cast("float"), F.lit(north).cast("float"))
 
-def _per_request(searches: DataFrame, matches: DataFrame, *totals: str) -> DataFrame:
+    return between(search.lat - margin, search.lat + margin) | ~between(-90, 90)
+
+
+def _with_site(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"site_lat": F.col("lat"), "site_lon": F.col("lon")})
+
+
+def _sites(rows: DataFrame, *details: str) -> DataFrame:
+    """Count rows per position: a full station is one site, however many bikes stand in it."""
+    return rows.groupBy(*_SITE, *details).agg(F.count("*").alias("weight"))
+
+
+def _per_request(searches: DataFrame, matches: DataFrame, *totals: Column) -> DataFrame:
     """Total the matches of every request, those without any included."""
-    nothing = searches.selectExpr("request_id", "0L AS weight")
-    return (
-        matches.unionByName(nothing, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(*exprs(*totals))
-    )
+    nothing = searches.select("request_id", F.lit(0).alias("weight"))
+    return matches.unionByName(nothing, allowMissingColumns=True).groupBy("request_id").agg(*totals)

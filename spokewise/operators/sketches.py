@@ -1,65 +1,56 @@
 """Counts from small, mergeable summaries."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import hour_start
-from spokewise.model import Table
+from spokewise.functions.clock import HOUR, period_start
+from spokewise.model import BIKE_KEY
 from spokewise.operators.flows import ROUTE, routed
 
-BIKE_SKETCHES = Table(
-    "bike_sketches",
-    {"system_id": "string", "hour_start": "timestamp_ntz", "row_count": "bigint", "sketch": "binary"},
-)
-
 # HyperLogLog with 2 ** 14 registers: a standard error of 0.8 percent in at most 16 KB.
 _LOG_REGISTERS = 14
-# A frequent-items sketch of this size miscounts by well under half a percent of all trips.
-_TRACKED_ROUTES = 1000
+_WIDER_SCOPES = {"system": ["system_id"], "hour": ["hour_start"], "all": []}
 
 
 def bike_sketches(rows: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of the listed bikes per system and hour."""
-    hour = exprs(f"{hour_start('system_update_time')} AS hour_start")
-    sketch = f"hll_sketch_agg(xxhash64(system_id, bike_id), {_LOG_REGISTERS})"
-    return rows.groupBy("system_id", *hour).agg(
-        *exprs("count(*) AS row_count", f"{sketch} AS sketch")
+    """A HyperLogLog `sketch` of the listed bikes per system and hour."""
+    hour = period_start("system_update_time", HOUR).alias("hour_start")
+    return rows.groupBy("system_id", hour).agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg(F.xxhash64(*BIKE_KEY), _LOG_REGISTERS).alias("sketch"),
     )
 
 
 def active_bikes(sketches: DataFrame) -> DataFrame:
     """Estimated distinct bikes per 'system_hour', 'system', 'hour' and for 'all'."""
-    hourly = sketches.selectExpr(
-        "'system_hour' AS report_scope",
-        "* EXCEPT (sketch)",
-        "hll_sketch_estimate(sketch) AS approx_bikes",
-    )
-    merged = exprs(
-        "sum(row_count) AS row_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_bikes"
-    )
-    wider = (
-        sketches.groupBy(*exprs(f"'{scope}' AS report_scope", *keys)).agg(*merged)
-        for scope, keys in {"system": ["system_id"], "hour": ["hour_start"], "all": []}.items()
-    )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wider, hourly)
+    report = sketches.select(F.lit("system_hour").alias("report_scope"), "*")
+    for scope, keys in _WIDER_SCOPES.items():
+        merged = sketches.groupBy(F.lit(scope).alias("report_scope"), *keys).agg(
+            F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+        )
+        report = report.unionByName(merged, allowMissingColumns=True)
+    return report.withColumn("approx_bikes", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def frequent_routes(trips: DataFrame, min_share: float = 0.02) -> DataFrame:
     """The routes with at least `min_share` of their system's trips, and none with under half that.
 
-    Each task keeps a sketch of fixed size per system, not a count for every route.
+    Each task keeps a frequent-items sketch per system, not a count for every route. The sketch is
+    sized to miscount by less than a quarter of `min_share`.
     """
-    tracked = max(_TRACKED_ROUTES, round(20 / min_share))
-    route = f"concat_ws(' ', {', '.join(ROUTE)})"
-    top = f"approx_top_k({route}, {round(2 / min_share)}, {tracked})"
-    cells = [f"bigint(split_part(item, ' ', {i})) AS {name}" for i, name in enumerate(ROUTE, 1)]
+    reported, tracked = round(2 / min_share), round(20 / min_share)
+    top = F.call_function("approx_top_k", F.concat_ws(" ", *ROUTE), F.lit(reported), F.lit(tracked))
+    cells = F.split("item", " ").cast("array<bigint>")
     return (
         routed(trips)
         .groupBy("system_id")
-        .agg(*exprs("count(*) AS system_trips", f"{top} AS top"))
-        .selectExpr("system_id", "system_trips", "inline(top)")
-        .where(f"count >= {0.75 * min_share}D * system_trips")
-        .selectExpr("system_id", *cells, "count AS approx_trips", "system_trips")
+        .agg(F.count("*").alias("system_trips"), top.alias("top"))
+        .select("system_id", "system_trips", F.inline("top"))
+        .where(F.col("count") >= F.col("system_trips") * (0.75 * min_share))
+        .select(
+            "system_id",
+            *(cells[place].alias(name) for place, name in enumerate(ROUTE)),
+            F.col("count").alias("approx_trips"),
+            "system_trips",
+        )
     )

@@ -1,102 +1,166 @@
 """Joins, running totals and rankings that keep working when one key holds most of the rows."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from spokewise.functions import exprs
-from spokewise.functions.terms import BEFORE, SO_FAR
+from spokewise.functions.columns import ColumnOrName
+from spokewise.functions.windows import before, so_far
 from spokewise.sources.scratch import checkpointed
 
-_SALTS = 16
+MAX_BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 200_000
+# Any key that is not among this many largest holds less than that fraction of the rows.
+_MAX_SALTED_KEYS = 10_000
 
 
-def salted_join(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    salt_by: Sequence[str],
+    spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join many rows to a lookup with few rows per key, spreading each key by `salt_by`.
+    """Join many rows to a lookup that has few rows per key, however the keys are distributed.
 
-    The salt also gives both sides an exchange of their own. Without that, Spark could not split a
-    hot partition further at run time, and later per-bike steps would inherit per-system partitions.
+    The lookup is measured first, so it should be stored or checkpointed. A small one is broadcast,
+    and the rows stay where they are. Otherwise each hot key is salted by the `spread_by` columns,
+    into as many pieces as its size calls for.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(salt_by)}), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), [*keys], how)
+    salt_counts = checkpointed(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_SALTED_KEYS)
+    )
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(salt_counts), [*keys], "left")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    varying = [
+        F.col(field.name).cast("string")
+        for field in rows.schema
+        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
+    ]
+    row_bytes = F.octet_length(F.concat_ws("", *varying)) + 8 * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def split_by_size(
+    rows: DataFrame, key: str, max_rows: int, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit in one task, and those of larger keys if there are any."""
+    rows = checkpointed(rows)
+    large_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    if large_keys.isEmpty():
+        return rows, None
+    large_keys = checkpointed(large_keys)
+    small = join_lookup(rows, large_keys, [key], spread_by, "left_anti")
+    return small, join_lookup(rows, large_keys, [key], spread_by, "left_semi")
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], block: str, order: str, **sums: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[ColumnOrName],
+    **sums: Column,
 ) -> DataFrame:
-    """Add columns that sum expressions over a key's rows up to and including each row.
+    """Add columns that sum values over a key's rows up to and including each row.
 
-    `block` is an expression that never falls as `order` rises, such as the hour of a time. Each
-    block is summed in a task of its own, and only one subtotal per block is carried along the key.
+    `block` must never fall along `order`, like the hour of a time. Each block is summed in a task
+    of its own, and only one subtotal per block is carried along the key.
     """
-    return _running(rows, keys, block, order, sums, "sum", "coalesce({0} + {1}, {0}, {1})", SO_FAR)
+
+    def add(carried: Column, own: Column) -> Column:
+        return F.coalesce(carried + own, carried, own)
+
+    return _running(rows.withColumn("_block", block), keys, order, sums, F.sum, add, so_far)
 
 
 def greatest_before(
-    rows: DataFrame, keys: Sequence[str], block: str, order: str, **maxima: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[ColumnOrName],
+    **maxima: Column,
 ) -> DataFrame:
     """Add columns with the greatest value among a key's earlier rows; see `running_sum`."""
-    return _running(rows, keys, block, order, maxima, "max", "greatest({0}, {1})", BEFORE)
+    blocked = rows.withColumn("_block", block)
+    return _running(blocked, keys, order, maxima, F.max, F.greatest, before)
 
 
 def _running(
-    rows: DataFrame,
+    blocked: DataFrame,
     keys: Sequence[str],
-    block: str,
-    order: str,
-    values: dict[str, str],
-    function: str,
-    combine: str,
-    frame: str,
+    order: Sequence[ColumnOrName],
+    values: dict[str, Column],
+    aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+    frame: Callable[[WindowSpec], WindowSpec],
 ) -> DataFrame:
-    key_list = ", ".join(keys)
-    earlier_blocks = f"OVER (PARTITION BY {key_list} ORDER BY _block {BEFORE})"
-    own_block = f"OVER (PARTITION BY {key_list}, _block ORDER BY {order} {frame})"
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+    block_key = [*keys, "_block"]
+    earlier_blocks = before(Window.partitionBy(*keys).orderBy("_block"))
+    own_block = frame(Window.partitionBy(*block_key).orderBy(*order))
+    carries = [f"_carried_{name}" for name in values]
     carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*exprs(*(f"{function}({value}) AS _{name}" for name, value in values.items())))
-        .selectExpr(
-            *keys, "_block", *(f"{function}(_{name}) {earlier_blocks} AS _{name}" for name in values)
-        )
+        blocked.groupBy(*block_key)
+        .agg(*(aggregate(value).alias(carry) for carry, value in zip(carries, values.values())))
+        .withColumns({carry: aggregate(carry).over(earlier_blocks) for carry in carries})
     )
-    totals = [
-        f"{combine.format(f'_{name}', f'{function}({value}) {own_block}')} AS {name}"
-        for name, value in values.items()
-    ]
-    return blocked.join(carried, [*keys, "_block"]).selectExpr(*rows.columns, *totals)
+    results = {
+        name: combine(F.col(carry), aggregate(value).over(own_block))
+        for carry, (name, value) in zip(carries, values.items())
+    }
+    return blocked.join(carried, block_key).withColumns(results).drop("_block", *carries)
 
 
-def with_list_position(
-    rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Sort rows and count them from 1 as `list_position`, anew for each value of `within`.
+def with_list_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows by an `order` without ties, and count them from 1 as `list_position`.
 
-    A range sort spreads even a single list over all tasks; only one row count per task is fetched
-    to turn task-local numbers into positions. Without `within` the result stays in list order.
+    A range sort spreads the list over all tasks. One row count per task then turns the numbers
+    within each task into positions, and the result stays in list order.
     """
-    ordered = checkpointed(
-        rows.orderBy(*within, *order).selectExpr(
-            "*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _id"
-        )
+    ordered = _sorted_with_ids(rows, order)
+    shifts, position = {}, 1
+    for task, first_id, size in sorted(_pieces(ordered).collect()):
+        shifts[task] = position - first_id
+        position += size
+    by_task = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+    positions = F.col("_id") + by_task[F.col("_task")]
+    return ordered.select(*rows.columns, positions.alias("list_position"))
+
+
+def with_position_in_group(rows: DataFrame, group: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like `with_list_position`, but counting anew in each group, which may span many tasks."""
+    ordered = _sorted_with_ids(rows, [group, *order])
+    up_to_task = F.sum("_size").over(so_far(Window.partitionBy(group).orderBy("_task")))
+    shift = up_to_task - F.col("_size") + 1 - F.col("_first_id")
+    shifts = checkpointed(_pieces(ordered, group).select(group, "_task", shift.alias("_shift")))
+    return join_lookup(ordered, shifts, [group, "_task"], ["_id"]).select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias("list_position")
     )
-    tasks = sorted(ordered.groupBy("_task").agg(*exprs("min(_id)", "count(*)")).collect())
-    starts = accumulate((size for _, _, size in tasks), initial=1)
-    shifts = {task: start - first_id for (task, first_id, _), start in zip(tasks, starts)}
-    by_task = ", ".join(f"{shifts.get(task, 0)}L" for task in range(max(shifts, default=0) + 1))
-    numbered = ordered.selectExpr(*rows.columns, f"_id + array({by_task})[_task] AS list_position")
-    if not within:
-        return numbered
-    firsts = numbered.groupBy(*within).agg(F.expr("min(list_position) AS _first"))
-    return salted_join(numbered, firsts, within, ["list_position"]).selectExpr(
-        *rows.columns, "list_position - _first + 1 AS list_position"
+
+
+def _sorted_with_ids(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    ids = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    return checkpointed(rows.orderBy(*order).withColumns(ids))
+
+
+def _pieces(ordered: DataFrame, *group: str) -> DataFrame:
+    return ordered.groupBy(*group, "_task").agg(
+        F.min("_id").alias("_first_id"), F.count("*").alias("_size")
     )

@@ -2,63 +2,57 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, exact_seconds, moment, period_number
+from spokewise.functions.clock import DAY, HOUR, MINUTE, look_back, micros, time_literal
+from spokewise.functions.columns import quotient
 from spokewise.functions.formats import duration_text
-from spokewise.functions.terms import IS_CLOSED, TRIP_KM, TRIP_SECONDS
+from spokewise.functions.terms import added_up, is_closed, trip_km, trip_seconds
 from spokewise.model import BIKE_KEY
-from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, look_back
-from spokewise.operators.skew import running_sum, salted_join, with_list_position
+from spokewise.operators.requests import DEFAULT_HOUR_WINDOW
+from spokewise.operators.skew import join_lookup, running_sum, with_list_position
+from spokewise.sources.scratch import checkpointed
 
-
-def _totals_per_bike(trips: DataFrame, now: datetime, hour_window: float) -> DataFrame:
-    since = look_back(moment(now), f"double('{float(hour_window)}')", HOUR)
-    return (
-        trips.where(f"{IS_CLOSED} AND start_time > {since}")
-        .groupBy(*BIKE_KEY)
-        .agg(
-            *exprs(
-                f"sum({TRIP_KM}) AS total_distance",
-                f"sum({exact_seconds('end_time - start_time')}) AS total_seconds",
-                "count(*) AS total_trip_count",
-            )
-        )
-    )
+_TOTALS = ("total_distance", "total_seconds", "total_trip_count")
 
 
 def bike_totals(
     trips: DataFrame, now: datetime, hour_window: float = DEFAULT_HOUR_WINDOW
 ) -> DataFrame:
     """Per bike, the totals of the closed trips that started less than `hour_window` hours ago."""
-    totals = _totals_per_bike(trips, now, hour_window)
-    return totals.withColumn("total_seconds", F.expr("double(total_seconds)"))
+    totals = _exact_totals(trips, now, hour_window)
+    return totals.withColumn("total_seconds", _total_seconds()).select(*BIKE_KEY, *_TOTALS)
 
 
 def statistics_report(
-    trips: DataFrame, now: datetime, hour_window: float = DEFAULT_HOUR_WINDOW
+    trips: DataFrame,
+    now: datetime,
+    hour_window: float = DEFAULT_HOUR_WINDOW,
+    system_id: str | None = None,
+    bike_id: str | None = None,
 ) -> DataFrame:
     """A 'global' row at position 0, and a 'bike' row per bike, greatest distance first.
 
-    The global row is added up from the bike rows, so the two always agree and trips are read once.
+    `system_id` and `bike_id` narrow the report to one system or bike. The global row is added up
+    from the bike rows, so the two always agree and the trips are read once.
     """
-    order = [F.expr("round(total_distance, 3)").desc_nulls_first(), *BIKE_KEY]
-    bikes = with_list_position(_totals_per_bike(trips, now, hour_window), order)
-    overall = bikes.selectExpr(
-        "sum(total_distance) AS total_distance",
-        "CAST(sum(total_seconds) AS DECIMAL(28, 6)) AS total_seconds",
-        "coalesce(sum(total_trip_count), 0) AS total_trip_count",
-        "0L AS list_position",
+    for column, wanted in {"system_id": system_id, "bike_id": bike_id}.items():
+        if wanted is not None:
+            trips = trips.where(F.col(column) == wanted)
+    order = [F.round("total_distance", 3).desc_nulls_first(), *BIKE_KEY]
+    bikes = with_list_position(_exact_totals(trips, now, hour_window), order)
+    overall = bikes.agg(
+        *added_up("total_distance", "total_micros", "total_trip_count"),
+        F.lit(0).alias("list_position"),
     )
-    return overall.unionByName(bikes, allowMissingColumns=True).selectExpr(
-        "if(list_position = 0, 'global', 'bike') AS report_scope",
+    return overall.unionByName(bikes, allowMissingColumns=True).select(
+        F.when(F.col("list_position") == 0, "global").otherwise("bike").alias("report_scope"),
         *BIKE_KEY,
         "total_distance",
-        "double(total_seconds) AS total_seconds",
-        f"{duration_text('total_seconds')} AS total_time",
-        "total_trip_count",
+        _total_seconds().alias("total_seconds"),
+        duration_text("total_micros").alias("total_time"),
+        F.zeroifnull("total_trip_count").alias("total_trip_count"),
         "list_position",
     )
 
@@ -66,42 +60,81 @@ def statistics_report(
 def answer_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The totals for many typed requests, each with its own window and optional system and bike.
 
-    Requests are never joined to trips. Each is slotted into its scope's trips, newest first, at
-    the start of its window, where the running totals are its answer.
+    Requests are never joined to trips. The start of each window is slotted into the trips of its
+    scope, newest first, where the running totals are its answer.
     """
-    asked = requests.selectExpr(
+    asked = requests.select(
         "request_id",
         "hour_window",
-        "struct(system_id, bike_id) AS scope",
-        f"{look_back('requested_at', 'hour_window', HOUR)} AS start_time",
-    )
-    reach = asked.groupBy("scope").agg(*exprs("min(start_time) AS earliest"))
-    scopes = ", ".join(
-        f"struct({system} AS system_id, {bike} AS bike_id)"
-        for system in ("system_id", "string(NULL)")
-        for bike in ("bike_id", "string(NULL)")
+        F.struct(*BIKE_KEY).alias("scope"),
+        look_back("requested_at", "hour_window", HOUR).alias("time"),
     )
-    in_scopes = (
-        trips.where(IS_CLOSED)
-        .selectExpr("*", f"{TRIP_KM} AS km", f"{TRIP_SECONDS} AS seconds")
-        .selectExpr("start_time", "km", "seconds", "1 AS n", f"explode(array({scopes})) AS scope")
+    entries = (
+        _trips_in_scopes(trips, asked)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy("scope", "time", F.isnull("request_id").alias("is_trip"))
+        .agg(*added_up(*_TOTALS))
     )
-    needed = salted_join(in_scopes, reach, ["scope"], ["start_time"]).where("start_time > earliest")
-    # Scopes with more trips get shorter blocks: five minutes for all systems, an hour for one.
-    block_length = "CASE WHEN scope.bike_id IS NOT NULL THEN 288 ELSE nvl2(scope.system_id, 12, 1) END"
-    totals = running_sum(
-        needed.unionByName(asked, allowMissingColumns=True),
+    answers = running_sum(
+        checkpointed(entries),
         keys=["scope"],
-        block=f"-floor({period_number('start_time', 300)} / {block_length})",
-        order="start_time DESC, request_id NULLS LAST",
-        total_distance="km",
-        total_seconds="seconds",
-        trip_count="n",
+        block=quotient(time_literal(datetime.max) - F.col("time"), _block_length()),
+        order=[F.desc("time"), "is_trip"],
+        **{total: F.col(total) for total in _TOTALS},
+    ).where("NOT is_trip")
+    return (
+        join_lookup(asked, checkpointed(answers), ["scope", "time"], spread_by=["request_id"])
+        .select("request_id", "hour_window", *_TOTALS)
+        .fillna({"total_trip_count": 0})
     )
-    return totals.where("request_id IS NOT NULL").selectExpr(
-        "request_id",
-        "hour_window",
-        "total_distance",
-        "total_seconds",
-        "coalesce(trip_count, 0) AS total_trip_count",
+
+
+def _trips_in_scopes(trips: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each closed trip once for every scope in which some request's window reaches back to it."""
+    anyone = F.lit(None).cast("string")
+    scopes = [
+        F.struct(system.alias("system_id"), bike.alias("bike_id"))
+        for system in (F.col("system_id"), anyone)
+        for bike in (F.col("bike_id"), anyone)
+    ]
+    in_scopes = trips.where(is_closed()).withColumn("scope", F.explode(F.array(*scopes)))
+    reach = checkpointed(asked.groupBy("scope").agg(F.min("time").alias("earliest")))
+    return (
+        join_lookup(in_scopes, reach, ["scope"], spread_by=["bike_id", "start_time"])
+        .where("start_time > earliest")
+        .select(
+            "scope",
+            F.col("start_time").alias("time"),
+            trip_km().alias("total_distance"),
+            trip_seconds().alias("total_seconds"),
+            F.lit(1).alias("total_trip_count"),
+        )
+    )
+
+
+def _block_length() -> Column:
+    """Scopes with more trips are summed in shorter blocks."""
+    return (
+        F.when(F.isnotnull("scope.bike_id"), F.lit(DAY))
+        .when(F.isnotnull("scope.system_id"), F.lit(HOUR))
+        .otherwise(F.lit(5 * MINUTE))
+    )
+
+
+def _exact_totals(trips: DataFrame, now: datetime, hour_window: float) -> DataFrame:
+    # Trips that a broken clock starts in 1970 would overflow a sum of 64 bits.
+    duration = micros(F.col("end_time") - F.col("start_time")).cast("decimal(20, 0)")
+    since = look_back(time_literal(now), F.lit(hour_window), HOUR)
+    return (
+        trips.where(is_closed() & (F.col("start_time") > since))
+        .groupBy(*BIKE_KEY)
+        .agg(
+            F.sum(trip_km()).alias("total_distance"),
+            F.sum(duration).alias("total_micros"),
+            F.count("*").alias("total_trip_count"),
+        )
     )
+
+
+def _total_seconds() -> Column:
+    return F.col("total_micros").cast("double") / 1e6

@@ -3,16 +3,18 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokewise.functions.geo import has_fix, hilbert_index, meters_between
 from spokewise.functions.terms import is_low
 from spokewise.model import BIKE_KEY
-from spokewise.operators.skew import with_list_position
+from spokewise.operators.skew import with_position_in_group
 
 _STOPS = (
     "system_id string, tour_number bigint, stop_number int, bike_id string, lat float, lon float,"
     " current_range_meters int, leg_meters double, tour_meters double"
 )
+_LEAST_GAIN_METERS = 0.01
 
 
 def swap_tours(bikes: DataFrame, batteries_per_van: int = 12) -> DataFrame:
@@ -22,31 +24,31 @@ def swap_tours(bikes: DataFrame, batteries_per_van: int = 12) -> DataFrame:
     in a system of any size. Each tour is then shortened on its own. `leg_meters` is the straight
     distance from the stop before, and `tour_meters` the sum of a tour's legs.
     """
-    low = bikes.where(f"is_free AND {is_low('current_range_meters')} AND {has_fix('lat', 'lon')}")
-    on_curve = low.selectExpr(
-        *BIKE_KEY, "lat", "lon", "current_range_meters", f"{hilbert_index('lat', 'lon')} AS curve"
+    on_curve = bikes.where(F.col("is_free") & is_low() & has_fix("lat", "lon")).select(
+        *BIKE_KEY, "lat", "lon", "current_range_meters", hilbert_index("lat", "lon").alias("curve")
     )
     return (
-        with_list_position(on_curve, ["curve", "bike_id"], within=["system_id"])
-        .selectExpr("*", f"(list_position - 1) DIV {int(batteries_per_van)} + 1 AS tour_number")
+        with_position_in_group(on_curve, "system_id", ["curve", "bike_id"])
+        .withColumn("tour_number", F.ceil(F.col("list_position") / batteries_per_van))
         .groupBy("system_id", "tour_number")
         .applyInPandas(_ordered_stops, _STOPS)
     )
 
 
 def _ordered_stops(tour: pd.DataFrame) -> pd.DataFrame:
-    tour = tour.sort_values("list_position")
+    tour = tour.sort_values("list_position").drop(columns=["curve", "list_position"])
     places = tour[["lat", "lon"]].to_numpy(dtype=float)
     gaps = meters_between(places, places)
-    order = short_path(gaps)
+    order = _short_path(gaps)
     legs = np.concatenate([[0], gaps[order[:-1], order[1:]]])
-    stops = tour.iloc[order].drop(columns=["curve", "list_position"])
-    return stops.assign(stop_number=range(1, len(legs) + 1), leg_meters=legs, tour_meters=legs.sum())
+    return tour.iloc[order].assign(
+        stop_number=range(1, len(legs) + 1), leg_meters=legs, tour_meters=legs.sum()
+    )
 
 
-def short_path(gaps: np.ndarray) -> np.ndarray:
+def _short_path(gaps: np.ndarray) -> np.ndarray:
     """An order of the stops that no reversal of a stretch can shorten (2-opt)."""
-    # A made-up stop 0 at no distance from any other leaves both ends of the path free.
+    # An extra stop 0 at no distance from any other leaves both ends of the path free.
     gaps = np.pad(gaps, (1, 0))
     order = np.arange(len(gaps))
     while True:
@@ -54,6 +56,6 @@ def short_path(gaps: np.ndarray) -> np.ndarray:
         legs = gaps[order, after]
         gain = legs[:, None] + legs - gaps[np.ix_(order, order)] - gaps[np.ix_(after, after)]
         first, last = np.unravel_index(np.triu(gain, 2).argmax(), gain.shape)
-        if last < first + 2 or gain[first, last] < 0.01:
+        if last < first + 2 or gain[first, last] < _LEAST_GAIN_METERS:
             return order[1:] - 1
         order[first + 1 : last + 1] = order[first + 1 : last + 1][::-1]

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokewise.functions.terms import over_bike
+from spokewise.functions.windows import per_bike, whole
+from spokewise.operators.skew import join_lookup
+from spokewise.sources.scratch import checkpointed
 
 # The columns that identify and order a system's snapshots.
 BY_PUBLICATION = ("system_update_time",)
@@ -16,24 +19,29 @@ def snapshots(rows: DataFrame, order: Sequence[str] = BY_PUBLICATION) -> DataFra
 
     `seq` counts from 1 to `last_seq`. `next_snapshot` and `last_snapshot` are times.
     """
-    in_order = f"OVER (PARTITION BY system_id ORDER BY {', '.join(order)})"
-    whole_system = "OVER (PARTITION BY system_id)"
+    in_order = Window.partitionBy("system_id").orderBy(*order)
     return (
         rows.select("system_id", *order)
         .distinct()
-        .selectExpr(
+        .select(
             "*",
-            f"row_number() {in_order} AS seq",
-            f"count(*) {whole_system} AS last_seq",
-            f"lead({order[0]}) {in_order} AS next_snapshot",
-            f"max({order[0]}) {whole_system} AS last_snapshot",
+            F.row_number().over(in_order).alias("seq"),
+            F.count("*").over(whole(in_order)).alias("last_seq"),
+            F.lead(order[0]).over(in_order).alias("next_snapshot"),
+            F.max(order[0]).over(whole(in_order)).alias("last_snapshot"),
         )
     )
 
 
 def on_timeline(rows: DataFrame, order: Sequence[str] = BY_PUBLICATION) -> DataFrame:
     """Give every staged row the columns of its snapshot in `snapshots`."""
-    return rows.join(snapshots(rows, order), ["system_id", *order])
+    timeline = checkpointed(snapshots(rows, order))
+    return join_lookup(rows, timeline, ["system_id", *order], spread_by=["bike_id"])
+
+
+def misses_next_snapshot(next_seq: Column) -> Column:
+    """Whether a snapshot follows a row and lacks its bike, whose next row is at `next_seq`."""
+    return F.coalesce(next_seq, F.col("last_seq") + 1) > F.col("seq") + 1
 
 
 def departures(rows: DataFrame, *on_return: str) -> DataFrame:
@@ -42,9 +50,6 @@ def departures(rows: DataFrame, *on_return: str) -> DataFrame:
     `back_seq` and a `back_` column for each of `on_return` come from the bike's next row, and are
     null if it never returns.
     """
-    following = [f"lead({name}) {over_bike('seq')} AS back_{name}" for name in ("seq", *on_return)]
-    return (
-        on_timeline(rows)
-        .selectExpr("*", *following)
-        .where("coalesce(back_seq, last_seq + 1) > seq + 1")
-    )
+    in_order = per_bike("seq")
+    following = {f"back_{name}": F.lead(name).over(in_order) for name in ("seq", *on_return)}
+    return on_timeline(rows).withColumns(following).where(misses_next_snapshot(F.col("back_seq")))

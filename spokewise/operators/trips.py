@@ -1,132 +1,132 @@
 """Single trips, and each bike's trips in the order of their starts."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import DAY, midnight, seconds
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokewise.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, date_of, seconds
+from spokewise.functions.columns import first_label, is_true
 from spokewise.functions.geo import KM_PER_MILE, NAUTICAL_MILES_PER_MILE, has_fix, meters, miles
 from spokewise.functions.terms import (
-    BEFORE,
-    IS_CLOSED,
-    IS_LOCATED,
-    RUNS_FORWARD,
-    SO_FAR,
-    TRIP_KM,
-    TRIP_SECONDS,
-    over_bike,
+    TRIP_ENDS,
+    is_closed,
+    is_located,
+    runs_forward,
+    trip_km,
+    trip_seconds,
 )
+from spokewise.functions.windows import before, per_bike, so_far
 from spokewise.model import BIKE_KEY, TRIPS
 
 MIN_MOVE_KM = 0.05
 MAX_SPEED_KMH = 45
 
-_BY_START = over_bike("start_time")
-_BUSY_UNTIL = f"max(end_time) {over_bike('start_time', BEFORE)}"
-
 
 def latest_trips(trips: DataFrame) -> DataFrame:
     """Each bike's trip with the greatest start time, which its next return would end."""
-    values = ", ".join(column for column in TRIPS.columns if column not in BIKE_KEY)
+    values = F.struct(*(column for column in TRIPS.columns if column not in BIKE_KEY))
     return (
         trips.groupBy(*BIKE_KEY)
-        .agg(*exprs(f"max_by(struct({values}), start_time) AS trip", "count(*) AS trip_count"))
-        .selectExpr(*BIKE_KEY, "trip.*", "trip.end_time IS NULL AS is_open", "trip_count")
+        .agg(F.max_by(values, "start_time").alias("trip"), F.count("*").alias("trip_count"))
+        .select(*BIKE_KEY, "trip.*", F.isnull("trip.end_time").alias("is_open"), "trip_count")
     )
 
 
 def distances(trips: DataFrame) -> DataFrame:
     """Each trip's straight-line length in three units, and its duration."""
-    return trips.selectExpr(
-        "*", f"{miles('start_lat', 'start_lon', 'end_lat', 'end_lon')} AS miles"
-    ).selectExpr(
+    return trips.withColumn("miles", miles(*TRIP_ENDS)).select(
         *TRIPS.key,
         "miles",
-        f"miles * {KM_PER_MILE}D AS km",
-        f"miles * {NAUTICAL_MILES_PER_MILE}D AS nautical_miles",
-        f"{TRIP_SECONDS} AS duration_seconds",
+        (F.col("miles") * KM_PER_MILE).alias("km"),
+        (F.col("miles") * NAUTICAL_MILES_PER_MILE).alias("nautical_miles"),
+        trip_seconds().alias("duration_seconds"),
     )
 
 
 def with_verdicts(trips: DataFrame) -> DataFrame:
     """Add the first reason to distrust each trip as `verdict`, or 'ok' if there is none."""
-    verdict = f"""
-        CASE WHEN end_time IS NULL THEN 'open'
-             WHEN NOT {IS_LOCATED} THEN 'no_position'
-             WHEN NOT {RUNS_FORWARD} THEN 'not_forward'
-             WHEN start_time < busy_until THEN 'overlap'
-             WHEN km < {MIN_MOVE_KM}D THEN 'no_move'
-             WHEN km * 3600 > {MAX_SPEED_KMH} * {TRIP_SECONDS} THEN 'too_fast'
-             ELSE 'ok' END"""
-    return trips.selectExpr("*", f"{_BUSY_UNTIL} AS busy_until", f"{TRIP_KM} AS km").selectExpr(
-        *trips.columns, f"{verdict} AS verdict"
-    )
+    doubts = {
+        "open": ~is_closed(),
+        "no_position": ~is_located(),
+        "not_forward": ~runs_forward(),
+        "overlap": F.col("start_time") < F.col("busy_until"),
+        "no_move": F.col("km") < MIN_MOVE_KM,
+        "too_fast": F.col("km") * HOUR.total_seconds() > trip_seconds() * MAX_SPEED_KMH,
+    }
+    measured = trips.withColumns({"busy_until": _busy_until(), "km": trip_km()})
+    return measured.select(*trips.columns, first_label(doubts, otherwise="ok").alias("verdict"))
 
 
 def relocations(trips: DataFrame, min_meters: float = 200) -> DataFrame:
     """Trips that start far from where the bike's previous trip ended."""
-    moved = meters("parked.end_lat", "parked.end_lon", "start_lat", "start_lon")
+    parked = F.lag(F.struct("end_time", "end_lat", "end_lon")).over(per_bike("start_time"))
+    left_at, taken_at = ("parked.end_lat", "parked.end_lon"), ("start_lat", "start_lon")
     return (
-        trips.selectExpr("*", f"lag(struct(end_time, end_lat, end_lon)) {_BY_START} AS parked")
-        .where(f"parked.end_time IS NOT NULL AND {has_fix('parked.end_lat', 'parked.end_lon')}")
-        .where(has_fix("start_lat", "start_lon"))
-        .selectExpr(*TRIPS.key, "parked.end_time AS parked_at", f"{moved} AS moved_meters")
-        .where(f"moved_meters > {float(min_meters)}D")
+        trips.withColumn("parked", parked)
+        .where(F.isnotnull("parked.end_time") & has_fix(*left_at) & has_fix(*taken_at))
+        .select(
+            *TRIPS.key,
+            F.col("parked.end_time").alias("parked_at"),
+            meters(*left_at, *taken_at).alias("moved_meters"),
+        )
+        .where(F.col("moved_meters") > min_meters)
     )
 
 
 def daily_utilization(trips: DataFrame) -> DataFrame:
     """Each bike's rented time per day. A trip counts from where earlier trips stop covering."""
-    days = "sequence(date(start_time), date(end_time - INTERVAL 1 MICROSECOND))"
-    begins = f"greatest(start_time, busy_until, {midnight('trip_date')})"
-    ends = f"least(end_time, {midnight('trip_date + 1')})"
-    rented = seconds(f"sum(greatest({ends}, {begins}) - {begins})")
+    days = F.sequence(date_of("start_time"), date_of(F.col("end_time") - F.lit(MICROSECOND)))
+    midnight = F.col("trip_date").cast("timestamp_ntz")
+    begins = F.greatest("start_time", "busy_until", midnight)
+    ends = F.greatest(begins, F.least("end_time", midnight + F.lit(DAY)))
+    rented = seconds(F.sum(ends - begins))
     return (
-        trips.where(RUNS_FORWARD)
-        .selectExpr("*", f"{_BUSY_UNTIL} AS busy_until")
-        .selectExpr("*", f"explode({days}) AS trip_date")
+        trips.where(runs_forward())
+        .withColumn("busy_until", _busy_until())
+        .withColumn("trip_date", F.explode(days))
         .groupBy(*BIKE_KEY, "trip_date")
         .agg(
-            *exprs(
-                f"{rented} AS rented_seconds",
-                f"{rented} / {DAY} AS utilization",
-                "count(*) AS trip_count",
-            )
+            rented.alias("rented_seconds"),
+            (rented / DAY.total_seconds()).alias("utilization"),
+            F.count("*").alias("trip_count"),
         )
     )
 
 
-def chains(trips: DataFrame, max_stop_seconds: int = 900) -> DataFrame:
+def chains(trips: DataFrame, max_stop: timedelta = 15 * MINUTE) -> DataFrame:
     """Journeys: a bike's trips that overlap or that only short stops separate."""
-    joins_chain = f"start_time <= {_BUSY_UNTIL} + INTERVAL '{int(max_stop_seconds)}' SECOND"
+    joins_chain = is_true(F.col("start_time") <= _busy_until() + F.lit(max_stop))
     return (
         trips.where("end_time >= start_time")
-        .selectExpr("*", f"if({joins_chain}, NULL, start_time) AS opens")
-        .selectExpr("*", f"max(opens) {over_bike('start_time', SO_FAR)} AS chain_start")
+        .withColumn("opens_at", F.when(~joins_chain, F.col("start_time")))
+        .withColumn("chain_start", F.max("opens_at").over(so_far(per_bike("start_time"))))
         .groupBy(*BIKE_KEY, "chain_start")
         .agg(
-            *exprs(
-                "max(end_time) AS chain_end",
-                "count(*) AS trip_count",
-                f"sum({TRIP_KM}) AS total_distance",
-            )
+            F.max("end_time").alias("chain_end"),
+            F.count("*").alias("trip_count"),
+            F.sum(trip_km()).alias("total_distance"),
         )
     )
 
 
 def odometers(trips: DataFrame, service_km: float = 50) -> DataFrame:
     """Each bike's running distance, and the trips at which it passes a service interval."""
-    interval = f"{float(service_km)}D"
+    in_order = per_bike("start_time")
+    km_after = F.sum("km").over(so_far(in_order))
+    km_before = F.zeroifnull(F.sum("km").over(before(in_order)))
     return (
-        trips.where(IS_CLOSED)
-        .selectExpr(*TRIPS.key, f"if({IS_LOCATED}, {TRIP_KM}, 0) AS km")
-        .selectExpr(
+        trips.where(is_closed())
+        .withColumn("km", F.when(is_located(), trip_km()).otherwise(0))
+        .select(
             *TRIPS.key,
-            f"bigint(row_number() {_BY_START}) AS trip_number",
-            f"sum(km) {over_bike('start_time', SO_FAR)} AS odometer_km",
-            f"coalesce(sum(km) {over_bike('start_time', BEFORE)}, 0) AS km_before",
-        )
-        .selectExpr(
-            "* EXCEPT (km_before)",
-            f"floor(odometer_km / {interval}) > floor(km_before / {interval}) AS service_due",
+            F.row_number().over(in_order).cast("bigint").alias("trip_number"),
+            km_after.alias("odometer_km"),
+            (F.floor(km_after / service_km) > F.floor(km_before / service_km)).alias("service_due"),
         )
     )
+
+
+def _busy_until() -> Column:
+    """The latest end among the bike's trips that started earlier."""
+    return F.max("end_time").over(before(per_bike("start_time")))

@@ -2,34 +2,39 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from spokewise.functions import exprs
-from spokewise.functions.clock import HOUR, hour_of_week, hour_start, midnight, period_number
-from spokewise.functions.terms import (
-    BEFORE,
-    IS_CLOSED,
-    RUNS_FORWARD,
-    TRIP_KM,
-    TRIP_SECONDS,
-    over_bike,
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokewise.functions.clock import (
+    DAY,
+    HOUR,
+    HOURS_PER_WEEK,
+    MICROSECOND,
+    date_of,
+    hour_of_week,
+    period_start,
+    time_steps,
 )
+from spokewise.functions.columns import each_row, quotient
+from spokewise.functions.terms import added_up, is_closed, runs_forward, trip_totals
+from spokewise.functions.windows import before, per_bike
 from spokewise.model import BIKE_KEY
-from spokewise.operators.skew import running_sum, salted_join
+from spokewise.operators.skew import running_sum
 from spokewise.operators.statistics import bike_totals
 
-HOURS_PER_WEEK = 168
-
-_TOTALS = (f"sum({TRIP_SECONDS}) AS total_seconds", f"sum({TRIP_KM}) AS total_distance")
-_ADDED_UP = ("sum(total_seconds) AS total_seconds", "sum(total_distance) AS total_distance")
+_SUMS = ("total_seconds", "total_distance")
 
 
 def daily_usage(trips: DataFrame) -> DataFrame:
     """Totals of the closed trips per system and start date."""
     return (
-        trips.where(IS_CLOSED)
-        .groupBy("system_id", *exprs("date(start_time) AS trip_date"))
-        .agg(*exprs("count(*) AS trip_count", "count(DISTINCT bike_id) AS bike_count", *_TOTALS))
+        trips.where(is_closed())
+        .groupBy("system_id", date_of("start_time").alias("trip_date"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.count_distinct("bike_id").alias("bike_count"),
+            *trip_totals(),
+        )
     )
 
 
@@ -39,25 +44,22 @@ def with_wider_totals(daily: DataFrame, trips: DataFrame) -> DataFrame:
     Everything adds up from the daily rows, except that a bike used on many days is one bike.
     """
     fleets = (
-        trips.where(IS_CLOSED)
+        trips.where(is_closed())
         .groupBy("system_id")
-        .agg(*exprs("count(DISTINCT bike_id) AS bike_count"))
+        .agg(F.count_distinct("bike_id").alias("bike_count"))
     )
     undated = daily.drop("bike_count").unionByName(fleets, allowMissingColumns=True)
-    sums = exprs(
-        "coalesce(sum(trip_count), 0) AS trip_count",
-        "coalesce(sum(bike_count), 0) AS bike_count",
-        *_ADDED_UP,
-    )
-    report = daily.selectExpr("'system_date' AS report_scope", "*")
-    for scope, totals in {
-        "system": undated.groupBy("system_id").agg(*sums),
-        "date": daily.groupBy("trip_date").agg(*sums),
-        "all": undated.agg(*sums),
-    }.items():
-        scoped = totals.selectExpr(f"'{scope}' AS report_scope", "*")
-        report = report.unionByName(scoped, allowMissingColumns=True)
-    return report
+    groups = {
+        "system": undated.groupBy("system_id"),
+        "date": daily.groupBy("trip_date"),
+        "all": undated.groupBy(),
+    }
+    report = daily.select(F.lit("system_date").alias("report_scope"), "*")
+    for scope, grouped in groups.items():
+        sums = added_up("trip_count", "bike_count", *_SUMS)
+        totals = grouped.agg(F.lit(scope).alias("report_scope"), *sums)
+        report = report.unionByName(totals, allowMissingColumns=True)
+    return report.fillna(0, ["trip_count", "bike_count"])
 
 
 def trailing_by_hour(trips: DataFrame, hour_window: int = 24) -> DataFrame:
@@ -66,28 +68,26 @@ def trailing_by_hour(trips: DataFrame, hour_window: int = 24) -> DataFrame:
     A trip counts for a span of hours. Trips with the same span are added up before spans are
     expanded, and each bike is counted from the hour at which its earlier trips stop counting.
     """
-    hour = "INTERVAL '1' HOUR"
-    tick = "INTERVAL 1 MICROSECOND"
-    counted_until = f"max(last_hour) {over_bike('first_hour, start_time', BEFORE)}"
+    hour, tick = F.lit(HOUR), F.lit(MICROSECOND)
+    span = {
+        "first_hour": period_start(F.greatest("start_time", "end_time") - tick, HOUR) + hour,
+        "last_hour": period_start(F.col("start_time") - tick, HOUR) + hour * hour_window,
+    }
+    counted_until = F.max("last_hour").over(before(per_bike("first_hour", "start_time")))
+    adds_bikes = F.col("as_of") >= F.col("adds_bike_from")
     return (
-        trips.where(IS_CLOSED)
-        .selectExpr(
-            "*",
-            f"{hour_start(f'greatest(start_time, end_time) - {tick}')} + {hour} AS first_hour",
-            f"{hour_start(f'start_time - {tick}')} + {int(hour_window)} * {hour} AS last_hour",
-        )
+        trips.where(is_closed())
+        .withColumns(span)
         .where("first_hour <= last_hour")
-        .selectExpr("*", f"greatest(first_hour, {counted_until} + {hour}) AS adds_bike_from")
-        .groupBy("system_id", "first_hour", "last_hour", "adds_bike_from")
-        .agg(*exprs("count(*) AS trips", *_TOTALS))
-        .selectExpr("*", "explode(sequence(0, bigint(last_hour - first_hour) DIV 3600)) AS step")
-        .groupBy("system_id", *exprs(f"first_hour + step * {hour} AS as_of"))
+        .withColumn("adds_bike_from", F.greatest("first_hour", counted_until + hour))
+        .groupBy("system_id", *span, "adds_bike_from")
+        .agg(F.count("*").alias("trips"), *trip_totals())
+        .withColumn("as_of", F.explode(time_steps(F.col("first_hour"), F.col("last_hour"), HOUR)))
+        .groupBy("system_id", "as_of")
         .agg(
-            *exprs(
-                "sum(trips) AS total_trip_count",
-                f"sum(if(first_hour + step * {hour} >= adds_bike_from, trips, 0)) AS bike_count",
-                *_ADDED_UP,
-            )
+            F.sum("trips").alias("total_trip_count"),
+            F.sum(F.when(adds_bikes, F.col("trips"))).alias("bike_count"),
+            *added_up(*_SUMS),
         )
     )
 
@@ -97,59 +97,68 @@ def top_bikes(
 ) -> DataFrame:
     """Each system's most travelled bikes. Spark keeps only each task's best before it shuffles."""
     totals = bike_totals(trips, now, hour_window).where("total_distance IS NOT NULL")
-    place = """row_number() OVER (
-        PARTITION BY system_id ORDER BY round(total_distance, 3) DESC, bike_id)"""
-    best = totals.selectExpr("*", f"{place} AS list_position").where(f"list_position <= {int(places)}")
-    systems = totals.groupBy("system_id").agg(*exprs("sum(total_distance) AS system_distance"))
-    return best.join(systems, "system_id").selectExpr(
-        "system_id",
-        "list_position",
-        "bike_id",
-        "total_distance",
-        "total_trip_count",
-        "try_divide(total_distance, system_distance) AS distance_share",
+    farthest_first = Window.partitionBy("system_id").orderBy(
+        F.round("total_distance", 3).desc(), "bike_id"
+    )
+    systems = totals.groupBy("system_id").agg(F.sum("total_distance").alias("system_distance"))
+    return (
+        totals.withColumn("list_position", F.row_number().over(farthest_first))
+        .where(F.col("list_position") <= places)
+        .join(systems, "system_id")
+        .select(
+            "system_id",
+            "list_position",
+            "bike_id",
+            "total_distance",
+            "total_trip_count",
+            F.try_divide("total_distance", "system_distance").alias("distance_share"),
+        )
     )
 
 
 def by_plan_and_type(trips: DataFrame, bikes: DataFrame) -> DataFrame:
     """Totals per system, pricing plan and vehicle type. Trips are added up before the join."""
-    totals = (
-        trips.where(IS_CLOSED)
+    system_trips = F.sum("trip_count").over(Window.partitionBy("system_id"))
+    return (
+        trips.where(is_closed())
         .groupBy(*BIKE_KEY, "pricing_plan_id")
-        .agg(*exprs("count(*) AS trips", *_TOTALS))
-        .join(bikes.select(*BIKE_KEY, "vehicle_type_id"), list(BIKE_KEY), "left")
+        .agg(F.count("*").alias("trip_count"), *trip_totals())
+        .join(bikes.select(*BIKE_KEY, "vehicle_type_id"), [*BIKE_KEY], "left")
         .groupBy("system_id", "pricing_plan_id", "vehicle_type_id")
-        .agg(*exprs("sum(trips) AS trip_count", *_ADDED_UP))
-    )
-    systems = trips.where(IS_CLOSED).groupBy("system_id").count()
-    return salted_join(totals, systems, ["system_id"], ["pricing_plan_id"]).selectExpr(
-        *totals.columns, "trip_count / count AS trip_share"
+        .agg(*added_up("trip_count", *_SUMS))
+        .withColumn("trip_share", F.col("trip_count") / system_trips)
     )
 
 
+def for_every_hour_of_week(hourly: DataFrame) -> DataFrame:
+    """Complete rows per system and `hour_of_week` to all 168 hours, with nulls in the new rows."""
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    grid = hourly.select("system_id").distinct().withColumn("hour_of_week", every_hour)
+    return grid.join(hourly, ["system_id", "hour_of_week"], "left")
+
+
 def weekly_profile(trips: DataFrame) -> DataFrame:
     """Each system's trip starts for all hours of the week, and their mean per such weekday."""
-    days_until_weekday = "pmod(slot DIV 24 - weekday(first_day), 7)"
+    hourly = trips.groupBy("system_id", hour_of_week("start_time").alias("hour_of_week")).agg(
+        F.count("*").alias("trip_count"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+    )
+    week = Window.partitionBy("system_id")
+    first_day = date_of(F.min("first_start").over(week))
+    last_day = date_of(F.max("last_start").over(week))
+    weekday = quotient(F.col("hour_of_week"), 24).cast("int")
+    first_such_day = F.date_add(first_day, F.pmod(weekday - F.weekday(first_day), F.lit(7)))
     return (
-        trips.groupBy("system_id", *exprs(f"{hour_of_week('start_time')} AS slot"))
-        .agg(*exprs("count(*) AS starts", "min(start_time) AS first", "max(start_time) AS last"))
-        .groupBy("system_id")
-        .agg(
-            *exprs(
-                "map_from_entries(collect_list(struct(slot, starts))) AS starts",
-                "date(min(first)) AS first_day",
-                "date(max(last)) AS last_day",
-            )
-        )
-        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
-        .selectExpr(
+        for_every_hour_of_week(hourly)
+        .select(
             "system_id",
-            "int(slot DIV 24 + 1) AS iso_weekday",
-            "slot % 24 AS hour_of_day",
-            "coalesce(starts[slot], 0) AS trip_count",
-            f"(datediff(last_day, first_day) - {days_until_weekday} + 7) DIV 7 AS day_count",
+            (weekday + 1).alias("iso_weekday"),
+            (F.col("hour_of_week") % 24).alias("hour_of_day"),
+            F.zeroifnull("trip_count").alias("trip_count"),
+            quotient(F.datediff(last_day, first_such_day) + 7, 7).alias("day_count"),
         )
-        .selectExpr("*", "try_divide(trip_count, day_count) AS mean_trips")
+        .withColumn("mean_trips", F.try_divide("trip_count", "day_count"))
     )
 
 
@@ -158,20 +167,29 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
     Starts count +1 and ends -1. Midnights inside a trip count 0, so that every day has a reading.
     """
-    forward = trips.where(RUNS_FORWARD)
-    ends = forward.selectExpr("system_id", "stack(2, start_time, 1, end_time, -1) AS (time, change)")
+    forward = trips.where(runs_forward())
+    both_ends = each_row(("time", "change"), ("start_time", F.lit(1)), ("end_time", F.lit(-1)))
     midnights = (
-        forward.selectExpr("system_id", "date(start_time) + 1 AS first", "date(end_time) AS last")
+        forward.select(
+            "system_id",
+            (period_start("start_time", DAY) + F.lit(DAY)).alias("first"),
+            period_start("end_time", DAY).alias("last"),
+        )
         .where("first <= last")
         .distinct()
-        .selectExpr("system_id", "explode(sequence(first, last)) AS day")
-        .selectExpr("system_id", f"{midnight('day')} AS time", "0 AS change")
+        .select("system_id", F.explode(time_steps(F.col("first"), F.col("last"), DAY)), F.lit(0))
+    )
+    changes = forward.select("system_id", both_ends).union(midnights)
+    readings = running_sum(
+        changes.groupBy("system_id", "time").agg(*added_up("change")),
+        keys=["system_id"],
+        block=period_start("time", HOUR),
+        order=["time"],
+        under_way=F.col("change"),
     )
-    changes = ends.union(midnights).groupBy("system_id", "time").agg(*exprs("sum(change) AS change"))
+    highest_and_earliest = F.min(F.struct((-F.col("under_way")).alias("negated"), "time"))
     return (
-        running_sum(changes, ["system_id"], period_number("time", HOUR), "time", under_way="change")
-        .where("under_way > 0")
-        .groupBy("system_id", *exprs("date(time) AS trip_date"))
-        .agg(*exprs("min(struct(-under_way AS negated, time)) AS peak"))
-        .selectExpr("system_id", "trip_date", "-peak.negated AS peak_trips", "peak.time AS peak_at")
+        readings.where("under_way > 0")
+        .groupBy("system_id", date_of("time").alias("trip_date"))
+        .agg(F.max("under_way").alias("peak_trips"), highest_and_earliest.time.alias("peak_at"))
     )

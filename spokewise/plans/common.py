@@ -1,9 +1,10 @@
 """What the ready-made jobs share."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from spokewise.functions.clock import DAY, WEEK
 from spokewise.model import Table
 from spokewise.sources.scratch import new_folder
 from spokewise.sources.store import Store
@@ -12,8 +13,8 @@ from spokewise.workflows.state import start_from
 # Default reporting times, fixed so that runs can be repeated: when the stored bikes and trips
 # were last merged, and the end of the day of snapshots that follows.
 STATE_TIME = datetime(2025, 6, 2)
-NEXT_MIDNIGHT = STATE_TIME + timedelta(days=1)
-WEEK_BEFORE = STATE_TIME - timedelta(weeks=1)
+NEXT_MIDNIGHT = STATE_TIME + DAY
+WEEK_BEFORE = STATE_TIME - WEEK
 
 
 def open_store(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> Store:
@@ -23,11 +24,7 @@ def open_store(spark: SparkSession, data_dir: str, output_dir: str | None, *tabl
     return store
 
 
-def export_folder(store: Store, name: str) -> str:
-    """Where an export of the store's current version goes."""
-    return f"{store.root}/exports/{store.current().number:08d}/{name}"
-
-
-def table_for(name: str, rows: DataFrame) -> Table:
-    """The definition of a table that holds exactly such rows."""
-    return Table(name, dict(rows.dtypes))
+def export_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A new folder `<output_dir>/<name>/<time of this run>`, so that no run overwrites another."""
+    root = output_dir or new_folder(spark, "exports")
+    return f"{root}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

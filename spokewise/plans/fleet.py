@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.model import BIKES, STAGING, TRIPS
 from spokewise.operators import fleet, sketches
 from spokewise.plans.common import STATE_TIME, open_store
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import read_table, table_for
 
 
 def snapshot_at_time(
@@ -18,7 +18,7 @@ def snapshot_at_time(
 
 
 def availability_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet over time, flagging snapshots that drop so many bikes that their trips are false."""
+    """Each fleet over time, flagging snapshots that drop too many bikes for real trips."""
     return fleet.availability(read_table(spark, data_dir, STAGING))
 
 
@@ -29,12 +29,14 @@ def station_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_rotation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which systems seem to give a bike a new id after each trip, so that trips never close."""
-    return fleet.id_rotation(*(read_table(spark, data_dir, table) for table in (STAGING, BIKES)))
+    rows, bikes = read_table(spark, data_dir, STAGING), read_table(spark, data_dir, BIKES)
+    return fleet.id_rotation(rows, bikes)
 
 
 def state_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored bikes and trips contradict each other."""
-    return fleet.state_issues(*(read_table(spark, data_dir, table) for table in (BIKES, TRIPS)))
+    bikes, trips = read_table(spark, data_dir, BIKES), read_table(spark, data_dir, TRIPS)
+    return fleet.state_issues(bikes, trips)
 
 
 def bikes_needing_attention(
@@ -50,4 +52,5 @@ def approx_active_bikes(
     """Store a sketch of the bikes listed per system and hour; estimate distinct bikes from them."""
     hourly = sketches.bike_sketches(read_table(spark, data_dir, STAGING))
     with open_store(spark, data_dir, output_dir).change() as change:
-        return sketches.active_bikes(change.replace(sketches.BIKE_SKETCHES, hourly))
+        stored = change.replace(table_for("bike_sketches", hourly), hourly)
+    return sketches.active_bikes(stored)

@@ -1,14 +1,15 @@
 """Jobs that read the snapshot history bike by bike."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.model import BIKES, SNAPSHOT_KEY, STAGING
-from spokewise.operators import history
+from spokewise.model import BIKES, STAGING
+from spokewise.operators import archive, history
 from spokewise.operators.integrity import IntegrityError
 from spokewise.operators.merge import bike_changes, turning_points
-from spokewise.plans.common import open_store, table_for
-from spokewise.session import side_by_side
-from spokewise.sources.tables import read_table
+from spokewise.plans.common import open_store
+from spokewise.session import run_concurrently
+from spokewise.sources.tables import read_table, table_for
 
 
 def snapshot_bike_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +45,21 @@ def snapshot_archive(
     Nothing is committed unless the stretches account for every input row.
     """
     rows = read_table(spark, data_dir, STAGING)
-    stretches = history.unchanged_stretches(rows)
-    times = rows.groupBy(*SNAPSHOT_KEY).count().withColumnRenamed("count", "row_count")
-    archive = table_for("snapshot_archive", stretches)
+    stretches, times = archive.unchanged_stretches(rows), archive.snapshot_times(rows)
+    table = table_for("snapshot_archive", stretches)
     with open_store(spark, data_dir, output_dir).change() as change:
-        archived, listed = side_by_side(
+        archived, listed = run_concurrently(
             spark,
-            lambda: _total(change.replace(archive, stretches), "snapshot_count"),
+            lambda: _total(change.replace(table, stretches), "snapshot_count"),
             lambda: _total(change.replace(table_for("snapshot_times", times), times), "row_count"),
         )
         if archived != listed:
             raise IntegrityError(f"the archive covers {archived} rows, but the input has {listed}")
-    return change.read(archive)
+    return change.read(table)
 
 
 def _total(rows: DataFrame, column: str) -> int | None:
-    return rows.selectExpr(f"sum({column})").first()[0]
+    return rows.agg(F.sum(column)).first()[0]
 
 
 def bike_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:

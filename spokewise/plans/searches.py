@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.model import BIKE_SEARCHES, BIKES, STAGING
 from spokewise.operators import searches
 from spokewise.operators.requests import DEFAULT_SEARCH, Search, typed_searches
-from spokewise.plans.common import STATE_TIME
+from spokewise.plans.common import STATE_TIME, export_folder
 from spokewise.sources.exports import free_bike_records, write_free_bikes
-from spokewise.sources.scratch import new_folder
 from spokewise.sources.tables import read_table
 
 
@@ -27,14 +26,14 @@ def free_bikes_near(
     """The rentable bikes near a point that became free recently, nearest first, also as JSON."""
     found = searches.free_bikes_near(read_table(spark, data_dir, BIKES), now, search)
     listed = searches.nearest_first(found)
-    write_free_bikes(listed, output_dir or new_folder(spark, "free-bikes"))
+    write_free_bikes(listed, export_folder(spark, output_dir, "free_bikes"))
     return listed
 
 
 def free_bikes_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all rentable bikes as the JSON records that the search page reads."""
     rentable = searches.rentable_with_distance(read_table(spark, data_dir, BIKES))
-    write_free_bikes(rentable, output_dir or new_folder(spark, "free-bikes"))
+    write_free_bikes(rentable, export_folder(spark, output_dir, "free_bikes"))
     return free_bike_records(rentable)
 
 
@@ -44,7 +43,7 @@ def answer_bike_searches(
     """The bikes that every logged search finds, also as JSON."""
     bikes = read_table(spark, data_dir, BIKES)
     answers = searches.answer_searches(_logged_searches(spark, data_dir), bikes)
-    folder = output_dir or new_folder(spark, "answers")
+    folder = export_folder(spark, output_dir, "answers")
     write_free_bikes(answers, folder, "request_id", "list_position", "system_id")
     return answers
 

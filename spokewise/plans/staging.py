@@ -15,7 +15,7 @@ from spokewise.workflows.loads import STAGING_BY_LOAD, bulk_load
 def staging_bulk_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the waiting text rows into staging, each load whole or not at all; return what got in."""
+    """Load waiting text rows into staging, each load whole or not at all; return what got in."""
     store = open_store(spark, data_dir, output_dir, STAGING)
     bulk_load(store, read_table(spark, data_dir, LOAD_ROWS))
     return store.current().read(STAGING_BY_LOAD).where("load_id IS NOT NULL")
@@ -80,4 +80,5 @@ def load_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging keys that waiting loads would violate."""
-    return loads.duplicate_keys(*(read_table(spark, data_dir, t) for t in (LOAD_ROWS, STAGING)))
+    waiting, staged = read_table(spark, data_dir, LOAD_ROWS), read_table(spark, data_dir, STAGING)
+    return loads.duplicate_keys(waiting, staged)

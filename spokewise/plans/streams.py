@@ -1,48 +1,63 @@
-"""The streaming jobs, run over stored tables until they have caught up."""
+"""The streaming jobs, each following a table in the data folder until it has caught up.
 
+Run again with the same `output_dir`, a job resumes and reads only the files added since.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING, TRIPS
+from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING, TRIPS, Table
+from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, DEFAULT_SEARCH, Search
 from spokewise.plans.common import NEXT_MIDNIGHT, open_store
-from spokewise.sources.tables import read_table
+from spokewise.sources.store import Store, Version
+from spokewise.sources.tables import stream_table
 from spokewise.streaming import aggregates, load_gate, sessions, snapshots
-from spokewise.streaming.replay import replay
+from spokewise.streaming.runner import StreamTarget
 from spokewise.streaming.watcher import watch_feeds
 from spokewise.workflows.state import read_trips
 
-_SNAPSHOT_TIME = "system_update_time"
+_Start = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
 
 def feed_watch_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    restart_dir: str | None = None,
 ) -> DataFrame:
-    """Follow the polls in order of arrival with the running watcher, and return the trips."""
+    """Follow the arriving polls with the running watcher, and return the trips."""
     store = open_store(spark, data_dir, output_dir, BIKES, TRIPS)
-    replay(read_table(spark, data_dir, FEED_POLLS), store, watch_feeds, "fetched_at")
-    return read_trips(store.current())
+    return read_trips(_catch_up(store, data_dir, FEED_POLLS, watch_feeds, restart_dir))
 
 
 def stream_free_bikes_near(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NEXT_MIDNIGHT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = NEXT_MIDNIGHT,
+    search: Search = DEFAULT_SEARCH,
 ) -> DataFrame:
-    """Keep the list of rentable bikes near the default point current while snapshots arrive."""
+    """Keep the list of rentable bikes near a point current while snapshots arrive."""
     store = open_store(spark, data_dir, output_dir, BIKES)
-    start = partial(snapshots.publish_bikes_nearby, now=now)
-    replay(read_table(spark, data_dir, STAGING), store, start, _SNAPSHOT_TIME)
-    return store.current().read(snapshots.BIKES_NEARBY)
+    start = partial(snapshots.publish_bikes_nearby, now=now, search=search)
+    return _catch_up(store, data_dir, STAGING, start).read(snapshots.BIKES_NEARBY)
 
 
 def stream_bike_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NEXT_MIDNIGHT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = NEXT_MIDNIGHT,
+    hour_window: float = DEFAULT_HOUR_WINDOW,
 ) -> DataFrame:
-    """Keep each bike's totals for the last 24 hours current while snapshots arrive."""
+    """Keep each bike's trailing totals current while snapshots arrive."""
     store = open_store(spark, data_dir, output_dir, BIKES, TRIPS)
-    start = partial(snapshots.publish_bike_statistics, now=now)
-    replay(read_table(spark, data_dir, STAGING), store, start, _SNAPSHOT_TIME)
-    return store.current().read(snapshots.BIKE_STATISTICS)
+    start = partial(snapshots.publish_bike_statistics, now=now, hour_window=hour_window)
+    return _catch_up(store, data_dir, STAGING, start).read(snapshots.BIKE_STATISTICS)
 
 
 def stream_closed_trips(
@@ -50,9 +65,8 @@ def stream_closed_trips(
 ) -> DataFrame:
     """Publish each trip once, at the snapshot in which its bike returns."""
     store = open_store(spark, data_dir, output_dir, BIKES)
-    rows = read_table(spark, data_dir, STAGING)
-    replay(rows, store, snapshots.publish_closed_trips, _SNAPSHOT_TIME)
-    return store.current().read(snapshots.CLOSED_TRIPS)
+    version = _catch_up(store, data_dir, STAGING, snapshots.publish_closed_trips)
+    return version.read(snapshots.CLOSED_TRIPS)
 
 
 def stream_overdue_alerts(
@@ -60,9 +74,8 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Raise one alert when a bike has been missing from a working feed for three hours."""
     store = open_store(spark, data_dir, output_dir)
-    rows = read_table(spark, data_dir, STAGING)
-    replay(rows, store, snapshots.raise_overdue_alerts, _SNAPSHOT_TIME)
-    return store.current().read(snapshots.OVERDUE_ALERTS)
+    version = _catch_up(store, data_dir, STAGING, snapshots.raise_overdue_alerts)
+    return version.read(snapshots.OVERDUE_ALERTS)
 
 
 def stream_low_range_alerts(
@@ -70,9 +83,8 @@ def stream_low_range_alerts(
 ) -> DataFrame:
     """Raise one alert each time that a bike's battery turns low."""
     store = open_store(spark, data_dir, output_dir)
-    rows = read_table(spark, data_dir, STAGING)
-    replay(rows, store, snapshots.raise_low_range_alerts, _SNAPSHOT_TIME)
-    return store.current().read(snapshots.LOW_RANGE_ALERTS)
+    version = _catch_up(store, data_dir, STAGING, snapshots.raise_low_range_alerts)
+    return version.read(snapshots.LOW_RANGE_ALERTS)
 
 
 def stream_load_gate(
@@ -80,8 +92,7 @@ def stream_load_gate(
 ) -> DataFrame:
     """Decide for each arriving snapshot whether it is new, a repeat or late; pass on the new."""
     store = open_store(spark, data_dir, output_dir)
-    replay(read_table(spark, data_dir, LOAD_ROWS), store, load_gate.gate_loads, "received_at")
-    return store.current().read(load_gate.DELIVERY_LOG)
+    return _catch_up(store, data_dir, LOAD_ROWS, load_gate.gate_loads).read(load_gate.DELIVERY_LOG)
 
 
 def stream_hourly_availability(
@@ -89,8 +100,8 @@ def stream_hourly_availability(
 ) -> DataFrame:
     """Keep hourly availability per system while staged rows arrive in any order."""
     store = open_store(spark, data_dir, output_dir)
-    replay(read_table(spark, data_dir, STAGING), store, aggregates.track_hourly_availability)
-    return aggregates.latest_figures(store.current(), aggregates.HOURLY_AVAILABILITY)
+    version = _catch_up(store, data_dir, STAGING, aggregates.track_hourly_availability)
+    return aggregates.latest_figures(version, aggregates.HOURLY_AVAILABILITY)
 
 
 def stream_usage_windows(
@@ -98,8 +109,8 @@ def stream_usage_windows(
 ) -> DataFrame:
     """Keep sliding 24-hour totals per system while trips arrive in any order."""
     store = open_store(spark, data_dir, output_dir)
-    replay(read_table(spark, data_dir, TRIPS), store, aggregates.track_usage_windows)
-    return aggregates.latest_figures(store.current(), aggregates.USAGE_WINDOWS)
+    version = _catch_up(store, data_dir, TRIPS, aggregates.track_usage_windows)
+    return aggregates.latest_figures(version, aggregates.USAGE_WINDOWS)
 
 
 def stream_search_sessions(
@@ -107,5 +118,13 @@ def stream_search_sessions(
 ) -> DataFrame:
     """Fold the search page's refreshes into sessions while its log arrives in any order."""
     store = open_store(spark, data_dir, output_dir)
-    replay(read_table(spark, data_dir, BIKE_SEARCHES), store, sessions.track_sessions)
-    return sessions.read_sessions(store.current())
+    version = _catch_up(store, data_dir, BIKE_SEARCHES, sessions.track_sessions)
+    return sessions.read_sessions(version)
+
+
+def _catch_up(
+    store: Store, data_dir: str, source: Table, start: _Start, restart_dir: str | None = None
+) -> Version:
+    target = StreamTarget(store, restart_dir or f"{store.root}/restart")
+    start(stream_table(store.spark, data_dir, source), target).awaitTermination()
+    return store.current()

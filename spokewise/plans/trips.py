@@ -6,7 +6,7 @@ from spokewise.functions.geo import register_distance_function
 from spokewise.model import TRIPS, Table
 from spokewise.operators import trips
 from spokewise.plans.common import open_store
-from spokewise.session import side_by_side
+from spokewise.session import run_concurrently
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def trip_quality_split(
     """Write plausible trips to a clean table and the rest to a quarantine; return all verdicts."""
     judged = checkpointed(trips.with_verdicts(read_table(spark, data_dir, TRIPS)))
     with open_store(spark, data_dir, output_dir).change() as change:
-        side_by_side(
+        run_concurrently(
             spark,
             lambda: change.replace(CLEAN_TRIPS, judged.where("verdict = 'ok'")),
             lambda: change.replace(QUARANTINED_TRIPS, judged.where("verdict != 'ok'")),

@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.model import BIKES, STATS_REQUESTS, TRIPS
 from spokewise.operators import quantiles, statistics, usage
 from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, typed_stats_requests
-from spokewise.plans.common import STATE_TIME, open_store, table_for
+from spokewise.plans.common import STATE_TIME, export_folder, open_store
 from spokewise.sources.exports import write_statistics
-from spokewise.sources.scratch import new_folder
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import read_table, table_for
 
 
 def bike_statistics_report(
@@ -19,10 +19,13 @@ def bike_statistics_report(
     output_dir: str | None = None,
     now: datetime = STATE_TIME,
     hour_window: float = DEFAULT_HOUR_WINDOW,
+    system_id: str | None = None,
+    bike_id: str | None = None,
 ) -> DataFrame:
     """Distance, rented time and trips in a trailing window, per bike and overall, also as JSON."""
-    report = statistics.statistics_report(read_table(spark, data_dir, TRIPS), now, hour_window)
-    write_statistics(report, output_dir or new_folder(spark, "statistics"))
+    trips = read_table(spark, data_dir, TRIPS)
+    report = statistics.statistics_report(trips, now, hour_window, system_id, bike_id)
+    write_statistics(report, export_folder(spark, output_dir, "statistics"))
     return report
 
 
@@ -37,7 +40,7 @@ def usage_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = No
     trips = read_table(spark, data_dir, TRIPS)
     daily = usage.daily_usage(trips).hint("rebalance", "trip_date")
     with open_store(spark, data_dir, output_dir).change() as change:
-        written = change.write_parts(table_for("daily_usage", daily), daily, "trip_date")
+        written = change.write_parts(table_for("daily_usage", daily), daily, F.col("trip_date"))
     return usage.with_wider_totals(written, trips)
 
 
@@ -55,7 +58,8 @@ def top_bikes_per_system(
 
 def usage_by_plan_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per pricing plan and vehicle type, as a base for billing."""
-    return usage.by_plan_and_type(*(read_table(spark, data_dir, table) for table in (TRIPS, BIKES)))
+    trips, bikes = read_table(spark, data_dir, TRIPS), read_table(spark, data_dir, BIKES)
+    return usage.by_plan_and_type(trips, bikes)
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input tables, landed polls, exports, the store and scratch space."""
+"""Reading and writing: input tables, polls, configurations, exports, the store, scratch space."""

@@ -1,19 +1,32 @@
 """JSON exports for the web pages: one record per line, in files that sort in record order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokewise.functions.formats import http_date
+from spokewise.model import BIKE_KEY
 
-# The members of a free-bike record, in the order in which they are written.
-FREE_BIKE_MEMBERS = (
-    "bike_id",
-    "current_range_meters",
-    "distance",
-    f"{http_date('free_state_start')} AS free_state_start",
-    "lat",
-    "lon",
-    "vehicle_type_id",
-)
+
+def free_bike_members() -> list[Column | str]:
+    """The members of the record that the search page reads, in the order of writing."""
+    return [
+        "bike_id",
+        "current_range_meters",
+        "distance",
+        http_date("free_state_start").alias("free_state_start"),
+        "lat",
+        "lon",
+        "vehicle_type_id",
+    ]
+
+
+def free_bike_records(found: DataFrame) -> DataFrame:
+    """Each found bike with its record as JSON text."""
+    return found.select(
+        *BIKE_KEY,
+        http_date("free_state_start").alias("free_state_text"),
+        F.to_json(F.struct(*free_bike_members())).alias("json_text"),
+    )
 
 
 def write_records(rows: DataFrame, folder: str) -> None:
@@ -21,19 +34,9 @@ def write_records(rows: DataFrame, folder: str) -> None:
     rows.write.json(folder, ignoreNullFields=False)
 
 
-def write_free_bikes(bikes: DataFrame, folder: str, *more_members: str) -> None:
+def write_free_bikes(found: DataFrame, folder: str, *more_members: str) -> None:
     """Write the result of a free-bike search as the records that the search page reads."""
-    write_records(bikes.selectExpr(*FREE_BIKE_MEMBERS, *more_members), folder)
-
-
-def free_bike_records(bikes: DataFrame) -> DataFrame:
-    """Each found bike with its record as JSON text."""
-    return bikes.selectExpr(
-        "system_id",
-        "bike_id",
-        f"{http_date('free_state_start')} AS free_state_text",
-        f"to_json(struct({', '.join(FREE_BIKE_MEMBERS)})) AS json_text",
-    )
+    write_records(found.select(*free_bike_members(), *more_members), folder)
 
 
 def write_statistics(report: DataFrame, folder: str) -> None:
@@ -41,8 +44,11 @@ def write_statistics(report: DataFrame, folder: str) -> None:
 
     The list of bikes has no bound, so each section is a folder of records, not a JSON array.
     """
-    sections = report.selectExpr(
-        "if(report_scope = 'global', 'global', 'by_bikes') AS section", "* EXCEPT (report_scope)"
+    section = F.when(F.col("report_scope") == "global", "global").otherwise("by_bikes")
+    (
+        report.withColumn("section", section)
+        .drop("report_scope")
+        .sortWithinPartitions("section", "list_position")
+        .write.partitionBy("section")
+        .json(folder, ignoreNullFields=False)
     )
-    ordered = sections.sortWithinPartitions("section", "list_position")
-    ordered.write.partitionBy("section").json(folder, ignoreNullFields=False)

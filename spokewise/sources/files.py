@@ -12,11 +12,17 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """A form of the path that means the same from every working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
 
     def partitions(self, folder: str, column: str) -> dict[str, str]:
         """The subfolders that `partitionBy(column)` wrote, by their value."""
@@ -26,6 +32,7 @@ class Files:
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -33,19 +40,16 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+        """Create a file that readers see whole or not at all. Its name must still be free."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, path)
-
-    def publish(self, draft: str, path: str) -> None:
-        """Give a finished file or folder its final name, which must still be free."""
-        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
     def remove(self, folder: str) -> None:
+        """Delete a folder with all that it holds."""
         self._system.delete(self._path(folder), True)

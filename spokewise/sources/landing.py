@@ -1,7 +1,15 @@
-"""The landing zone: polls as JSON files, one line per fetch, with the response kept as it came."""
+"""Where fetched feed documents land. The fetching itself is left to any scheduler or HTTP client.
+
+Two layouts are read:
+
+* Poll records: JSON lines with the columns of `feed_polls`, the response kept as it came.
+* Plain documents: one response per file, at `<config_name>/<feed name>/<any file name>`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokewise.functions.clock import from_posix
 from spokewise.model import FEED_POLLS
 
 # Spark's default format keeps only milliseconds, which could reorder polls.
@@ -9,12 +17,27 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_polls(polls: DataFrame, folder: str) -> None:
-    """Add polls to a landing folder."""
-    polls.select(*FEED_POLLS.columns).write.option("timestampNTZFormat", _TIME_FORMAT).json(
-        folder, mode="append"
-    )
+    """Add poll records to a landing folder."""
+    writer = polls.select(*FEED_POLLS.columns).write.option("timestampNTZFormat", _TIME_FORMAT)
+    writer.json(folder, mode="append")
 
 
-def read_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a landing folder. A damaged landing file is an error, unlike a damaged payload."""
-    return spark.read.json(folder, schema=FEED_POLLS.ddl, mode="FAILFAST", recursiveFileLookup=True)
+def read_poll_records(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+    """Read landed poll records. A damaged record is an error, unlike a damaged payload."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.json(folder, schema=FEED_POLLS.ddl, mode="FAILFAST", recursiveFileLookup=True)
+
+
+def read_plain_documents(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+    """Read plain documents as polls. Ids come from the paths, and times from the files."""
+    reader = spark.readStream if streaming else spark.read
+    path = F.col("_metadata.file_path")
+    config_name, feed_name = (F.element_at(F.split(path, "/"), place) for place in (-3, -2))
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64(path).alias("poll_id"),
+        F.xxhash64(feed_name).alias("feed_id"),
+        F.url_decode(config_name).alias("config_name"),
+        from_posix(written_at / 1e6).alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )

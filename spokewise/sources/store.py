@@ -3,6 +3,8 @@
 Jobs write into new folders and then publish one small JSON file that lists the folders of every
 table. Readers follow the newest such file, so they never see half of a change, and a job that
 stops before publishing has changed nothing. A store has one writer at a time.
+
+A table may be kept in named parts, such as dates, which are replaced or cleared one by one.
 """
 
 import json
@@ -10,13 +12,14 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokewise.model import Table
 from spokewise.sources.files import Files
 from spokewise.sources.tables import empty_table
 
 _WHOLE = "whole"
+_SMALL_FOLDER_BYTES = 64 * 2**20
 
 
 class Version:
@@ -35,19 +38,17 @@ class Version:
 
     def read(self, table: Table, *parts: str) -> DataFrame:
         """A table, or the named parts of it. What was never written is empty."""
-        return self.read_folders(table, self.folders(table, *parts))
+        return self._read_folders(table, self.folders(table, *parts))
+
+    def all_parts(self) -> list[list[str]]:
+        """The list of folders of every part of every table."""
+        return [folders for table in self.tables.values() for folders in table.values()]
 
-    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows of a table that lie in some of its folders."""
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
-    def folders_in_use(self) -> set[str]:
-        """Every folder that this version needs."""
-        parts = (part for table in self.tables.values() for part in table.values())
-        return {folder for part in parts for folder in part}
-
 
 class Change(Version):
     """The next version while it is being written. It reads its own writes.
@@ -58,16 +59,17 @@ class Change(Version):
     def __init__(self, spark: SparkSession, number: int, listing: dict, root: str):
         super().__init__(spark, number, listing)
         self._root = root
+        self._files = Files(spark, root)
         self.written: set[str] = set()
 
     def adopt(self, table: Table, path: str, part: str = _WHOLE) -> None:
         """Make existing files a writable table without copying them; they are never altered."""
-        self.tables.setdefault(table.name, {}).setdefault(part, []).append(path)
+        self._part(table, part).append(Files(self.spark, path).absolute(path))
 
     def append(self, table: Table, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
         """Add rows to a table."""
         folder = self._new_folder()
-        rows.selectExpr(*table.columns).write.parquet(folder)
+        rows.select(*table.columns).write.parquet(folder)
         return self._add(table, {part: folder})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -76,41 +78,48 @@ class Change(Version):
         return self.append(table, rows)
 
     def write_parts(
-        self, table: Table, rows: DataFrame, part: str, *, extend: Collection[str] = ()
+        self, table: Table, rows: DataFrame, part: Column, *, extend: Collection[str] = ()
     ) -> DataFrame:
-        """Split rows by the expression `part`, and replace the stored parts of the same names.
+        """Split rows by the value of `part`, and replace the stored parts of the same names.
 
         Parts named in `extend` are added to instead.
         """
         folder = self._new_folder()
-        labelled = rows.selectExpr(*table.columns, f"{part} AS part")
-        labelled.write.partitionBy("part").parquet(folder)
-        parts = Files(self.spark, folder).partitions(folder, "part")
+        rows.select(*table.columns, part.alias("part")).write.partitionBy("part").parquet(folder)
+        parts = self._files.partitions(folder, "part")
         for name in parts.keys() - set(extend):
             self.clear(table, name)
         return self._add(table, parts)
 
     def clear(self, table: Table, *parts: str) -> None:
-        """Empty a table, or the named parts of it."""
+        """Empty a table, or the named parts of it. Earlier versions keep their rows."""
         stored = self.tables.get(table.name, {})
         for part in parts or list(stored):
             stored.pop(part, None)
 
-    def intermediate(self, rows: DataFrame) -> DataFrame:
-        """Write rows that belong to no table, so that later steps read only the columns they need."""
-        folder = self._new_folder()
-        rows.write.parquet(folder)
-        self.written.add(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def compact(self) -> None:
+        """Rewrite the many small folders that frequent appends leave in a part as one."""
+        for folders in self.all_parts():
+            in_store = (folder for folder in folders if folder.startswith(f"{self._root}/data/"))
+            small = [f for f in in_store if self._files.size(f) < _SMALL_FOLDER_BYTES]
+            if len(small) > 1:
+                merged = self._new_folder()
+                rows = self.spark.read.parquet(*small, mergeSchema=True)
+                rows.hint("rebalance").write.parquet(merged)
+                folders[:] = [*(folder for folder in folders if folder not in small), merged]
+                self.written.add(merged)
 
     def _new_folder(self) -> str:
         return f"{self._root}/data/{self.number:08d}-{uuid4().hex}"
 
+    def _part(self, table: Table, part: str) -> list[str]:
+        return self.tables.setdefault(table.name, {}).setdefault(part, [])
+
     def _add(self, table: Table, parts: dict[str, str]) -> DataFrame:
         for part, folder in parts.items():
-            self.adopt(table, folder, part)
+            self._part(table, part).append(folder)
         self.written.update(parts.values())
-        return self.read_folders(table, parts.values())
+        return self._read_folders(table, parts.values())
 
 
 class Store:
@@ -122,8 +131,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int = 20):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = Files(spark, self.root)
+        self._files = Files(spark, root)
+        self.root = self._files.absolute(root)
         self._keep_versions = keep_versions
         self._last_use_of_own_folders: dict[str, int] = {}
 
@@ -160,7 +169,7 @@ class Store:
 
     def _remove_own_unused_folders(self, change: Change) -> None:
         own = self._last_use_of_own_folders
-        still_used = own.keys() & change.folders_in_use()
+        still_used = own.keys() & {folder for part in change.all_parts() for folder in part}
         own.update(dict.fromkeys(change.written | still_used, change.number))
         for folder, last_use in list(own.items()):
             if change.number - last_use > self._keep_versions:

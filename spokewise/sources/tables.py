@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.model import FEED_POLLS, Table
+from spokewise.model import Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -15,9 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
-def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the polls for parsing."""
-    return on_all_cores(read_table(spark, data_dir, FEED_POLLS))
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table as a stream: first the files that are there, then each that is added.
+
+    Every batch takes all new files, so rows that were written together arrive together.
+    """
+    # A stream refuses the path of a single file, but not a pattern that matches only that file.
+    return spark.readStream.schema(table.ddl).parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -32,4 +36,9 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def table_for(name: str, rows: DataFrame) -> Table:
+    """The definition of a table that holds exactly such rows."""
+    return Table(name, dict(rows.dtypes))

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each commits to a store once per micro-batch, and can resume."""
+"""Structured Streaming jobs.
+
+Each takes a streaming DataFrame from any source and a `StreamTarget`, commits to the target's store
+once per micro-batch, and resumes where it stopped.
+"""

@@ -6,16 +6,15 @@ and `latest_figures` reads the newest row of each.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import hour_start
-from spokewise.functions.terms import IS_AVAILABLE, IS_CLOSED, TRIP_KM, TRIP_SECONDS
-from spokewise.model import STAGING, TRIPS, Table
+from spokewise.functions.clock import HOUR, period_start
+from spokewise.functions.terms import added_up, is_available, is_closed, trip_km, trip_seconds
+from spokewise.model import Table
 from spokewise.sources.store import Change, Version
-from spokewise.streaming.runner import StreamJob
+from spokewise.streaming.runner import StreamTarget
 
 HOURLY_AVAILABILITY = Table(
     "hourly_availability",
@@ -43,67 +42,61 @@ USAGE_WINDOWS = Table(
 )
 
 
-def track_hourly_availability(job: StreamJob) -> StreamingQuery:
+def track_hourly_availability(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `hourly_availability` current while staged rows arrive.
 
-    Streams cannot count distinct values, so each snapshot and each bike is let through once per
-    hour, and those first sightings are counted.
+    Streams cannot count distinct values. The few snapshot times of an hour are kept as a set. Its
+    bikes can be millions, so each is let through once, keyed by bike, and these are counted.
     """
     group = HOURLY_AVAILABILITY.key
-    rows = job.arrivals(STAGING).selectExpr("*", f"{hour_start('system_update_time')} AS hour_start")
-    first_sightings = rows.selectExpr(
-        *group, "stack(2, system_update_time, NULL, NULL, bike_id) AS (snapshot, bike_id)"
-    ).dropDuplicates()
-    readings = rows.selectExpr(*group, f"{IS_AVAILABLE} AS is_available", "current_range_meters")
+    rows = rows.withColumn("hour_start", period_start("system_update_time", HOUR))
+    first_sightings = rows.select(*group, "bike_id").dropDuplicates()
+    motor_range = F.when(F.col("current_range_meters") > 0, F.col("current_range_meters"))
+    readings = rows.select(
+        *group, "system_update_time", is_available().alias("available"), motor_range.alias("range")
+    )
+    snapshot_count = F.array_size(F.collect_set("system_update_time")).cast("bigint")
     figures = (
         first_sightings.unionByName(readings, allowMissingColumns=True)
         .groupBy(*group)
         .agg(
-            *exprs(
-                "count(snapshot) AS snapshot_count",
-                "count(bike_id) AS bike_count",
-                "count_if(is_available) / count(snapshot) AS mean_available",
-                "avg(if(current_range_meters > 0, current_range_meters, NULL)) AS mean_range_meters",
-            )
+            snapshot_count.alias("snapshot_count"),
+            F.count("bike_id").alias("bike_count"),
+            (F.count_if("available") / snapshot_count).alias("mean_available"),
+            F.avg("range").alias("mean_range_meters"),
         )
     )
-    return _keep_current(job, figures, HOURLY_AVAILABILITY)
+    return _keep_current(figures, target, HOURLY_AVAILABILITY)
 
 
 def track_usage_windows(
-    job: StreamJob, length: str = "24 hours", slide: str = "6 hours"
+    trips: DataFrame, target: StreamTarget, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep sliding totals of the closed trips in `usage_windows` while trips arrive."""
+    measures = {"total_seconds": trip_seconds(), "total_distance": trip_km()}
     figures = (
-        job.arrivals(TRIPS)
-        .where(IS_CLOSED)
-        .selectExpr("system_id", "start_time", f"{TRIP_SECONDS} AS seconds", f"{TRIP_KM} AS km")
+        trips.where(is_closed())
+        .withColumns(measures)
         .groupBy("system_id", F.window("start_time", length, slide))
-        .agg(
-            *exprs(
-                "count(*) AS total_trip_count",
-                "sum(seconds) AS total_seconds",
-                "sum(km) AS total_distance",
-            )
-        )
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .agg(F.count("*").alias("total_trip_count"), *added_up(*measures))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return _keep_current(job, figures, USAGE_WINDOWS)
+    return _keep_current(figures, target, USAGE_WINDOWS)
 
 
 def latest_figures(version: Version, table: Table) -> DataFrame:
     """The current row of every group in one of this module's tables."""
-    age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY revision DESC)"
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("revision")))
     updates = version.read(_updates_of(table))
-    return updates.selectExpr("*", f"{age} AS age").where("age = 1").select(*table.columns)
+    return updates.withColumn("age", age).where("age = 1").select(*table.columns)
 
 
 def _updates_of(table: Table) -> Table:
     return replace(table, types={**table.types, "revision": "int"})
 
 
-def _keep_current(job: StreamJob, figures: DataFrame, table: Table) -> StreamingQuery:
+def _keep_current(figures: DataFrame, target: StreamTarget, table: Table) -> StreamingQuery:
     def apply(change: Change, changed: DataFrame) -> None:
-        change.append(_updates_of(table), changed.selectExpr("*", f"{change.number} AS revision"))
+        change.append(_updates_of(table), changed.withColumn("revision", F.lit(change.number)))
 
-    return job.start(figures, apply, mode="update")
+    return target.start(figures, apply, mode="update")

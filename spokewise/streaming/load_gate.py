@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.model import LOAD_ROWS, Table
 from spokewise.operators.gate import DELIVERY_KEY, delivered_rows, gate_deliveries, raised_marks
-from spokewise.session import side_by_side
+from spokewise.operators.skew import join_lookup
+from spokewise.session import run_concurrently
 from spokewise.sources.store import Change
-from spokewise.streaming.runner import StreamJob
+from spokewise.streaming.runner import StreamTarget
 
 NEW_ROWS = Table("new_load_rows", {**LOAD_ROWS.types, "system_update_time": "timestamp_ntz"})
 DELIVERY_LOG = Table(
@@ -22,17 +23,18 @@ DELIVERY_LOG = Table(
 _MARKS = Table("delivery_marks", {"system_id": "string", "system_update_time": "timestamp_ntz"})
 
 
-def gate_loads(job: StreamJob) -> StreamingQuery:
+def gate_loads(load_rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Log a decision per delivery in `delivery_log`, and append the new ones to `new_load_rows`."""
 
-    def apply(change: Change, load_rows: DataFrame) -> None:
-        delivered, marks = delivered_rows(load_rows), change.read(_MARKS)
+    def apply(change: Change, delivered: DataFrame) -> None:
+        marks = change.read(_MARKS)
         log = change.append(DELIVERY_LOG, gate_deliveries(delivered, marks))
-        new = delivered.join(log.where("decision = 'new'"), list(DELIVERY_KEY), "left_semi")
-        side_by_side(
+        new = log.where("decision = 'new'")
+        rows = join_lookup(delivered, new, DELIVERY_KEY, spread_by=["bike_id"], how="left_semi")
+        run_concurrently(
             change.spark,
-            lambda: change.append(NEW_ROWS, new),
-            lambda: change.replace(_MARKS, raised_marks(marks, log)),
+            lambda: change.append(NEW_ROWS, rows),
+            lambda: change.replace(_MARKS, raised_marks(marks, log, "system_id")),
         )
 
-    return job.start(job.arrivals(LOAD_ROWS), apply)
+    return target.start(delivered_rows(load_rows), apply)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder to read, a store to write and a place to restart from."""
+"""What all streaming jobs share: a store to write and a place to restart from."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,32 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.model import Table
 from spokewise.sources.store import Change, Store
 
+BatchStep = Callable[[Change, DataFrame], None]
+
 
 @dataclass(frozen=True)
-class StreamJob:
-    """Where a stream reads, writes and restarts.
+class StreamTarget:
+    """Where a stream writes and restarts.
 
     With an `interval` such as '10 seconds' the job keeps running. Without one it stops when it has
     caught up, and the next start goes on from there.
     """
 
-    source_dir: str
     store: Store
     restart_dir: str
-    source_format: str = "parquet"
     interval: str | None = None
+    commits_per_compaction: int = 50
 
-    def arrivals(self, table: Table) -> DataFrame:
-        """The rows of files that appear anywhere under the source folder."""
-        reader = self.store.spark.readStream.format(self.source_format).schema(table.ddl)
-        return reader.options(recursiveFileLookup=True, mode="FAILFAST").load(self.source_dir)
-
-    def start(
-        self, rows: DataFrame, apply: Callable[[Change, DataFrame], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, apply: BatchStep, mode: str = "append") -> StreamingQuery:
         """Call `apply` with one store change per micro-batch, exactly once.
 
         Spark offers a batch again if it stopped before noting it as done. The batch number is
@@ -47,6 +40,8 @@ class StreamJob:
             with self.store.change() as change:
                 apply(change, batch)
                 change.stream_batches[stream_id] = batch_id
+                if change.number % self.commits_per_compaction == 0:
+                    change.compact()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -5,17 +5,20 @@ batch touches only the sessions next to its requests: it withdraws them with a `
 adds what they have grown or merged into with +1.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import period_number
-from spokewise.functions.terms import BEFORE, SO_FAR
-from spokewise.model import BIKE_SEARCHES, SEARCH_PARAMETERS, Table
+from spokewise.functions.clock import SECOND, period_start
+from spokewise.functions.columns import ColumnOrName, is_true
+from spokewise.functions.terms import added_up
+from spokewise.functions.windows import before, so_far
+from spokewise.model import SEARCH_PARAMETERS, Table
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.store import Change, Version
-from spokewise.streaming.runner import StreamJob
+from spokewise.streaming.runner import StreamTarget
 
 _SESSION_CHANGES = Table(
     "search_sessions",
@@ -29,29 +32,25 @@ _SESSION_CHANGES = Table(
     },
 )
 _SESSION = _SESSION_CHANGES.columns[:-1]
-_JOINED = (
-    "min(first_request_id) AS first_request_id",
-    "min(session_start) AS session_start",
-    "max(session_end) AS session_end",
-    "sum(request_count) AS request_count",
-)
 
 
-def track_sessions(job: StreamJob, gap_seconds: int = 30) -> StreamingQuery:
-    """Keep sessions of equal searches that come at most `gap_seconds` after each other."""
-    gap = f"INTERVAL '{int(gap_seconds)}' SECOND"
+def track_sessions(
+    searches: DataFrame, target: StreamTarget, gap: timedelta = 30 * SECOND
+) -> StreamingQuery:
+    """Keep sessions of equal searches that follow each other within `gap`."""
 
     def apply(change: Change, requests: DataFrame) -> None:
-        fresh = checkpointed(_bursts(requests, gap_seconds))
-        earliest = fresh.selectExpr(f"min(session_start) - {gap}").scalar()
-        latest = fresh.selectExpr(f"max(session_end) + {gap}").scalar()
-        nearby = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
-        touched = _netted(change.read(_SESSION_CHANGES).where(nearby).join(fresh, "search", "semi"))
-        merged = _merged(touched.drop("sign").unionByName(fresh), gap).selectExpr("*", "1 AS sign")
-        withdrawn = touched.selectExpr(*_SESSION, "-1 AS sign")
-        change.append(_SESSION_CHANGES, _netted(merged.unionByName(withdrawn)))
+        fresh = checkpointed(_bursts(requests, gap))
+        earliest = fresh.select(F.min("session_start") - F.lit(gap)).scalar()
+        latest = fresh.select(F.max("session_end") + F.lit(gap)).scalar()
+        is_near = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
+        stored = change.read(_SESSION_CHANGES).where(is_near)
+        touched = _netted(stored).join(fresh.select("search").distinct(), "search").drop("sign")
+        added = _merged(touched.unionByName(fresh), gap).withColumn("sign", F.lit(1))
+        withdrawn = touched.withColumn("sign", F.lit(-1))
+        change.append(_SESSION_CHANGES, _netted(added.unionByName(withdrawn)))
 
-    return job.start(job.arrivals(BIKE_SEARCHES).dropDuplicates(["request_id"]), apply)
+    return target.start(searches.dropDuplicates(["request_id"]), apply)
 
 
 def read_sessions(version: Version) -> DataFrame:
@@ -62,32 +61,38 @@ def read_sessions(version: Version) -> DataFrame:
 
 
 def _netted(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_SESSION).agg(*exprs("sum(sign) AS sign")).where("sign != 0")
+    return changes.groupBy(*_SESSION).agg(*added_up("sign")).where("sign != 0")
 
 
-def _bursts(requests: DataFrame, gap_seconds: int) -> DataFrame:
+def _bursts(requests: DataFrame, gap: timedelta) -> DataFrame:
     """Join equal searches within one gap-long period, so even the most popular has few rows."""
-    return (
-        requests.selectExpr(
-            "request_id AS first_request_id",
-            f"struct({', '.join(SEARCH_PARAMETERS)}) AS search",
-            "requested_at AS session_start",
-            "requested_at AS session_end",
-            "1 AS request_count",
-        )
-        .groupBy("search", F.expr(period_number("session_start", gap_seconds)))
-        .agg(*exprs(*_JOINED))
-        .select(*_SESSION)
+    singles = requests.select(
+        F.col("request_id").alias("first_request_id"),
+        F.struct(*SEARCH_PARAMETERS).alias("search"),
+        F.col("requested_at").alias("session_start"),
+        F.col("requested_at").alias("session_end"),
+        F.lit(1).alias("request_count"),
     )
+    return _joined(singles, period_start("session_start", gap))
+
 
+def _merged(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("search").orderBy("session_start", "first_request_id")
+    reach = F.max("session_end").over(before(in_order)) + F.lit(gap)
+    opens_at = F.when(~is_true(F.col("session_start") <= reach), F.col("session_start"))
+    opened_at = F.max("opens_at").over(so_far(in_order))
+    labelled = pieces.withColumn("opens_at", opens_at).withColumn("opened_at", opened_at)
+    return _joined(labelled, "opened_at")
 
-def _merged(pieces: DataFrame, gap: str) -> DataFrame:
-    in_order = "PARTITION BY search ORDER BY session_start, first_request_id"
-    continues = f"session_start <= max(session_end) OVER ({in_order} {BEFORE}) + {gap}"
+
+def _joined(pieces: DataFrame, by: ColumnOrName) -> DataFrame:
     return (
-        pieces.selectExpr("*", f"if({continues}, NULL, session_start) AS opens")
-        .selectExpr("*", f"max(opens) OVER ({in_order} {SO_FAR}) AS opened")
-        .groupBy("search", "opened")
-        .agg(*exprs(*_JOINED))
+        pieces.groupBy("search", by)
+        .agg(
+            F.min("first_request_id").alias("first_request_id"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *added_up("request_count"),
+        )
         .select(*_SESSION)
     )

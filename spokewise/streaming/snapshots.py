@@ -5,70 +5,76 @@ state. The state is therefore a table with one row per bike. As a snapshot lists
 anyway, rewriting that table costs about as much as reading the batch.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.model import BIKE_KEY, BIKES, STAGING, TRIPS, Table
+from spokewise.model import BIKE_IDS, BIKES, STAGING, TRIPS, Table
 from spokewise.operators import alerts
 from spokewise.operators.merge import closed_trips, turning_points
 from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, DEFAULT_SEARCH, Search
 from spokewise.operators.searches import FOUND_BIKE_COLUMNS, free_bikes_near
 from spokewise.operators.statistics import bike_totals
-from spokewise.session import side_by_side
+from spokewise.session import run_concurrently
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.store import Change
-from spokewise.streaming.runner import StreamJob
-from spokewise.workflows.state import apply_snapshots, read_trips, unmerged, write_bikes
+from spokewise.streaming.runner import BatchStep, StreamTarget
+from spokewise.workflows.state import apply_if_newer, apply_snapshots, read_trips, write_bikes
 
-_BIKE_IDS = dict.fromkeys(BIKE_KEY, "string")
 _POSITION = {"lat": "float", "lon": "float"}
 
 BIKES_NEARBY = Table("bikes_nearby", {c: BIKES.types.get(c, "double") for c in FOUND_BIKE_COLUMNS})
 BIKE_STATISTICS = Table(
     "bike_statistics",
-    {**_BIKE_IDS, "total_distance": "double", "total_seconds": "double", "total_trip_count": "bigint"},
+    {
+        **BIKE_IDS,
+        "total_distance": "double",
+        "total_seconds": "double",
+        "total_trip_count": "bigint",
+    },
 )
-CLOSED_TRIPS = Table("closed_trips", {**_BIKE_IDS, "closed_at": "timestamp_ntz", **TRIPS.types})
+CLOSED_TRIPS = Table("closed_trips", {**BIKE_IDS, "closed_at": "timestamp_ntz", **TRIPS.types})
 OVERDUE_ALERTS = Table(
     "overdue_alerts",
-    {**_BIKE_IDS, "last_seen": "timestamp_ntz", "alert_at": "timestamp_ntz", **_POSITION},
+    {**BIKE_IDS, "last_seen": "timestamp_ntz", "alert_at": "timestamp_ntz", **_POSITION},
 )
 LOW_RANGE_ALERTS = Table(
     "low_range_alerts",
     {
-        **_BIKE_IDS,
+        **BIKE_IDS,
         "alert_at": "timestamp_ntz",
         "current_range_meters": "int",
         "previous_range": "int",
         **_POSITION,
     },
 )
-_WATCHED_BIKES = Table("watched_bikes", {**_BIKE_IDS, "last_seen": "timestamp_ntz", **_POSITION})
-_LAST_RANGES = Table("last_ranges", {**_BIKE_IDS, "current_range_meters": "int"})
-
-
-def _follow(job: StreamJob, apply: Callable[[Change, DataFrame], None]) -> StreamingQuery:
-    return job.start(job.arrivals(STAGING), lambda change, rows: apply(change, unmerged(change, rows)))
+_WATCHED_BIKES = Table("watched_bikes", {**BIKE_IDS, "last_seen": "timestamp_ntz", **_POSITION})
+_LAST_RANGES = Table("last_ranges", {**BIKE_IDS, "current_range_meters": "int"})
 
 
 def publish_bikes_nearby(
-    job: StreamJob, search: Search = DEFAULT_SEARCH, now: datetime | None = None
+    rows: DataFrame,
+    target: StreamTarget,
+    now: datetime | None = None,
+    search: Search = DEFAULT_SEARCH,
 ) -> StreamingQuery:
-    """Keep `bikes_nearby` equal to the search's result. `now` defaults to the time of each batch."""
+    """Keep `bikes_nearby` equal to the search's result. `now` defaults to each batch's time."""
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        apply_snapshots(change, rows, with_trips=False)
+    def apply(change: Change, batch: DataFrame) -> None:
+        apply_snapshots(change, batch, with_trips=False)
         found = free_bikes_near(change.read(BIKES), now or datetime.now(UTC), search)
         change.replace(BIKES_NEARBY, found)
 
-    return _follow(job, apply)
+    return _follow(rows, target, apply)
 
 
 def publish_bike_statistics(
-    job: StreamJob, hour_window: float = DEFAULT_HOUR_WINDOW, now: datetime | None = None
+    rows: DataFrame,
+    target: StreamTarget,
+    now: datetime | None = None,
+    hour_window: float = DEFAULT_HOUR_WINDOW,
 ) -> StreamingQuery:
     """Keep `bike_statistics` equal to each bike's trailing totals.
 
@@ -76,51 +82,57 @@ def publish_bike_statistics(
     overwrite the end of a trip that was already counted.
     """
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        apply_snapshots(change, rows)
+    def apply(change: Change, batch: DataFrame) -> None:
+        apply_snapshots(change, batch)
         totals = bike_totals(read_trips(change), now or datetime.now(UTC), hour_window)
         change.replace(BIKE_STATISTICS, totals)
 
-    return _follow(job, apply)
+    return _follow(rows, target, apply)
 
 
-def publish_closed_trips(job: StreamJob) -> StreamingQuery:
+def publish_closed_trips(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each trip to `closed_trips` once, in the batch in which its bike returns."""
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        points = checkpointed(turning_points(rows, change.read(BIKES)))
-        side_by_side(
+    def apply(change: Change, batch: DataFrame) -> None:
+        points = checkpointed(turning_points(batch, change.read(BIKES)))
+        run_concurrently(
             change.spark,
             lambda: write_bikes(change, points),
             lambda: change.append(CLOSED_TRIPS, closed_trips(points)),
         )
 
-    return _follow(job, apply)
+    return _follow(rows, target, apply)
 
 
-def raise_overdue_alerts(job: StreamJob, hours: int = alerts.OVERDUE_HOURS) -> StreamingQuery:
-    """Append to `overdue_alerts` once per absence that lasts `hours` in a working feed."""
+def raise_overdue_alerts(
+    rows: DataFrame, target: StreamTarget, after: timedelta = alerts.OVERDUE_AFTER
+) -> StreamingQuery:
+    """Append to `overdue_alerts` once per absence that lasts too long in a working feed."""
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        sightings = checkpointed(alerts.overdue(rows, change.read(_WATCHED_BIKES), hours))
-        side_by_side(
+    def apply(change: Change, batch: DataFrame) -> None:
+        sightings = checkpointed(alerts.overdue(batch, change.read(_WATCHED_BIKES), after))
+        run_concurrently(
             change.spark,
             lambda: change.append(OVERDUE_ALERTS, sightings.where("alert_at IS NOT NULL")),
             lambda: change.replace(_WATCHED_BIKES, sightings.where("alert_at IS NULL")),
         )
 
-    return _follow(job, apply)
+    return _follow(rows.select(*STAGING.key, *_POSITION), target, apply)
 
 
-def raise_low_range_alerts(job: StreamJob) -> StreamingQuery:
+def raise_low_range_alerts(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append to `low_range_alerts` each time that a bike's battery turns low."""
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        readings = checkpointed(alerts.turning_low(rows, change.read(_LAST_RANGES)))
-        side_by_side(
+    def apply(change: Change, batch: DataFrame) -> None:
+        readings = checkpointed(alerts.turning_low(batch, change.read(_LAST_RANGES)))
+        run_concurrently(
             change.spark,
             lambda: change.append(LOW_RANGE_ALERTS, readings.where("turns_low")),
             lambda: change.replace(_LAST_RANGES, readings.where("is_latest")),
         )
 
-    return _follow(job, apply)
+    return _follow(rows.select(*STAGING.key, *_POSITION, "current_range_meters"), target, apply)
+
+
+def _follow(rows: DataFrame, target: StreamTarget, apply: BatchStep) -> StreamingQuery:
+    return target.start(rows, partial(apply_if_newer, apply=apply))

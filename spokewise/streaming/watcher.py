@@ -1,19 +1,21 @@
 """The running watcher: polls in, current bikes and trips out."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.model import FEED_POLLS
-from spokewise.sources.tables import on_all_cores
-from spokewise.streaming.runner import StreamJob
-from spokewise.workflows.feeds import ingest_polls
+from spokewise.streaming.runner import StreamTarget
+from spokewise.workflows.feeds import ingest_by_config, ingest_polls
 
 
-def watch_feeds(job: StreamJob) -> StreamingQuery:
-    """Follow arriving polls of all feeds.
+def watch_feeds(
+    polls: DataFrame, target: StreamTarget, configs: DataFrame | None = None
+) -> StreamingQuery:
+    """Follow arriving polls of all feeds, by their `configs` or else by the standard layout.
 
     Bikes, trips, each feed's last accepted time, the poll log and the quarantine move on in one
     commit per batch, so readers see them agree and a restart neither loses nor repeats a snapshot.
     """
-    return job.start(
-        job.arrivals(FEED_POLLS), lambda change, polls: ingest_polls(change, on_all_cores(polls))
-    )
+    ingest = ingest_polls if configs is None else partial(ingest_by_config, configs=configs)
+    return target.start(polls, ingest)

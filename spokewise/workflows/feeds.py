@@ -1,24 +1,25 @@
 """Load polled documents: check them, gate them, stage the accepted ones and quarantine the bad."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.model import FEED_POLLS, STAGING, Table
-from spokewise.operators.documents import check_configured_documents, check_documents
+from spokewise.operators.documents import CheckedPolls, check_configured_polls, check_polls
 from spokewise.operators.gate import gate_polls, raised_marks
 from spokewise.operators.timeline import BY_ARRIVAL
-from spokewise.session import side_by_side
+from spokewise.session import run_concurrently
 from spokewise.sources.store import Change
 from spokewise.workflows.state import apply_snapshots
 
 _log = logging.getLogger(__name__)
 
-# Configurations describe layouts, not feeds. They are broadcast, so their number is checked.
+# Configurations describe layouts, not feeds. They are collected, so their number is checked.
 MAX_CONFIGURATIONS = 10_000
 
 POLL_LOG = Table(
@@ -26,7 +27,10 @@ POLL_LOG = Table(
     {
         "poll_id": "bigint",
         "feed_id": "bigint",
+        "config_name": "string",
         "fetched_at": "timestamp_ntz",
+        "document_id": "string",
+        "verdict": "string",
         "decision": "string",
         "system_update_time": "timestamp_ntz",
         "mark_before": "timestamp_ntz",
@@ -37,18 +41,26 @@ FEED_MARKS = Table("feed_marks", {"feed_id": "bigint", "system_update_time": "ti
 QUARANTINED_POLLS = Table("quarantined_polls", {**FEED_POLLS.types, "verdict": "string"})
 
 
-def poll_staging(name: str = STAGING.name) -> Table:
-    """A staging table for polled rows, which also says in which poll each row came."""
-    types = {"poll_id": "bigint", "fetched_at": "timestamp_ntz", **STAGING.types}
-    return Table(f"polled/{name}", types)
+@dataclass(frozen=True)
+class Route:
+    """Where accepted rows are loaded, and the name of the step that follows ('' for none)."""
+
+    target_table: str = STAGING.name
+    step: str = ""
+
+    @property
+    def table(self) -> Table:
+        """The staging columns and the poll of each row, under a name that no other table has."""
+        prefix = "" if self.target_table == STAGING.name else "polled_"
+        types = {"poll_id": "bigint", "fetched_at": "timestamp_ntz", **STAGING.types}
+        return Table(prefix + self.target_table, types)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that one run put into a target table for one follow-up step ('' for none)."""
+    """The rows that one run loaded along one route."""
 
-    target_table: str
-    step: str
+    route: Route
     rows: DataFrame
 
     @property
@@ -63,7 +75,7 @@ Step = Callable[[Change, Load], None]
 def merge_load(change: Change, load: Load, *, with_trips: bool = True) -> None:
     """Merge a load's snapshots in the order of their arrival, and purge them from staging."""
     apply_snapshots(change, load.rows, BY_ARRIVAL, with_trips=with_trips)
-    change.clear(poll_staging(load.target_table), load.step)
+    change.clear(load.route.table, load.route.step)
 
 
 # The steps that a configuration can name in `sql_function`.
@@ -73,9 +85,7 @@ BUILT_IN_STEPS: Mapping[str, Step] = {MERGE_STEP: merge_load}
 
 def stage_polls(change: Change, polls: DataFrame, step: str = "") -> Load:
     """Append the new snapshots among polls of the standard layout to staging."""
-    accepted, bookkeeping = _admit(change, check_documents(polls))
-    stage = partial(_stage, change, accepted, STAGING.name, step)
-    return side_by_side(change.spark, stage, *bookkeeping)[0]
+    return _load(change, check_polls(polls), {Route(step=step): F.lit(True)})[0]
 
 
 def ingest_polls(change: Change, polls: DataFrame, *, with_trips: bool = True) -> None:
@@ -88,54 +98,54 @@ def ingest_by_config(
 ) -> list[Load]:
     """Load each poll as its configuration says, then call the configured steps.
 
-    A step is called once with all of its snapshots. Polls without a configuration are skipped and
-    not logged, so a later run picks them up once their configuration exists.
+    A step is called once, with the rows and times of all its snapshots. Polls without a
+    configuration are skipped and not logged, so a later run can pick them up.
     """
     settings = configs.limit(MAX_CONFIGURATIONS + 1).collect()
     if len(settings) > MAX_CONFIGURATIONS:
         raise ValueError(f"more than {MAX_CONFIGURATIONS} watcher configurations")
     sources = [entry.source_field for config in settings for entry in config.name_mapping if entry]
     depth = max((source.count(".") for source in sources if source), default=0)
-    routes: dict[tuple[str, str], list[str]] = {}
-    for config in settings:
-        route = (config.target_table, config.sql_function or "")
-        routes.setdefault(route, []).append(config.config_name)
-
-    configured = polls.join(F.broadcast(configs), "config_name")
-    accepted, bookkeeping = _admit(change, check_configured_documents(configured, depth))
-    stagings = [
-        partial(_stage, change, accepted.where(F.col("config_name").isin(names)), *route)
-        for route, names in sorted(routes.items())
-    ]
-    loads = side_by_side(change.spark, *stagings, *bookkeeping)[: len(stagings)]
+    names = defaultdict(list)
+    for config in sorted(settings, key=lambda config: config.config_name):
+        names[Route(config.target_table, config.sql_function or "")].append(config.config_name)
+    routes = {route: F.col("config_name").isin(names[route]) for route in names}
+
+    loads = _load(change, check_configured_polls(polls, configs, depth), routes)
     for load in loads:
-        if load.step in steps:
-            steps[load.step](change, load)
-        elif load.step:
-            _log.warning("no step %r is registered; rows stay in %r", load.step, load.target_table)
+        if load.route.step in steps:
+            steps[load.route.step](change, load)
+        elif load.route.step:
+            _log.warning("the step of %s is not registered, so its rows stay loaded", load.route)
     return loads
 
 
-def _admit(change: Change, documents: DataFrame) -> tuple[DataFrame, list[Callable]]:
-    """Log a decision for every poll not seen before.
+def _load(change: Change, checked: CheckedPolls, routes: Mapping[Route, Column]) -> list[Load]:
+    """Log a decision for every poll not seen before, and act on it.
 
-    Returns the accepted documents, and the remaining writes, which can run beside their staging.
+    Each route takes the accepted polls that meet its condition.
     """
-    documents = change.intermediate(documents)
     marks = change.read(FEED_MARKS)
-    first_fetch = documents.agg(F.min("fetched_at")).scalar()
-    seen = change.read(POLL_LOG).where(F.col("fetched_at") >= first_fetch)
-    log = change.append(POLL_LOG, gate_polls(documents.join(seen, "poll_id", "left_anti"), marks))
+    log = change.append(POLL_LOG, gate_polls(_unseen(change, checked.polls), marks))
+
+    def stage(route: Route) -> Load:
+        accepted = log.where("decision = 'accepted'").where(routes[route])
+        rows = checked.staging_rows(accepted.select("document_id", *BY_ARRIVAL))
+        return Load(route, change.append(route.table, rows, part=route.step))
 
-    def decided(decision: str) -> DataFrame:
-        return documents.join(log.where(f"decision = '{decision}'"), "poll_id", "left_semi")
+    def quarantine() -> None:
+        change.append(QUARANTINED_POLLS, checked.with_payloads(log.where("decision = 'invalid'")))
 
-    return decided("accepted"), [
-        lambda: change.append(QUARANTINED_POLLS, decided("invalid")),
-        lambda: change.replace(FEED_MARKS, raised_marks(marks, log)),
-    ]
+    def raise_marks() -> None:
+        change.replace(FEED_MARKS, raised_marks(marks, log, "feed_id"))
 
+    stagings = [partial(stage, route) for route in routes]
+    return run_concurrently(change.spark, *stagings, quarantine, raise_marks)[: len(routes)]
 
-def _stage(change: Change, accepted: DataFrame, target_table: str, step: str) -> Load:
-    rows = accepted.selectExpr("poll_id", "fetched_at", "inline(staging_rows)")
-    return Load(target_table, step, change.append(poll_staging(target_table), rows, part=step))
+
+def _unseen(change: Change, polls: DataFrame) -> DataFrame:
+    if not change.folders(POLL_LOG):
+        return polls
+    first_fetch = polls.agg(F.min("fetched_at")).scalar()
+    seen = change.read(POLL_LOG).where(F.col("fetched_at") >= first_fetch)
+    return polls.join(seen, "poll_id", "left_anti")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from spokewise.model import LOAD_ROWS, STAGING, Table
 from spokewise.operators.loads import judge_loads, typed_rows
-from spokewise.operators.skew import salted_join
-from spokewise.session import side_by_side
+from spokewise.operators.skew import join_lookup
+from spokewise.session import run_concurrently
 from spokewise.sources.store import Store
 
 LOAD_LOG = Table("load_log", {"load_id": "bigint", "reason": "string"})
@@ -17,16 +17,13 @@ STAGING_BY_LOAD = Table(STAGING.name, {"load_id": "bigint", **STAGING.types})
 def bulk_load(store: Store, load_rows: DataFrame) -> None:
     """Stage the acceptable loads and quarantine the rest. Loads judged earlier are skipped."""
     with store.change() as change:
-
-        def of_loads(rows: DataFrame, loads: DataFrame, how: str) -> DataFrame:
-            return salted_join(rows, loads, ["load_id"], ["bike_id"], how)
-
-        waiting = of_loads(load_rows, change.read(LOAD_LOG), "left_anti")
-        log = change.append(LOAD_LOG, judge_loads(waiting, change.read(STAGING)))
-        accepted = typed_rows(of_loads(load_rows, log.where("reason IS NULL"), "left_semi"))
-        rejected = of_loads(load_rows, log.where("reason IS NOT NULL"), "inner")
-        side_by_side(
+        if change.folders(LOAD_LOG):
+            judged = change.read(LOAD_LOG)
+            load_rows = join_lookup(load_rows, judged, ["load_id"], ["bike_id"], "left_anti")
+        log = change.append(LOAD_LOG, judge_loads(load_rows, change.read(STAGING)))
+        rows = join_lookup(load_rows, log, ["load_id"], spread_by=["bike_id"])
+        run_concurrently(
             store.spark,
-            lambda: change.append(STAGING_BY_LOAD, accepted),
-            lambda: change.append(QUARANTINED_LOADS, rejected),
+            lambda: change.append(STAGING_BY_LOAD, typed_rows(rows.where("reason IS NULL"))),
+            lambda: change.append(QUARANTINED_LOADS, rows.where("reason IS NOT NULL")),
         )

@@ -10,23 +10,26 @@ proportion to the fleet and never rewrites the history:
   backwards. They hide a settled trip with the same key.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewise.functions import exprs
-from spokewise.functions.clock import moment
-from spokewise.functions.terms import over_bike
+from spokewise.functions.clock import time_literal
+from spokewise.functions.columns import first_label, is_true
+from spokewise.functions.windows import per_bike
 from spokewise.model import BIKES, SNAPSHOT_KEY, STAGING, TRIPS, Table
 from spokewise.operators.gate import raised_marks
 from spokewise.operators.integrity import enforce_rules
 from spokewise.operators.merge import merged_bikes, merged_trips, turning_points
-from spokewise.operators.skew import salted_join
+from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import BY_PUBLICATION
-from spokewise.session import side_by_side
+from spokewise.session import run_concurrently
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.store import Change, Store, Version
-from spokewise.sources.tables import empty_table, table_path
+from spokewise.sources.tables import empty_table, table_for, table_path
 
 SYSTEM_MARKS = Table("system_marks", {column: STAGING.types[column] for column in SNAPSHOT_KEY})
 LATE_ROWS = Table("late_rows", STAGING.types)
@@ -35,8 +38,8 @@ _RECENT, _SETTLED, _BACKDATED = "recent", "settled", "backdated"
 
 
 def start_from(store: Store, data_dir: str, *tables: Table) -> None:
-    """Give a new store writable copies of tables in a data folder; a used store is left as it is."""
-    if store.current().number == 0:
+    """Give a new store writable copies of tables in a data folder; a used one stays as it is."""
+    if tables and store.current().number == 0:
         with store.change() as change:
             for table in tables:
                 part = (_RECENT,) if table is TRIPS else ()
@@ -47,24 +50,27 @@ def read_trips(version: Version) -> DataFrame:
     """The whole trips table."""
     settled = version.read(TRIPS, _SETTLED)
     if version.folders(TRIPS, _BACKDATED):
-        settled = settled.join(version.read(TRIPS, _BACKDATED), list(TRIPS.key), "left_anti")
+        settled = settled.join(version.read(TRIPS, _BACKDATED), [*TRIPS.key], "left_anti")
     return version.read(TRIPS, _RECENT, _BACKDATED).unionByName(settled)
 
 
 def apply_snapshots(
     change: Change,
     rows: DataFrame,
-    order: tuple[str, ...] = BY_PUBLICATION,
+    order: Sequence[str] = BY_PUBLICATION,
     *,
     with_trips: bool = True,
 ) -> None:
-    """Merge snapshots into bikes and, unless only the fleet's state is tracked, into trips."""
+    """Merge snapshots into bikes and trips.
+
+    Only a store that holds no trips may go without them, since they would fall out of step.
+    """
     points = turning_points(rows, change.read(BIKES), order)
-    if not with_trips:
+    if not with_trips and not change.folders(TRIPS):
         write_bikes(change, points)
         return
     points = checkpointed(points)
-    side_by_side(
+    run_concurrently(
         change.spark, lambda: write_bikes(change, points), lambda: _write_trips(change, points)
     )
 
@@ -74,43 +80,31 @@ def write_bikes(change: Change, points: DataFrame) -> None:
     enforce_rules(change.replace(BIKES, merged_bikes(points)), BIKES)
 
 
-def _write_trips(change: Change, points: DataFrame) -> None:
-    recent = change.read(TRIPS, _RECENT).selectExpr("*", "start_time AS recent_start")
-    live = recent.unionByName(change.read(TRIPS, _BACKDATED), allowMissingColumns=True)
-    part = f"""CASE WHEN start_time = max(start_time) {over_bike()} THEN '{_RECENT}'
-                    WHEN start_time < min(recent_start) {over_bike()} THEN '{_BACKDATED}'
-                    ELSE '{_SETTLED}' END"""
-    written = change.write_parts(TRIPS, merged_trips(points, live), part, extend=[_SETTLED])
-    enforce_rules(written, TRIPS)
-
-
-def unmerged(change: Change, rows: DataFrame) -> DataFrame:
-    """The rows of snapshots newer than their system's last merged one, which now count as merged.
+def apply_if_newer(
+    change: Change, rows: DataFrame, apply: Callable[[Change, DataFrame], None]
+) -> None:
+    """Call `apply` with the snapshots that are newer than their system's last applied one.
 
-    Applying an older snapshot would turn the state back and invent trips, so its rows are set
-    aside in `late_rows`.
+    An older snapshot would turn the state back and invent trips, so its rows are set aside in
+    `late_rows`.
     """
-    marks = change.read(SYSTEM_MARKS)
-    if not change.folders(SYSTEM_MARKS):
-        change.replace(SYSTEM_MARKS, raised_marks(marks, rows))
-        return rows
-    merged_until = marks.withColumnRenamed("system_update_time", "merged_until")
-    marked = salted_join(rows, merged_until, ["system_id"], ["bike_id"], "left")
-    late = marked.where("system_update_time <= merged_until")
-    all_new, _ = side_by_side(
-        change.spark, late.isEmpty, lambda: change.replace(SYSTEM_MARKS, raised_marks(marks, rows))
-    )
-    if all_new:
-        return rows
-    change.append(LATE_ROWS, late)
-    return marked.where("(system_update_time <= merged_until) IS NOT TRUE").select(*rows.columns)
+    marks, chores = change.read(SYSTEM_MARKS), []
+    chores.append(partial(change.replace, SYSTEM_MARKS, raised_marks(marks, rows, "system_id")))
+    if change.folders(SYSTEM_MARKS):
+        applied_until = marks.withColumnRenamed("system_update_time", "mark")
+        marked = join_lookup(rows, applied_until, ["system_id"], spread_by=["bike_id"], how="left")
+        is_late = is_true(F.col("system_update_time") <= F.col("mark"))
+        chores.append(partial(change.append, table_for(LATE_ROWS.name, rows), marked.where(is_late)))
+        rows = marked.where(~is_late).drop("mark")
+    run_concurrently(change.spark, partial(apply, change, rows), *chores)
 
 
 def merge_staging(store: Store, *, with_trips: bool = True) -> None:
     """Merge everything staged. The purge is part of the commit, so it cannot come too early."""
-    with store.change() as change:
-        if change.folders(STAGING):
-            apply_snapshots(change, unmerged(change, change.read(STAGING)), with_trips=with_trips)
+    if store.current().folders(STAGING):
+        with store.change() as change:
+            merge = partial(apply_snapshots, with_trips=with_trips)
+            apply_if_newer(change, change.read(STAGING), merge)
             change.clear(STAGING)
 
 
@@ -122,29 +116,35 @@ def rebuild_bikes(change: Change, history: DataFrame) -> None:
 def rebuild_trips(change: Change, history: DataFrame) -> None:
     """Replace the trips table by what a history of snapshots alone gives."""
     change.clear(TRIPS)
-    _write_trips(change, turning_points(history, empty_table(change.spark, BIKES)))
+    _write_trips(change, checkpointed(turning_points(history, empty_table(change.spark, BIKES))))
 
 
 def purge_staging(store: Store, cutoff: datetime) -> DataFrame:
     """Delete staged snapshots up to `cutoff`, and count per system what went and what stays."""
-    processed = f"system_update_time <= {moment(cutoff)}"
+    is_processed = F.col("system_update_time") <= time_literal(cutoff)
     with store.change() as change:
         before = change.read(STAGING)
-        change.replace(STAGING, before.where(f"NOT {processed}"))
-    purged = before.where(processed).selectExpr(*SNAPSHOT_KEY, "false AS stays")
-    pending = store.current().read(STAGING).selectExpr(*SNAPSHOT_KEY, "true AS stays")
-    return (
-        purged.union(pending)
-        .groupBy(*SNAPSHOT_KEY, "stays")
-        .count()
-        .groupBy("system_id")
-        .agg(
-            *exprs(
-                "count_if(NOT stays) AS purged_snapshots",
-                "sum(if(stays, 0, count)) AS purged_rows",
-                "count_if(stays) AS pending_snapshots",
-                "sum(if(stays, count, 0)) AS pending_rows",
-                "min(system_update_time) FILTER (WHERE stays) AS next_snapshot",
-            )
+        change.replace(STAGING, before.where(~is_processed))
+
+    def counted(rows: DataFrame, label: str) -> DataFrame:
+        return rows.groupBy("system_id").agg(
+            F.count_distinct("system_update_time").alias(f"{label}_snapshots"),
+            F.count("*").alias(f"{label}_rows"),
+            F.min("system_update_time").alias("next_snapshot"),
         )
-    )
+
+    purged = counted(before.where(is_processed), "purged").drop("next_snapshot")
+    pending = counted(store.current().read(STAGING), "pending")
+    return purged.join(pending, "system_id", "full").fillna(0)
+
+
+def _write_trips(change: Change, points: DataFrame) -> None:
+    recent = change.read(TRIPS, _RECENT).withColumn("recent_start", F.col("start_time"))
+    live = recent.unionByName(change.read(TRIPS, _BACKDATED), allowMissingColumns=True)
+    parts = {
+        _RECENT: F.col("start_time") == F.max("start_time").over(per_bike()),
+        _BACKDATED: F.col("start_time") < F.min("recent_start").over(per_bike()),
+    }
+    part = first_label(parts, otherwise=_SETTLED)
+    written = change.write_parts(TRIPS, merged_trips(points, live), part, extend=[_SETTLED])
+    enforce_rules(written, TRIPS)

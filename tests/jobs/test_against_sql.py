@@ -1,27 +1,16 @@
 """Each job that has a SQL statement returns its rows, columns and types."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from spokewise import plans
 from spokewise.plans import sql
+from spokewise.plans.catalog import JOBS
 from tests.support.compare import assert_same_rows
 
 
-def job_named(name):
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        job = getattr(importlib.import_module(module.name), name, None)
-        if getattr(job, "__module__", None) == module.name:
-            return job
-    raise LookupError(name)
-
-
 @pytest.mark.parametrize("name", sql.statement_names())
 def test_job_matches_its_statement(spark, data, name):
     expected = data.query(sql.statement(name))
-    result = job_named(name)(spark, data.path).toArrow()
+    result = JOBS[name](spark, data.path).toArrow()
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result.to_pylist(), expected.to_pylist())
