@@ -43,7 +43,7 @@ def seconds(interval: Column) -> Column:
 
 def from_posix(count: Column) -> Column:
     """The time that a number of POSIX seconds stands for."""
-    return time_literal(_EPOCH) + count * F.lit(SECOND)
+    return period_start(count, SECOND)
 
 
 def look_back(time: ColumnOrName, amount: ColumnOrName, unit: timedelta) -> Column:
@@ -53,17 +53,20 @@ def look_back(time: ColumnOrName, amount: ColumnOrName, unit: timedelta) -> Colu
     return as_column(time) - F.rint(length).cast("bigint") * F.lit(MICROSECOND)
 
 
-def period_start(time: ColumnOrName, length: timedelta) -> Column:
-    """The start of the hour, day or other period, counted from 1970, that holds a time."""
-    time = as_column(time)
-    into_period = F.pmod(micros(time - time_literal(_EPOCH)), F.lit(length // MICROSECOND))
-    return time - into_period * F.lit(MICROSECOND)
+def period_number(time: ColumnOrName, length: timedelta) -> Column:
+    """Which hour, day or other period, counted from 1970, holds a time."""
+    elapsed, step = micros(as_column(time) - time_literal(_EPOCH)), length // MICROSECOND
+    return quotient(elapsed - F.pmod(elapsed, F.lit(step)), step)
 
 
-def time_steps(first: Column, last: Column, step: timedelta) -> Column:
-    """The array of times from `first` up to `last`, which must not lie before it."""
-    counts = F.sequence(F.lit(0), quotient(last - first, F.lit(step)))
-    return F.transform(counts, lambda count: first + count * F.lit(step))
+def period_start(number: ColumnOrName, length: timedelta) -> Column:
+    """When the period with this `period_number` begins."""
+    return time_literal(_EPOCH) + as_column(number) * F.lit(length)
+
+
+def hour_start(time: ColumnOrName) -> Column:
+    """The start of the clock hour of a time."""
+    return period_start(period_number(time, HOUR), HOUR)
 
 
 def date_of(time: ColumnOrName) -> Column:

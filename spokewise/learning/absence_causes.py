@@ -61,7 +61,8 @@ def _signs() -> dict[str, Column]:
     lost range.
     """
     drained = F.col("range_drop") / _CLEAR_MOVE_METERS
-    moved = F.when(F.col("is_located"), F.col("moved_meters") / _CLEAR_MOVE_METERS).otherwise(drained)
+    shift = F.col("moved_meters") / _CLEAR_MOVE_METERS
+    moved = F.when(F.col("is_located"), shift).otherwise(drained)
     strengths = (
         moved,
         F.when(F.col("has_motor"), drained).otherwise(moved),

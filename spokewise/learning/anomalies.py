@@ -31,7 +31,10 @@ def anomaly_scores(trips: DataFrame, bikes: DataFrame, now: datetime) -> DataFra
     bike climbs the list as time passes.
     """
     described = checkpointed(_described(trips, bikes, now))
-    quartiles = (F.approx_percentile(m, [0.25, 0.5, 0.75], 500).alias(f"{m}_norm") for m in _MEASURES)
+    quartiles = (
+        F.approx_percentile(measure, [0.25, 0.5, 0.75], 500).alias(f"{measure}_norm")
+        for measure in _MEASURES
+    )
     norms = checkpointed(described.groupBy("system_id", "vehicle").agg(*quartiles))
     scored = join_lookup(described, norms, ["system_id", "vehicle"], spread_by=TRIPS.key)
     rarities = _rarities(described)
@@ -83,7 +86,7 @@ def _deviation_surprise(measure: str) -> Column:
 
 
 def _rarities(described: DataFrame) -> DataFrame:
-    """How much rarer each value of a category is than that of the system's typical trip, in nats."""
+    """How much rarer each value of a category is than the system's typical one, in nats."""
     values = each_row(("category", "value"), *((F.lit(name), name) for name in _CATEGORIES))
     group = ["system_id", "category"]
     counts = checkpointed(described.select("system_id", values).groupBy(*group, "value").count())

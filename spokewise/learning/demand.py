@@ -46,7 +46,8 @@ def forecast_week(trips: DataFrame, week_start: datetime, training_weeks: int =
         .where("baseline > 0")
         .withColumn("predicted_trips", F.col("baseline"))
         .withColumn("hour_start", start + hours_in * F.lit(HOUR))
-        .withColumns({"hour_of_day": F.hour("hour_start"), "is_workday": F.weekday("hour_start") < 5})
+        .withColumn("hour_of_day", F.hour("hour_start"))
+        .withColumn("is_workday", F.weekday("hour_start") < 5)
     )
     for pooled_by, half_trust in _STEPS:
         pool = Window.partitionBy("system_id", *pooled_by)

@@ -58,8 +58,9 @@ def restored_rows(stretches: DataFrame, times: DataFrame) -> DataFrame:
     covered = F.sequence(F.col("last_seq") - F.col("snapshot_count").cast("int") + 1, "last_seq")
     spread = join_lookup(stretches, seq_at_end, ["system_id", "last_seen"], spread_by=["bike_id"])
     rows = spread.withColumn("seq", F.explode(covered))
+    is_last = F.col("seq") == F.col("last_seq")
     return (
         join_lookup(rows, times, ["system_id", "seq"], spread_by=["bike_id"])
-        .withColumn("last_reported", F.when(F.col("seq") == F.col("last_seq"), F.col("last_reported")))
+        .withColumn("last_reported", F.when(is_last, F.col("last_reported")))
         .select(*STAGING.columns)
     )

@@ -16,7 +16,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add a `component` label to `nodes`, equal for those that chains of links join.
 
     `nodes` has a text column `node`, and `links` names two of them as `a` and `b`. Each pass sorts
-    the links and contracts every Arrow batch of them on its own, so no task ever holds a whole
+    the links and collapses every Arrow batch of them on its own, so no task ever holds a whole
     component. Only the pieces that share a node are linked in the next pass. Names that sort
     neighbours close together make the passes few.
     """

@@ -28,7 +28,7 @@ def depot_sites(
     trips: DataFrame,
     sites_per_system: int = 4,
     iterations: int = 10,
-    max_points_per_task: int = 500_000,
+    max_points_per_task: int = 250_000,
 ) -> DataFrame:
     """The centres of where each system's trips end, starting from its busiest cells.
 
@@ -64,8 +64,9 @@ def depot_sites(
 
 def _busiest_cells(points: DataFrame, count: int) -> DataFrame:
     busiest_first = Window.partitionBy("system_id").orderBy(F.desc("point_count"), "north", "east")
+    cell = map_cell("end_lat").alias("north"), map_cell("end_lon").alias("east")
     return (
-        points.groupBy("system_id", map_cell("end_lat").alias("north"), map_cell("end_lon").alias("east"))
+        points.groupBy("system_id", *cell)
         .agg(*added_up("point_count"))
         .withColumn("site_number", F.row_number().over(busiest_first))
         .where(F.col("site_number") <= count)
@@ -95,13 +96,13 @@ def _moved(points: DataFrame, sites: DataFrame, count: int) -> DataFrame:
         return F.sqrt(total_of(part * part for part in parts))
 
     numbers = range(1, count + 1)
-    # One row per system, with the columns `1_x` to `4_z`.
-    side_by_side = (
-        sites.groupBy("system_id")
-        .pivot("site_number", [*numbers])
-        .agg(*(F.max(axis).alias(axis) for axis in AXES))
-    )
-    gaps = F.array(*(length([F.col(a) - F.col(f"{n}_{a}") for a in AXES]) for n in numbers))
+    coordinates = [
+        F.max(F.when(F.col("site_number") == number, F.col(axis))).alias(f"{axis}_{number}")
+        for number in numbers
+        for axis in AXES
+    ]
+    side_by_side = sites.groupBy("system_id").agg(*coordinates)
+    gaps = F.array(*(length([F.col(a) - F.col(f"{a}_{n}") for a in AXES]) for n in numbers))
     least_gap = F.array_min("gaps") + _TIE_METERS
     nearest = F.coalesce(*(F.when(F.element_at("gaps", n) <= least_gap, n) for n in numbers))
     pulls = (

@@ -1,7 +1,7 @@
 """Turn feed documents into typed staging rows, and say why a document cannot be loaded.
 
-A document is judged inside its own row. Feeds are polled faster than they change, so each distinct
-document is judged only once, and polls find theirs by its `document_id`.
+A document is checked inside its own row. Feeds are polled faster than they change, so each distinct
+document is checked only once, and polls find theirs by its `document_id`.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -72,7 +72,7 @@ def flatten_documents(polls: DataFrame) -> DataFrame:
 
 
 def check_polls(polls: DataFrame) -> CheckedPolls:
-    """Judge each poll by the standard layout, whatever configuration it names."""
+    """Check each poll by the standard layout, whatever configuration it names."""
 
     def has_unknown_field(record: Column) -> Column:
         in_bike = _has_other_names(F.map_keys(record.fields), [*_PLAIN_FIELDS, "rental_uris"])
@@ -81,11 +81,11 @@ def check_polls(polls: DataFrame) -> CheckedPolls:
     documents = read_payloads(polls.select("payload").distinct())
     documents = documents.withColumn("records", F.transform("bikes", _standard_record))
     faults = {"unknown_field": F.exists("records", has_unknown_field)}
-    return _checked(polls, _judged(documents, _standard_text, faults), _document_id())
+    return _checked(polls, _with_verdicts(documents, _standard_text, faults), _document_id())
 
 
 def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) -> CheckedPolls:
-    """Judge each poll by the layout that its configuration describes; others are left out.
+    """Check each poll by the layout that its configuration describes; others are left out.
 
     Nested fields get dotted names, down to `depth` objects below the bike, which must be as deep
     as any mapping goes.
@@ -105,8 +105,8 @@ def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) ->
         "unknown_field": F.exists("records", lambda r: _has_other_names(r.key, STAGING.columns)),
         "repeated_field": F.exists("records", lambda r: _has_repeats(r.key)),
     }
-    judged = _judged(documents, _configured_text, faults)
-    return _checked(polls, judged, _document_id("config_name"))
+    with_verdicts = _with_verdicts(documents, _configured_text, faults)
+    return _checked(polls, with_verdicts, _document_id("config_name"))
 
 
 def _standard_record(bike: Column) -> Column:
@@ -170,7 +170,7 @@ def _typed(texts: Column) -> list[Column]:
     return [value(texts[column], kind).alias(column) for column, kind in STAGING.types.items()]
 
 
-def _judged(
+def _with_verdicts(
     documents: DataFrame,
     text_of: Callable[[Column, str], Column],
     layout_faults: Mapping[str, Column],
@@ -212,11 +212,11 @@ def _document_id(*qualifiers: str) -> Column:
     return F.concat_ws(" ", digest, *qualifiers).alias("document_id")
 
 
-def _checked(polls: DataFrame, judged: DataFrame, document_id: Column) -> CheckedPolls:
+def _checked(polls: DataFrame, with_verdicts: DataFrame, document_id: Column) -> CheckedPolls:
     is_valid = F.col("verdict") == VALID
     has_list = ~F.col("verdict").isin("unreadable", "bad_envelope")
     documents = checkpointed(
-        judged.select(
+        with_verdicts.select(
             document_id,
             "verdict",
             F.when(has_list, F.array_size("bikes")).alias("bike_count"),

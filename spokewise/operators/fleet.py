@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, HOUR, period_start, seconds, time_literal
+from spokewise.functions.clock import DAY, HOUR, hour_start, seconds, time_literal
 from spokewise.functions.columns import each_label, is_true
 from spokewise.functions.terms import added_up, is_available, is_closed, is_low
 from spokewise.functions.windows import per_bike
@@ -37,8 +37,9 @@ def availability(rows: DataFrame) -> DataFrame:
         "disabled_count": F.col("is_disabled"),
         "available_count": is_available(),
     }
+    seen_before = F.lag("system_update_time").over(per_bike("system_update_time"))
     per_snapshot = (
-        rows.withColumn("seen_before", F.lag("system_update_time").over(per_bike("system_update_time")))
+        rows.withColumn("seen_before", seen_before)
         .groupBy(*SNAPSHOT_KEY, "seen_before")
         .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
         .groupBy(*SNAPSHOT_KEY)
@@ -64,7 +65,7 @@ def availability(rows: DataFrame) -> DataFrame:
 def station_occupancy(rows: DataFrame) -> DataFrame:
     """Each station's stock of rentable bikes per hour in which its system sent snapshots."""
     station = ["system_id", "station_id"]
-    hour = period_start("system_update_time", HOUR).alias("hour_start")
+    hour = hour_start("system_update_time").alias("hour_start")
     hours = checkpointed(
         rows.select(*SNAPSHOT_KEY)
         .distinct()

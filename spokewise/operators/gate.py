@@ -1,11 +1,9 @@
 """Let only strictly newer snapshots through. Feeds repeat themselves, and caches serve old data."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, period_start, seconds, time_literal
+from spokewise.functions.clock import HOUR, period_number, seconds
 from spokewise.functions.columns import first_label
 from spokewise.functions.conversion import to_calendar_time
 from spokewise.operators.skew import greatest_before
@@ -15,6 +13,8 @@ POLLS_PER_TTL = 3
 
 DELIVERY_KEY = ("system_id", "received_at", "load_id", "system_update_time")
 
+_BEFORE_ALL_HOURS = -(2**62)
+
 
 def gate_polls(checked_polls: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Add each checked poll's `decision`: 'accepted', 'repeat', 'older' or 'invalid'.
@@ -73,7 +73,7 @@ def _with_mark_before(
     return greatest_before(
         arrivals,
         keys=[source],
-        block=F.coalesce(period_start(arrived_at, HOUR), time_literal(datetime.min)),
+        block=F.coalesce(period_number(arrived_at, HOUR), F.lit(_BEFORE_ALL_HOURS)),
         order=[arrived_at, *tie_breaks],
         mark_before=F.col("system_update_time"),
     ).where(F.isnotnull(arrived_at))

@@ -10,7 +10,7 @@ from spokewise.functions.columns import is_true
 from spokewise.functions.geo import has_fix, meters
 from spokewise.functions.terms import LOW_RANGE_METERS, is_available
 from spokewise.functions.windows import before, per_bike, so_far, whole
-from spokewise.model import BIKE_KEY, LISTED_VALUES, SNAPSHOT_KEY
+from spokewise.model import BIKE_KEY, SNAPSHOT_KEY
 from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import departures, on_timeline, snapshots
 from spokewise.sources.scratch import checkpointed

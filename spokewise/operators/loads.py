@@ -52,7 +52,7 @@ def duplicate_keys(load_rows: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def judge_loads(load_rows: DataFrame, staged: DataFrame) -> DataFrame:
+def check_loads(load_rows: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per load with the `reason` for rejecting it whole, or null if it is accepted.
 
     A load is unsound for a 'null_value', a 'bad_value' or a 'repeated_key' of its own. A sound one

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.columns import first_label
+from spokewise.functions.columns import any_of, first_label
 from spokewise.functions.conversion import to_int, to_posix_time
 
 _FIELDS = "map<string, string>"
@@ -53,7 +53,11 @@ def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFra
     if keep_json_types:
         marked = F.regexp_replace("payload", _NEXT_STRING_FIELD, f"$1{_MARK}$2")
     else:
-        marked = F.regexp_replace("payload", _AMBIGUOUS_STRING_START, f'"{_MARK}')
+        # Hardly any payload has such a string, and plain searches are much faster than a pattern.
+        payload = F.col("payload")
+        may_have_one = any_of(payload.contains(f'"{start}') for start in ("[", "{", _MARK, "\\"))
+        with_marks = F.regexp_replace(payload, _AMBIGUOUS_STRING_START, f'"{_MARK}')
+        marked = F.when(may_have_one, with_marks).otherwise(payload)
     text, is_regular = F.col("text"), F.isnotnull("regular.data.bikes")
     parsed = _with_document(polls.withColumn("text", marked), "regular", text, FEED_SCHEMA)
     parsed = _with_document(parsed, "odd", F.when(~is_regular, text), _ANY_ENVELOPE)

@@ -9,14 +9,14 @@ in its parts. So a probe is never paired with all the sites of a heap.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import first_label, total_of
 from spokewise.functions.geo import AXES, EARTH_RADIUS_METERS, chord, in_space, meters
-from spokewise.operators.skew import join_lookup
+from spokewise.operators.skew import join_lookup, spread_over_cores
 from spokewise.sources.scratch import checkpointed
 
 MAX_SITES_PER_CELL = 512
@@ -26,6 +26,7 @@ _PARTS_PER_AXIS = 8
 # Probes enter through cubes of few sizes, from 256 m up to more than the whole earth.
 _CUBE_EDGES = tuple(256 * 4**step for step in range(10))
 _POSITION = ("site_lat", "site_lon")
+_BOX = ("low_x", "low_y", "low_z", "extent")
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def sites_in_reach(
     """Pair each probe with the sites strictly under its `radius` in metres from it.
 
     Args:
-        probes: distinct rows with `lat`, `lon`, `radius` and any other columns.
+        probes: distinct rows without nulls that have `lat`, `lon`, `radius` and any other columns.
         sites: rows with `site_lat`, `site_lon`, a `weight` and the columns that `pairing` uses.
             Rows that differ only in weight may come back as one.
         pairing: further demands on a pair.
@@ -73,25 +74,30 @@ def sites_in_reach(
     """
     details = [c for c in sites.columns if c not in (*_POSITION, "weight", *pairing.on)]
     descent = _Descent(probes.columns, details, pairing, nearest, count_rest)
-    visits, members, cells = descent.enter(probes, sites)
-    all_members, all_decided = [], []
-    while True:
-        decided = checkpointed(descent.decide(visits, cells))
-        all_members.append(members.drop("parent"))
-        all_decided.append(decided)
-        crowded = decided.where("action = 'split'")
-        if crowded.isEmpty():
-            return descent.finish(*(reduce(DataFrame.unionByName, x) for x in (all_decided, all_members)))
-        visits, members, cells = descent.split(crowded, members)
+    level = descent.enter(probes, sites)
+    decided = latest = descent.decide(level)
+    members = level.members
+    while not (crowded := latest.where("action = 'split'")).isEmpty():
+        level = descent.split(crowded, level.members)
+        latest = descent.decide(level)
+        decided, members = decided.unionByName(latest), members.unionByName(level.members)
+    return descent.finish(decided, members)
+
+
+class _Level(NamedTuple):
+    """Visits and the cells that they meet share a `parent`. Members are sites with their `cell`."""
+
+    visits: DataFrame
+    cells: DataFrame
+    members: DataFrame
 
 
 @dataclass(frozen=True)
 class _Descent:
     """The steps of one join.
 
-    A visit is a probe on its way into the cells below a `parent`. Its `reach` is the squared
-    straight-line radius, and its `bound` a square that is known to hold the nearest sites. Members
-    are sites with their `cell`. Cells are named by 64-bit hashes, which keeps the joins narrow.
+    A visit's `reach` is the square of its probe's straight-line radius, and its `bound` is a square
+    that is known to hold the nearest sites. Cells are named by 64-bit hashes to keep joins narrow.
     """
 
     probe_columns: Sequence[str]
@@ -101,58 +107,61 @@ class _Descent:
     count_rest: bool
 
     @property
-    def _probe(self) -> list[str]:
-        return [*self.probe_columns, *AXES, "reach"]
+    def _visit(self) -> list[str]:
+        return [*self.probe_columns, *AXES, "reach", "bound"]
 
-    def enter(self, probes: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def enter(self, probes: DataFrame, sites: DataFrame) -> _Level:
         """Send each probe to the at most 8 cubes that it touches, of a size to hold its circle.
 
         Sites go into the smallest cubes in use. Only these cells, and not their sites, are then
         listed under each of the larger cubes as well.
         """
-        margin = chord("radius") + 1
         allowed = [edge for edge in _CUBE_EDGES if edge >= self.pairing.min_cell_meters]
-        fitting = F.filter(F.lit(allowed), lambda edge: edge >= 2 * margin)[0]
-        reach = F.pow(chord("radius"), 2)
+        margin, reach, edge = chord("radius") + 1, F.pow(chord("radius"), 2), F.col("edge")
         visits = checkpointed(
-            probes.where("radius > 0").withColumns(
-                {**in_space("lat", "lon"), "reach": reach, "bound": reach, "edge": fitting}
-            )
+            probes.where("radius > 0")
+            .withColumns({**in_space("lat", "lon"), "reach": reach, "bound": reach})
+            .withColumn("edge", F.filter(F.lit(allowed), lambda size: size >= 2 * margin)[0])
         )
-        edges = sorted(row.edge for row in visits.select("edge").distinct().collect()) or allowed[:1]
+        in_use = [row.edge for row in visits.select("edge").distinct().collect()] or allowed
         for axis in AXES:
-            first, last = (F.floor((F.col(axis) + s * margin) / F.col("edge")) for s in (-1, 1))
+            first, last = (F.floor((F.col(axis) + way * margin) / edge) for way in (-1, 1))
             visits = visits.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
-        cube = self._cube(F.col("edge"), lambda axis: F.col(f"cube_{axis}"))
-        visits = visits.select(*self._probe, "bound", cube.alias("parent"))
 
-        smallest = self._cube(F.lit(edges[0]), lambda a: F.floor(F.col(f"site_{a}") / edges[0]))
-        members = sites.withColumns(in_space(*_POSITION, prefix="site_")).withColumn(
-            "cell", F.xxhash64(smallest, *self.pairing.layers)
-        )
-        around = self._cube(F.col("edge"), lambda a: F.floor(F.col(f"low_{a}") / F.col("edge")))
+        def cube(size: Column, index: Callable[[str], Column]) -> Column:
+            return F.xxhash64(*self.pairing.on, size, *map(index, AXES))
+
+        smallest = cube(F.lit(min(in_use)), lambda a: F.floor(F.col(f"site_{a}") / min(in_use)))
+        members = sites.withColumns(in_space(*_POSITION, prefix="site_"))
+        members = members.withColumn("cell", F.xxhash64(smallest, *self.pairing.layers))
         cells = (
             self._cells(members, *self.pairing.on, is_merged=False)
-            .withColumn("edge", F.explode(F.lit(edges)))
-            .withColumn("parent", around)
-            .drop("edge", *self.pairing.on)
+            .withColumn("edge", F.explode(F.lit(in_use)))
+            .withColumn("parent", cube(edge, lambda a: F.floor(F.col(f"low_{a}") / edge)))
+        )
+        return _Level(
+            visits.select(*self._visit, cube(edge, lambda a: F.col(f"cube_{a}")).alias("parent")),
+            cells.drop("edge", *self.pairing.on),
+            members.drop(*self.pairing.on),
         )
-        return visits, members.drop(*self.pairing.on), cells
 
-    def decide(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
+    def decide(self, level: _Level) -> DataFrame:
         """Give each meeting of a probe and a cell its `action`: 'count', 'measure' or 'split'."""
+
+        def meet(visits: DataFrame) -> DataFrame:
+            return self._with_gaps(visits.join(level.cells, "parent"))
+
         needs_sites = _at_most("least_gap", "bound") if self.nearest != 0 else F.lit(False)
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
         action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
-        box = [*(f"low_{axis}" for axis in AXES), "extent"]
-        return self._meet(self._tightened(visits, cells), cells).select(
-            *self._probe, "bound", "cell", "weight", *self.site_details, *box, action.alias("action")
-        )
+        kept = [*self._visit, "cell", "weight", *self.site_details, *_BOX]
+        meetings = meet(self._tightened(level.visits, meet))
+        return checkpointed(meetings.select(*kept, action.alias("action")))
 
-    def split(self, crowded: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def split(self, crowded: DataFrame, members: DataFrame) -> _Level:
         """Cut the boxes of crowded cells into parts, which skips any empty space around them."""
-        boxes = checkpointed(crowded.select("cell", "low_x", "low_y", "low_z", "extent").distinct())
+        boxes = checkpointed(crowded.select("cell", *_BOX).distinct())
         offsets = (F.col(f"site_{axis}") - F.col(f"low_{axis}") for axis in AXES)
         part = (F.floor(F.try_divide(offset, "extent") * _PARTS_PER_AXIS) for offset in offsets)
         members = checkpointed(
@@ -166,38 +175,37 @@ class _Descent:
             )
             .agg(F.sum("weight").alias("weight"))
         )
-        return self._going_on(crowded), members, self._cells(members, "parent", is_merged=True)
+        cells = self._cells(members, "parent", is_merged=True)
+        return _Level(self._going_on(crowded), cells, members.drop("parent"))
 
     def finish(self, decided: DataFrame, members: DataFrame) -> DataFrame:
         """Measure the sites of the cells that call for it, each site as a cell of its own."""
-        visits = self._going_on(decided.where("action = 'measure'"))
         corners = {f"{end}_{a}": F.col(f"site_{a}") for end in ("low", "high") for a in AXES}
         sites = members.withColumns(
             {**corners, "parent": F.col("cell"), "cell": F.hash(*_POSITION), "site_count": F.lit(1)}
         )
-        if not self.count_rest:
-            visits = self._tightened(visits, sites)
+
+        def meet(visits: DataFrame) -> DataFrame:
+            visits = spread_over_cores(visits, *self.probe_columns)
+            return self._with_gaps(join_lookup(visits, sites, ["parent"], self.probe_columns))
+
+        visits = self._going_on(decided.where("action = 'measure'"))
+        pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
         distance = meters("lat", "lon", *_POSITION)
-        # The costly formula decides only for pairs on the very edge of the circle.
+        # The costly formula has to decide only for pairs on the very edge of the circle.
         is_within = ~_at_most("reach", "least_gap") | (distance < F.col("radius"))
-        pair = [*self.probe_columns, *self.site_details, "weight"]
-        measured = (
-            self._meet(visits, sites)
-            .where(is_within)
-            .select(*pair, *_POSITION, distance.alias("distance"))
-        )
+        shared = [*self.probe_columns, *self.site_details, "weight"]
+        measured = pairs.where(is_within).select(*shared, *_POSITION, distance.alias("distance"))
         if not self.count_rest:
             return measured
-        counted = decided.where("action = 'count'").select(*pair)
+        counted = decided.where("action = 'count'").select(*shared)
         return measured.unionByName(counted, allowMissingColumns=True)
 
-    def _cube(self, edge: Column, index: Callable[[str], Column]) -> Column:
-        return F.xxhash64(*self.pairing.on, edge, *map(index, AXES))
-
     def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
         """Each cell's number of sites, their weight and the box around them."""
+        extent = F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))
         # Once equal sites are merged, splitting a box without any extent would gain nothing.
-        can_shrink = (F.col("extent") > 0) | F.lit(not is_merged)
+        can_shrink = (extent > 0) | F.lit(not is_merged)
         return (
             members.groupBy("cell", *kept)
             .agg(
@@ -207,29 +215,25 @@ class _Descent:
                 *(F.min(f"site_{axis}").alias(f"low_{axis}") for axis in AXES),
                 *(F.max(f"site_{axis}").alias(f"high_{axis}") for axis in AXES),
             )
-            .withColumn("extent", F.greatest(*(F.col(f"high_{a}") - F.col(f"low_{a}") for a in AXES)))
+            .withColumn("extent", extent)
             .withColumn("is_crowded", (F.col("site_count") > MAX_SITES_PER_CELL) & can_shrink)
         )
 
     def _going_on(self, decided: DataFrame) -> DataFrame:
-        return decided.select(*self._probe, "bound", F.col("cell").alias("parent"))
+        return decided.select(*self._visit, F.col("cell").alias("parent"))
 
-    def _meet(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """The cells that a visit cannot rule out, with its squared gaps to their boxes."""
+    def _with_gaps(self, meetings: DataFrame) -> DataFrame:
+        """Add the squared gaps between probe and box, and drop the cells that they rule out."""
         outside = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES]
         gaps = {
             "least_gap": total_of(F.pow(F.greatest(*by, F.lit(0.0)), 2) for by in outside),
             "greatest_gap": total_of(F.pow(F.least(*by), 2) for by in outside),
         }
-        return (
-            visits.join(cells, "parent")
-            .withColumns(gaps)
-            .where(F.lit(self.pairing.condition))
-            .where(_at_most("least_gap", "reach" if self.count_rest else "bound"))
-        )
+        may_matter = _at_most("least_gap", "reach" if self.count_rest else "bound")
+        return meetings.withColumns(gaps).where(F.lit(self.pairing.condition) & may_matter)
 
-    def _tightened(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """Shrink each probe's bound to a square that is sure to hold enough of these cells' sites.
+    def _tightened(self, visits: DataFrame, meet: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Shrink each probe's bound to a square that is sure to hold enough of the sites it meets.
 
         Cells are dealt into as many lots as sites are wanted. The nearest cell of every lot, or a
         single cell that is large enough, gives such a square, and neither needs a sort.
@@ -242,11 +246,8 @@ class _Descent:
             F.min(F.least("bound", F.when(is_enough | (lot == number), F.col("greatest_gap"))))
             for number in range(self.nearest)
         ]
-        bounds = (
-            self._meet(visits, cells)
-            .groupBy(*self.probe_columns)
-            .agg(F.array_max(F.array(*nearest_of_lots)).alias("bound"))
-        )
+        bound = F.array_max(F.array(*nearest_of_lots))
+        bounds = meet(visits).groupBy(*self.probe_columns).agg(bound.alias("bound"))
         return visits.drop("bound").join(bounds, [*self.probe_columns])
 
 

@@ -12,7 +12,7 @@ from spokewise.functions.columns import each_row
 from spokewise.functions.geo import CELLS_PER_DEGREE, cell_centre, km, meters_between
 from spokewise.functions.terms import added_up
 from spokewise.operators.flows import ROUTE, routed
-from spokewise.operators.skew import split_by_size
+from spokewise.operators.skew import split_by_size, spread_over_cores
 from spokewise.sources.scratch import checkpointed
 
 # A square is `width` map cells wide, and `y` and `x` count squares of that width.
@@ -84,9 +84,7 @@ def _plan_by_blocks(squares: DataFrame, width: int, max_squares: int, side: int)
 
 
 def _solve(squares: DataFrame, *group: str) -> DataFrame:
-    # Few rows mean much work here, so Spark must not merge partitions by their size.
-    tasks = squares.sparkSession.sparkContext.defaultParallelism
-    grouped = squares.repartition(tasks, "system_id", *group).groupBy("system_id", *group)
+    grouped = spread_over_cores(squares, "system_id", *group).groupBy("system_id", *group)
     return grouped.applyInPandas(_cheapest_moves, _MOVES)
 
 

@@ -3,7 +3,7 @@
 import math
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.conversion import to_int, to_number
@@ -30,7 +30,7 @@ DEFAULT_SEARCH = Search()
 
 def typed_searches(log: DataFrame) -> DataFrame:
     """One row per logged search; a missing or unreadable parameter takes its default."""
-    readers = {"lat": to_number, "lon": to_number, "free_since": to_number, "max_distance": to_int}
+    readers = {"lat": _to_angle, "lon": _to_angle, "free_since": to_number, "max_distance": to_int}
     parameters = {
         name: F.coalesce(read(name), F.lit(getattr(DEFAULT_SEARCH, name)))
         for name, read in readers.items()
@@ -42,3 +42,8 @@ def typed_stats_requests(log: DataFrame) -> DataFrame:
     """One row per logged statistics request, with its window in hours."""
     hours = F.coalesce(to_number("hour_window"), F.lit(DEFAULT_HOUR_WINDOW))
     return log.withColumn("hour_window", hours).distinct()
+
+
+def _to_angle(text: str) -> Column:
+    """Degrees without whole turns, which move no point but would drown distances in rounding."""
+    return to_number(text) % 360

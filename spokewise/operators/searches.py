@@ -5,23 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import (
-    DAY,
-    HOUR,
-    MINUTE,
-    look_back,
-    period_start,
-    time_literal,
-    time_steps,
-)
+from spokewise.functions.clock import HOUR, MINUTE, look_back, period_number, time_literal
 from spokewise.functions.columns import is_true
 from spokewise.functions.geo import METERS_PER_DEGREE, has_fix, meters
 from spokewise.functions.terms import is_available, is_rentable
-from spokewise.model import BIKE_KEY
+from spokewise.model import BIKE_KEY, SNAPSHOT_KEY
 from spokewise.operators.proximity import ANY_DISTANCE, Pairing, sites_in_reach
 from spokewise.operators.requests import DEFAULT_SEARCH, Search
 from spokewise.operators.skew import join_lookup, with_list_position, with_position_in_group
-from spokewise.operators.timeline import departures, on_timeline
+from spokewise.operators.timeline import departures, snapshots
 from spokewise.sources.scratch import checkpointed
 
 FOUND_BIKE_COLUMNS = (
@@ -40,6 +32,7 @@ _SITE = ("site_lat", "site_lon")
 # Covers the rounding of latitudes to 32 bits.
 _BAND_SLACK_DEGREES = 1e-4
 _TOWN_METERS = 15_000
+_LASTING_PERIOD = 2**62
 
 
 def rentable_with_distance(bikes: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -69,21 +62,17 @@ def answer_searches(searches: DataFrame, bikes: DataFrame) -> DataFrame:
     A site holds the bikes that became free at one position in one hour, so a search for the last
     few minutes skips most of even a very full station.
     """
-    site_key = [*_SITE, "freed_before"]
-    hour_end = period_start("free_state_start", HOUR) + F.lit(HOUR)
-    shown = _with_site(_shown(bikes)).withColumn("freed_before", hour_end)
+    shown = _with_site(_shown(bikes)).withColumn("hour", period_number("free_state_start", HOUR))
     probes = searches.select(
         "request_id",
         *_POINT,
         F.col("max_distance").alias("radius"),
         look_back("requested_at", "free_since", MINUTE).alias("since"),
-    )
-    recent_enough = Pairing(
-        condition=F.col("freed_before") > F.col("since"), min_cell_meters=_TOWN_METERS
-    )
-    reached = sites_in_reach(probes, _sites(shown, "freed_before"), recent_enough)
+    ).withColumn("since_hour", period_number("since", HOUR))
+    recent_enough = Pairing(condition=F.expr("hour >= since_hour"), min_cell_meters=_TOWN_METERS)
+    reached = sites_in_reach(probes, _sites(shown, "hour"), recent_enough)
     found = (
-        join_lookup(reached.drop(*_POINT), shown, site_key, spread_by=["request_id"])
+        join_lookup(reached.drop(*_POINT), shown, [*_SITE, "hour"], spread_by=["request_id"])
         .where("free_state_start > since")
         .select("request_id", *FOUND_BIKE_COLUMNS)
     )
@@ -135,21 +124,19 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     current for more than a day, such as each system's last one, share one extra period instead.
     """
     span = ("system_update_time", "next_snapshot")
-    first_hour, last_hour = (period_start(time, HOUR) for time in span)
-    lasting = time_literal(datetime.max)
-    hours = F.when(last_hour - first_hour <= F.lit(DAY), time_steps(first_hour, last_hour, HOUR))
-    sites = _with_site(on_timeline(rows).where(is_available())).select(
-        *_SITE,
-        *span,
-        F.lit(1).alias("weight"),
-        F.explode(hours.otherwise(F.array(lasting))).alias("period"),
-    )
+    first_hour, last_hour = (period_number(time, HOUR) for time in span)
+    hours = F.when(last_hour - first_hour <= 24, F.sequence(first_hour, last_hour))
+    periods = F.explode(hours.otherwise(F.lit([_LASTING_PERIOD])))
+    timeline = checkpointed(snapshots(rows).select("system_id", *span, periods.alias("period")))
+    listed = join_lookup(rows.where(is_available()), timeline, SNAPSHOT_KEY, spread_by=["bike_id"])
+    sites = _with_site(listed).select(*_SITE, *span, "period", F.lit(1).alias("weight"))
+    own_periods = F.array(period_number("requested_at", HOUR), F.lit(_LASTING_PERIOD))
     probes = searches.select(
         "request_id",
         "requested_at",
         *_POINT,
         F.col("max_distance").alias("radius"),
-        F.explode(F.array(period_start("requested_at", HOUR), lasting)).alias("period"),
+        F.explode(own_periods).alias("period"),
     )
     has_begun, has_ended = (is_true(F.col(time) <= F.col("requested_at")) for time in span)
     is_current = Pairing(["period"], has_begun & ~has_ended, span, _TOWN_METERS)
@@ -167,15 +154,15 @@ def pickups_after(
     """For each typed search, how many bikes near its point vanished soon after it."""
     pickups = _with_site(departures(rows)).withColumnRenamed("next_snapshot", "picked_at")
     sites = checkpointed(
-        _sites(pickups, "picked_at").withColumn("period", period_start("picked_at", within))
+        _sites(pickups, "picked_at").withColumn("period", period_number("picked_at", within))
     )
-    own_period = period_start("requested_at", within)
+    own_period = period_number("requested_at", within)
     probes = searches.select(
         "request_id",
         "requested_at",
         *_POINT,
         F.lit(radius_meters).alias("radius"),
-        F.explode(F.array(own_period, own_period + F.lit(within))).alias("period"),
+        F.explode(F.array(own_period, own_period + 1)).alias("period"),
     )
     delay = F.col("picked_at") - F.col("requested_at")
     is_soon = (delay > F.lit(timedelta(0))) & (delay <= F.lit(within))

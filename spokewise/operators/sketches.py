@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, period_start
+from spokewise.functions.clock import hour_start
 from spokewise.model import BIKE_KEY
 from spokewise.operators.flows import ROUTE, routed
 
@@ -14,7 +14,7 @@ _WIDER_SCOPES = {"system": ["system_id"], "hour": ["hour_start"], "all": []}
 
 def bike_sketches(rows: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the listed bikes per system and hour."""
-    hour = period_start("system_update_time", HOUR).alias("hour_start")
+    hour = hour_start("system_update_time").alias("hour_start")
     return rows.groupBy("system_id", hour).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64(*BIKE_KEY), _LOG_REGISTERS).alias("sketch"),

@@ -59,6 +59,13 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out rows that are small but mean much work, which Spark would leave to a few tasks."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
+
+
 def split_by_size(
     rows: DataFrame, key: str, max_rows: int, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -2,18 +2,16 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import has_fix, hilbert_index, meters_between
+from spokewise.functions.geo import has_fix, hilbert_index, meters, meters_between
 from spokewise.functions.terms import is_low
-from spokewise.model import BIKE_KEY
+from spokewise.functions.windows import whole
 from spokewise.operators.skew import with_position_in_group
 
-_STOPS = (
-    "system_id string, tour_number bigint, stop_number int, bike_id string, lat float, lon float,"
-    " current_range_meters int, leg_meters double, tour_meters double"
-)
+_TOUR_KEY = ("system_id", "tour_number")
+_STOP = ("bike_id", "lat", "lon", "current_range_meters")
 _LEAST_GAIN_METERS = 0.01
 
 
@@ -24,26 +22,29 @@ def swap_tours(bikes: DataFrame, batteries_per_van: int = 12) -> DataFrame:
     in a system of any size. Each tour is then shortened on its own. `leg_meters` is the straight
     distance from the stop before, and `tour_meters` the sum of a tour's legs.
     """
-    on_curve = bikes.where(F.col("is_free") & is_low() & has_fix("lat", "lon")).select(
-        *BIKE_KEY, "lat", "lon", "current_range_meters", hilbert_index("lat", "lon").alias("curve")
-    )
+    low = bikes.where(F.col("is_free") & is_low() & has_fix("lat", "lon"))
+    on_curve = low.select("system_id", *_STOP, hilbert_index("lat", "lon").alias("curve"))
+    visiting_orders = F.pandas_udf(_visiting_orders, "array<int>")
+    in_order = Window.partitionBy(*_TOUR_KEY).orderBy("stop_number")
+    leg = meters("lat_before", "lon_before", "lat", "lon")
     return (
         with_position_in_group(on_curve, "system_id", ["curve", "bike_id"])
         .withColumn("tour_number", F.ceil(F.col("list_position") / batteries_per_van))
-        .groupBy("system_id", "tour_number")
-        .applyInPandas(_ordered_stops, _STOPS)
+        .groupBy(*_TOUR_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("list_position", *_STOP))).alias("stops"))
+        .select("*", F.posexplode(visiting_orders("stops.lat", "stops.lon")).alias("turn", "place"))
+        .withColumns({"stop_number": F.col("turn") + 1, "stop": F.get("stops", "place")})
+        .select(*_TOUR_KEY, "stop_number", *(f"stop.{column}" for column in _STOP))
+        .withColumns({f"{name}_before": F.lag(name).over(in_order) for name in ("lat", "lon")})
+        .withColumn("leg_meters", F.zeroifnull(leg))
+        .withColumn("tour_meters", F.sum("leg_meters").over(whole(in_order)))
+        .drop("lat_before", "lon_before")
     )
 
 
-def _ordered_stops(tour: pd.DataFrame) -> pd.DataFrame:
-    tour = tour.sort_values("list_position").drop(columns=["curve", "list_position"])
-    places = tour[["lat", "lon"]].to_numpy(dtype=float)
-    gaps = meters_between(places, places)
-    order = _short_path(gaps)
-    legs = np.concatenate([[0], gaps[order[:-1], order[1:]]])
-    return tour.iloc[order].assign(
-        stop_number=range(1, len(legs) + 1), leg_meters=legs, tour_meters=legs.sum()
-    )
+def _visiting_orders(lats: pd.Series, lons: pd.Series) -> pd.Series:
+    tours = (np.column_stack(coordinates).astype(float) for coordinates in zip(lats, lons))
+    return pd.Series([_short_path(meters_between(stops, stops)) for stops in tours])
 
 
 def _short_path(gaps: np.ndarray) -> np.ndarray:

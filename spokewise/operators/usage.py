@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import (
@@ -12,14 +12,13 @@ from spokewise.functions.clock import (
     MICROSECOND,
     date_of,
     hour_of_week,
+    period_number,
     period_start,
-    time_steps,
 )
 from spokewise.functions.columns import each_row, quotient
 from spokewise.functions.terms import added_up, is_closed, runs_forward, trip_totals
 from spokewise.functions.windows import before, per_bike
 from spokewise.model import BIKE_KEY
-from spokewise.operators.skew import running_sum
 from spokewise.operators.statistics import bike_totals
 
 _SUMS = ("total_seconds", "total_distance")
@@ -68,27 +67,29 @@ def trailing_by_hour(trips: DataFrame, hour_window: int = 24) -> DataFrame:
     A trip counts for a span of hours. Trips with the same span are added up before spans are
     expanded, and each bike is counted from the hour at which its earlier trips stop counting.
     """
-    hour, tick = F.lit(HOUR), F.lit(MICROSECOND)
+    tick = F.lit(MICROSECOND)
     span = {
-        "first_hour": period_start(F.greatest("start_time", "end_time") - tick, HOUR) + hour,
-        "last_hour": period_start(F.col("start_time") - tick, HOUR) + hour * hour_window,
+        "first_hour": period_number(F.greatest("start_time", "end_time") - tick, HOUR) + 1,
+        "last_hour": period_number(F.col("start_time") - tick, HOUR) + hour_window,
     }
     counted_until = F.max("last_hour").over(before(per_bike("first_hour", "start_time")))
-    adds_bikes = F.col("as_of") >= F.col("adds_bike_from")
+    adds_bikes = F.col("hour") >= F.col("adds_bike_from")
     return (
         trips.where(is_closed())
         .withColumns(span)
         .where("first_hour <= last_hour")
-        .withColumn("adds_bike_from", F.greatest("first_hour", counted_until + hour))
+        .withColumn("adds_bike_from", F.greatest("first_hour", counted_until + 1))
         .groupBy("system_id", *span, "adds_bike_from")
         .agg(F.count("*").alias("trips"), *trip_totals())
-        .withColumn("as_of", F.explode(time_steps(F.col("first_hour"), F.col("last_hour"), HOUR)))
-        .groupBy("system_id", "as_of")
+        .withColumn("hour", F.explode(F.sequence(*span)))
+        .groupBy("system_id", "hour")
         .agg(
+            period_start("hour", HOUR).alias("as_of"),
             F.sum("trips").alias("total_trip_count"),
             F.sum(F.when(adds_bikes, F.col("trips"))).alias("bike_count"),
             *added_up(*_SUMS),
         )
+        .drop("hour")
     )
 
 
@@ -165,31 +166,48 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """The greatest number of trips under way at once, per system and day, and when it is reached.
 
-    Starts count +1 and ends -1. Midnights inside a trip count 0, so that every day has a reading.
+    Each hour of a system finds its own highest rise. Only one row per hour is then needed to add
+    what was already under way, so no task ever sorts all the trips of a system.
     """
-    forward = trips.where(runs_forward())
+    within_hour = Window.partitionBy("system_id", "hour").orderBy("time")
+    earlier_hours = before(Window.partitionBy("system_id").orderBy("hour"))
+
+    def first_time_of_greatest(value: str) -> Column:
+        return F.min(F.struct(-F.col(value), "time")).time
+
+    return (
+        _changes_under_way(trips.where(runs_forward()))
+        .withColumn("hour", period_number("time", HOUR))
+        .withColumn("rise", F.sum("change").over(within_hour))
+        .groupBy("system_id", "hour")
+        .agg(
+            F.max("rise").alias("rise"),
+            first_time_of_greatest("rise").alias("time"),
+            *added_up("change"),
+        )
+        .withColumn("under_way", F.col("rise") + F.zeroifnull(F.sum("change").over(earlier_hours)))
+        .where("under_way > 0")
+        .groupBy("system_id", date_of("time").alias("trip_date"))
+        .agg(
+            F.max("under_way").alias("peak_trips"),
+            first_time_of_greatest("under_way").alias("peak_at"),
+        )
+    )
+
+
+def _changes_under_way(trips: DataFrame) -> DataFrame:
+    """Starts count +1 and ends -1. Midnights inside a trip count 0, so every day has a reading."""
     both_ends = each_row(("time", "change"), ("start_time", F.lit(1)), ("end_time", F.lit(-1)))
     midnights = (
-        forward.select(
+        trips.select(
             "system_id",
-            (period_start("start_time", DAY) + F.lit(DAY)).alias("first"),
-            period_start("end_time", DAY).alias("last"),
+            (period_number("start_time", DAY) + 1).alias("first_day"),
+            period_number("end_time", DAY).alias("last_day"),
         )
-        .where("first <= last")
+        .where("first_day <= last_day")
         .distinct()
-        .select("system_id", F.explode(time_steps(F.col("first"), F.col("last"), DAY)), F.lit(0))
-    )
-    changes = forward.select("system_id", both_ends).union(midnights)
-    readings = running_sum(
-        changes.groupBy("system_id", "time").agg(*added_up("change")),
-        keys=["system_id"],
-        block=period_start("time", HOUR),
-        order=["time"],
-        under_way=F.col("change"),
-    )
-    highest_and_earliest = F.min(F.struct((-F.col("under_way")).alias("negated"), "time"))
-    return (
-        readings.where("under_way > 0")
-        .groupBy("system_id", date_of("time").alias("trip_date"))
-        .agg(F.max("under_way").alias("peak_trips"), highest_and_earliest.time.alias("peak_at"))
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .select("system_id", period_start("day", DAY).alias("time"), F.lit(0).alias("change"))
     )
+    changes = trips.select("system_id", both_ends).unionByName(midnights)
+    return changes.groupBy("system_id", "time").agg(*added_up("change"))

@@ -22,4 +22,5 @@ SELECT report_scope, system_id, bike_id, total_distance, micros / 1e6 AS total_s
        if(report_scope = 'global', 0, row_number() OVER by_distance) AS list_position
 FROM in_days
 WINDOW by_distance AS (
-    PARTITION BY report_scope ORDER BY round(total_distance, 3) DESC NULLS FIRST, system_id, bike_id)
+    PARTITION BY report_scope
+    ORDER BY round(total_distance, 3) DESC NULLS FIRST, system_id, bike_id)

@@ -7,7 +7,7 @@ WITH per_bike AS (
     SELECT system_id, bike_id,
            unnest([
                if(is_free IS NULL, 'no_bike_row', NULL),
-               if(NOT is_free AND NOT coalesce(latest_is_open, false), 'away_without_open_trip', NULL),
+               if(NOT is_free AND latest_is_open IS NOT TRUE, 'away_without_open_trip', NULL),
                if(is_free AND latest_is_open, 'free_with_open_trip', NULL),
                if(open_trips > latest_is_open::INTEGER, 'older_trip_open', NULL),
                if(is_free != (free_state_start IS NOT NULL), 'free_start_mismatch', NULL)

@@ -3,7 +3,8 @@ SELECT system_id, window_start, window_start + INTERVAL 24 HOUR AS window_end,
        sum(trip_km) AS total_distance
 FROM (
     SELECT *,
-           time_bucket(INTERVAL 6 HOUR, start_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+           time_bucket(INTERVAL 6 HOUR, start_time) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start
     FROM $measured_trips
     WHERE end_time IS NOT NULL
 )

@@ -29,14 +29,14 @@ def trip_quality_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write plausible trips to a clean table and the rest to a quarantine; return all verdicts."""
-    judged = checkpointed(trips.with_verdicts(read_table(spark, data_dir, TRIPS)))
+    rated = checkpointed(trips.with_verdicts(read_table(spark, data_dir, TRIPS)))
     with open_store(spark, data_dir, output_dir).change() as change:
         run_concurrently(
             spark,
-            lambda: change.replace(CLEAN_TRIPS, judged.where("verdict = 'ok'")),
-            lambda: change.replace(QUARANTINED_TRIPS, judged.where("verdict != 'ok'")),
+            lambda: change.replace(CLEAN_TRIPS, rated.where("verdict = 'ok'")),
+            lambda: change.replace(QUARANTINED_TRIPS, rated.where("verdict != 'ok'")),
         )
-    return judged.select(*TRIPS.key, "verdict")
+    return rated.select(*TRIPS.key, "verdict")
 
 
 def relocations_between_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import HOUR, period_start
+from spokewise.functions.clock import hour_start
 from spokewise.functions.terms import added_up, is_available, is_closed, trip_km, trip_seconds
 from spokewise.model import Table
 from spokewise.sources.store import Change, Version
@@ -49,7 +49,7 @@ def track_hourly_availability(rows: DataFrame, target: StreamTarget) -> Streamin
     bikes can be millions, so each is let through once, keyed by bike, and these are counted.
     """
     group = HOURLY_AVAILABILITY.key
-    rows = rows.withColumn("hour_start", period_start("system_update_time", HOUR))
+    rows = rows.withColumn("hour_start", hour_start("system_update_time"))
     first_sightings = rows.select(*group, "bike_id").dropDuplicates()
     motor_range = F.when(F.col("current_range_meters") > 0, F.col("current_range_meters"))
     readings = rows.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import SECOND, period_start
+from spokewise.functions.clock import SECOND, period_number
 from spokewise.functions.columns import ColumnOrName, is_true
 from spokewise.functions.terms import added_up
 from spokewise.functions.windows import before, so_far
@@ -73,7 +73,7 @@ def _bursts(requests: DataFrame, gap: timedelta) -> DataFrame:
         F.col("requested_at").alias("session_end"),
         F.lit(1).alias("request_count"),
     )
-    return _joined(singles, period_start("session_start", gap))
+    return _joined(singles, period_number("session_start", gap))
 
 
 def _merged(pieces: DataFrame, gap: timedelta) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spokewise.model import LOAD_ROWS, STAGING, Table
-from spokewise.operators.loads import judge_loads, typed_rows
+from spokewise.operators.loads import check_loads, typed_rows
 from spokewise.operators.skew import join_lookup
 from spokewise.session import run_concurrently
 from spokewise.sources.store import Store
@@ -15,12 +15,12 @@ STAGING_BY_LOAD = Table(STAGING.name, {"load_id": "bigint", **STAGING.types})
 
 
 def bulk_load(store: Store, load_rows: DataFrame) -> None:
-    """Stage the acceptable loads and quarantine the rest. Loads judged earlier are skipped."""
+    """Stage the acceptable loads and quarantine the rest. Loads seen earlier are skipped."""
     with store.change() as change:
         if change.folders(LOAD_LOG):
-            judged = change.read(LOAD_LOG)
-            load_rows = join_lookup(load_rows, judged, ["load_id"], ["bike_id"], "left_anti")
-        log = change.append(LOAD_LOG, judge_loads(load_rows, change.read(STAGING)))
+            seen = change.read(LOAD_LOG)
+            load_rows = join_lookup(load_rows, seen, ["load_id"], ["bike_id"], "left_anti")
+        log = change.append(LOAD_LOG, check_loads(load_rows, change.read(STAGING)))
         rows = join_lookup(load_rows, log, ["load_id"], spread_by=["bike_id"])
         run_concurrently(
             store.spark,

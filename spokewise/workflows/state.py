@@ -4,10 +4,12 @@ Trips grow without end, but a merge can only alter a bike's latest trip or repla
 same start time. The trips table is therefore kept in three parts, so that a merge costs time in
 proportion to the fleet and never rewrites the history:
 
-* `recent`: at least each bike's latest trip. Rewritten by every merge.
+* `latest`: each bike's latest trip. Rewritten by every merge.
 * `settled`: trips that a later one has followed. Only ever appended to.
 * `backdated`: the few trips that started before their bike's latest one because its clock ran
   backwards. They hide a settled trip with the same key.
+
+A trips table that a store starts from is sorted into these parts by the first merge.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import time_literal
 from spokewise.functions.columns import first_label, is_true
 from spokewise.functions.windows import per_bike
-from spokewise.model import BIKES, SNAPSHOT_KEY, STAGING, TRIPS, Table
+from spokewise.model import BIKE_KEY, BIKES, SNAPSHOT_KEY, STAGING, TRIPS, Table
 from spokewise.operators.gate import raised_marks
 from spokewise.operators.integrity import enforce_rules
 from spokewise.operators.merge import merged_bikes, merged_trips, turning_points
@@ -34,7 +36,7 @@ from spokewise.sources.tables import empty_table, table_for, table_path
 SYSTEM_MARKS = Table("system_marks", {column: STAGING.types[column] for column in SNAPSHOT_KEY})
 LATE_ROWS = Table("late_rows", STAGING.types)
 
-_RECENT, _SETTLED, _BACKDATED = "recent", "settled", "backdated"
+_LATEST, _SETTLED, _BACKDATED, _UNSORTED = "latest", "settled", "backdated", "unsorted"
 
 
 def start_from(store: Store, data_dir: str, *tables: Table) -> None:
@@ -42,7 +44,7 @@ def start_from(store: Store, data_dir: str, *tables: Table) -> None:
     if tables and store.current().number == 0:
         with store.change() as change:
             for table in tables:
-                part = (_RECENT,) if table is TRIPS else ()
+                part = (_UNSORTED,) if table is TRIPS else ()
                 change.adopt(table, table_path(data_dir, table), *part)
 
 
@@ -51,7 +53,7 @@ def read_trips(version: Version) -> DataFrame:
     settled = version.read(TRIPS, _SETTLED)
     if version.folders(TRIPS, _BACKDATED):
         settled = settled.join(version.read(TRIPS, _BACKDATED), [*TRIPS.key], "left_anti")
-    return version.read(TRIPS, _RECENT, _BACKDATED).unionByName(settled)
+    return version.read(TRIPS, _UNSORTED, _LATEST, _BACKDATED).unionByName(settled)
 
 
 def apply_snapshots(
@@ -65,11 +67,13 @@ def apply_snapshots(
 
     Only a store that holds no trips may go without them, since they would fall out of step.
     """
-    points = turning_points(rows, change.read(BIKES), order)
+    find_points = partial(turning_points, rows, change.read(BIKES), order)
     if not with_trips and not change.folders(TRIPS):
-        write_bikes(change, points)
+        write_bikes(change, find_points())
         return
-    points = checkpointed(points)
+    points, _ = run_concurrently(
+        change.spark, lambda: checkpointed(find_points()), lambda: _sort_into_parts(change)
+    )
     run_concurrently(
         change.spark, lambda: write_bikes(change, points), lambda: _write_trips(change, points)
     )
@@ -88,15 +92,15 @@ def apply_if_newer(
     An older snapshot would turn the state back and invent trips, so its rows are set aside in
     `late_rows`.
     """
-    marks, chores = change.read(SYSTEM_MARKS), []
-    chores.append(partial(change.replace, SYSTEM_MARKS, raised_marks(marks, rows, "system_id")))
+    marks = change.read(SYSTEM_MARKS)
+    writes = [partial(change.replace, SYSTEM_MARKS, raised_marks(marks, rows, "system_id"))]
     if change.folders(SYSTEM_MARKS):
         applied_until = marks.withColumnRenamed("system_update_time", "mark")
         marked = join_lookup(rows, applied_until, ["system_id"], spread_by=["bike_id"], how="left")
         is_late = is_true(F.col("system_update_time") <= F.col("mark"))
-        chores.append(partial(change.append, table_for(LATE_ROWS.name, rows), marked.where(is_late)))
-        rows = marked.where(~is_late).drop("mark")
-    run_concurrently(change.spark, partial(apply, change, rows), *chores)
+        late, rows = marked.where(is_late).drop("mark"), marked.where(~is_late).drop("mark")
+        writes.append(partial(change.append, table_for(LATE_ROWS.name, late), late))
+    run_concurrently(change.spark, partial(apply, change, rows), *writes)
 
 
 def merge_staging(store: Store, *, with_trips: bool = True) -> None:
@@ -139,12 +143,23 @@ def purge_staging(store: Store, cutoff: datetime) -> DataFrame:
 
 
 def _write_trips(change: Change, points: DataFrame) -> None:
-    recent = change.read(TRIPS, _RECENT).withColumn("recent_start", F.col("start_time"))
-    live = recent.unionByName(change.read(TRIPS, _BACKDATED), allowMissingColumns=True)
+    latest = change.read(TRIPS, _LATEST).withColumn("latest_start", F.col("start_time"))
+    live = latest.unionByName(change.read(TRIPS, _BACKDATED), allowMissingColumns=True)
     parts = {
-        _RECENT: F.col("start_time") == F.max("start_time").over(per_bike()),
-        _BACKDATED: F.col("start_time") < F.min("recent_start").over(per_bike()),
+        _LATEST: F.col("start_time") == F.max("start_time").over(per_bike()),
+        _BACKDATED: F.col("start_time") < F.max("latest_start").over(per_bike()),
     }
     part = first_label(parts, otherwise=_SETTLED)
     written = change.write_parts(TRIPS, merged_trips(points, live), part, extend=[_SETTLED])
     enforce_rules(written, TRIPS)
+
+
+def _sort_into_parts(change: Change) -> None:
+    if not change.folders(TRIPS, _UNSORTED):
+        return
+    trips = change.read(TRIPS, _UNSORTED)
+    change.clear(TRIPS, _UNSORTED)
+    starts = checkpointed(trips.groupBy(*BIKE_KEY).agg(F.max("start_time").alias("latest_start")))
+    trips = join_lookup(trips, starts, BIKE_KEY, spread_by=["start_time"])
+    part = F.when(F.col("start_time") == F.col("latest_start"), _LATEST).otherwise(_SETTLED)
+    enforce_rules(change.write_parts(TRIPS, trips, part), TRIPS)

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from spokewise.operators import skew
 from spokewise.session import build_session
+from spokewise.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.tables import DataFolder
 
@@ -55,3 +57,37 @@ def data(request, tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return DataFolder.create(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a Spark setting until the end of the test."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep Spark from merging small partitions, as it would not with large tables."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "11")
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch, settings):
+    """Treat every lookup as too large to broadcast, and every common key as hot."""
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)

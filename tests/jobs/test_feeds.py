@@ -61,7 +61,10 @@ def test_polls_are_loaded_as_configured(spark, data, polls):
     for poll, decision, _, rows in by_hand.gated(polls, rows_of):
         if decision == "accepted":
             config = configs[poll["config_name"]]
-            route = {"target_table": config["target_table"], "has_hook": bool(config["sql_function"])}
+            route = {
+                "target_table": config["target_table"],
+                "has_hook": bool(config["sql_function"]),
+            }
             expected += [{"poll_id": poll["poll_id"]} | route | row for row in rows]
     assert_same_rows(feeds.feed_ingest_by_config(spark, data.path), expected)
 
@@ -95,7 +98,9 @@ def test_every_poll_gets_its_decision(spark, data, polls):
             "decision": decision,
             "system_update_time": rows[0]["system_update_time"] if rows else None,
             "mark_before": mark,
-            "poll_interval_seconds": int(by_hand.parsed(poll["payload"])["ttl"]) / 3 if rows else None,
+            "poll_interval_seconds": (
+                int(by_hand.parsed(poll["payload"])["ttl"]) / 3 if rows else None
+            ),
         }
         for poll, decision, mark, rows in by_hand.gated(polls)
     ]

@@ -39,14 +39,14 @@ def unit_vectors(positions):
 
 
 def test_parking_clusters(spark, data):
-    parked = (bike for bike in data.rows(BIKES) if bike["is_free"] and has_fix(bike["lat"], bike["lon"]))
+    parked = (b for b in data.rows(BIKES) if b["is_free"] and has_fix(b["lat"], b["lon"]))
     expected = []
     for (system_id,), fleet in grouped(parked, "system_id").items():
         spots = {bike["bike_id"]: (bike["lat"], bike["lon"]) for bike in fleet}
         links = [(a, b) for a, b in combinations(spots, 2) if km(*spots[a], *spots[b]) <= 0.1]
         for cluster in components(spots, links):
-            label = {"system_id": system_id, "cluster_id": min(cluster), "cluster_size": len(cluster)}
-            expected += [label | {"bike_id": bike_id} for bike_id in cluster]
+            label = {"cluster_id": min(cluster), "cluster_size": len(cluster)}
+            expected += [label | {"system_id": system_id, "bike_id": name} for name in cluster]
     assert_same_rows(places.parking_clusters(spark, data.path), expected)
 
 
@@ -77,7 +77,8 @@ def test_long_run_shares_solve_the_balance_equations(spark, data, routed):
             counts[tuple(map(cells.index, route(trip)))] += 1
         counts[counts.sum(axis=1) == 0] = 1
         follows = 0.85 * counts / counts.sum(axis=1, keepdims=True)
-        shares = np.linalg.solve(np.eye(len(cells)) - follows.T, np.full(len(cells), 0.15 / len(cells)))
+        jumps = np.full(len(cells), 0.15 / len(cells))
+        shares = np.linalg.solve(np.eye(len(cells)) - follows.T, jumps)
         expected += [
             {"system_id": system_id, "cell_y": y, "cell_x": x, "long_run_share": share}
             for (y, x), share in zip(cells, shares.tolist())

@@ -16,7 +16,8 @@ from tests.support.compare import assert_same_rows, rows_of
 def test_json_records_read_back_as_the_bikes(spark, data):
     expected = by_hand.bikes_near(data.rows(BIKES), datetime.min, math.inf)
     for bike in expected:
-        bike["free_state_start"] = format_datetime(bike["free_state_start"].replace(tzinfo=UTC), True)
+        since = bike["free_state_start"].replace(tzinfo=UTC)
+        bike["free_state_start"] = format_datetime(since, usegmt=True)
     read_back = []
     for row in rows_of(searches.free_bikes_json(spark, data.path)):
         record = json.loads(row["json_text"])

@@ -1,4 +1,4 @@
-"""A small world in which much goes wrong. All of it, damaged text included, is made up for tests."""
+"""A small world in which much goes wrong. All of it, damaged text too, is made up for tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -18,10 +18,11 @@ _TOWNS = {
 }
 _BIKE_IDS = ("bc", "c", "C", "c ", "", "é", "e\u0301", "\uff5e", "\U0001f6b2", 'x,"y"', "{z", "~1")
 _RANGES = (0, 1, 4999, 5000, 14_999, 15_000, 18_500, 32_000, -5, 2**31 - 1)
-_ODD_NUMBERS = ("", " ", " 7 ", "+7", "-0", "7.", ".5", "1e2", "12.5", "3000000000", "1e39", "1e999")
-_ODD_WORDS = ("NaN", "Infinity", "1f", "0x10", "1_0", "٣", "7\n", "\t7", "48,7", "YES", " oFf ", "2")
+_ODD_NUMBERS = tuple("| | 7 |+7|-0|7.|.5|1e2|12.5|3000000000|1e39|1e999".split("|"))
+_ODD_WORDS = tuple("NaN|Infinity|1f|0x10|1_0|٣|7\n|\t7|48,7|YES| oFf |2".split("|"))
 _ODD_TIMES = ("2025-02-30 00:00:00", " 2025-06-03 01:00:00 ", "2025-06-03T01:00:00", "2025-06-03")
-_ODD_JSON = (None, True, 0, 1.5, 1748822400000, [], [1], {}, {"x": {}}, {"x": {"y": 1}}, "{}", "[1]")
+_ODD_NESTING = ([], [1], {}, {"x": {}}, {"x": {"y": 1}}, "{}", "[1]")
+_ODD_JSON = (None, True, 0, 1.5, 1748822400000, *_ODD_NESTING)
 
 _STANDARD_NAMES = {
     "last_updated": "system_update_time",
@@ -215,7 +216,8 @@ def _requests(random: Random, parameters) -> list[dict]:
     for _ in range(80):
         typed_in, time = parameters(random), at(random.choice((0, 0, *range(0, 1500, 15))))
         if random.random() < 0.3:
-            typed_in[random.choice(list(typed_in))] = random.choice((None, *_ODD_NUMBERS, *_ODD_WORDS))
+            odd_text = random.choice((None, *_ODD_NUMBERS, *_ODD_WORDS))
+            typed_in[random.choice(list(typed_in))] = odd_text
         for _ in range(random.randint(1, 5)):
             request = {"request_id": next(request_ids), "requested_at": time} | typed_in
             requests += [request] * random.choice((1, 1, 2))
@@ -224,8 +226,10 @@ def _requests(random: Random, parameters) -> list[dict]:
 
 
 def _search(random: Random) -> dict:
-    lat, lon = (degrees + random.gauss(0, 1e-3) for degrees in _position(random, random.choice([*_TOWNS])))
-    lat, lon = random.choice([(lat, lon)] * 6 + [(lon, lat), (180 - lat, lon + 180), (lat, lon - 720)])
+    place = _position(random, random.choice([*_TOWNS]))
+    lat, lon = (degrees + random.gauss(0, 1e-3) for degrees in place)
+    odd_points = [(lon, lat), (180 - lat, lon + 180), (lat, lon - 720)]
+    lat, lon = random.choice([(lat, lon)] * 6 + odd_points)
     return {
         "lat": str(lat),
         "lon": str(lon),

@@ -81,7 +81,9 @@ def parsed(payload: str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(payload or "", parse_int=Number, parse_float=Number, parse_constant=refuse)
+        value = json.loads(
+            payload or "", parse_int=Number, parse_float=Number, parse_constant=refuse
+        )
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -134,7 +136,8 @@ def verdict(payload: str | None) -> str:
     if not bikes:
         return "empty"
     for item in bikes:
-        if item.keys() - _FIELDS - {"rental_uris"} or _object(item.get("rental_uris")).keys() - _LINKS:
+        links = _object(item.get("rental_uris"))
+        if item.keys() - _FIELDS - {"rental_uris"} or links.keys() - _LINKS:
             return "unknown_field"
     return _row_fault([standard_texts(envelope, item) for item in bikes]) or "valid"
 
@@ -154,7 +157,7 @@ def configured_rows(poll: dict, config: dict | None) -> list[dict]:
         return []
     if set(config["timestamp_conversion"]) != {"system_update_time", "last_reported"}:
         return []
-    names = {entry["source_field"]: entry["target_column"] for entry in config["name_mapping"][::-1]}
+    names = dict(key_of(e, "source_field", "target_column") for e in config["name_mapping"][::-1])
     records = []
     for item in listed(envelope):
         fields = [*leaves(_object(item)), ("last_updated", envelope.get("last_updated"))]
@@ -224,7 +227,8 @@ def merged(
 def _apply_listing(row: dict, fleet: dict, trips: dict) -> None:
     known = fleet.get(row["bike_id"])
     if known and not known["is_free"] and trips:
-        trips[max(trips)].update(end_time=row["last_reported"], end_lat=row["lat"], end_lon=row["lon"])
+        latest = trips[max(trips)]
+        latest.update(end_time=row["last_reported"], end_lat=row["lat"], end_lon=row["lon"])
     since = min(row["last_reported"], (known and known["free_state_start"]) or datetime.max)
     state = row | {"is_free": True, "free_state_start": since}
     fleet[row["bike_id"]] = {column: state[column] for column in BIKES.columns}
@@ -248,12 +252,13 @@ def bike_totals(trips: list[dict], since: datetime) -> list[dict]:
     for (system_id, bike_id), own in grouped(counted, *BIKE_KEY).items():
         ends = [key_of(trip, "start_lat", "start_lon", "end_lat", "end_lon") for trip in own]
         lengths = [km(*points) for points in ends if None not in points]
+        durations = [trip["end_time"] - trip["start_time"] for trip in own]
         totals.append(
             {
                 "system_id": system_id,
                 "bike_id": bike_id,
                 "total_distance": sum(lengths) if lengths else None,
-                "total_seconds": sum((t["end_time"] - t["start_time"]).total_seconds() for t in own),
+                "total_seconds": sum(duration.total_seconds() for duration in durations),
                 "total_trip_count": len(own),
             }
         )
