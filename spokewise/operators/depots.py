@@ -47,7 +47,8 @@ def depot_sites(
     def iterate(own_points: pd.DataFrame, own_sites: pd.DataFrame) -> pd.DataFrame:
         return _iterate_in_task(own_points, own_sites, iterations)
 
-    starts = _busiest_cells(small, sites_per_system).groupBy("system_id")
+    # `toDF` renews the columns, without which Spark cannot tell the two sides of the cogroup apart.
+    starts = _busiest_cells(small, sites_per_system).toDF(*_SITE_KEY, *AXES).groupBy("system_id")
     sites = small.groupBy("system_id").cogroup(starts).applyInPandas(iterate, _SITES)
     if large is not None:
         moving = _busiest_cells(large, sites_per_system)
