@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import time_literal
 from spokewise.functions.columns import each_row
-from spokewise.functions.geo import CELLS_PER_DEGREE, cell_centre, km, meters_between
+from spokewise.functions.geo import CELLS_PER_DEGREE, cell_centre, hilbert_index, km, meters_between
 from spokewise.functions.terms import added_up
 from spokewise.operators.flows import ROUTE, routed
-from spokewise.operators.skew import split_by_size, spread_over_cores
+from spokewise.operators.skew import split_by_size, spread_over_cores, with_position_in_group
 from spokewise.sources.scratch import checkpointed
 
 # A square is `width` map cells wide, and `y` and `x` count squares of that width.
@@ -21,6 +21,8 @@ _SENDER = tuple(f"from_{column}" for column in _SQUARE)
 _RECEIVER = tuple(f"to_{column}" for column in _SQUARE)
 _MOVE = (*_SENDER, *_RECEIVER, "bike_count")
 _MOVES = ", ".join(["system_id string", *(f"{column} bigint" for column in _MOVE)])
+# Two places that are near each other are near on at least one of three curves shifted like this.
+_CURVE_SHIFTS_DEGREES = (0, 120, 240)
 
 
 def surpluses(trips: DataFrame, since: datetime) -> DataFrame:
@@ -37,7 +39,8 @@ def plan_moves(cells: DataFrame, max_cells_per_task: int = 3000, block_side: int
 
     A system with at most `max_cells_per_task` unbalanced cells, which is an area of some 60 km
     across, gets the plan with the fewest bike-kilometres. A larger one is planned between square
-    blocks of cells first and then within each block, which is near the best but not proven so.
+    blocks of cells first and then within each block, and that plan is improved piece by piece. The
+    outcome is near the best, but not proven so.
     """
     return _plan(cells, 1, max_cells_per_task, block_side).select(
         "system_id", *ROUTE, "bike_count", km(*map(cell_centre, ROUTE)).alias("km")
@@ -51,8 +54,12 @@ def _unbalanced(changes: DataFrame) -> DataFrame:
 def _plan(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
     squares = squares.withColumn("width", F.lit(width).cast("bigint"))
     small, large = split_by_size(squares, "system_id", max_squares, spread_by=["y", "x"])
-    moves = _solve(small)
-    return moves if large is None else moves.union(_plan_by_blocks(large, width, max_squares, side))
+    if large is None:
+        return _solve(small)
+    moves = _plan_by_blocks(large, width, max_squares, side)
+    for shift in _CURVE_SHIFTS_DEGREES:
+        moves = _improved(checkpointed(moves), max_squares // 2, shift)
+    return _solve(small).union(moves)
 
 
 def _plan_by_blocks(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
@@ -83,6 +90,23 @@ def _plan_by_blocks(squares: DataFrame, width: int, max_squares: int, side: int)
     return inside.where("from_width = to_width").union(across)
 
 
+def _improved(moves: DataFrame, moves_per_task: int, shift: float) -> DataFrame:
+    """Plan each run of moves along a space-filling curve anew, which can only shorten them."""
+    y, x = (cell_centre((F.col(f"from_{a}") + F.col(f"to_{a}")) / 2) + shift for a in ("y", "x"))
+    on_curve = moves.withColumn("curve", hilbert_index(y, x))
+    bikes = F.col("bike_count")
+    both_ends = each_row((*_SQUARE, "surplus"), (*_SENDER, bikes), (*_RECEIVER, -bikes))
+    squares = (
+        with_position_in_group(on_curve, "system_id", ["curve", *ROUTE])
+        .withColumn("group", F.ceil(F.col("list_position") / moves_per_task))
+        .select("system_id", "group", both_ends)
+        .groupBy("system_id", "group", *_SQUARE)
+        .agg(*added_up("surplus"))
+    )
+    anew = _solve(squares, "group")
+    return anew.groupBy("system_id", *_SENDER, *_RECEIVER).agg(*added_up("bike_count"))
+
+
 def _solve(squares: DataFrame, *group: str) -> DataFrame:
     grouped = spread_over_cores(squares, "system_id", *group).groupBy("system_id", *group)
     return grouped.applyInPandas(_cheapest_moves, _MOVES)

@@ -90,24 +90,29 @@ def test_moving_depots_with_joins_equals_moving_them_in_a_task(spark, awkward):
     assert_same_rows(with_joins, rows_of(depots.depot_sites(trips, iterations=3)))
 
 
-@pytest.mark.parametrize("drift", [0, 3])
-def test_planning_by_blocks_balances_all_cells_at_little_extra_cost(spark, drift):
+@pytest.mark.parametrize(
+    ("extent", "hop", "drift"),
+    [(80, 4, 3), (250, 1, 0), (4000, 40, 0)],
+    ids=["drifting", "thin", "far-flung"],
+)
+def test_planning_by_blocks_balances_all_cells_at_little_extra_cost(spark, extent, hop, drift):
     random, surplus = Random(1), Counter()
-    for _ in range(1500):
-        y, x = random.randrange(-40, 40), random.randrange(-40, 40)
+    for _ in range(1200):
+        y, x = random.randrange(extent) - 32, random.randrange(extent) - 32
         surplus[y, x] -= 1
-        surplus[y + random.randint(-4, 4), x + random.randint(-4, 4) + drift] += 1
+        surplus[y + random.randint(-hop, hop), x + random.randint(-hop, hop) + drift] += 1
     cells = spark.createDataFrame(
         [("s", *cell, count) for cell, count in surplus.items() if count],
         "system_id string, y bigint, x bigint, surplus bigint",
     )
     best = rebalancing.plan_moves(cells).collect()
-    by_blocks = rebalancing.plan_moves(cells, max_cells_per_task=100).collect()
+    by_blocks = rebalancing.plan_moves(cells, max_cells_per_task=300).collect()
     left = surplus.copy()
     for move in by_blocks:
         full, short = (move.from_y, move.from_x), (move.to_y, move.to_x)
         assert surplus[full] > 0 > surplus[short]
         left.update({full: -move.bike_count, short: move.bike_count})
     assert not any(left.values())
+    assert len({move[:5] for move in by_blocks}) == len(by_blocks)
     cost, least = (sum(move.bike_count * move.km for move in plan) for plan in (by_blocks, best))
-    assert least <= cost <= 1.5 * least
+    assert least - 1e-6 <= cost <= 1.25 * least
