@@ -100,6 +100,12 @@ def in_space(lat: ColumnOrName, lon: ColumnOrName, prefix: str = "") -> dict[str
     }
 
 
+def on_map() -> list[Column]:
+    """The columns `lat` and `lon` of the direction in which the columns `x`, `y` and `z` point."""
+    north, east = F.atan2("z", F.hypot("x", "y")), F.atan2("y", "x")
+    return [F.degrees(north).alias("lat"), F.degrees(east).alias("lon")]
+
+
 def chord(arc_meters: ColumnOrName) -> Column:
     """The straight-line length that spans a great-circle distance."""
     diameter = 2 * EARTH_RADIUS_METERS

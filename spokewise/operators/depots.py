@@ -13,6 +13,7 @@ from spokewise.functions.geo import (
     has_fix,
     in_space,
     map_cell,
+    on_map,
 )
 from spokewise.functions.terms import added_up, is_closed
 from spokewise.operators.skew import join_lookup, split_by_size
@@ -55,12 +56,7 @@ def depot_sites(
         for _ in range(iterations):
             moving = _moved(large, checkpointed(moving), sites_per_system)
         sites = sites.unionByName(moving)
-    return sites.select(
-        *_SITE_KEY,
-        F.degrees(F.atan2("z", F.hypot("x", "y"))).alias("lat"),
-        F.degrees(F.atan2("y", "x")).alias("lon"),
-        "point_count",
-    )
+    return sites.select(*_SITE_KEY, *on_map(), "point_count")
 
 
 def _busiest_cells(points: DataFrame, count: int) -> DataFrame:

@@ -91,19 +91,24 @@ def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) ->
     as any mapping goes.
     """
 
-    def record(bike: Column) -> Column:
-        snapshot_time = _field(F.lit("last_updated"), F.col("last_updated_text"))
-        fields = F.array_append(_dotted_fields(bike, F.lit(""), depth), snapshot_time)
-        return F.transform(fields, lambda field: _field(_mapped_name(field.key), field.value))
+    def record(fields: Column) -> Column:
+        names = F.transform(F.array_append(fields.key, "last_updated"), _mapped_name)
+        texts = F.array_append(fields.value, F.col("last_updated_text"))
+        return F.struct(names.alias("names"), texts.alias("texts"))
 
     distinct = polls.select("config_name", "payload").distinct()
-    documents = read_payloads(join_lookup(distinct, configs, ["config_name"], ["payload"]))
-    documents = documents.withColumn("records", F.transform("bikes", record))
+    configured = join_lookup(distinct, configs, ["config_name"], spread_by=["payload"])
+    flat_bikes = F.transform("bikes", lambda bike: _dotted_fields(bike, F.lit(""), depth))
+    documents = (
+        read_payloads(configured)
+        .select("*", "name_mapping.source_field", "name_mapping.target_column")
+        .withColumn("records", F.transform(flat_bikes, record))
+    )
     time_columns = F.array_sort(F.array_distinct("timestamp_conversion"))
     faults = {
         "bad_configuration": ~time_columns.eqNullSafe(F.lit(_TIME_COLUMNS)),
-        "unknown_field": F.exists("records", lambda r: _has_other_names(r.key, STAGING.columns)),
-        "repeated_field": F.exists("records", lambda r: _has_repeats(r.key)),
+        "unknown_field": F.exists("records", lambda r: _has_other_names(r.names, STAGING.columns)),
+        "repeated_field": F.exists("records", lambda r: _has_repeats(r.names)),
     }
     with_verdicts = _with_verdicts(documents, _configured_text, faults)
     return _checked(polls, with_verdicts, _document_id("config_name"))
@@ -143,12 +148,12 @@ def _dotted_fields(fields: Column, prefix: Column, depth: int) -> Column:
 
 
 def _mapped_name(path: Column) -> Column:
-    place = F.array_position("name_mapping.source_field", path)
-    return F.coalesce(F.get("name_mapping.target_column", place.cast("int") - 1), path)
+    place = F.array_position("source_field", path)
+    return F.coalesce(F.get("target_column", place.cast("int") - 1), path)
 
 
 def _configured_text(record: Column, column: str) -> Column:
-    return F.get(record, F.array_position(record.key, column).cast("int") - 1).value
+    return F.get(record.texts, F.array_position(record.names, column).cast("int") - 1)
 
 
 def _has_other_names(names: Column, known: Collection[str]) -> Column:

@@ -1,11 +1,11 @@
-"""Whole fleets: availability over time, stations, and bikes that need a person to look at them."""
+"""Whole fleets: availability over time, and bikes that need a person to look at them."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, HOUR, hour_start, seconds, time_literal
+from spokewise.functions.clock import DAY, HOUR, seconds, time_literal
 from spokewise.functions.columns import each_label, is_true
 from spokewise.functions.terms import added_up, is_available, is_closed, is_low
 from spokewise.functions.windows import per_bike
@@ -62,42 +62,21 @@ def availability(rows: DataFrame) -> DataFrame:
     )
 
 
-def station_occupancy(rows: DataFrame) -> DataFrame:
-    """Each station's stock of rentable bikes per hour in which its system sent snapshots."""
-    station = ["system_id", "station_id"]
-    hour = hour_start("system_update_time").alias("hour_start")
-    hours = checkpointed(
-        rows.select(*SNAPSHOT_KEY)
-        .distinct()
-        .groupBy("system_id", hour)
-        .agg(F.count("*").alias("snapshot_count"))
-    )
-    at_station = rows.where("station_id IS NOT NULL")
-    stocks = (
-        at_station.where(is_available())
-        .groupBy(*station, "system_update_time")
-        .agg(F.count("*").alias("stock"))
-        .groupBy(*station, hour)
-        .agg(
-            F.sum("stock").alias("total_stock"),
-            F.max("stock").alias("max_stock"),
-            F.count("*").alias("stocked_snapshots"),
-        )
-    )
-    stations = at_station.select(*station).distinct()
-    return (
-        join_lookup(stations, hours, ["system_id"], spread_by=["station_id"])
-        .join(stocks, [*station, "hour_start"], "left")
-        .fillna(0)
-        .select(
-            *station,
-            "hour_start",
-            "snapshot_count",
-            (F.col("total_stock") / F.col("snapshot_count")).alias("mean_stock"),
-            "max_stock",
-            (F.col("snapshot_count") - F.col("stocked_snapshots")).alias("empty_snapshots"),
-        )
-    )
+def without_partial_snapshots(rows: DataFrame, neighbours: int = 3) -> DataFrame:
+    """The rows without those of snapshots in which a feed briefly lost most of its fleet.
+
+    Such a snapshot lists fewer than half as many bikes as one of the `neighbours` snapshots before
+    it, and also as one of those after it. A fleet that shrinks for good is left alone.
+    """
+    in_order = Window.partitionBy("system_id").orderBy("system_update_time")
+
+    def is_far_below(first: int, last: int) -> Column:
+        return 2 * F.col("count") < F.max("count").over(in_order.rowsBetween(first, last))
+
+    is_partial = is_far_below(-neighbours, -1) & is_far_below(1, neighbours)
+    sizes = rows.groupBy(*SNAPSHOT_KEY).count()
+    partial = checkpointed(sizes.withColumn("is_partial", is_partial).where("is_partial"))
+    return join_lookup(rows, partial, SNAPSHOT_KEY, spread_by=["bike_id"], how="left_anti")
 
 
 def id_rotation(rows: DataFrame, bikes: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Every value is read as text, because a feed may quote its numbers, and because one bad value must
 not hide the others. Spark hands over nested objects and lists as their JSON text, which could be
 mistaken for a string that starts with a bracket. Such strings get a mark before parsing, and
-`scalar` takes it off again.
+`scalar` takes it off again. Unquoted fractions keep their value but not their spelling, so an id
+sent as the number 1.50 reads as '1.5'.
 """
 
 from uuid import uuid4
@@ -18,7 +19,11 @@ _FIELDS = "map<string, string>"
 _HEAD = "last_updated: string, ttl: string"
 FEED_SCHEMA = f"struct<{_HEAD}, data: struct<bikes: array<{_FIELDS}>>>"
 _ANY_ENVELOPE = f"struct<{_HEAD}, data: string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 _MARK = "~"
 # An opening quote before a bracket or the mark itself, plain or escaped.
@@ -48,7 +53,7 @@ def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFra
       object. The column is null if there is no such list.
 
     A payload of the feed's schema is parsed once. Only the others are taken apart level by level.
-    With `keep_json_types` all string values are marked, which `json_type` relies on.
+    With `keep_json_types` all string values and no names are marked, which `json_type` relies on.
     """
     if keep_json_types:
         marked = F.regexp_replace("payload", _NEXT_STRING_FIELD, f"$1{_MARK}$2")
@@ -80,11 +85,14 @@ def _with_document(rows: DataFrame, name: str, text: Column, schema: str) -> Dat
     """Add the parsed text if it is one JSON object and nothing else; otherwise null.
 
     `from_json` ignores whatever follows the first value, so the text is parsed as the first item
-    of a list, and counts only if the item put behind it comes next.
+    of a list, and counts only if the item put behind it comes next. It also reads on after some
+    errors, which only the column for corrupt records gives away.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"ttl":"{_END_TOKEN}"}}]'))
-    items = rows.withColumn(name, F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON))
-    return items.withColumn(name, F.when(F.get(name, 1).ttl == _END_TOKEN, F.get(name, 0)))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"ttl":"{_END_TOKEN}"}}]}}'))
+    parsed = F.from_json(wrapped, f"items array<{schema}>, corrupt string", _STRICT_JSON)
+    document, following = (F.get(f"{name}.items", place) for place in (0, 1))
+    is_whole = F.isnull(f"{name}.corrupt") & (following.ttl == _END_TOKEN)
+    return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, document))
 
 
 def unmarked(text: Column) -> Column:

@@ -139,7 +139,9 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
         F.explode(own_periods).alias("period"),
     )
     has_begun, has_ended = (is_true(F.col(time) <= F.col("requested_at")) for time in span)
-    is_current = Pairing(["period"], has_begun & ~has_ended, span, _TOWN_METERS)
+    is_current = Pairing(
+        on=["period"], condition=has_begun & ~has_ended, layers=span, min_cell_meters=_TOWN_METERS
+    )
     matches = sites_in_reach(probes, sites, is_current, nearest=1, count_rest=True)
     totals = (F.sum("weight").alias("match_count"), F.min("distance").alias("nearest_meters"))
     return _per_request(searches, matches, *totals)
@@ -166,7 +168,7 @@ def pickups_after(
     )
     delay = F.col("picked_at") - F.col("requested_at")
     is_soon = (delay > F.lit(timedelta(0))) & (delay <= F.lit(within))
-    soon_after = Pairing(["period"], is_soon, ["picked_at"])
+    soon_after = Pairing(on=["period"], condition=is_soon, layers=["picked_at"])
     matches = sites_in_reach(probes, sites, soon_after, nearest=0, count_rest=True)
     totals = (F.sum("weight").alias("pickup_count"), F.min("picked_at").alias("first_pickup_at"))
     return _per_request(searches, matches, *totals)

@@ -1,5 +1,6 @@
 """Joins, running totals and rankings that keep working when one key holds most of the rows."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,7 +30,8 @@ def join_lookup(
     and the rows stay where they are. Otherwise each hot key is salted by the `spread_by` columns,
     into as many pieces as its size calls for.
     """
-    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    size = _measured_bytes(lookup)
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), [*keys], how)
     salt_counts = checkpointed(
         rows.groupBy(*keys)
@@ -46,7 +48,13 @@ def join_lookup(
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # A hash join spares the rows a sort, but each task's share of the lookup must fit in memory.
+    strategy = "shuffle_hash" if size <= MAX_BROADCAST_BYTES * _shuffle_tasks(rows) else "merge"
+    return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -61,9 +69,8 @@ def _measured_bytes(rows: DataFrame) -> int:
 
 def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out rows that are small but mean much work, which Spark would leave to a few tasks."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(_shuffle_tasks(rows), cores), *by)
 
 
 def split_by_size(
@@ -146,8 +153,8 @@ def with_list_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFr
     for task, first_id, size in sorted(_pieces(ordered).collect()):
         shifts[task] = position - first_id
         position += size
-    by_task = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
-    positions = F.col("_id") + by_task[F.col("_task")]
+    by_task = json.dumps([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+    positions = F.col("_id") + F.from_json(F.lit(by_task), "array<bigint>")[F.col("_task")]
     return ordered.select(*rows.columns, positions.alias("list_position"))
 
 

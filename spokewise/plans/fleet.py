@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.model import BIKES, STAGING, TRIPS
-from spokewise.operators import fleet, sketches
+from spokewise.operators import fleet, sketches, stations
 from spokewise.plans.common import STATE_TIME, open_store
 from spokewise.sources.tables import read_table, table_for
 
@@ -24,7 +24,17 @@ def availability_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rentable bikes each station held in each hour, and how often it was empty."""
-    return fleet.station_occupancy(read_table(spark, data_dir, STAGING))
+    return stations.occupancy(read_table(spark, data_dir, STAGING))
+
+
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each station lies and how many bikes it has held, which no feed table states."""
+    return stations.directory(read_table(spark, data_dir, STAGING))
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bikes move between stations and the street, which the trips table does not keep."""
+    return stations.flows(read_table(spark, data_dir, STAGING))
 
 
 def id_rotation_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.model import BIKES, LOAD_ROWS, STAGING, TRIPS
 from spokewise.operators import loads
+from spokewise.operators.fleet import without_partial_snapshots
 from spokewise.plans.common import STATE_TIME, open_store
 from spokewise.sources.tables import read_table
 from spokewise.workflows import state
@@ -56,6 +57,16 @@ def backfill_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
     return state.read_trips(change)
 
 
+def backfill_trips_without_dropouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the trips without the false ones from snapshots that miss most of their fleet."""
+    history = without_partial_snapshots(read_table(spark, data_dir, STAGING))
+    with open_store(spark, data_dir, output_dir).change() as change:
+        state.rebuild_trips(change, history)
+    return state.read_trips(change)
+
+
 def backfill_bikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the bikes table from the snapshots alone, in place of any earlier version."""
     with open_store(spark, data_dir, output_dir).change() as change:

@@ -15,6 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever the measured partitions of one side are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Feed documents reach some hundred KB, and a batch of them is held in one buffer.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Each micro-batch repeats the plans of the one before, so their generated code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A watcher runs for months, so Spark must drop the checkpoints it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

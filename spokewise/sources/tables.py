@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
+def with_enough_splits(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits; larger scans are left unshuffled.
 
     Feed documents compress fifty-fold, so even a small file can hold a lot of parsing work.

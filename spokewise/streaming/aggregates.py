@@ -1,7 +1,7 @@
 """Streaming aggregates that take rows in any order and drop none as late.
 
 Spark's state store holds the running figures. Each batch appends only the groups that it changed,
-and `latest_figures` reads the newest row of each.
+and `latest_figures` reads the newest row of each. Outdated rows are dropped at each compaction.
 """
 
 from dataclasses import replace
@@ -97,6 +97,9 @@ def _updates_of(table: Table) -> Table:
 
 def _keep_current(figures: DataFrame, target: StreamTarget, table: Table) -> StreamingQuery:
     def apply(change: Change, changed: DataFrame) -> None:
-        change.append(_updates_of(table), changed.withColumn("revision", F.lit(change.number)))
+        updates, revision = _updates_of(table), F.lit(change.number)
+        change.append(updates, changed.withColumn("revision", revision))
+        if target.is_compaction_due(change):
+            change.replace(updates, latest_figures(change, table).withColumn("revision", revision))
 
     return target.start(figures, apply, mode="update")

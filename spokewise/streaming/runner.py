@@ -24,6 +24,10 @@ class StreamTarget:
     interval: str | None = None
     commits_per_compaction: int = 50
 
+    def is_compaction_due(self, change: Change) -> bool:
+        """Whether this commit also tidies up the small files that earlier batches left."""
+        return change.number % self.commits_per_compaction == 0
+
     def start(self, rows: DataFrame, apply: BatchStep, mode: str = "append") -> StreamingQuery:
         """Call `apply` with one store change per micro-batch, exactly once.
 
@@ -40,7 +44,7 @@ class StreamTarget:
             with self.store.change() as change:
                 apply(change, batch)
                 change.stream_batches[stream_id] = batch_id
-                if change.number % self.commits_per_compaction == 0:
+                if self.is_compaction_due(change):
                     change.compact()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

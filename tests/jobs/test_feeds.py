@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from statistics import mean
 
 import pytest
 
@@ -107,6 +108,28 @@ def test_every_poll_gets_its_decision(spark, data, polls):
     assert_same_rows(feeds.feed_poll_gate(spark, data.path), expected)
 
 
+def test_freshness_sums_up_each_feed(spark, data, polls):
+    expected = []
+    for (feed_id,), own in by_hand.grouped(polls, "feed_id").items():
+        counts = dict.fromkeys(("accepted", "repeat", "older", "invalid"), 0)
+        delays, last_accepted = [], None
+        for poll, decision, _, rows in by_hand.gated(own):
+            counts[decision] += 1
+            if decision == "accepted":
+                last_accepted = rows[0]["system_update_time"]
+                delays.append((poll["fetched_at"] - last_accepted).total_seconds())
+        expected.append(
+            {
+                "feed_id": feed_id,
+                **{f"{decision}_polls": count for decision, count in counts.items()},
+                "mean_delay_seconds": mean(delays) if delays else None,
+                "max_delay_seconds": max(delays, default=None),
+                "last_accepted": last_accepted,
+            }
+        )
+    assert_same_rows(feeds.feed_freshness(spark, data.path), expected)
+
+
 def test_fields_are_counted_by_path_and_type(spark, data, polls):
     kinds = {str: "string", by_hand.Number: "number", bool: "boolean", list: "array"}
     sightings = defaultdict(list)

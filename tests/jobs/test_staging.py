@@ -38,6 +38,18 @@ def test_backfilled_trips(spark, data, snapshots):
     assert_same_rows(staging.backfill_trips(spark, data.path), by_hand.merged(snapshots, [], [])[1])
 
 
+def test_backfilled_trips_without_dropouts(spark, data):
+    complete = []
+    for rows in by_hand.grouped(data.rows(STAGING), "system_id").values():
+        own = by_hand.staged_snapshots(rows)
+        for place, snapshot in enumerate(own):
+            sides = own[:place][-3:], own[place + 1 :][:3]
+            if not all(any(len(other) > 2 * len(snapshot) for other in side) for side in sides):
+                complete.append(snapshot)
+    _, trips = by_hand.merged(complete, [], [])
+    assert_same_rows(staging.backfill_trips_without_dropouts(spark, data.path), trips)
+
+
 def test_streamed_list_of_free_bikes(spark, data, state):
     expected = by_hand.bikes_near(state[0], since=MIDNIGHT)
     assert_same_rows(streams.stream_free_bikes_near(spark, data.path), expected)

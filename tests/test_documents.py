@@ -1,10 +1,12 @@
 """Verdicts on single documents. The damaged payloads are made up for these tests."""
 
 import json
+from random import Random
 
 from spokewise.model import FEED_POLLS, WATCHER_CONFIGS
 from spokewise.operators.documents import check_configured_polls, check_polls, flatten_documents
 from spokewise.operators.feed_health import field_inventory
+from tests.support import by_hand
 from tests.support.awkward import config
 from tests.support.compare import assert_same_rows
 from tests.support.tables import document, frame, listing, poll
@@ -40,6 +42,7 @@ def test_each_fault_gets_its_verdict(spark):
             *(GOOD[:-1], GOOD[:70], f"{GOOD}}}", f"{GOOD}]", f"{GOOD},{GOOD}", f"[{GOOD}]"),
             with_first("48.75", "NaN"),
             with_first("48.75", "048.75"),
+            with_first('"bikes"', '\0"bikes"'),
         ],
         "bad_envelope": [
             '{"error": "try later"}',
@@ -69,6 +72,15 @@ def test_each_fault_gets_its_verdict(spark):
     assert dict(zip(expected, verdicts(check_polls(polls_of(spark, expected))))) == expected
 
 
+def test_randomly_damaged_payloads_get_the_verdict_of_a_strict_parser(spark):
+    random, payloads = Random(1), []
+    for _ in range(3000):
+        place, scrap = random.randrange(len(GOOD)), random.choice(["", "null", *'"{}[],:\\~ 0\t\0'])
+        payloads.append(GOOD[:place] + scrap + GOOD[place + random.choice((0, 1, 9, len(GOOD))) :])
+    found = verdicts(check_polls(polls_of(spark, payloads)))
+    assert dict(zip(payloads, found)) == {text: by_hand.verdict(text) for text in payloads}
+
+
 def test_text_stays_exactly_as_it_was_sent(spark):
     texts = ["", " ", "~", "~~{", "[", '"{', '\\"[', "\\", 'a,"b"\n', "é́\U0001f6b2", ":", '":"']
     rows = [listing(0, text, station_id=text, rental_uri_ios=text * 2500) for text in texts]
@@ -103,10 +115,10 @@ def test_a_configuration_decides_what_can_be_loaded(spark):
 
 
 def test_the_inventory_tells_quoted_values_from_real_ones_at_any_depth(spark):
-    item = {"n": 1, "q": "1", "t": "true", ":": ":", "l": [":", {"x": 1}], "e": {}}
+    item = {"~n": 1, "q": "1", "t": "true", ":": ":", "l": [":", {"x": 1}], "e": {}}
     nested = {"a": {"b": {"c": {"yes": True, "none": None, "text": '{"x": 1}'}}}}
     inventory = field_inventory(polls_of(spark, [json.dumps({"data": {"bikes": [item | nested]}})]))
     assert {row.field_path: row.json_type for row in inventory.collect()} == {
         **dict.fromkeys(("q", "t", ":", "a.b.c.text"), "string"),
-        **{"n": "number", "l": "array", "a.b.c.yes": "boolean", "a.b.c.none": "null"},
+        **{"~n": "number", "l": "array", "a.b.c.yes": "boolean", "a.b.c.none": "null"},
     }

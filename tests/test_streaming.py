@@ -10,10 +10,10 @@ from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING
 from spokewise.plans import streams
 from spokewise.sources.files import Files
 from spokewise.sources.tables import stream_table
-from spokewise.streaming import snapshots
+from spokewise.streaming import aggregates, snapshots
 from spokewise.streaming.runner import StreamTarget
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, listing, write_parquet
+from tests.support.tables import at, listing, trip, write_parquet
 
 # Each job, the table that it follows, and the column by which that must arrive in order.
 STREAMS = [
@@ -102,3 +102,14 @@ def test_a_running_stream_publishes_after_each_batch_and_skips_late_rows(spark,
             assert sorted(row.bike_id for row in nearby) == list(expected)
     finally:
         query.stop()
+
+
+def test_compaction_drops_outdated_figures(spark, tmp_path, store):
+    data_dir = tmp_path / "input"
+    target = StreamTarget(store, str(tmp_path / "restart"), commits_per_compaction=2)
+    for number, bike_id in enumerate("AB"):
+        deliver(data_dir, TRIPS, number, [trip(bike_id, -30, -20)])
+        trips = stream_table(spark, str(data_dir), TRIPS)
+        aggregates.track_usage_windows(trips, target).awaitTermination()
+    stored = store.current().read(aggregates.USAGE_WINDOWS).collect()
+    assert [row.total_trip_count for row in stored] == [2] * 4
