@@ -18,6 +18,9 @@ from spokewise.model import Table
 from spokewise.sources.files import Files
 from spokewise.sources.tables import empty_table
 
+# The part that holds the files which a table took over from outside the store.
+ADOPTED = "adopted"
+
 _WHOLE = "whole"
 _SMALL_FOLDER_BYTES = 64 * 2**20
 
@@ -30,6 +33,19 @@ class Version:
         self.number = number
         self.tables: dict[str, dict[str, list[str]]] = listing.get("tables", {})
         self.stream_batches: dict[str, int] = listing.get("stream_batches", {})
+        self._adopted_paths: list[str] = listing.get("adopted_paths", [])
+
+    def listing(self) -> dict:
+        """What the commit of this version records."""
+        return {
+            "tables": self.tables,
+            "stream_batches": self.stream_batches,
+            "adopted_paths": self._adopted_paths,
+        }
+
+    def has_adopted(self, path: str) -> bool:
+        """Whether these files were ever taken over, even if their rows have been cleared since."""
+        return Files(self.spark, path).absolute(path) in self._adopted_paths
 
     def folders(self, table: Table, *parts: str) -> list[str]:
         """The folders of a table, or of the named parts of it."""
@@ -62,9 +78,11 @@ class Change(Version):
         self._files = Files(spark, root)
         self.written: set[str] = set()
 
-    def adopt(self, table: Table, path: str, part: str = _WHOLE) -> None:
+    def adopt(self, table: Table, path: str) -> None:
         """Make existing files a writable table without copying them; they are never altered."""
-        self._part(table, part).append(Files(self.spark, path).absolute(path))
+        path = Files(self.spark, path).absolute(path)
+        self._part(table, ADOPTED).append(path)
+        self._adopted_paths.append(path)
 
     def append(self, table: Table, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
         """Add rows to a table."""
@@ -147,8 +165,7 @@ class Store:
         number = self._last_number()
         change = Change(self.spark, number + 1, self._listing(number), self.root)
         yield change
-        listing = {"tables": change.tables, "stream_batches": change.stream_batches}
-        self._files.publish_text(self._listing_path(change.number), json.dumps(listing))
+        self._files.publish_text(self._listing_path(change.number), json.dumps(change.listing()))
         self._remove_own_unused_folders(change)
 
     def _listing_path(self, number: int) -> str:

@@ -30,22 +30,35 @@ from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import BY_PUBLICATION
 from spokewise.session import run_concurrently
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.store import Change, Store, Version
+from spokewise.sources.store import ADOPTED, Change, Store, Version
 from spokewise.sources.tables import empty_table, table_for, table_path
 
 SYSTEM_MARKS = Table("system_marks", {column: STAGING.types[column] for column in SNAPSHOT_KEY})
 LATE_ROWS = Table("late_rows", STAGING.types)
 
-_LATEST, _SETTLED, _BACKDATED, _UNSORTED = "latest", "settled", "backdated", "unsorted"
+_LATEST, _SETTLED, _BACKDATED = "latest", "settled", "backdated"
 
 
 def start_from(store: Store, data_dir: str, *tables: Table) -> None:
-    """Give a new store writable copies of tables in a data folder; a used one stays as it is."""
-    if tables and store.current().number == 0:
+    """Give a store writable copies of tables in a data folder.
+
+    Bikes and trips are taken only while the store has none of its own. Staged rows are taken once
+    from each data folder, so every day's run can bring a new one.
+    """
+    version = store.current()
+
+    def is_taken(table: Table) -> bool:
+        if table is STAGING:
+            return version.has_adopted(table_path(data_dir, table))
+        return table.name in version.tables
+
+    wanted = [table for table in tables if not is_taken(table)]
+    if TRIPS in wanted and is_taken(BIKES):
+        raise ValueError(f"{store.root} has kept bikes without trips, so the two would not match")
+    if wanted:
         with store.change() as change:
-            for table in tables:
-                part = (_UNSORTED,) if table is TRIPS else ()
-                change.adopt(table, table_path(data_dir, table), *part)
+            for table in wanted:
+                change.adopt(table, table_path(data_dir, table))
 
 
 def read_trips(version: Version) -> DataFrame:
@@ -53,7 +66,7 @@ def read_trips(version: Version) -> DataFrame:
     settled = version.read(TRIPS, _SETTLED)
     if version.folders(TRIPS, _BACKDATED):
         settled = settled.join(version.read(TRIPS, _BACKDATED), [*TRIPS.key], "left_anti")
-    return version.read(TRIPS, _UNSORTED, _LATEST, _BACKDATED).unionByName(settled)
+    return version.read(TRIPS, ADOPTED, _LATEST, _BACKDATED).unionByName(settled)
 
 
 def apply_snapshots(
@@ -155,10 +168,10 @@ def _write_trips(change: Change, points: DataFrame) -> None:
 
 
 def _sort_into_parts(change: Change) -> None:
-    if not change.folders(TRIPS, _UNSORTED):
+    if not change.folders(TRIPS, ADOPTED):
         return
-    trips = change.read(TRIPS, _UNSORTED)
-    change.clear(TRIPS, _UNSORTED)
+    trips = change.read(TRIPS, ADOPTED)
+    change.clear(TRIPS, ADOPTED)
     starts = checkpointed(trips.groupBy(*BIKE_KEY).agg(F.max("start_time").alias("latest_start")))
     trips = join_lookup(trips, starts, BIKE_KEY, spread_by=["start_time"])
     part = F.when(F.col("start_time") == F.col("latest_start"), _LATEST).otherwise(_SETTLED)

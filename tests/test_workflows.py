@@ -136,20 +136,33 @@ def test_loads_are_rejected_whole_with_a_reason_and_only_once(spark, store):
     assert_same_rows(quarantined, expected)
 
 
-def test_merging_in_several_runs_gives_the_same_tables(spark, awkward, store):
+def test_merging_in_several_runs_gives_the_same_tables(spark, awkward, tmp_path, store):
     rows = awkward.rows(STAGING)
-    state.start_from(store, awkward.path, BIKES, TRIPS)
-    for quarter in (0, 1, 2, 3, 3):
+    stored = {"bikes": awkward.rows(BIKES), "trips": awkward.rows(TRIPS)}
+    for run, quarter in enumerate((0, 1, 2, 3, 3)):
         part = [row for row in rows if row["system_update_time"].hour // 6 == quarter]
-        with store.change() as change:
-            change.append(STAGING, frame(spark, STAGING, part))
-        state.merge_staging(store)
+        data = DataFolder.create(tmp_path / f"run-{run}", current_free_bikes=part, **stored)
+        staging_jobs.merge_snapshots_trips(spark, data.path, store.root)
     snapshots = by_hand.staged_snapshots(rows)
     assert_state(store, *by_hand.merged(snapshots, awkward.rows(BIKES), awkward.rows(TRIPS)))
     assert_same_rows(store.current().read(state.LATE_ROWS), part)
     assert store.current().read(STAGING).isEmpty()
 
 
+def test_trips_cannot_join_a_store_whose_bikes_have_moved_on_without_them(spark, awkward, store):
+    staging_jobs.merge_snapshots_bikes(spark, awkward.path, store.root)
+    with pytest.raises(ValueError, match="without trips"):
+        staging_jobs.merge_snapshots_trips(spark, awkward.path, store.root)
+
+
+def test_a_backfill_replaces_the_earlier_trips(spark, tmp_path, store):
+    history = [listing(0, "A"), listing(0, "B"), listing(10, "B")]
+    data = DataFolder.create(tmp_path / "in", current_free_bikes=history, trips=[trip("C", -9, -5)])
+    assert staging_jobs.merge_snapshots_trips(spark, data.path, store.root).count() == 2
+    rebuilt = staging_jobs.backfill_trips(spark, data.path, store.root)
+    assert_same_rows(rebuilt, [trip("A", 0, None)])
+
+
 def test_recovery_survives_a_further_stop_between_loading_and_merging(spark, awkward, store):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_commit(patch, 3)
