@@ -52,9 +52,10 @@ def depot_sites(
     starts = _busiest_cells(small, sites_per_system).toDF(*_SITE_KEY, *AXES).groupBy("system_id")
     sites = small.groupBy("system_id").cogroup(starts).applyInPandas(iterate, _SITES)
     if large is not None:
+        large = checkpointed(large)
         moving = _busiest_cells(large, sites_per_system)
         for _ in range(iterations):
-            moving = _moved(large, checkpointed(moving), sites_per_system)
+            moving = _moved(large, checkpointed(moving))
         sites = sites.unionByName(moving)
     return sites.select(*_SITE_KEY, *on_map(), "point_count")
 
@@ -86,26 +87,21 @@ def _iterate_in_task(points: pd.DataFrame, sites: pd.DataFrame, iterations: int)
     return sites.assign(**dict(zip(AXES, centres.T)), point_count=given.sum(axis=1))
 
 
-def _moved(points: DataFrame, sites: DataFrame, count: int) -> DataFrame:
+def _moved(points: DataFrame, sites: DataFrame) -> DataFrame:
     """One iteration. Points are added up per site before anything is shuffled."""
 
     def length(parts: list[Column]) -> Column:
-        return F.sqrt(total_of(part * part for part in parts))
-
-    numbers = range(1, count + 1)
-    coordinates = [
-        F.max(F.when(F.col("site_number") == number, F.col(axis))).alias(f"{axis}_{number}")
-        for number in numbers
-        for axis in AXES
-    ]
-    side_by_side = sites.groupBy("system_id").agg(*coordinates)
-    gaps = F.array(*(length([F.col(a) - F.col(f"{a}_{n}") for a in AXES]) for n in numbers))
-    least_gap = F.array_min("gaps") + _TIE_METERS
-    nearest = F.coalesce(*(F.when(F.element_at("gaps", n) <= least_gap, n) for n in numbers))
+        return F.sqrt(total_of(F.pow(part, 2) for part in parts))
+
+    in_order = F.sort_array(F.collect_list(F.struct("site_number", *AXES)))
+    sites_of_system = sites.groupBy("system_id").agg(in_order.alias("sites"))
+    gaps = F.transform("sites", lambda site: length([F.col(axis) - site[axis] for axis in AXES]))
+    is_nearest = F.transform("gaps", lambda gap: gap <= F.array_min("gaps") + _TIE_METERS)
     pulls = (
-        join_lookup(points, side_by_side, ["system_id"], spread_by=AXES)
+        join_lookup(points, sites_of_system, ["system_id"], spread_by=AXES)
         .withColumn("gaps", gaps)
-        .groupBy("system_id", nearest.alias("site_number"))
+        .withColumn("site_number", F.array_position(is_nearest, True).cast("int"))
+        .groupBy(*_SITE_KEY)
         .agg(
             *(F.sum(F.col(axis) * F.col("point_count")).alias(f"pull_{axis}") for axis in AXES),
             *added_up("point_count"),
