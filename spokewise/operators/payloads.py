@@ -1,10 +1,11 @@
 """Read polled JSON text into an envelope and one map of field texts per bike.
 
 Every value is read as text, because a feed may quote its numbers, and because one bad value must
-not hide the others. Spark hands over nested objects and lists as their JSON text, which could be
-mistaken for a string that starts with a bracket. Such strings get a mark before parsing, and
-`scalar` takes it off again. Unquoted fractions keep their value but not their spelling, so an id
-sent as the number 1.50 reads as '1.5'.
+not hide the others. Two things are prepared for that before parsing:
+
+* Spark hands over nested objects and lists as their JSON text, which could be mistaken for a string
+  that starts with a bracket. Such strings get a mark, and `scalar` takes it off again.
+* Spark respells numbers, which would turn the id 1.50 into '1.5'. Such numbers get quotes.
 """
 
 from uuid import uuid4
@@ -31,13 +32,22 @@ _AMBIGUOUS_STRING_START = r'"(?=[\[{~]|\\u00(?i:5b|7b|7e))(?<!\\")'
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # All text up to the opening quote of the next field that holds a string, and the rest of that.
 _NEXT_STRING_FIELD = rf'\G((?:[^":]++|"{_REST_OF_STRING}|:(?!\s*+"))*+:\s*+")({_REST_OF_STRING})'
+# A field that may hold minus zero, or a number that ends in a needless zero, has an exponent, or is
+# very small, large or long.
+_RESPELLED_NUMBER = (
+    r":\s*+(?=[-\d])(?:-0[^.]|-?(?:\d++\.\d+0\b|[\d.]++[eE]|0\.000|\d{8,}+\.|[\d.]{16}))"
+)
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# All text up to the next number outside of strings, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
 # What no document can contain.
 _END_TOKEN = uuid4().hex
 
 
 def read_envelopes(polls: DataFrame) -> DataFrame:
     """Add the typed `last_updated` and `ttl` of each payload, without building its bikes."""
-    return _with_document(polls, "envelope", F.col("payload"), f"struct<{_HEAD}>").select(
+    text = _with_numbers_quoted(F.col("payload"))
+    return _with_document(polls, "envelope", text, f"struct<{_HEAD}>").select(
         *polls.columns,
         to_posix_time("envelope.last_updated").alias("last_updated"),
         to_int("envelope.ttl").alias("ttl"),
@@ -55,16 +65,14 @@ def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFra
     A payload of the feed's schema is parsed once. Only the others are taken apart level by level.
     With `keep_json_types` all string values and no names are marked, which `json_type` relies on.
     """
+    text, is_regular = F.col("text"), F.isnotnull("regular.data.bikes")
     if keep_json_types:
-        marked = F.regexp_replace("payload", _NEXT_STRING_FIELD, f"$1{_MARK}$2")
+        all_marked = F.regexp_replace("payload", _NEXT_STRING_FIELD, f"$1{_MARK}$2")
+        prepared = polls.withColumn("text", all_marked)
     else:
-        # Hardly any payload has such a string, and plain searches are much faster than a pattern.
-        payload = F.col("payload")
-        may_have_one = any_of(payload.contains(f'"{start}') for start in ("[", "{", _MARK, "\\"))
-        with_marks = F.regexp_replace(payload, _AMBIGUOUS_STRING_START, f'"{_MARK}')
-        marked = F.when(may_have_one, with_marks).otherwise(payload)
-    text, is_regular = F.col("text"), F.isnotnull("regular.data.bikes")
-    parsed = _with_document(polls.withColumn("text", marked), "regular", text, FEED_SCHEMA)
+        prepared = polls.withColumn("text", _with_numbers_quoted(F.col("payload")))
+        prepared = prepared.withColumn("text", _with_ambiguous_strings_marked(text))
+    parsed = _with_document(prepared, "regular", text, FEED_SCHEMA)
     parsed = _with_document(parsed, "odd", F.when(~is_regular, text), _ANY_ENVELOPE)
 
     def head(field: str) -> Column:
@@ -81,6 +89,18 @@ def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFra
     )
 
 
+def _with_numbers_quoted(text: Column) -> Column:
+    # Hardly any payload needs this or the marks, and finding that out is much cheaper.
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+
+
+def _with_ambiguous_strings_marked(text: Column) -> Column:
+    may_have_one = any_of(text.contains(f'"{start}') for start in ("[", "{", _MARK, "\\"))
+    marked = F.regexp_replace(text, _AMBIGUOUS_STRING_START, f'"{_MARK}')
+    return F.when(may_have_one, marked).otherwise(text)
+
+
 def _with_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the parsed text if it is one JSON object and nothing else; otherwise null.
 

@@ -90,6 +90,15 @@ def test_text_stays_exactly_as_it_was_sent(spark):
     assert_same_rows(flat.drop("poll_id", "bike_index"), rows * 2)
 
 
+def test_a_number_counts_by_its_text(spark):
+    random = Random(1)
+    numbers = ["1.50", "-0", "-0.0", "1e3", "1E400", "0.0001", "12345678.5", "0.123456789012345678"]
+    numbers += [f"{random.uniform(-1, 1) * 10 ** (n % 9):.{n % 16}f}" for n in range(2000)]
+    payloads = [with_first('"bike_id": "A"', f'"bike_id" :{number} ') for number in numbers]
+    firsts = flatten_documents(polls_of(spark, payloads)).where("bike_index = 0").orderBy("poll_id")
+    assert [row.bike_id for row in firsts.collect()] == numbers
+
+
 def test_a_configuration_decides_what_can_be_loaded(spark):
     deep = with_first('"lat": 48.75', '"a": {"b": {"c": 48.75, "d": {"e": {}}}}')
     cases = [
