@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.columns import first_label, total_of
+from spokewise.functions.columns import any_of, first_label, total_of
 from spokewise.functions.geo import AXES, EARTH_RADIUS_METERS, chord, in_space, meters
 from spokewise.operators.skew import join_lookup, spread_over_cores
 from spokewise.sources.scratch import checkpointed
@@ -35,17 +35,25 @@ class Pairing:
 
     Attributes:
         on: columns that must be equal in both.
-        condition: a test on columns of both. It is also applied to whole cells, with the greatest
-            value of each site column, so it must never turn false as such a value rises.
-        layers: site columns that are exempt from that rule, because cells never mix their values.
+        condition: a test on a probe's columns and a site's `layers` and `rising` columns. It is
+            also applied to whole cells, to rule them out early.
+        layers: site columns whose values a cell never mixes.
+        rising: site columns of which a cell shows the greatest value, so the condition must never
+            turn false as they rise.
         min_cell_meters: how wide cells are at first; wide ones suit thinly spread layers.
     """
 
     on: Sequence[str] = ()
     condition: Column | bool = True
     layers: Sequence[str] = ()
+    rising: Sequence[str] = ()
     min_cell_meters: float = 0
 
+    @property
+    def tested(self) -> list[str]:
+        """The site columns that the condition uses."""
+        return [*self.layers, *self.rising]
+
 
 _BY_DISTANCE_ALONE = Pairing()
 
@@ -62,12 +70,12 @@ def sites_in_reach(
 
     Args:
         probes: distinct rows without nulls that have `lat`, `lon`, `radius` and any other columns.
-        sites: rows with `site_lat`, `site_lon`, a `weight` and the columns that `pairing` uses.
+        sites: rows with `site_lat`, `site_lon`, a `weight` and any other columns.
             Rows that differ only in weight may come back as one.
         pairing: further demands on a pair.
         nearest: how many of a probe's nearest sites must be listed; None lists all of them.
             Ties and some farther sites may be listed too.
-        count_rest: also give rows without a position that carry the weight of unlisted sites.
+        count_rest: also give rows without a distance that carry the weight of unlisted sites.
 
     Returns:
         The columns of probe and site, and the `distance` in metres.
@@ -151,24 +159,28 @@ class _Descent:
         def meet(visits: DataFrame) -> DataFrame:
             return self._with_gaps(visits.join(level.cells, "parent"))
 
-        needs_sites = _at_most("least_gap", "bound") if self.nearest != 0 else F.lit(False)
+        needs_sites = self._may_be_listed()
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
         action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
-        kept = [*self._visit, "cell", "weight", *self.site_details, *_BOX]
+        kept = [*self._visit, "cell", "weight", *self.pairing.tested, *_BOX]
         meetings = meet(self._tightened(level.visits, meet))
         return checkpointed(meetings.select(*kept, action.alias("action")))
 
     def split(self, crowded: DataFrame, members: DataFrame) -> _Level:
-        """Cut the boxes of crowded cells into parts, which skips any empty space around them."""
+        """Cut the boxes of crowded cells into parts, which skips any empty space around them.
+
+        A heap on a single point is divided by its `rising` columns instead.
+        """
         boxes = checkpointed(crowded.select("cell", *_BOX).distinct())
         offsets = (F.col(f"site_{axis}") - F.col(f"low_{axis}") for axis in AXES)
         part = (F.floor(F.try_divide(offset, "extent") * _PARTS_PER_AXIS) for offset in offsets)
+        on_point = (F.when(F.col("extent") == 0, F.col(column)) for column in self.pairing.rising)
         members = checkpointed(
             join_lookup(members, boxes, ["cell"], spread_by=_POSITION)
             .groupBy(
                 F.col("cell").alias("parent"),
-                F.xxhash64("cell", *part).alias("cell"),
+                F.xxhash64("cell", *part, *on_point).alias("cell"),
                 *_POSITION,
                 *(f"site_{axis}" for axis in AXES),
                 *self.site_details,
@@ -194,24 +206,29 @@ class _Descent:
         distance = meters("lat", "lon", *_POSITION)
         # The costly formula has to decide only for pairs on the very edge of the circle.
         is_within = ~_at_most("reach", "least_gap") | (distance < F.col("radius"))
-        shared = [*self.probe_columns, *self.site_details, "weight"]
-        measured = pairs.where(is_within).select(*shared, *_POSITION, distance.alias("distance"))
+        shared = [*self.probe_columns, "weight"]
+        listed_distance = F.when(self._may_be_listed(), distance).alias("distance")
+        measured = pairs.where(is_within).select(
+            *shared, *self.site_details, *_POSITION, listed_distance
+        )
         if not self.count_rest:
             return measured
-        counted = decided.where("action = 'count'").select(*shared)
+        counted = decided.where("action = 'count'").select(*shared, *self.pairing.tested)
         return measured.unionByName(counted, allowMissingColumns=True)
 
     def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
         """Each cell's number of sites, their weight and the box around them."""
         extent = F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))
-        # Once equal sites are merged, splitting a box without any extent would gain nothing.
-        can_shrink = (extent > 0) | F.lit(not is_merged)
+        # The first split also merges equal sites. Later ones need something to divide by.
+        varies = (F.min(column) < F.max(column) for column in self.pairing.rising)
+        can_shrink = (extent > 0) | F.col("is_divisible")
         return (
             members.groupBy("cell", *kept)
             .agg(
                 F.count("*").alias("site_count"),
                 F.sum("weight").alias("weight"),
-                *(F.max(column).alias(column) for column in self.site_details),
+                *(F.max(column).alias(column) for column in self.pairing.tested),
+                any_of([F.lit(not is_merged), *varies]).alias("is_divisible"),
                 *(F.min(f"site_{axis}").alias(f"low_{axis}") for axis in AXES),
                 *(F.max(f"site_{axis}").alias(f"high_{axis}") for axis in AXES),
             )
@@ -219,6 +236,9 @@ class _Descent:
             .withColumn("is_crowded", (F.col("site_count") > MAX_SITES_PER_CELL) & can_shrink)
         )
 
+    def _may_be_listed(self) -> Column:
+        return _at_most("least_gap", "bound") if self.nearest != 0 else F.lit(False)
+
     def _going_on(self, decided: DataFrame) -> DataFrame:
         return decided.select(*self._visit, F.col("cell").alias("parent"))
 

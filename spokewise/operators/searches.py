@@ -59,21 +59,23 @@ def nearest_first(found: DataFrame) -> DataFrame:
 def answer_searches(searches: DataFrame, bikes: DataFrame) -> DataFrame:
     """`free_bikes_near` for every typed search at its own time, numbered within each request.
 
-    A site holds the bikes that became free at one position in one hour, so a search for the last
-    few minutes skips most of even a very full station.
+    Cells know the hour in which a bike last became free in them, so a search for the last few
+    minutes skips most of even a very full station.
     """
-    shown = _with_site(_shown(bikes)).withColumn("hour", period_number("free_state_start", HOUR))
+    sites = _as_sites(_shown(bikes)).withColumn("hour", period_number("free_state_start", HOUR))
     probes = searches.select(
         "request_id",
         *_POINT,
         F.col("max_distance").alias("radius"),
         look_back("requested_at", "free_since", MINUTE).alias("since"),
     ).withColumn("since_hour", period_number("since", HOUR))
-    recent_enough = Pairing(condition=F.expr("hour >= since_hour"), min_cell_meters=_TOWN_METERS)
-    reached = sites_in_reach(probes, _sites(shown, "hour"), recent_enough)
+    recent_enough = Pairing(
+        condition=F.expr("hour >= since_hour"), rising=["hour"], min_cell_meters=_TOWN_METERS
+    )
     found = (
-        join_lookup(reached.drop(*_POINT), shown, [*_SITE, "hour"], spread_by=["request_id"])
+        sites_in_reach(probes, sites, recent_enough)
         .where("free_state_start > since")
+        .withColumns({"lat": F.col("site_lat"), "lon": F.col("site_lon")})
         .select("request_id", *FOUND_BIKE_COLUMNS)
     )
     return with_position_in_group(found, "request_id", NEAREST_FIRST)
@@ -84,16 +86,15 @@ def nearest_bikes(searches: DataFrame, bikes: DataFrame, count: int = 3) -> Data
     # Of the bikes at one position, only the first few by id can ever be listed.
     first_by_id = F.row_number().over(Window.partitionBy(*_SITE).orderBy(*BIKE_KEY))
     candidates = checkpointed(
-        _with_site(bikes.where(is_rentable()))
-        .select(*_SITE, *BIKE_KEY, first_by_id.alias("place"))
+        _as_sites(bikes.where(is_rentable()).select(*BIKE_KEY, *_POINT))
+        .withColumn("place", first_by_id)
         .where(F.col("place") <= count)
     )
     # An open page repeats its search, so each point is looked up once.
     points = searches.select(*_POINT, F.lit(ANY_DISTANCE).alias("radius")).distinct()
-    reached = sites_in_reach(points, _sites(candidates), nearest=count)
     by_distance = F.row_number().over(Window.partitionBy(*_POINT).orderBy(*NEAREST_FIRST))
     nearest = checkpointed(
-        join_lookup(reached, candidates, _SITE, spread_by=_POINT)
+        sites_in_reach(points, candidates, nearest=count)
         .select(*_POINT, by_distance.alias("list_position"), *BIKE_KEY, "distance")
         .where(F.col("list_position") <= count)
     )
@@ -107,7 +108,7 @@ def neighbours(bikes: DataFrame, radius_meters: float = 250) -> DataFrame:
     probes = placed.select(*_POINT, F.lit(radius_meters).alias("radius")).distinct()
     is_only_itself = F.expr("site_lat = lat AND site_lon = lon AND weight = 1")
     per_position = checkpointed(
-        sites_in_reach(probes, _sites(_with_site(placed)), nearest=2, count_rest=True)
+        sites_in_reach(probes, _merged_sites(placed), nearest=2, count_rest=True)
         .groupBy(*_POINT)
         .agg(
             (F.sum("weight") - 1).alias("neighbour_count"),
@@ -129,7 +130,7 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     periods = F.explode(hours.otherwise(F.lit([_LASTING_PERIOD])))
     timeline = checkpointed(snapshots(rows).select("system_id", *span, periods.alias("period")))
     listed = join_lookup(rows.where(is_available()), timeline, SNAPSHOT_KEY, spread_by=["bike_id"])
-    sites = _with_site(listed).select(*_SITE, *span, "period", F.lit(1).alias("weight"))
+    sites = _as_sites(listed.select(*_POINT, *span, "period"))
     own_periods = F.array(period_number("requested_at", HOUR), F.lit(_LASTING_PERIOD))
     probes = searches.select(
         "request_id",
@@ -154,9 +155,9 @@ def pickups_after(
     within: timedelta = 30 * MINUTE,
 ) -> DataFrame:
     """For each typed search, how many bikes near its point vanished soon after it."""
-    pickups = _with_site(departures(rows)).withColumnRenamed("next_snapshot", "picked_at")
+    pickups = departures(rows).withColumnRenamed("next_snapshot", "picked_at")
     sites = checkpointed(
-        _sites(pickups, "picked_at").withColumn("period", period_number("picked_at", within))
+        _merged_sites(pickups, "picked_at").withColumn("period", period_number("picked_at", within))
     )
     own_period = period_number("requested_at", within)
     probes = searches.select(
@@ -191,13 +192,13 @@ def _in_latitude_band(search: Search) -> Column:
     return between(search.lat - margin, search.lat + margin) | ~between(-90, 90)
 
 
-def _with_site(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"site_lat": F.col("lat"), "site_lon": F.col("lon")})
+def _as_sites(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed(dict(zip(_POINT, _SITE))).withColumn("weight", F.lit(1))
 
 
-def _sites(rows: DataFrame, *details: str) -> DataFrame:
+def _merged_sites(rows: DataFrame, *details: str) -> DataFrame:
     """Count rows per position: a full station is one site, however many bikes stand in it."""
-    return rows.groupBy(*_SITE, *details).agg(F.count("*").alias("weight"))
+    return _as_sites(rows).groupBy(*_SITE, *details).agg(F.sum("weight").alias("weight"))
 
 
 def _per_request(searches: DataFrame, matches: DataFrame, *totals: Column) -> DataFrame:

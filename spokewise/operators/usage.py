@@ -20,6 +20,7 @@ from spokewise.functions.terms import added_up, is_closed, runs_forward, trip_to
 from spokewise.functions.windows import before, per_bike
 from spokewise.model import BIKE_KEY
 from spokewise.operators.statistics import bike_totals
+from spokewise.sources.scratch import checkpointed
 
 _SUMS = ("total_seconds", "total_distance")
 
@@ -97,7 +98,7 @@ def top_bikes(
     trips: DataFrame, now: datetime, hour_window: float = HOURS_PER_WEEK, places: int = 10
 ) -> DataFrame:
     """Each system's most travelled bikes. Spark keeps only each task's best before it shuffles."""
-    totals = bike_totals(trips, now, hour_window).where("total_distance IS NOT NULL")
+    totals = checkpointed(bike_totals(trips, now, hour_window).where("total_distance IS NOT NULL"))
     farthest_first = Window.partitionBy("system_id").orderBy(
         F.round("total_distance", 3).desc(), "bike_id"
     )

@@ -8,7 +8,7 @@ from spokewise.model import BIKE_SEARCHES, BIKES, STAGING
 from spokewise.operators import searches
 from spokewise.operators.requests import DEFAULT_SEARCH, Search, typed_searches
 from spokewise.plans.common import STATE_TIME, export_folder
-from spokewise.sources.exports import free_bike_records, write_free_bikes
+from spokewise.sources.exports import free_bike_records, write_answers, write_free_bikes
 from spokewise.sources.tables import read_table
 
 
@@ -43,8 +43,7 @@ def answer_bike_searches(
     """The bikes that every logged search finds, also as JSON."""
     bikes = read_table(spark, data_dir, BIKES)
     answers = searches.answer_searches(_logged_searches(spark, data_dir), bikes)
-    folder = export_folder(spark, output_dir, "answers")
-    write_free_bikes(answers, folder, "request_id", "list_position", "system_id")
+    write_answers(answers, export_folder(spark, output_dir, "answers"))
     return answers
 
 

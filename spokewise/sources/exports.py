@@ -29,14 +29,20 @@ def free_bike_records(found: DataFrame) -> DataFrame:
     )
 
 
-def write_records(rows: DataFrame, folder: str) -> None:
+def write_records(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write rows as JSON records, nulls included, into a folder that must not exist yet."""
-    rows.write.json(folder, ignoreNullFields=False)
+    rows.write.json(folder, ignoreNullFields=False, compression=compression)
 
 
-def write_free_bikes(found: DataFrame, folder: str, *more_members: str) -> None:
+def write_free_bikes(found: DataFrame, folder: str) -> None:
     """Write the result of a free-bike search as the records that the search page reads."""
-    write_records(found.select(*free_bike_members(), *more_members), folder)
+    write_records(found.select(*free_bike_members()), folder)
+
+
+def write_answers(answers: DataFrame, folder: str) -> None:
+    """Write the results of a whole log of searches, which are far too many to leave unpacked."""
+    records = answers.select("request_id", "list_position", "system_id", *free_bike_members())
+    write_records(records, folder, compression="snappy")
 
 
 def write_statistics(report: DataFrame, folder: str) -> None:

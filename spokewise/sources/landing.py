@@ -19,7 +19,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def land_polls(polls: DataFrame, folder: str) -> None:
     """Add poll records to a landing folder."""
     writer = polls.select(*FEED_POLLS.columns).write.option("timestampNTZFormat", _TIME_FORMAT)
-    writer.json(folder, mode="append")
+    writer.json(folder, mode="append", compression="snappy")
 
 
 def read_poll_records(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.model import BIKES, TRIPS
 from spokewise.operators import depots, flow_rank, parking, proximity, rebalancing
@@ -51,6 +52,16 @@ def test_a_heap_is_counted_without_forming_its_pairs(spark):
     assert row_count <= 8 * 10_000
 
 
+def test_a_heap_on_one_point_is_divided_by_what_the_condition_tests(spark):
+    heap = spark.range(5000).selectExpr(
+        "0F AS site_lat", "0F AS site_lon", "1 AS weight", "id", "id DIV 1000 AS hour"
+    )
+    probes = spark.range(6).selectExpr("0D AS lat", "0D AS lon", "10 AS radius", "id AS since")
+    recent = proximity.Pairing(condition=F.expr("hour >= since"), rising=["hour"])
+    found = proximity.sites_in_reach(probes, heap, recent).groupBy("since").count()
+    assert dict(found.collect()) == {since: 5000 - 1000 * since for since in range(5)}
+
+
 def test_a_long_chain_of_bikes_is_one_cluster_across_longitude_180(spark):
     step = 0.095 / km(0, 0, 0, 1)
     lons = [(179.9 + step * place + 180) % 360 - 180 for place in (*range(300), 301)]

@@ -34,6 +34,13 @@ def test_free_bikes_are_exported_nearest_first(spark, awkward, tmp_path, many_ta
     ]
 
 
+def test_the_answers_to_a_log_of_searches_are_exported(spark, awkward, tmp_path):
+    answers = searches.answer_bike_searches(spark, awkward.path, str(tmp_path))
+    columns = ("request_id", "list_position", "system_id", "bike_id", "distance")
+    exported = spark.read.json(f"{tmp_path}/answers", recursiveFileLookup=True)
+    assert_same_rows(exported.select(*columns), rows_of(answers.select(*columns)))
+
+
 def test_a_search_takes_its_own_point_radius_and_time(spark, tmp_path):
     bikes = [
         bike("over the pole", lat=89.999, lon=-170.0),
