@@ -9,8 +9,8 @@ from spokewise.model import BIKE_KEY
 def per_bike(*order: ColumnOrName) -> WindowSpec:
     """A window over one bike's rows.
 
-    A bike has at most one row or trip per snapshot, so this window grows with the length of the
-    history and not with the size of a system.
+    A bike has at most one row per snapshot, so this window grows with the length of the history
+    and not with the size of a system.
     """
     window = Window.partitionBy(*BIKE_KEY)
     return window.orderBy(*order) if order else window

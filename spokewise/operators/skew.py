@@ -13,8 +13,9 @@ from spokewise.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 200_000
+MAX_ROWS_PER_WINDOW = 1_000_000
 # Any key that is not among this many largest holds less than that fraction of the rows.
-_MAX_SALTED_KEYS = 10_000
+_MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
@@ -38,7 +39,7 @@ def join_lookup(
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
-        .limit(_MAX_SALTED_KEYS)
+        .limit(_MAX_HOT_KEYS)
     )
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -86,47 +87,59 @@ def split_by_size(
     return small, join_lookup(rows, large_keys, [key], spread_by, "left_semi")
 
 
+def block_if_hot(rows: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
+    """A `block` for running totals that cuts only keys too large for one task, if any."""
+    name = F.xxhash64(*keys)
+    too_large = rows.groupBy(name).count().where(F.col("count") > MAX_ROWS_PER_WINDOW)
+    hot = [row[0] for row in too_large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return F.when(name.isin(hot), block).otherwise(0) if hot else None
+
+
 def running_sum(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[ColumnOrName],
     **sums: Column,
 ) -> DataFrame:
     """Add columns that sum values over a key's rows up to and including each row.
 
     `block` must never fall along `order`, like the hour of a time. Each block is summed in a task
-    of its own, and only one subtotal per block is carried along the key.
+    of its own, and only one subtotal per block is carried along the key. Without a block, each key
+    is summed in one plain window.
     """
 
     def add(carried: Column, own: Column) -> Column:
         return F.coalesce(carried + own, carried, own)
 
-    return _running(rows.withColumn("_block", block), keys, order, sums, F.sum, add, so_far)
+    return _running(rows, keys, block, order, sums, F.sum, add, so_far)
 
 
 def greatest_before(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[ColumnOrName],
     **maxima: Column,
 ) -> DataFrame:
     """Add columns with the greatest value among a key's earlier rows; see `running_sum`."""
-    blocked = rows.withColumn("_block", block)
-    return _running(blocked, keys, order, maxima, F.max, F.greatest, before)
+    return _running(rows, keys, block, order, maxima, F.max, F.greatest, before)
 
 
 def _running(
-    blocked: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    block: Column | None,
     order: Sequence[ColumnOrName],
     values: dict[str, Column],
     aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
     frame: Callable[[WindowSpec], WindowSpec],
 ) -> DataFrame:
-    block_key = [*keys, "_block"]
+    if block is None:
+        own_key = frame(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumns({name: aggregate(v).over(own_key) for name, v in values.items()})
+    blocked, block_key = rows.withColumn("_block", block), [*keys, "_block"]
     earlier_blocks = before(Window.partitionBy(*keys).orderBy("_block"))
     own_block = frame(Window.partitionBy(*block_key).orderBy(*order))
     carries = [f"_carried_{name}" for name in values]

@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, date_of, seconds
+from spokewise.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    date_of,
+    period_number,
+    seconds,
+)
 from spokewise.functions.columns import first_label, is_true
 from spokewise.functions.geo import KM_PER_MILE, NAUTICAL_MILES_PER_MILE, has_fix, meters, miles
 from spokewise.functions.terms import (
@@ -16,12 +24,14 @@ from spokewise.functions.terms import (
     trip_km,
     trip_seconds,
 )
-from spokewise.functions.windows import before, per_bike, so_far
 from spokewise.model import BIKE_KEY, TRIPS
+from spokewise.operators.skew import block_if_hot, greatest_before, running_sum
 
 MIN_MOVE_KM = 0.05
 MAX_SPEED_KMH = 45
 
+_BY_START = ("start_time",)
+
 
 def latest_trips(trips: DataFrame) -> DataFrame:
     """Each bike's trip with the greatest start time, which its next return would end."""
@@ -54,16 +64,16 @@ def with_verdicts(trips: DataFrame) -> DataFrame:
         "no_move": F.col("km") < MIN_MOVE_KM,
         "too_fast": F.col("km") * HOUR.total_seconds() > trip_seconds() * MAX_SPEED_KMH,
     }
-    measured = trips.withColumns({"busy_until": _busy_until(), "km": trip_km()})
+    measured = _with_busy_until(trips, _block(trips)).withColumn("km", trip_km())
     return measured.select(*trips.columns, first_label(doubts, otherwise="ok").alias("verdict"))
 
 
 def relocations(trips: DataFrame, min_meters: float = 200) -> DataFrame:
     """Trips that start far from where the bike's previous trip ended."""
-    parked = F.lag(F.struct("end_time", "end_lat", "end_lon")).over(per_bike("start_time"))
+    ending = F.struct("start_time", "end_time", "end_lat", "end_lon")
     left_at, taken_at = ("parked.end_lat", "parked.end_lon"), ("start_lat", "start_lon")
     return (
-        trips.withColumn("parked", parked)
+        greatest_before(trips, BIKE_KEY, _block(trips), _BY_START, parked=ending)
         .where(F.isnotnull("parked.end_time") & has_fix(*left_at) & has_fix(*taken_at))
         .select(
             *TRIPS.key,
@@ -82,8 +92,7 @@ def daily_utilization(trips: DataFrame) -> DataFrame:
     ends = F.greatest(begins, F.least("end_time", midnight + F.lit(DAY)))
     rented = seconds(F.sum(ends - begins))
     return (
-        trips.where(runs_forward())
-        .withColumn("busy_until", _busy_until())
+        _with_busy_until(trips.where(runs_forward()), _block(trips))
         .withColumn("trip_date", F.explode(days))
         .groupBy(*BIKE_KEY, "trip_date")
         .agg(
@@ -96,11 +105,13 @@ def daily_utilization(trips: DataFrame) -> DataFrame:
 
 def chains(trips: DataFrame, max_stop: timedelta = 15 * MINUTE) -> DataFrame:
     """Journeys: a bike's trips that overlap or that only short stops separate."""
-    joins_chain = is_true(F.col("start_time") <= _busy_until() + F.lit(max_stop))
+    block = _block(trips)
+    used = _with_busy_until(trips.where("end_time >= start_time"), block)
+    joins_chain = is_true(F.col("start_time") <= F.col("busy_until") + F.lit(max_stop))
+    opens_at = F.when(~joins_chain, F.col("start_time"))
     return (
-        trips.where("end_time >= start_time")
-        .withColumn("opens_at", F.when(~joins_chain, F.col("start_time")))
-        .withColumn("chain_start", F.max("opens_at").over(so_far(per_bike("start_time"))))
+        greatest_before(used, BIKE_KEY, block, _BY_START, last_opened_at=opens_at)
+        .withColumn("chain_start", F.coalesce(opens_at, "last_opened_at"))
         .groupBy(*BIKE_KEY, "chain_start")
         .agg(
             F.max("end_time").alias("chain_end"),
@@ -112,21 +123,22 @@ def chains(trips: DataFrame, max_stop: timedelta = 15 * MINUTE) -> DataFrame:
 
 def odometers(trips: DataFrame, service_km: float = 50) -> DataFrame:
     """Each bike's running distance, and the trips at which it passes a service interval."""
-    in_order = per_bike("start_time")
-    km_after = F.sum("km").over(so_far(in_order))
-    km_before = F.zeroifnull(F.sum("km").over(before(in_order)))
+    length = F.when(is_located(), trip_km()).otherwise(0)
+    measured = trips.where(is_closed()).select(*TRIPS.key, length.alias("km"))
+    sums = {"trip_number": F.lit(1), "odometer_km": F.col("km")}
+    after, before = F.col("odometer_km"), F.col("odometer_km") - F.col("km")
     return (
-        trips.where(is_closed())
-        .withColumn("km", F.when(is_located(), trip_km()).otherwise(0))
-        .select(
-            *TRIPS.key,
-            F.row_number().over(in_order).cast("bigint").alias("trip_number"),
-            km_after.alias("odometer_km"),
-            (F.floor(km_after / service_km) > F.floor(km_before / service_km)).alias("service_due"),
-        )
+        running_sum(measured, BIKE_KEY, _block(trips), _BY_START, **sums)
+        .withColumn("service_due", F.floor(after / service_km) > F.floor(before / service_km))
+        .drop("km")
     )
 
 
-def _busy_until() -> Column:
-    """The latest end among the bike's trips that started earlier."""
-    return F.max("end_time").over(before(per_bike("start_time")))
+def _block(trips: DataFrame) -> Column | None:
+    """Hours, if some id has far too many trips for one bike, such as a feed's placeholder."""
+    return block_if_hot(trips, BIKE_KEY, period_number("start_time", HOUR))
+
+
+def _with_busy_until(trips: DataFrame, block: Column | None) -> DataFrame:
+    """Add the latest end among the bike's trips that started earlier."""
+    return greatest_before(trips, BIKE_KEY, block, _BY_START, busy_until=F.col("end_time"))

@@ -17,8 +17,9 @@ from spokewise.functions.clock import (
 )
 from spokewise.functions.columns import each_row, quotient
 from spokewise.functions.terms import added_up, is_closed, runs_forward, trip_totals
-from spokewise.functions.windows import before, per_bike
+from spokewise.functions.windows import before
 from spokewise.model import BIKE_KEY
+from spokewise.operators.skew import block_if_hot, greatest_before
 from spokewise.operators.statistics import bike_totals
 from spokewise.sources.scratch import checkpointed
 
@@ -73,13 +74,16 @@ def trailing_by_hour(trips: DataFrame, hour_window: int = 24) -> DataFrame:
         "first_hour": period_number(F.greatest("start_time", "end_time") - tick, HOUR) + 1,
         "last_hour": period_number(F.col("start_time") - tick, HOUR) + hour_window,
     }
-    counted_until = F.max("last_hour").over(before(per_bike("first_hour", "start_time")))
+    spans = greatest_before(
+        trips.where(is_closed()).withColumns(span).where("first_hour <= last_hour"),
+        keys=BIKE_KEY,
+        block=block_if_hot(trips, BIKE_KEY, F.col("first_hour")),
+        order=["first_hour", "start_time"],
+        counted_until=F.col("last_hour"),
+    )
     adds_bikes = F.col("hour") >= F.col("adds_bike_from")
     return (
-        trips.where(is_closed())
-        .withColumns(span)
-        .where("first_hour <= last_hour")
-        .withColumn("adds_bike_from", F.greatest("first_hour", counted_until + 1))
+        spans.withColumn("adds_bike_from", F.greatest("first_hour", F.col("counted_until") + 1))
         .groupBy("system_id", *span, "adds_bike_from")
         .agg(F.count("*").alias("trips"), *trip_totals())
         .withColumn("hour", F.explode(F.sequence(*span)))

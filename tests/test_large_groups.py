@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.model import BIKES, TRIPS
-from spokewise.operators import depots, flow_rank, parking, proximity, rebalancing
+from spokewise.operators import depots, flow_rank, parking, proximity, rebalancing, skew
 from spokewise.operators.components import connected_components
 from spokewise.plans import sql
 from spokewise.plans.catalog import JOBS
@@ -24,6 +24,14 @@ SEARCH_JOBS = (
     "search_pickups",
     "bike_neighbours",
 )
+JOBS_ALONG_A_BIKES_TRIPS = (
+    "trip_quality_split",
+    "relocations_between_trips",
+    "bike_daily_utilization",
+    "trip_chains",
+    "bike_odometer",
+    "trailing_usage_by_hour",
+)
 
 
 @pytest.mark.parametrize("name", SEARCH_JOBS)
@@ -41,6 +49,13 @@ def test_doing_without_broadcasts_changes_no_result(spark, awkward, without_broa
     assert_same_rows(JOBS[name](spark, awkward.path), expected)
 
 
+@pytest.mark.parametrize("name", JOBS_ALONG_A_BIKES_TRIPS)
+def test_cutting_a_bikes_trips_into_hours_changes_no_result(spark, awkward, monkeypatch, name):
+    uncut = rows_of(JOBS[name](spark, awkward.path))
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_WINDOW", 20)
+    assert_same_rows(JOBS[name](spark, awkward.path), uncut)
+
+
 def test_a_heap_is_counted_without_forming_its_pairs(spark):
     heap = spark.range(10_000).selectExpr(
         "48 + id DIV 100 * 1e-5D AS lat", "2 + id % 100 * 1e-5D AS lon", "250 AS radius"

@@ -35,15 +35,24 @@ def test_a_salted_join_spreads_the_hot_key_over_tasks(rows, lookup, without_broa
     assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 3
 
 
-def test_running_totals_equal_those_of_one_window(rows):
+@pytest.mark.parametrize("in_blocks", [True, False])
+def test_running_totals_equal_those_of_one_window(rows, in_blocks):
     in_order, value = Window.partitionBy("key").orderBy("id"), F.col("value")
-    blocks = {"keys": ["key"], "block": F.floor(F.col("id") / 100), "order": ["id"]}
+    block = F.floor(F.col("id") / 100) if in_blocks else None
+    blocks = {"keys": ["key"], "block": block, "order": ["id"]}
     expected = rows.withColumn("total", F.sum(value).over(so_far(in_order)))
     assert_same_rows(skew.running_sum(rows, **blocks, total=value), rows_of(expected))
     expected = rows.withColumn("most", F.max(value).over(before(in_order)))
     assert_same_rows(skew.greatest_before(rows, **blocks, most=value), rows_of(expected))
 
 
+def test_only_hot_keys_are_cut_into_blocks(rows, monkeypatch):
+    assert skew.block_if_hot(rows, ["key"], F.col("id")) is None
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_WINDOW", 100)
+    block = skew.block_if_hot(rows, ["key"], F.col("id"))
+    assert {row.key for row in rows.where(block != 0).collect()} == {0}
+
+
 def test_a_list_is_numbered_across_tasks_and_stays_in_order(rows, many_tasks):
     numbered = skew.with_list_position(rows, ["key", F.desc("id")])
     assert numbered.rdd.getNumPartitions() > 1
