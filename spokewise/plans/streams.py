@@ -1,6 +1,7 @@
 """The streaming jobs, each following a table in the data folder until it has caught up.
 
-Run again with the same `output_dir`, a job resumes and reads only the files added since.
+Run again with the same `output_dir`, a job resumes and reads only the files added since. Different
+jobs must not share one.
 """
 
 from collections.abc import Callable

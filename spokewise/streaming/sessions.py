@@ -2,7 +2,7 @@
 
 Spark's session windows either drop late rows or emit every session again in every batch. Here a
 batch touches only the sessions next to its requests: it withdraws them with a `sign` of -1, and
-adds what they have grown or merged into with +1.
+adds what they have grown or merged into with +1. Compaction drops the rows that cancel out.
 """
 
 from datetime import timedelta
@@ -49,6 +49,8 @@ def track_sessions(
         added = _merged(touched.unionByName(fresh), gap).withColumn("sign", F.lit(1))
         withdrawn = touched.withColumn("sign", F.lit(-1))
         change.append(_SESSION_CHANGES, _netted(added.unionByName(withdrawn)))
+        if target.is_compaction_due(change):
+            change.replace(_SESSION_CHANGES, _netted(change.read(_SESSION_CHANGES)))
 
     return target.start(searches.dropDuplicates(["request_id"]), apply)
 

@@ -23,8 +23,14 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(rows, lookup, without_broadcasts, how):
+@pytest.mark.parametrize(("limit", "strategy"), [(0, "SortMergeJoin"), (300, "ShuffledHashJoin")])
+def test_a_salted_join_equals_a_plain_one(
+    rows, lookup, without_broadcasts, monkeypatch, capsys, how, limit, strategy
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     joined = skew.join_lookup(rows, lookup, ["key"], ["id"], how)
+    joined.explain()
+    assert strategy in capsys.readouterr().out
     assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)))
 
 

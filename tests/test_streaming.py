@@ -10,7 +10,7 @@ from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING
 from spokewise.plans import streams
 from spokewise.sources.files import Files
 from spokewise.sources.tables import stream_table
-from spokewise.streaming import aggregates, snapshots
+from spokewise.streaming import aggregates, sessions, snapshots
 from spokewise.streaming.runner import StreamTarget
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, listing, trip, write_parquet
@@ -113,3 +113,16 @@ def test_compaction_drops_outdated_figures(spark, tmp_path, store):
         aggregates.track_usage_windows(trips, target).awaitTermination()
     stored = store.current().read(aggregates.USAGE_WINDOWS).collect()
     assert [row.total_trip_count for row in stored] == [2] * 4
+
+
+def test_a_late_request_joins_two_sessions_and_compaction_forgets_them(spark, tmp_path, store):
+    data_dir = tmp_path / "input"
+    target = StreamTarget(store, str(tmp_path / "restart"), commits_per_compaction=2)
+    for number, request_ids in enumerate(([0, 2], [1, 2])):
+        requests = [{"request_id": n, "requested_at": at(n / 2)} for n in request_ids]
+        deliver(data_dir, BIKE_SEARCHES, number, requests)
+        searches = stream_table(spark, str(data_dir), BIKE_SEARCHES)
+        sessions.track_sessions(searches, target).awaitTermination()
+    (session,) = sessions.read_sessions(store.current()).collect()
+    assert (session.session_start, session.session_end, session.request_count) == (at(0), at(1), 3)
+    assert spark.read.parquet(*store.current().all_parts()[0]).count() == 1
