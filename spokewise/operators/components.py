@@ -1,6 +1,8 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,25 +11,32 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.columns import each_row
 from spokewise.operators.skew import join_lookup
-from spokewise.sources.scratch import checkpointed
+from spokewise.sources.scratch import checkpointed, stored
+
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add a `component` label to `nodes`, equal for those that chains of links join.
+    """Label `nodes` with their `component`: the smallest node that chains of links join them to.
 
-    `nodes` has a text column `node`, and `links` names two of them as `a` and `b`. Each pass sorts
-    the links and collapses every Arrow batch of them on its own, so no task ever holds a whole
-    component. Only the pieces that share a node are linked in the next pass. Names that sort
-    neighbours close together make the passes few.
+    `nodes` has a column `node` of texts or numbers, and `links` names two of them as `a` and `b`.
+    Each pass sorts the links and collapses every stretch of `LINKS_PER_TASK` on its own, so no task
+    has to hold a whole component. Only the pieces that share a node are linked in the next pass.
+    Names that sort neighbours close together make the passes few.
     """
+    kind = dict(nodes.dtypes)["node"]
+    contract = partial(_contract, max_rows=2 * LINKS_PER_TASK)
     labelled = nodes.withColumn("component", F.col("node"))
-    while True:
-        both_ways = links.where("a != b").select(each_row(("a", "b"), ("a", "b"), ("b", "a")))
-        # A node has one row per batch that it occurs in.
+    links = stored(links.where("a != b").select("a", "b"))
+    while link_count := links.count():
+        both_ways = links.select(each_row(("a", "b"), ("a", "b"), ("b", "a")))
+        tasks = math.ceil(link_count / LINKS_PER_TASK)
+        stretches = both_ways.orderBy("a", "b") if tasks > 1 else both_ways
+        # A node has one row per stretch that it occurs in.
         same_node = Window.partitionBy("component").orderBy("piece")
-        pieces = checkpointed(
-            both_ways.orderBy("a", "b")
-            .mapInPandas(_contract, "component string, piece string")
+        pieces = stored(
+            stretches.coalesce(tasks)
+            .mapInPandas(contract, f"component {kind}, piece {kind}")
             .withColumn("joined_to", F.first("piece").over(same_node))
             .withColumn("is_first", F.row_number().over(same_node) == 1)
         )
@@ -38,9 +47,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             .drop("joined_to")
         )
         links = pieces.where("piece != joined_to").select("piece", "joined_to").toDF("a", "b")
-        if links.isEmpty():
-            return checkpointed(labelled)
         links = links.distinct()
+    return stored(labelled)
 
 
 def with_component_totals(nodes: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:
@@ -50,9 +58,9 @@ def with_component_totals(nodes: DataFrame, links: DataFrame, *totals: Column) -
     return join_lookup(labelled, per_component, ["component"], spread_by=["node"]).drop("component")
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Name each node of a batch after the smallest node that the batch's links join it to."""
-    for links in batches:
+def _contract(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+    """Name each node of a stretch after the smallest node that the stretch's links join it to."""
+    for links in _stretches(batches, max_rows):
         codes, names = pd.factorize(np.concatenate([links["a"], links["b"]]), sort=True)
         ends = codes.reshape(2, -1)
         root = np.arange(len(names))
@@ -61,3 +69,14 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             while (root[root] != root).any():
                 root = root[root]
         yield pd.DataFrame({"component": names, "piece": names[root]})
+
+
+def _stretches(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= max_rows:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)

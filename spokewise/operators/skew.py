@@ -5,9 +5,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
-
-from spokewise.functions.columns import ColumnOrName
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from spokewise.functions.columns import ColumnOrName, total_of
 from spokewise.functions.windows import before, so_far
 from spokewise.sources.scratch import checkpointed
 
@@ -24,15 +32,17 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    broadcast_share: float = 1.0,
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, however the keys are distributed.
 
     The lookup is measured first, so it should be stored or checkpointed. A small one is broadcast,
     and the rows stay where they are. Otherwise each hot key is salted by the `spread_by` columns,
-    into as many pieces as its size calls for.
+    into as many pieces as its size calls for. Jobs that are short of memory broadcast only up to a
+    `broadcast_share` of the usual limit.
     """
     size = _measured_bytes(lookup)
-    if size <= MAX_BROADCAST_BYTES:
+    if size <= MAX_BROADCAST_BYTES * broadcast_share:
         return rows.join(F.broadcast(lookup), [*keys], how)
     salt_counts = checkpointed(
         rows.groupBy(*keys)
@@ -59,13 +69,16 @@ def _shuffle_tasks(rows: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    varying = [
-        F.col(field.name).cast("string")
-        for field in rows.schema
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
-    ]
-    row_bytes = F.octet_length(F.concat_ws("", *varying)) + 8 * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(F.sum(total_of(map(_value_bytes, rows.schema)))).first()[0] or 0
+
+
+def _value_bytes(field: StructField) -> Column:
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 8 + 8 * F.zeroifnull(F.array_size(value)).cast("bigint")
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType):
+        return 8 + F.zeroifnull(F.octet_length(value.cast("string"))).cast("bigint")
+    return F.lit(8)
 
 
 def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:

@@ -50,6 +50,13 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def create_until_exit(self, folder: str) -> None:
+        """Create a new folder that is deleted, with all that it holds, when the JVM ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def remove(self, folder: str) -> None:
         """Delete a folder with all that it holds."""
         self._system.delete(self._path(folder), True)

@@ -5,6 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.sources.files import Files
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -29,3 +33,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, label)
+    Files(spark, folder).create_until_exit(folder)
+    return folder
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint, a table can be read column by column, and Spark knows its size. The
+    shuffle files that led to it are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = f"{passing_folder(spark, 'table')}/rows"
+    earlier = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -43,6 +43,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_data():
+    """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
     name = request.param
@@ -51,7 +59,7 @@ def data(request, tmp_path_factory):
     if name.startswith("awkward-"):
         tables = awkward_tables(seed=int(name.removeprefix("awkward-")))
         return DataFolder.create(tmp_path_factory.mktemp(name), **tables)
-    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return DataFolder(request.getfixturevalue("sample_data") / name)
 
 
 @pytest.fixture(scope="session")

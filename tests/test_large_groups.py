@@ -88,12 +88,13 @@ def test_a_long_chain_of_bikes_is_one_cluster_across_longitude_180(spark):
     }
 
 
-def test_components_are_joined_across_batches(spark, settings):
+def test_components_are_joined_across_batches(spark, settings, monkeypatch):
     random = Random(1)
     names = [f"{number:04}" for number in random.sample(range(10_000), 400)]
     path, hub, spokes = names[:200], names[200], names[201:350]
     links = [*zip(path, path[1:]), *((spoke, hub) for spoke in spokes), (names[-1], names[-1])]
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    monkeypatch.setattr("spokewise.operators.components.LINKS_PER_TASK", 20)
     labelled = connected_components(
         spark.createDataFrame([(name,) for name in names], "node string"),
         spark.createDataFrame(links, "a string, b string"),
@@ -101,6 +102,7 @@ def test_components_are_joined_across_batches(spark, settings):
     groups = grouped(rows_of(labelled), "component").values()
     found = [[row["node"] for row in group] for group in groups]
     assert sorted(map(sorted, found)) == sorted(map(sorted, components(names, links)))
+    assert all(group[0]["component"] == min(own) for group, own in zip(groups, found))
 
 
 def test_ranking_with_joins_equals_ranking_in_a_task(spark, awkward):
