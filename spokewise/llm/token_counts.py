@@ -6,13 +6,15 @@ and kept in a cache per worker. No pre-token is ever shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from spokewise.llm.arrays import HashIndex, group_sums, hash_strings, list_sizes
 from spokewise.llm.tasks import (
@@ -71,14 +73,12 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer, cache_size: int):
         self.pre_tokenizer = PreTokenizer(tokenizer)
+        self.length = partial(_length, tokenizer.model, self.pre_tokenizer.special_ids)
         self.lengths = WorkerCache(self.length, cache_size)
-        self._model = tokenizer.model
 
-    def length(self, piece: str) -> int:
-        """The number of tokens in a pre-token."""
-        if piece in self.pre_tokenizer.special_ids:
-            return 1
-        return len(self._model.tokenize(to_symbols(piece)))
+
+def _length(model: Model, special: Container[str], piece: str) -> int:
+    return 1 if piece in special else len(model.tokenize(to_symbols(piece)))
 
 
 def _frequent_lengths(

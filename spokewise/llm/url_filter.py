@@ -8,6 +8,7 @@ URLs that the models have not seen, turns it into the chance of acceptance.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -180,9 +181,9 @@ class UrlModel:
         by_label = {True: {}, False: {}}
         for accepted, gram, count in counts:
             by_label[accepted][gram] = count
-        self._accepted, self._rejected = MarkovModel(by_label[True]), MarkovModel(by_label[False])
+        models = MarkovModel(by_label[True]), MarkovModel(by_label[False])
         self._order = order
-        self._log_ratios = WorkerCache(self._log_ratio, _CACHED_GRAMS)
+        self._log_ratios = WorkerCache(partial(_log_ratio, *models), _CACHED_GRAMS)
         self.calibration = [0.0, 0.0]
 
     def ratio(self, url: str) -> float:
@@ -190,8 +191,9 @@ class UrlModel:
         grams = _grams(url, self._order)
         return sum(map(self._log_ratios.__getitem__, grams)) / len(grams)
 
-    def _log_ratio(self, gram: str) -> float:
-        return math.log(self._accepted.chance(gram) / self._rejected.chance(gram))
+
+def _log_ratio(accepted: MarkovModel, rejected: MarkovModel, gram: str) -> float:
+    return math.log(accepted.chance(gram) / rejected.chance(gram))
 
 
 def _grams(url: str, order: int) -> list[str]:
