@@ -34,7 +34,7 @@ _NO_SYMBOL = -1
 
 
 def with_token_ids(
-    docs: DataFrame, tokenizer_path: str, text_col: str = "text", cache_size: int = 600_000
+    docs: DataFrame, tokenizer_path: str, text_col: str = "text", cache_size: int = 340_000
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`: each whole text, encoded by the `tokenizers` file there.
 
@@ -86,6 +86,22 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, cache_size: int):
         self._pre_tokenizer = PreTokenizer(tokenizer)
+        merges = _Merges(tokenizer, self._pre_tokenizer.special_ids)
+        self._packed_ids = WorkerCache(merges.packed_ids, cache_size)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        packed_ids, split = self._packed_ids.__getitem__, self._pre_tokenizer.split
+        packed = [b"".join(map(packed_ids, split(text))) for text in texts]
+        sizes = np.array([len(own) // 4 for own in packed])
+        return as_lists(np.frombuffer(b"".join(packed), np.int32), sizes)
+
+
+class _Merges:
+    """A vocabulary's merges by rank."""
+
+    def __init__(self, tokenizer: Tokenizer, special_ids: dict[str, int]):
+        self._special_ids = special_ids
         model = json.loads(tokenizer.to_str())["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         options = "dropout", "continuing_subword_prefix", "ignore_merges"
@@ -96,17 +112,10 @@ class Encoder:
         self._final_ids = [ids[symbol + suffix] for symbol in BYTE_SYMBOLS]
         self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self._merged_ids = [ids[a + b] for a, b in model["merges"]]
-        self._packed_ids = WorkerCache(self._pack, cache_size)
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        packed_ids, split = self._packed_ids.__getitem__, self._pre_tokenizer.split
-        packed = [b"".join(map(packed_ids, split(text))) for text in texts]
-        sizes = np.array([len(own) // 4 for own in packed])
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), sizes)
 
-    def _pack(self, piece: str) -> bytes:
-        special = self._pre_tokenizer.special_ids.get(piece)
+    def packed_ids(self, piece: str) -> bytes:
+        """The ids of a pre-token, as 32-bit integers."""
+        special = self._special_ids.get(piece)
         return array("i", self._merge(piece.encode()) if special is None else [special]).tobytes()
 
     def _merge(self, piece: bytes) -> list[int]:

@@ -149,6 +149,7 @@ class WorkerCache(dict):
     """The results of a function of short strings, computed on first use, in bounded memory.
 
     When it is full, the younger half goes: frequent keys tend to be among the first to come.
+    The function should not refer to the cache's owner, or an idle worker cannot free them.
     """
 
     _MAX_KEY_LENGTH = 64
