@@ -53,7 +53,9 @@ def with_token_ids(
     return with_results(docs, text_function(encode, "ids array<int>")(text_of(text_col)), columns)
 
 
-def with_decoded_text(rows: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") -> DataFrame:
+def with_decoded_text(
+    rows: DataFrame, tokenizer_path: str, ids_col: str = "token_ids"
+) -> DataFrame:
     """Add `decoded_text`: what the tokenizer makes of each list of ids, special tokens included.
 
     Null and unknown ids are skipped, and a null list gives the empty text. Bytes that form no

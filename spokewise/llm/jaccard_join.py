@@ -146,7 +146,8 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # If a token is among a pair's first `matches` common ones, few before it count as overlap.
     overlap = F.col("shared") - F.greatest(F.col("position") - F.col("matches") + 1, F.lit(0))
     scaled = overlap * (threshold.numerator + threshold.denominator)
-    entries = entries.withColumn("max_partner", quotient(scaled, threshold.numerator) - F.col("size"))
+    max_partner = quotient(scaled, threshold.numerator) - F.col("size")
+    entries = entries.withColumn("max_partner", max_partner)
     long_lists = stored(
         entries.groupBy("token")
         .agg(

@@ -198,7 +198,7 @@ class ByteNetwork:
         }
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By position and window: the bytes in reach, their embeddings, and each filter's output."""
+        """By position and window: the bytes in reach, their embeddings and the filters' output."""
         spans = sliding_window_view(windows, _SPAN, axis=1).transpose(1, 0, 2)
         patches = self.weights["embeddings"].take(spans, axis=0).reshape(-1, len(self._in_reach))
         shape = *spans.shape[:2], -1

@@ -80,7 +80,7 @@ class MTree:
         return _Page(rows, self._points[rows], self._squares[rows], to_parent, radii, children)
 
     def _halves(self, rows: np.ndarray) -> list[np.ndarray]:
-        """Equal halves, each nearer to one of two far-apart points, even if all points are equal."""
+        """Equal halves, each nearer to one of two far-apart points, even if all are the same."""
         one = self._points[rows[self._distances(rows, self._points[rows[0]]).argmax()]]
         other = self._points[rows[self._distances(rows, one).argmax()]]
         return np.array_split(rows[np.argsort(self._points[rows] @ (one - other))], 2)

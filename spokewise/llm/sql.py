@@ -7,7 +7,9 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x6
 _SPACED_WORDS = rf"regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+')"
 
 BENCHMARK_CONTAMINATION = f"""
-WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item_id, {_ALPHANUMERIC_WORDS} AS w FROM benchmark),
+WITH items AS (
+    SELECT CAST(item_id AS VARCHAR) AS item_id, {_ALPHANUMERIC_WORDS} AS w FROM benchmark
+),
 windows AS (
     SELECT item_id, least(len(w), 10) AS size,
         unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS run
@@ -16,7 +18,8 @@ windows AS (
 docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
 runs AS (
     SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS start,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS run
+        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)])
+            AS run
     FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(w)
 ),
 hits AS (

@@ -144,7 +144,8 @@ def _units(
     units = np.empty(len(firsts), _UNIT)
     units["digest"] = RunHasher(words.hashes)(firsts, lengths) | np.uint64(1)
     units["bucket"] = exchange.bucket_of(RunHasher(mix(words.hashes))(firsts, lengths))
-    units["doc"], units["first"], units["length"] = ids[owner], firsts - words.firsts[owner], lengths
+    units["doc"], units["length"] = ids[owner], lengths
+    units["first"] = firsts - words.firsts[owner]
     _mark_repeats(exchange, units)
     return units
 

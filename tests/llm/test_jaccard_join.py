@@ -66,7 +66,9 @@ def test_components_equal_those_of_all_pairs(spark, as_at_scale):
 @pytest.mark.parametrize(("size", "threshold"), [(5, 0.8), (1, 0.3)])
 def test_pairs_and_classes_lose_no_link(spark, monkeypatch, size, threshold):
     monkeypatch.setattr(jaccard_join, "BLOCK_TOKENS", 10_000)
-    pairs, members = (own.collect() for own in similar_pairs(documents(spark, ROWS), size, threshold))
+    pairs, members = (
+        own.collect() for own in similar_pairs(documents(spark, ROWS), size, threshold)
+    )
     class_of, links = dict(members), set(map(tuple, pairs))
     found = {
         (a, b)

@@ -32,7 +32,9 @@ def test_unseen_texts_get_their_language(spark, network):
 
 def test_odd_rows_and_the_end_of_a_long_text_count(spark, network):
     random = Random(3)
-    rows = with_odd_rows([" ".join(prose(random, 10_000, "aa") + prose(random, 20_000, "bb")), "ka"])
+    rows = with_odd_rows(
+        [" ".join(prose(random, 10_000, "aa") + prose(random, 20_000, "bb")), "ka"]
+    )
     found = with_language(documents(spark, rows, "score"), network).collect()
     assert len(found) == len(rows) and found[0].lang_pred == "bb" and 0.6 < found[0].score < 0.8
     assert_extras_kept(found)

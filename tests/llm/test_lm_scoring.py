@@ -32,7 +32,9 @@ def segmentations(data, numbers):
     if not data:
         return [[]]
     heads = [data[:size] for size in range(1, len(data) + 1) if data[:size] in numbers]
-    return [[numbers[own], *rest] for own in heads for rest in segmentations(data[len(own) :], numbers)]
+    return [
+        [numbers[own], *rest] for own in heads for rest in segmentations(data[len(own) :], numbers)
+    ]
 
 
 def tokens_of(text):
@@ -82,7 +84,9 @@ def test_a_score_is_the_marginal_probability_of_words_and_end(spark, path, model
 def test_training_favours_unseen_texts_of_the_same_language(spark, path, model):
     untrained = fit_corpus_model(documents(spark, []), path)
     docs = documents(spark, enumerate(UNSEEN))
-    before, after = (score_documents(docs, own).orderBy("doc_id").collect() for own in (untrained, model))
+    before, after = (
+        score_documents(docs, own).orderBy("doc_id").collect() for own in (untrained, model)
+    )
     assert after[0].score > before[0].score and after[1].score < before[1].score
     assert [(row.n_known, row.base_score) for row in before] == [(0, 0)] * 2
     assert score_documents(documents(spark, []), model).collect() == []

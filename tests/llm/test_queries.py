@@ -95,7 +95,8 @@ def test_held_out_languages_are_right(spark, folder, database):
 def test_held_out_toxic_documents_are_found(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     labels = queries.read_corpus_table(spark, folder, "labels")
-    found = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    found = held_out.join(labels, "doc_id").collect()
     assert all(crc32(str(row.doc_id).encode()) % 5 == 0 for row in found)
     caught = sum(row.predicted * row.toxic for row in found)
     assert caught >= 0.9 * max(sum(row.toxic for row in found), sum(row.predicted for row in found))

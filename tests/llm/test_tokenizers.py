@@ -44,7 +44,9 @@ def test_any_text_is_encoded_as_by_the_library(library, encoder, text):
 
 
 def test_every_common_character_is_encoded_as_by_the_library(library, encoder):
-    codes = [*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 2**16), *range(0x1F300, 0x1FB00)]
+    codes = [
+        *range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 2**16), *range(0x1F300, 0x1FB00)
+    ]
     texts = [f"A{chr(code)}\u0301 1{chr(code)}" for code in codes]
     assert encoder.encode(texts).to_pylist() == [ids_of(library, text) for text in texts]
 

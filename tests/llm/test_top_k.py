@@ -30,7 +30,9 @@ def test_results_equal_those_of_all_pairs(spark, monkeypatch, components_per_tas
     rows = [*enumerate(usable + odd), (7, usable[7]), (None, [99.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, id array<double>")
     vectors = vectors.withColumn("vector", quantized("id", 4))
-    found = top_inner_products(vectors, vectors.where("vec_id % 25 = 0 OR vec_id >= 3500")).collect()
+    found = top_inner_products(
+        vectors, vectors.where("vec_id % 25 = 0 OR vec_id >= 3500")
+    ).collect()
 
     matrix = np.floor([np.pad(own, (0, 4 - len(own))) * 4 for own in usable]).astype(np.int64)
     expected = []

@@ -41,7 +41,9 @@ def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark):
 
 def test_unruled_urls_are_judged_by_their_likeness(spark):
     random = Random(5)
-    topics = {True: "library science history garden".split(), False: "win4u bet-now xx77 pillz".split()}
+    topics = {
+        True: "library science history garden".split(), False: "win4u bet-now xx77 pillz".split()
+    }
 
     def url(good, ending):
         host, page = random.choices(topics[good], k=2)
