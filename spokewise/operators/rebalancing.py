@@ -1,10 +1,23 @@
-"""Van moves that undo the drift of bikes between cells: a transport problem per system."""
+"""Van moves that undo the drift of bikes between cells: a transport problem per system.
 
+It is solved by an auction. A system's cells are cut along a space-filling curve into markets of
+bounded size, and every cell with a deficit has a price. In each pass, waiting bikes go to the
+market where distance plus price is least, and each market is cleared exactly in a task of its own.
+It turns bikes away only once it is dearer for them than another market by a `margin`.
+
+Whatever the prices are, a full plan exceeds the best one by no more than its bikes overpay against
+their cheapest choices. A system is finished when this proves its plan good enough. Until then its
+margin shrinks, and with it the most that any bike can overpay.
+"""
+
+import itertools
+from collections.abc import Iterator
 from datetime import datetime
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import time_literal
@@ -12,17 +25,23 @@ from spokewise.functions.columns import each_row
 from spokewise.functions.geo import CELLS_PER_DEGREE, cell_centre, hilbert_index, km, meters_between
 from spokewise.functions.terms import added_up
 from spokewise.operators.flows import ROUTE, routed
-from spokewise.operators.skew import split_by_size, spread_over_cores, with_position_in_group
-from spokewise.sources.scratch import checkpointed
-
-# A square is `width` map cells wide, and `y` and `x` count squares of that width.
-_SQUARE = ("y", "x", "width")
-_SENDER = tuple(f"from_{column}" for column in _SQUARE)
-_RECEIVER = tuple(f"to_{column}" for column in _SQUARE)
-_MOVE = (*_SENDER, *_RECEIVER, "bike_count")
-_MOVES = ", ".join(["system_id string", *(f"{column} bigint" for column in _MOVE)])
-# Two places that are near each other are near on at least one of three curves shifted like this.
-_CURVE_SHIFTS_DEGREES = (0, 120, 240)
+from spokewise.operators.skew import join_lookup, spread_over_cores, with_position_in_group
+from spokewise.operators.transport import Market
+from spokewise.sources.scratch import checkpointed, stored
+
+_MARKET = ["system_id", "market"]
+_SENDER, _RECEIVER = ["from_y", "from_x"], ["to_y", "to_x"]
+# A lot is a move, bikes that wait (no receiver), or room that is left (no sender).
+_LOTS = (
+    "system_id string, market bigint, from_y bigint, from_x bigint, to_y bigint, to_x bigint,"
+    " bike_count bigint, meters double, price double, margin double, was_full boolean"
+)
+_QUOTES = "system_id string, market long, from_y long, from_x long, seller long, total double"
+# Prices spread between markets by about one margin per pass. If a system has had no full plan after
+# many passes, its room lies far off, and the margin grows until it has one.
+_FIRST_MARGIN_METERS = 4000.0
+_PATIENT_PASSES, _MARGIN_GROWTH, _MARGIN_CUT = 40, 1.25, 2
+_DISTANCES_IN_MEMORY = 2**22
 
 
 def surpluses(trips: DataFrame, since: datetime) -> DataFrame:
@@ -31,137 +50,148 @@ def surpluses(trips: DataFrame, since: datetime) -> DataFrame:
         ("y", "x", "surplus"), ("to_y", "to_x", F.lit(1)), ("from_y", "from_x", F.lit(-1))
     )
     recent = routed(trips.where(F.col("start_time") > time_literal(since)))
-    return _unbalanced(recent.select("system_id", changes))
+    cells = recent.select("system_id", changes).groupBy("system_id", "y", "x")
+    return cells.agg(*added_up("surplus")).where("surplus != 0")
 
 
-def plan_moves(cells: DataFrame, max_cells_per_task: int = 3000, block_side: int = 32) -> DataFrame:
+def plan_moves(
+    cells: DataFrame, max_cells_per_task: int = 3000, max_cost_ratio: float = 1.5
+) -> DataFrame:
     """Moves from cells with a surplus to cells with a deficit that leave every cell at 0.
 
-    A system with at most `max_cells_per_task` unbalanced cells, which is an area of some 60 km
-    across, gets the plan with the fewest bike-kilometres. A larger one is planned between square
-    blocks of cells first and then within each block, and that plan is improved piece by piece. The
-    outcome is near the best, but not proven so.
+    Each system's surpluses must add up to 0. At any size, its bike-kilometres are proven to be at
+    most `max_cost_ratio` times the least possible. A system of one market gets the least at once.
     """
-    return _plan(cells, 1, max_cells_per_task, block_side).select(
-        "system_id", *ROUTE, "bike_count", km(*map(cell_centre, ROUTE)).alias("km")
+    if max_cost_ratio <= 1:
+        raise ValueError("max_cost_ratio must be greater than 1")
+    lots, finished = _quoted(_first_lots(cells, max_cells_per_task)), []
+    for number in itertools.count():
+        growth = 1.0 if number < _PATIENT_PASSES else _MARGIN_GROWTH
+        bids = spread_over_cores(_bids(lots), *_MARKET).groupBy(*_MARKET)
+        lots = checkpointed(_quoted(bids.applyInPandas(_cleared, _LOTS)))
+        progress = checkpointed(_progress(lots, max_cost_ratio, growth))
+        lots = join_lookup(lots.drop("margin", "was_full"), progress, ["system_id"], ["market"])
+        done, systems = progress.agg(F.count_if("is_done"), F.count("*")).first()
+        if done or not systems:
+            finished.append(lots.where("is_done").select("system_id", *ROUTE, "bike_count"))
+        if done == systems:
+            return reduce(DataFrame.union, finished).withColumn("km", km(*map(cell_centre, ROUTE)))
+        lots = lots.where("NOT is_done")
+
+
+def _first_lots(cells: DataFrame, max_cells: int) -> DataFrame:
+    on_curve = cells.withColumn("curve", hilbert_index(cell_centre("y"), cell_centre("x")))
+    sends = F.col("surplus") > 0
+    return with_position_in_group(on_curve, "system_id", ["curve", "y", "x"]).select(
+        "system_id",
+        F.ceil(F.col("list_position") / max_cells).alias("market"),
+        *(F.when(sends, F.col(axis)).alias(f"from_{axis}") for axis in "yx"),
+        *(F.when(~sends, F.col(axis)).alias(f"to_{axis}") for axis in "yx"),
+        F.abs("surplus").alias("bike_count"),
+        F.lit(0.0).alias("price"),
+        F.lit(_FIRST_MARGIN_METERS).alias("margin"),
+        F.lit(False).alias("was_full"),
     )
 
 
-def _unbalanced(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("system_id", "y", "x").agg(*added_up("surplus")).where("surplus != 0")
-
+def _quoted(lots: DataFrame) -> DataFrame:
+    """Add the `quotes` of each lot's sender: its least `total` in its two cheapest markets."""
+    # A checkpoint would pass on its estimated size, which the joins of each pass multiply.
+    lots = stored(lots)
+    lists = lots.groupBy(*_MARKET).agg(
+        F.collect_set(F.when(F.isnotnull("from_y"), F.array(*_SENDER))).alias("senders"),
+        F.collect_set(F.when(F.isnotnull("to_y"), F.array(*_RECEIVER, "price"))).alias("offers"),
+    )
+    sellers = lists.select("system_id", F.col("market").alias("seller"), "offers")
+    tiles = lists.drop("offers").join(sellers, "system_id")
+    tiles = tiles.where("size(senders) > 0 AND size(offers) > 0")
+    cheapest_first = F.sort_array(F.collect_list(F.struct("total", "seller")))
+    quotes = (
+        spread_over_cores(tiles, *_MARKET, "seller")
+        .mapInPandas(_least_totals, _QUOTES)
+        .groupBy(*_MARKET, *_SENDER)
+        .agg(F.slice(cheapest_first, 1, 2).alias("quotes"))
+    )
+    return lots.join(quotes, [*_MARKET, *_SENDER], "left")
 
-def _plan(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
-    squares = squares.withColumn("width", F.lit(width).cast("bigint"))
-    small, large = split_by_size(squares, "system_id", max_squares, spread_by=["y", "x"])
-    if large is None:
-        return _solve(small)
-    moves = _plan_by_blocks(large, width, max_squares, side)
-    for shift in _CURVE_SHIFTS_DEGREES:
-        moves = _improved(checkpointed(moves), max_squares // 2, shift)
-    return _solve(small).union(moves)
 
+def _bids(lots: DataFrame) -> DataFrame:
+    """Send waiting bikes to their cheapest market, and give each lot its best total `elsewhere`."""
+    best, second = F.get("quotes", 0), F.get("quotes", 1)
+    market = F.coalesce(F.when(F.isnull("to_y"), best.seller), "market")
+    elsewhere = F.when(best.seller == market, second.total).otherwise(best.total)
+    return lots.withColumns({"market": market, "elsewhere": elsewhere}).drop("quotes")
 
-def _plan_by_blocks(squares: DataFrame, width: int, max_squares: int, side: int) -> DataFrame:
-    def block_of(y: str, x: str) -> list[Column]:
-        return [F.floor(F.col(y) / side).alias("y"), F.floor(F.col(x) / side).alias("x")]
 
-    blocks = _unbalanced(squares.select("system_id", *block_of("y", "x"), "surplus"))
-    bikes, group = F.col("bike_count"), ("group", *_SQUARE, "surplus")
-    # Within a block, each block that it trades with stands in as one more square.
-    partners = _plan(blocks, width * side, max_squares, side).select(
-        "system_id",
-        each_row(
-            group,
-            (F.array("from_y", "from_x"), *_RECEIVER, -bikes),
-            (F.array("to_y", "to_x"), *_SENDER, bikes),
-        ),
-    )
-    in_blocks = squares.withColumn("group", F.array(*block_of("y", "x")))
-    inside = checkpointed(_solve(in_blocks.unionByName(partners), "group"))
-    # The squares that the two sides of a trade have chosen for it are then matched up.
-    senders = inside.where(F.col("to_width") > width).select(
-        "system_id", F.array(*block_of("from_y", "from_x"), "to_y", "to_x"), *_SENDER, bikes
-    )
-    receivers = inside.where(F.col("from_width") > width).select(
-        "system_id", F.array("from_y", "from_x", *block_of("to_y", "to_x")), *_RECEIVER, -bikes
+def _progress(lots: DataFrame, max_cost_ratio: float, growth: float) -> DataFrame:
+    """Whether each system `is_done`, and the margin of its next pass."""
+    bikes = F.col("bike_count")
+    waiting, room = (F.sum(bikes * F.isnull(end).cast("int")) for end in ("to_y", "from_y"))
+    unbalanced = F.raise_error(F.concat(F.lit("the surpluses do not add up to 0 in "), "system_id"))
+    is_full = F.when(waiting == room, waiting == 0).otherwise(unbalanced)
+    cost = F.sum(bikes * F.col("meters"))
+    lower_bound = F.sum(bikes * (F.get("quotes", 0).total - F.col("price")))
+    factor = F.when(is_full, 1 / _MARGIN_CUT).when(F.max("was_full"), 1.0).otherwise(growth)
+    return lots.groupBy("system_id").agg(
+        (is_full & (cost <= max_cost_ratio * lower_bound + 1e-6)).alias("is_done"),
+        (F.max("margin") * factor).alias("margin"),
+        (is_full | F.max("was_full")).alias("was_full"),
     )
-    across = _solve(senders.union(receivers).toDF("system_id", *group), "group")
-    return inside.where("from_width = to_width").union(across)
 
 
-def _improved(moves: DataFrame, moves_per_task: int, shift: float) -> DataFrame:
-    """Plan each run of moves along a space-filling curve anew, which can only shorten them."""
-    y, x = (cell_centre((F.col(f"from_{a}") + F.col(f"to_{a}")) / 2) + shift for a in ("y", "x"))
-    on_curve = moves.withColumn("curve", hilbert_index(y, x))
-    bikes = F.col("bike_count")
-    both_ends = each_row((*_SQUARE, "surplus"), (*_SENDER, bikes), (*_RECEIVER, -bikes))
-    squares = (
-        with_position_in_group(on_curve, "system_id", ["curve", *ROUTE])
-        .withColumn("group", F.ceil(F.col("list_position") / moves_per_task))
-        .select("system_id", "group", both_ends)
-        .groupBy("system_id", "group", *_SQUARE)
-        .agg(*added_up("surplus"))
+def _centres(cells: np.ndarray) -> np.ndarray:
+    return (cells + 0.5) / CELLS_PER_DEGREE
+
+
+def _least_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for tile in (tile for batch in batches for tile in batch.itertuples()):
+        senders, offers = np.stack(tile.senders), np.stack(tile.offers)
+        for some in np.array_split(senders, 1 + len(senders) * len(offers) // _DISTANCES_IN_MEMORY):
+            totals = meters_between(_centres(some), _centres(offers[:, :2])) + offers[:, 2]
+            names = {"system_id": tile.system_id, "market": tile.market, "seller": tile.seller}
+            yield pd.DataFrame(some, columns=_SENDER).assign(**names, total=totals.min(axis=1))
+
+
+def _cleared(lots: pd.DataFrame) -> pd.DataFrame:
+    """One market's lots after its waiting bikes have been placed or turned away."""
+    # In a fixed order, ties are broken the same way whenever the task runs.
+    lots = lots.sort_values([*ROUTE], ignore_index=True)
+    sends, receives = lots["from_y"].notna(), lots["to_y"].notna()
+    senders, sender_of = np.unique(lots.loc[sends, _SENDER], axis=0, return_inverse=True)
+    offers, offer_of = np.unique(
+        lots.loc[receives, [*_RECEIVER, "price"]], axis=0, return_inverse=True
     )
-    anew = _solve(squares, "group")
-    return anew.groupBy("system_id", *_SENDER, *_RECEIVER).agg(*added_up("bike_count"))
-
-
-def _solve(squares: DataFrame, *group: str) -> DataFrame:
-    grouped = spread_over_cores(squares, "system_id", *group).groupBy("system_id", *group)
-    return grouped.applyInPandas(_cheapest_moves, _MOVES)
-
-
-def _cheapest_moves(squares: pd.DataFrame) -> pd.DataFrame:
-    table = squares[[*_SQUARE, "surplus"]].to_numpy()
-    table = table[np.lexsort(table.T)]
-    full, short = table[table[:, 3] > 0], table[table[:, 3] < 0]
-    centres = [(side[:, :2] + 0.5) * side[:, 2:3] / CELLS_PER_DEGREE for side in (full, short)]
-    flow = _cheapest_flow(meters_between(*centres), full[:, 3], -short[:, 3])
-    senders, receivers = np.nonzero(flow)
-    moves = np.column_stack([full[senders, :3], short[receivers, :3], flow[senders, receivers]])
-    return pd.DataFrame(moves, columns=_MOVE).assign(system_id=squares["system_id"].iat[0])
-
-
-def _cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Solve a balanced transport problem exactly, by successive shortest paths with prices."""
-    supply, demand = supply.copy(), demand.copy()
-    flow = np.zeros(cost.shape, dtype=np.int64, order="F")
-    price = np.zeros(len(demand))
-    for source in range(len(supply)):
-        while supply[source]:
-            senders, receivers = _cheapest_path(cost, flow, price, demand, source)
-            # Each sender but the source gives up what it sent to the next receiver on the path.
-            given_up = (senders[:-1], receivers[1:])
-            amount = min(supply[source], demand[receivers[0]], *flow[given_up])
-            flow[senders, receivers] += amount
-            flow[given_up] -= amount
-            supply[source] -= amount
-            demand[receivers[0]] -= amount
-    return flow
-
-
-def _cheapest_path(
-    cost: np.ndarray, flow: np.ndarray, price: np.ndarray, demand: np.ndarray, source: int
-) -> tuple[list[int], list[int]]:
-    """Dijkstra from `source` to the nearest open demand, listed backwards. Updates the prices."""
-    length = cost[source] - price
-    sender_of = np.full(len(demand), source)
-    reached_through = {source: None}
-    done = np.zeros(len(demand), dtype=bool)
-    while not demand[receiver := np.where(done, np.inf, length).argmin()]:
-        done[receiver] = True
-        for sender in np.flatnonzero(flow[:, receiver]):
-            if sender not in reached_through:
-                reached_through[sender] = receiver
-                reduced = cost[sender] - price
-                detour = length[receiver] + reduced - reduced[receiver]
-                shorter = (detour < length) & ~done
-                length[shorter], sender_of[shorter] = detour[shorter], sender
-    price[done] += length[done] - length[receiver]
-    senders, receivers = [], []
-    while receiver is not None:
-        senders.append(sender_of[receiver])
-        receivers.append(receiver)
-        receiver = reached_through[senders[-1]]
-    return senders, receivers
+    lots["sender"] = lots["receiver"] = -1
+    lots.loc[sends, "sender"], lots.loc[receives, "receiver"] = sender_of, offer_of
+    # One more receiver, with endless room, stands for all other markets.
+    away, limits = len(offers), np.zeros(len(senders))
+    limits[sender_of] = (lots["elsewhere"] + lots["margin"])[sends].fillna(1e15)
+
+    @lru_cache(_DISTANCES_IN_MEMORY // (away + 1))
+    def costs_from(sender: int) -> np.ndarray:
+        distances = meters_between(_centres(senders[[sender]]), _centres(offers[:, :2]))
+        return np.append(distances, limits[sender])
+
+    room = np.append(np.zeros(away, np.int64), 2**62)
+    market, waiting = Market(costs_from, np.append(offers[:, 2], 0.0), room), []
+    for sender, receiver, count in zip(lots["sender"], lots["receiver"], lots["bike_count"]):
+        if sender < 0:
+            market.room[receiver] += count
+        elif receiver < 0:
+            waiting.append((sender, count))
+        elif costs_from(sender)[receiver] + market.price[receiver] <= limits[sender] + 1e-9:
+            market.held[receiver][sender] += count
+        else:
+            market.room[receiver] += count
+            waiting.append((sender, count))
+    for sender, count in waiting:
+        market.place(sender, count)
+
+    ends, rows = [*offers[:, :2], (None, None)], []
+    for receiver, (end, price) in enumerate(zip(ends, market.price)):
+        for sender, count in market.held[receiver].items():
+            rows.append((*senders[sender], *end, count, costs_from(sender)[receiver], price))
+        if market.room[receiver] and receiver != away:
+            rows.append((None, None, *end, market.room[receiver], 0.0, price))
+    shared = {name: lots[name].iat[0] for name in (*_MARKET, "margin", "was_full")}
+    return pd.DataFrame(rows, columns=[*ROUTE, "bike_count", "meters", "price"]).assign(**shared)
