@@ -9,6 +9,7 @@ in its parts. So a probe is never paired with all the sites of a heap.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -141,7 +142,8 @@ class _Descent:
 
         smallest = cube(F.lit(min(in_use)), lambda a: F.floor(F.col(f"site_{a}") / min(in_use)))
         members = sites.withColumns(in_space(*_POSITION, prefix="site_"))
-        members = members.withColumn("cell", F.xxhash64(smallest, *self.pairing.layers))
+        cell = F.xxhash64(smallest, *self.pairing.layers)
+        members = checkpointed(members.withColumn("cell", cell))
         cells = (
             self._cells(members, *self.pairing.on, is_merged=False)
             .withColumn("edge", F.explode(F.lit(in_use)))
@@ -155,10 +157,7 @@ class _Descent:
 
     def decide(self, level: _Level) -> DataFrame:
         """Give each meeting of a probe and a cell its `action`: 'count', 'measure' or 'split'."""
-
-        def meet(visits: DataFrame) -> DataFrame:
-            return self._with_gaps(visits.join(level.cells, "parent"))
-
+        meet = partial(self._meet, checkpointed(level.cells))
         needs_sites = self._may_be_listed()
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
@@ -196,11 +195,7 @@ class _Descent:
         sites = members.withColumns(
             {**corners, "parent": F.col("cell"), "cell": F.hash(*_POSITION), "site_count": F.lit(1)}
         )
-
-        def meet(visits: DataFrame) -> DataFrame:
-            visits = spread_over_cores(visits, *self.probe_columns)
-            return self._with_gaps(join_lookup(visits, sites, ["parent"], self.probe_columns))
-
+        meet = partial(self._meet, sites)
         visits = self._going_on(decided.where("action = 'measure'"))
         pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
         distance = meters("lat", "lon", *_POSITION)
@@ -216,6 +211,12 @@ class _Descent:
         counted = decided.where("action = 'count'").select(*shared, *self.pairing.tested)
         return measured.unionByName(counted, allowMissingColumns=True)
 
+    def _meet(self, cells: DataFrame, visits: DataFrame) -> DataFrame:
+        """Most visits may share a few parents, so their meetings are spread by probe."""
+        visits = spread_over_cores(visits, *self.probe_columns)
+        meetings = join_lookup(visits, cells, ["parent"], self.probe_columns, fans_out=True)
+        return self._with_gaps(meetings)
+
     def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
         """Each cell's number of sites, their weight and the box around them."""
         extent = F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))

@@ -24,6 +24,7 @@ ROWS_PER_SALT = 200_000
 MAX_ROWS_PER_WINDOW = 1_000_000
 # Any key that is not among this many largest holds less than that fraction of the rows.
 _MAX_HOT_KEYS = 10_000
+_SALTS_PER_TASK = 4
 
 
 def join_lookup(
@@ -33,20 +34,28 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     broadcast_share: float = 1.0,
+    *,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, however the keys are distributed.
 
     The lookup is measured first, so it should be stored or checkpointed. A small one is broadcast,
     and the rows stay where they are. Otherwise each hot key is salted by the `spread_by` columns,
     into as many pieces as its size calls for. Jobs that are short of memory broadcast only up to a
-    `broadcast_share` of the usual limit.
+    `broadcast_share` of the usual limit. If the lookup may have many rows per key after all, so
+    that the join `fans_out`, a key's size is that of its result.
     """
     size = _measured_bytes(lookup)
     if size <= MAX_BROADCAST_BYTES * broadcast_share:
         return rows.join(F.broadcast(lookup), [*keys], how)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    pieces = F.ceil(F.col("_rows") / ROWS_PER_SALT)
+    if fans_out:
+        sizes = sizes.join(lookup.groupBy(*keys).agg(F.count("*").alias("_matches")), [*keys])
+        for_pairs = F.ceil(F.col("_rows") / ROWS_PER_SALT * F.col("_matches"))
+        pieces = F.least(for_pairs, "_rows", F.lit(_SALTS_PER_TASK * _shuffle_tasks(rows)))
     salt_counts = checkpointed(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        sizes.select(*keys, pieces.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)

@@ -15,7 +15,7 @@ from spokewise.sources.tables import read_table
 from tests.support.by_hand import grouped, km
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import components
-from tests.support.tables import bike, frame
+from tests.support.tables import DataFolder, bike, frame, trip
 
 SEARCH_JOBS = (
     "answer_bike_searches",
@@ -144,3 +144,27 @@ def test_planning_by_blocks_balances_all_cells_at_little_extra_cost(spark, exten
     assert len({move[:5] for move in by_blocks}) == len(by_blocks)
     cost, least = (sum(move.bike_count * move.km for move in plan) for plan in (by_blocks, best))
     assert least - 1e-6 <= cost <= 1.25 * least
+
+
+def test_a_system_around_the_world_gets_a_short_plan_with_default_settings(spark, tmp_path):
+    def hop(y, x):
+        lats = {"start_lat": (y + 0.5) / 100, "end_lat": (y + 0.5) / 100}
+        return trip(f"{y} {x}", -9, -5, **lats, start_lon=(x + 1.5) / 100, end_lon=(x + 0.5) / 100)
+
+    trips = [hop(y, 32 * block + 31) for y in range(10, 13) for block in range(-563, 562)]
+    moves = JOBS["rebalancing_moves"](
+        spark, DataFolder.create(tmp_path, trips=trips).path
+    ).collect()
+    assert sum(move.bike_count for move in moves) == len(trips) == 3375
+    assert sum(move.bike_count * move.km for move in moves) <= 1.25 * 3753
+
+
+def test_the_pairs_of_one_key_that_fans_out_are_spread_over_the_tasks(
+    spark, many_tasks, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1000)
+    visits = spark.range(500).selectExpr("id AS probe", "IF(id < 450, 0, id) AS parent")
+    cells = spark.range(200).selectExpr("id AS cell", "0L AS parent")
+    pairs = skew.join_lookup(visits, cells, ["parent"], ["probe"], fans_out=True)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450 * 200 and max(sizes) < sum(sizes) / 4
