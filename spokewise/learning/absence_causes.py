@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import clamp
-from spokewise.functions.geo import has_fix
+from spokewise.functions.geo import has_fix, map_cell
 from spokewise.learning.common import with_features, with_named_groups
 from spokewise.operators.history import absences
+from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
 
 _SIGNS = ("moved", "drained", "recharged", "disabled", "long")
@@ -28,6 +29,9 @@ _TEXTBOOK_CASES = (
 _CLEAR_MOVE_METERS = 200
 _CLEAR_RECHARGE_METERS = 5000
 _LONG_ABSENCE_SNAPSHOTS = 16.0
+_VANLOAD_BIKES = 4
+# Bikes travel together if they leave at one snapshot, and are back at another in the same cell.
+_JOURNEY = ("system_id", "missing_from", "back_at", "back_y", "back_x")
 
 
 def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
@@ -38,9 +42,15 @@ def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
             F.col("is_disabled").alias("was_disabled"),
             (F.col("current_range_meters") > 0).alias("has_motor"),
             (has_fix("lat", "lon") & has_fix("back_lat", "back_lon")).alias("is_located"),
+            map_cell("back_lat").alias("back_y"),
+            map_cell("back_lon").alias("back_x"),
         )
     )
-    ended = described.where("back_at IS NOT NULL").withColumns(_signs())
+    ended = described.where("back_at IS NOT NULL")
+    unridden = (F.col("moved_meters") >= _CLEAR_MOVE_METERS) & (F.col("range_drop") <= 0)
+    journeys = ended.where(F.col("is_located") & unridden).groupBy(*_JOURNEY)
+    groups = checkpointed(journeys.agg(F.count("*").alias("together")).where("together > 1"))
+    ended = join_lookup(ended, groups, _JOURNEY, ["bike_id"], "left").withColumns(_signs())
     # The square root keeps the many rentals from taking all the groups from the rare causes.
     patterns = checkpointed(ended.groupBy(*_SIGNS).agg(F.sqrt(F.count("*")).alias("weight")))
     grouped = with_named_groups(
@@ -50,22 +60,23 @@ def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
     return (
         grouped.select(*described.columns, "group_number", "cause")
         .unionByName(open_ended, allowMissingColumns=True)
-        .drop("has_motor", "is_located")
+        .drop("has_motor", "is_located", "back_y", "back_x")
     )
 
 
 def _signs() -> dict[str, Column]:
     """Each sign in tenths from 0 to 1, so that there are few different patterns to cluster.
 
-    A bike without a motor counts as ridden if it moved, and one without a position as moved if it
-    lost range.
+    A bike without a motor counts as ridden if it moved, unless more bikes moved together with it
+    than a pair of riders would take. One without a position counts as moved if it lost range.
     """
+    carried = clamp((F.zeroifnull("together") - 2) / (_VANLOAD_BIKES - 2), 0.0, 1.0)
     drained = F.col("range_drop") / _CLEAR_MOVE_METERS
     shift = F.col("moved_meters") / _CLEAR_MOVE_METERS
     moved = F.when(F.col("is_located"), shift).otherwise(drained)
     strengths = (
         moved,
-        F.when(F.col("has_motor"), drained).otherwise(moved),
+        F.when(F.col("has_motor"), drained).otherwise(F.least(moved, 1 - carried)),
         -F.col("range_drop") / _CLEAR_RECHARGE_METERS,
         F.col("was_disabled").cast("double"),
         F.log(_LONG_ABSENCE_SNAPSHOTS, "missed_snapshots"),

@@ -7,38 +7,54 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geo import has_fix, hilbert_index, meters, meters_between
 from spokewise.functions.terms import is_low
-from spokewise.functions.windows import whole
+from spokewise.functions.windows import so_far, whole
 from spokewise.operators.skew import with_position_in_group
+from spokewise.sources.scratch import checkpointed
 
-_TOUR_KEY = ("system_id", "tour_number")
+_VAN_KEY = ("system_id", "van")
+_TOUR_KEY = (*_VAN_KEY, "first_turn")
 _STOP = ("bike_id", "lat", "lon", "current_range_meters")
 _LEAST_GAIN_METERS = 0.01
 
 
-def swap_tours(bikes: DataFrame, batteries_per_van: int = 12) -> DataFrame:
+def swap_tours(
+    bikes: DataFrame, batteries_per_van: int = 12, max_leg_meters: float = 10_000
+) -> DataFrame:
     """Put every free bike with a nearly empty battery and a known position on one tour.
 
     Bikes are dealt to vans along a space-filling curve, which keeps a van's stops close together
-    in a system of any size. Each tour is then shortened on its own. `leg_meters` is the straight
-    distance from the stop before, and `tour_meters` the sum of a tour's legs.
+    in a system of any size. Each van's path is then shortened on its own, and a new tour starts
+    wherever a leg would exceed `max_leg_meters`. `leg_meters` is the straight distance from the
+    stop before, and `tour_meters` the sum of a tour's legs.
     """
     low = bikes.where(F.col("is_free") & is_low() & has_fix("lat", "lon"))
     on_curve = low.select("system_id", *_STOP, hilbert_index("lat", "lon").alias("curve"))
     visiting_orders = F.pandas_udf(_visiting_orders, "array<int>")
-    in_order = Window.partitionBy(*_TOUR_KEY).orderBy("stop_number")
+    in_van = Window.partitionBy(*_VAN_KEY).orderBy("turn")
+    in_tour = Window.partitionBy(*_TOUR_KEY).orderBy("turn")
     leg = meters("lat_before", "lon_before", "lat", "lon")
-    return (
+    first_turn = F.max(F.when(F.isnull("leg_meters"), F.col("turn"))).over(so_far(in_van))
+    stops = checkpointed(
         with_position_in_group(on_curve, "system_id", ["curve", "bike_id"])
-        .withColumn("tour_number", F.ceil(F.col("list_position") / batteries_per_van))
-        .groupBy(*_TOUR_KEY)
+        .withColumn("van", F.ceil(F.col("list_position") / batteries_per_van))
+        .groupBy(*_VAN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("list_position", *_STOP))).alias("stops"))
         .select("*", F.posexplode(visiting_orders("stops.lat", "stops.lon")).alias("turn", "place"))
-        .withColumns({"stop_number": F.col("turn") + 1, "stop": F.get("stops", "place")})
-        .select(*_TOUR_KEY, "stop_number", *(f"stop.{column}" for column in _STOP))
-        .withColumns({f"{name}_before": F.lag(name).over(in_order) for name in ("lat", "lon")})
-        .withColumn("leg_meters", F.zeroifnull(leg))
-        .withColumn("tour_meters", F.sum("leg_meters").over(whole(in_order)))
-        .drop("lat_before", "lon_before")
+        .withColumn("stop", F.get("stops", "place"))
+        .select(*_VAN_KEY, "turn", *(f"stop.{column}" for column in _STOP))
+        .withColumns({f"{name}_before": F.lag(name).over(in_van) for name in ("lat", "lon")})
+        .withColumn("leg_meters", F.when(leg <= max_leg_meters, leg))
+        .withColumn("first_turn", first_turn)
+    )
+    firsts = stops.where("turn = first_turn").select(*_TOUR_KEY)
+    tours = with_position_in_group(firsts, "system_id", _TOUR_KEY[1:])
+    return stops.join(tours, [*_TOUR_KEY]).select(
+        "system_id",
+        F.col("list_position").alias("tour_number"),
+        F.row_number().over(in_tour).alias("stop_number"),
+        *_STOP,
+        F.zeroifnull("leg_meters").alias("leg_meters"),
+        F.zeroifnull(F.sum("leg_meters").over(whole(in_tour))).alias("tour_meters"),
     )
 
 
