@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import time_literal
 from spokewise.functions.columns import any_of, each_row, first_label
 from spokewise.functions.conversion import convert
 from spokewise.model import LISTED_VALUES, SNAPSHOT_KEY, STAGING
@@ -110,5 +111,8 @@ def _converted(column: str) -> Column:
 def _staged_keys(staged: DataFrame, wanted: DataFrame) -> DataFrame:
     """The staged keys in the snapshots of `wanted`; loads touch very few of the staged ones."""
     touched = checkpointed(wanted.select(*SNAPSHOT_KEY).distinct())
-    keys = staged.select(*STAGING.key)
+    time = F.col("system_update_time")
+    first, last = touched.agg(F.min(time), F.max(time)).first()
+    in_range = time.between(time_literal(first), time_literal(last)) if first else F.lit(False)
+    keys = staged.where(in_range).select(*STAGING.key)
     return join_lookup(keys, touched, SNAPSHOT_KEY, spread_by=["bike_id"], how="left_semi")

@@ -5,7 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, HOUR, MINUTE, look_back, micros, time_literal
+from spokewise.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    look_back,
+    micros,
+    period_number,
+    period_start,
+    time_literal,
+)
 from spokewise.functions.columns import quotient
 from spokewise.functions.formats import duration_text
 from spokewise.functions.terms import added_up, is_closed, trip_km, trip_seconds
@@ -70,7 +80,7 @@ def answer_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
         look_back("requested_at", "hour_window", HOUR).alias("time"),
     )
     entries = (
-        _trips_in_scopes(trips, asked)
+        trips_in_scopes(trips, asked)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy("scope", "time", F.isnull("request_id").alias("is_trip"))
         .agg(*added_up(*_TOTALS))
@@ -89,16 +99,28 @@ def answer_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _trips_in_scopes(trips: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each closed trip once for every scope in which some request's window reaches back to it."""
-    anyone = F.lit(None).cast("string")
-    scopes = [
-        F.struct(system.alias("system_id"), bike.alias("bike_id"))
-        for system in (F.col("system_id"), anyone)
-        for bike in (F.col("bike_id"), anyone)
-    ]
-    in_scopes = trips.where(is_closed()).withColumn("scope", F.explode(F.array(*scopes)))
+def trips_in_scopes(trips: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each closed trip once for every `scope` in which some asked `time` lies before its start.
+
+    There are four kinds of scope. The earliest time of all goes into the scan of the trips, and
+    that of each kind decides which trips are copied for it.
+    """
     reach = checkpointed(asked.groupBy("scope").agg(F.min("time").alias("earliest")))
+    kinds = reach.groupBy(*(F.isnotnull(f"scope.{column}") for column in BIKE_KEY))
+    bounds = kinds.agg(period_number(F.min("earliest"), MICROSECOND)).collect()
+
+    def starts_after(bound: int) -> Column:
+        return F.col("start_time") > period_start(F.lit(bound), MICROSECOND)
+
+    def scope(*named: bool) -> Column:
+        ids = (F.when(F.lit(is_named), F.col(c)).alias(c) for c, is_named in zip(BIKE_KEY, named))
+        return F.struct(*ids)
+
+    scopes = [F.when(starts_after(bound), scope(*named)) for *named, bound in bounds]
+    is_needed = starts_after(min(row[-1] for row in bounds)) if bounds else F.lit(False)
+    in_scopes = trips.where(is_closed() & is_needed).withColumn(
+        "scope", F.explode(F.array(*scopes or [scope(False, False)]))
+    )
     return (
         join_lookup(in_scopes, reach, ["scope"], spread_by=["bike_id", "start_time"])
         .where("start_time > earliest")
