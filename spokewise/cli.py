@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.functions.clock import hours_before
 from spokewise.model import BIKES, TRIPS
 from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, Search
 from spokewise.operators.searches import free_bikes_near, nearest_first
@@ -147,7 +148,7 @@ def _near(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stats(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report a store's distance, rented time and trips, per bike and overall."""
-    trips = read_trips(_last_commit(spark, options))
+    trips = read_trips(_last_commit(spark, options), hours_before(options.now, options.hour_window))
     scope = options.system_id, options.bike_id
     return statistics_report(trips, options.now, options.hour_window, *scope)
 

@@ -26,9 +26,24 @@ _LONGEST_LOOK_BACK_MICROS = 1e18
 
 def time_literal(time: datetime) -> Column:
     """A constant time. One without a zone is taken as UTC."""
-    if time.tzinfo:
-        time = time.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.lit(_zoneless(time).isoformat()).cast("timestamp_ntz")
+
+
+def day_number(time: datetime) -> int:
+    """Which day, counted from 1970, holds a constant time."""
+    return (_zoneless(time) - _EPOCH) // DAY
+
+
+def hours_before(time: datetime, hours: float) -> datetime:
+    """A constant time minus any number of hours, as far as the calendar goes."""
+    try:
+        return _zoneless(time) - hours * HOUR
+    except OverflowError:
+        return datetime.min if hours > 0 else datetime.max
+
+
+def _zoneless(time: datetime) -> datetime:
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def micros(interval: Column) -> Column:

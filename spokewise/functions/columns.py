@@ -40,7 +40,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def first_label(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
+def first_label(tests: Mapping[str, Column], otherwise: str | Column | None = None) -> Column:
     """The label of the first test that holds. Later tests are not evaluated."""
     (label, test), *others = tests.items()
     case = F.when(test, label)

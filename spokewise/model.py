@@ -97,9 +97,10 @@ WATCHER_CONFIGS = Table(
         "timestamp_conversion": "array<string>",
         "target_table": "string",
         "sql_function": "string",
+        "list_path": "string",
     },
     key=("config_name",),
-    optional=("sql_function",),
+    optional=("sql_function", "list_path"),
 )
 
 LOAD_ROWS = Table(
@@ -123,3 +124,67 @@ STATS_REQUESTS = Table(
     {**_REQUEST, **dict.fromkeys(STATS_PARAMETERS, "string")},
     optional=STATS_PARAMETERS,
 )
+
+ARCHIVE_STRETCHES = Table(
+    "archive_stretches",
+    {
+        **BIKE_IDS,
+        "first_seen": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "snapshot_count": "bigint",
+        **LISTED_VALUES,
+    },
+    optional=("station_id",),
+)
+
+ARCHIVE_TIMES = Table("archive_times", {column: STAGING.types[column] for column in SNAPSHOT_KEY})
+
+PLAN_POLLS = Table(
+    "plan_polls",
+    {
+        "poll_id": "bigint",
+        "system_id": "string",
+        "list_path": "string",
+        "fetched_at": "timestamp_ntz",
+        "payload": "string",
+    },
+    key=("poll_id",),
+    optional=("payload",),
+)
+
+# A plan costs its price once per trip, and each segment's rate at every mark that the trip passes.
+_SEGMENTS = (
+    "array<struct<segment_start: int, segment_end: int, segment_interval: int, rate: double>>"
+)
+PLAN_TERMS = {
+    "currency": "string",
+    "price": "double",
+    "per_min_pricing": _SEGMENTS,
+    "per_km_pricing": _SEGMENTS,
+}
+_PLAN_IDS = {"system_id": "string", "plan_id": "string"}
+
+PRICING_PLANS = Table(
+    "pricing_plans",
+    {"poll_id": "bigint", "system_update_time": "timestamp_ntz", **_PLAN_IDS, **PLAN_TERMS},
+    key=("system_update_time", *_PLAN_IDS),
+)
+
+PRICE_PERIODS = Table(
+    "price_periods",
+    {**_PLAN_IDS, "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", **PLAN_TERMS},
+    key=(*_PLAN_IDS, "valid_from"),
+    optional=("valid_to",),
+)
+
+TRIP_FARES = Table(
+    "trip_fares",
+    {
+        **{column: TRIPS.types[column] for column in (*TRIPS.key, "pricing_plan_id")},
+        "status": "string",
+        "currency": "string",
+        "fare": "double",
+    },
+    key=TRIPS.key,
+    optional=("currency", "fare"),
+)

@@ -1,21 +1,34 @@
 """The snapshot history in a compact form, and the way back. Parked bikes rarely change."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import is_true
-from spokewise.functions.windows import per_bike
+from spokewise.functions.windows import before, per_bike, so_far
 from spokewise.model import BIKE_KEY, LISTED_VALUES, SNAPSHOT_KEY, STAGING
 from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import on_timeline
+from spokewise.sources.scratch import checkpointed
+
+SPAN = ("first_seen", "last_seen", "snapshot_count")
+
+
+class Coverage(NamedTuple):
+    """Stretches with the `first_seq` and `last_seq` that they cover, and times with their `seq`."""
 
-_STEADY = [column for column in LISTED_VALUES if column != "last_reported"]
+    stretches: DataFrame
+    times: DataFrame
 
 
 def unchanged_stretches(rows: DataFrame) -> DataFrame:
-    """One row per run of consecutive snapshots in which only a bike's report time changed."""
+    """One row per run of consecutive snapshots in which only a bike's report time changed.
+
+    The rows may have only some of the listed values, and the stretches then have the same.
+    """
     in_order = per_bike("seq")
-    shared = F.struct(*_STEADY)
+    shared = F.struct(*(column for column in _values(rows) if column != "last_reported"))
     goes_on = (F.lead("seq").over(in_order) == F.col("seq") + 1) & (
         F.lead(shared).over(in_order) == shared
     )
@@ -36,31 +49,114 @@ def unchanged_stretches(rows: DataFrame) -> DataFrame:
             F.coalesce(F.lag("seen_next").over(in_order), "seen_first").alias("first_seen"),
             F.col("system_update_time").alias("last_seen"),
             (F.col("place") - rows_before).cast("bigint").alias("snapshot_count"),
-            *LISTED_VALUES,
+            *_values(rows),
         )
     )
 
 
 def snapshot_times(rows: DataFrame) -> DataFrame:
-    """Each system's snapshots, numbered by `seq`, with the `row_count` of each."""
-    seq = F.row_number().over(Window.partitionBy("system_id").orderBy("system_update_time"))
-    return rows.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("row_count")).withColumn("seq", seq)
+    """Each system's snapshots, with the `row_count` of each."""
+    return rows.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("row_count"))
+
+
+def continued(
+    stretches: DataFrame, times: DataFrame, seams: DataFrame, rows: DataFrame
+) -> DataFrame:
+    """Stored stretches after the `rows` of new snapshots, none before its system's `seam`.
+
+    What the stretches cover from the seam on is restored and cut anew together with the new rows.
+    So open stretches go on, and a late snapshot splits those that it contradicts.
+    """
+    marked = checkpointed(join_lookup(stretches, seams, ["system_id"], ["bike_id"], "left"))
+    is_reopened = is_true(F.col("last_seen") >= F.col("seam"))
+    own_times = join_lookup(times, seams, ["system_id"], ["system_update_time"])
+    reopened = coverage(marked.where(is_reopened), own_times.where("system_update_time >= seam"))
+    heads = reopened.stretches.where("first_seen < seam").select(
+        *BIKE_KEY,
+        F.col("seam").alias("first_seen"),
+        F.col("first_seen").alias("head_seen"),
+        F.expr("snapshot_count - (last_seq - first_seq + 1)").alias("head_count"),
+    )
+    with_head = {
+        "first_seen": F.coalesce("head_seen", "first_seen"),
+        "snapshot_count": F.col("snapshot_count") + F.zeroifnull("head_count"),
+    }
+    anew = (
+        unchanged_stretches(with_report_times(covered_rows(reopened)).unionByName(rows))
+        .join(heads, [*BIKE_KEY, "first_seen"], "left")
+        .withColumns(with_head)
+    )
+    return marked.where(~is_reopened).drop("seam").unionByName(anew.select(*stretches.columns))
 
 
 def restored_rows(stretches: DataFrame, times: DataFrame) -> DataFrame:
-    """The staged rows behind an archive and its stored snapshot times.
+    """The staged rows behind an archive's stretches and snapshot times; see `covered_rows`."""
+    return covered_rows(coverage(stretches, times))
+
+
+def coverage(stretches: DataFrame, times: DataFrame) -> Coverage:
+    """Find the times from each stretch's `first_seen` to its `last_seen`, whatever its count says.
+
+    The two ends need not be among the times, and repeated times count once.
+    """
+    ends = stretches.select("system_id", F.explode(F.array("first_seen", "last_seen")), F.lit(0))
+    in_order = so_far(Window.partitionBy("system_id").orderBy("system_update_time"))
+    moments = checkpointed(
+        times.select(*SNAPSHOT_KEY, F.lit(1).alias("is_time"))
+        .union(ends)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.max("is_time").alias("is_time"))
+        .withColumn("seq", F.sum("is_time").over(in_order))
+    )
+    for end, seq in {"first": "seq + 1 - is_time", "last": "seq"}.items():
+        names = f"system_update_time AS {end}_seen", f"{seq} AS {end}_seq"
+        numbers = moments.selectExpr("system_id", *names)
+        stretches = join_lookup(stretches, numbers, ["system_id", f"{end}_seen"], ["bike_id"])
+    return Coverage(stretches, moments.where("is_time = 1").drop("is_time"))
+
+
+def covered_rows(covering: Coverage) -> DataFrame:
+    """One row per bike and covered time, from the stretch that began last among those covering it.
 
     The archive keeps only the last `last_reported` of a stretch, so it is null in the other rows.
     """
-    seq_at_end = times.select(
-        "system_id", F.col("system_update_time").alias("last_seen"), F.col("seq").alias("last_seq")
+    newest_first = Window.partitionBy(*BIKE_KEY, "seq").orderBy(F.desc("first_seen"))
+    # The stretches are dealt by bike before they are spread out, which spares the rows a shuffle.
+    spread = (
+        covering.stretches.where("first_seq <= last_seq")
+        .repartition(*BIKE_KEY)
+        .withColumn("seq", F.explode(F.sequence("first_seq", "last_seq")))
+        .withColumn("place", F.row_number().over(newest_first))
+        .where("place = 1")
     )
-    covered = F.sequence(F.col("last_seq") - F.col("snapshot_count").cast("int") + 1, "last_seq")
-    spread = join_lookup(stretches, seq_at_end, ["system_id", "last_seen"], spread_by=["bike_id"])
-    rows = spread.withColumn("seq", F.explode(covered))
-    is_last = F.col("seq") == F.col("last_seq")
+    values = {column: F.col(column) for column in _values(spread)}
+    if "last_reported" in values:
+        values["last_reported"] = F.expr("IF(system_update_time = last_seen, last_reported, NULL)")
+    rows = join_lookup(spread, covering.times, ["system_id", "seq"], spread_by=["bike_id"])
+    return rows.select(*STAGING.key, *(value.alias(name) for name, value in values.items()))
+
+
+def with_report_times(rows: DataFrame) -> DataFrame:
+    """Let the time of its snapshot stand in for each report time that the archive has lost."""
+    if "last_reported" not in rows.columns:
+        return rows
+    return rows.withColumn("last_reported", F.coalesce("last_reported", "system_update_time"))
+
+
+def faults(covering: Coverage) -> DataFrame:
+    """The stretches that overlap another of their bike, or cover more or fewer times than said."""
+    in_order = per_bike("first_seen")
+    overlaps = (F.max("last_seen").over(before(in_order)) >= F.col("first_seen")) | (
+        F.lead("first_seen").over(in_order) <= F.col("last_seen")
+    )
+    covered = F.greatest(F.expr("last_seq - first_seq + 1"), F.lit(0)).alias("covered_count")
     return (
-        join_lookup(rows, times, ["system_id", "seq"], spread_by=["bike_id"])
-        .withColumn("last_reported", F.when(is_last, F.col("last_reported")))
-        .select(*STAGING.columns)
+        covering.stretches.select(*BIKE_KEY, *SPAN, covered)
+        .distinct()
+        .withColumn("is_overlapping", is_true(overlaps))
+        .where("is_overlapping OR covered_count != snapshot_count")
     )
+
+
+def _values(rows: DataFrame) -> list[str]:
+    return [column for column in LISTED_VALUES if column in rows.columns]

@@ -14,15 +14,17 @@ from spokewise.functions.columns import any_of, first_label, is_true
 from spokewise.functions.conversion import convert
 from spokewise.model import STAGING
 from spokewise.operators.payloads import (
+    STANDARD_LIST_PATH,
     fields_of,
     holds_no_value,
     is_object,
+    read_lists,
     read_payloads,
     scalar,
     unmarked,
 )
 from spokewise.operators.skew import join_lookup
-from spokewise.sources.scratch import checkpointed
+from spokewise.sources.scratch import checkpointed, stored
 
 VALID = "valid"
 
@@ -71,24 +73,29 @@ def flatten_documents(polls: DataFrame) -> DataFrame:
     )
 
 
-def check_polls(polls: DataFrame) -> CheckedPolls:
-    """Check each poll by the standard layout, whatever configuration it names."""
+def check_polls(polls: DataFrame, list_paths: Column | None = None) -> CheckedPolls:
+    """Check each poll by the standard layout, whatever configuration it names.
+
+    The bikes may be listed elsewhere than usual, at `list_paths`; see `read_lists`.
+    """
 
     def has_unknown_field(record: Column) -> Column:
         in_bike = _has_other_names(F.map_keys(record.fields), [*_PLAIN_FIELDS, "rental_uris"])
         return in_bike | _has_other_names(F.map_keys(record.links), _LINK_FIELDS.values())
 
-    documents = read_payloads(polls.select("payload").distinct())
+    documents = _read_bikes(polls.select("payload").distinct(), list_paths)
     documents = documents.withColumn("records", F.transform("bikes", _standard_record))
     faults = {"unknown_field": F.exists("records", has_unknown_field)}
     return _checked(polls, _with_verdicts(documents, _standard_text, faults), _document_id())
 
 
-def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) -> CheckedPolls:
+def check_configured_polls(
+    polls: DataFrame, configs: DataFrame, depth: int, *, has_list_paths: bool = True
+) -> CheckedPolls:
     """Check each poll by the layout that its configuration describes; others are left out.
 
     Nested fields get dotted names, down to `depth` objects below the bike, which must be as deep
-    as any mapping goes.
+    as any mapping goes. Parsing is faster if it is known that no configuration has a `list_path`.
     """
 
     def record(fields: Column) -> Column:
@@ -99,8 +106,9 @@ def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) ->
     distinct = polls.select("config_name", "payload").distinct()
     configured = join_lookup(distinct, configs, ["config_name"], spread_by=["payload"])
     flat_bikes = F.transform("bikes", lambda bike: _dotted_fields(bike, F.lit(""), depth))
+    list_paths = F.array(F.coalesce("list_path", F.lit(STANDARD_LIST_PATH)))
     documents = (
-        read_payloads(configured)
+        _read_bikes(configured, list_paths if has_list_paths else None)
         .select("*", "name_mapping.source_field", "name_mapping.target_column")
         .withColumn("records", F.transform(flat_bikes, record))
     )
@@ -114,6 +122,22 @@ def check_configured_polls(polls: DataFrame, configs: DataFrame, depth: int) ->
     return _checked(polls, with_verdicts, _document_id("config_name"))
 
 
+def envelope_faults(items: str) -> dict[str, Column]:
+    """The verdicts on a parsed document that lacks a head, or objects in its list of `items`."""
+    lacks_head = F.isnull("last_updated") | F.isnull("ttl") | F.isnull(items)
+    return {
+        "unreadable": ~F.col("is_readable"),
+        "bad_envelope": lacks_head | F.exists(items, lambda item: item.isNull()),
+        "empty": F.array_size(items) == 0,
+    }
+
+
+def _read_bikes(polls: DataFrame, list_paths: Column | None) -> DataFrame:
+    if list_paths is None:
+        return read_payloads(polls).withColumn("list_path", F.lit(STANDARD_LIST_PATH))
+    return read_lists(polls, list_paths).withColumnRenamed("items", "bikes")
+
+
 def _standard_record(bike: Column) -> Column:
     return F.struct(bike.alias("fields"), fields_of(bike["rental_uris"]).alias("links"))
 
@@ -193,11 +217,8 @@ def _with_verdicts(
         # but would compare structs pair by pair.
         return F.concat_ws(":", F.length(row.system_id), row.system_id, row.bike_id)
 
-    lacks_head = F.isnull("last_updated") | F.isnull("ttl") | F.isnull("bikes")
     faults = {
-        "unreadable": ~F.col("is_readable"),
-        "bad_envelope": lacks_head | F.exists("bikes", lambda bike: bike.isNull()),
-        "empty": F.array_size("bikes") == 0,
+        **envelope_faults("bikes"),
         **layout_faults,
         "missing_value": F.exists("texts", lacks_value),
         "bad_value": (
@@ -220,9 +241,11 @@ def _document_id(*qualifiers: str) -> Column:
 def _checked(polls: DataFrame, with_verdicts: DataFrame, document_id: Column) -> CheckedPolls:
     is_valid = F.col("verdict") == VALID
     has_list = ~F.col("verdict").isin("unreadable", "bad_envelope")
-    documents = checkpointed(
+    # As a table, so that looking up verdicts reads none of the parsed rows.
+    documents = stored(
         with_verdicts.select(
             document_id,
+            "list_path",
             "verdict",
             F.when(has_list, F.array_size("bikes")).alias("bike_count"),
             F.when(is_valid, F.col("last_updated")).alias("system_update_time"),

@@ -16,13 +16,15 @@ DELIVERY_KEY = ("system_id", "received_at", "load_id", "system_update_time")
 _BEFORE_ALL_HOURS = -(2**62)
 
 
-def gate_polls(checked_polls: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+def gate_polls(
+    checked_polls: DataFrame, marks: DataFrame | None = None, feed: str = "feed_id"
+) -> DataFrame:
     """Add each checked poll's `decision`: 'accepted', 'repeat', 'older' or 'invalid'.
 
-    `marks` holds each feed's greatest accepted `system_update_time` from earlier runs.
+    `marks` holds each `feed`'s greatest accepted `system_update_time` from earlier runs.
     """
     decisions = {"invalid": F.isnull("system_update_time"), **_not_newer("repeat", "older")}
-    return _with_mark_before(checked_polls, marks, "feed_id", "fetched_at", "poll_id").select(
+    return _with_mark_before(checked_polls, marks, feed, "fetched_at", "poll_id").select(
         "*",
         first_label(decisions, otherwise="accepted").alias("decision"),
         (F.col("ttl") / POLLS_PER_TTL).alias("poll_interval_seconds"),

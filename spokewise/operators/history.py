@@ -58,16 +58,19 @@ def free_spells(rows: DataFrame) -> DataFrame:
     )
 
 
-def plan_periods(rows: DataFrame) -> DataFrame:
-    """Each bike's pricing plans as gapless validity periods, the last of them open."""
-    in_order = per_bike("system_update_time")
-    next_place = F.coalesce(F.lead("place").over(in_order), F.col("places") + 1)
+def plan_periods(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each bike's pricing plans as gapless validity periods, the last of them open.
+
+    A row may stand for several with the same plan, as many as its column `weight` says.
+    """
+    in_order, count = per_bike("system_update_time"), F.sum(weight or F.lit(1))
+    rows_before_next = F.coalesce(F.lead("rows_before").over(in_order), "all_rows")
     return (
         rows.withColumns(
             {
                 "previous_plan_id": F.lag("pricing_plan_id").over(in_order),
-                "place": F.row_number().over(in_order),
-                "places": F.count("*").over(whole(in_order)),
+                "rows_before": F.zeroifnull(count.over(before(in_order))),
+                "all_rows": count.over(whole(in_order)),
             }
         )
         .where("pricing_plan_id IS DISTINCT FROM previous_plan_id")
@@ -77,7 +80,7 @@ def plan_periods(rows: DataFrame) -> DataFrame:
             F.lead("system_update_time").over(in_order).alias("valid_to"),
             "pricing_plan_id",
             "previous_plan_id",
-            (next_place - F.col("place")).alias("row_count"),
+            (rows_before_next - F.col("rows_before")).alias("row_count"),
         )
     )
 

@@ -13,36 +13,55 @@ plan is the same for one snapshot or for years of them, and it is spread by bike
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, time_literal
 from spokewise.functions.columns import each_row, first_label, is_true
 from spokewise.functions.windows import per_bike, so_far, whole
 from spokewise.model import BIKE_KEY, BIKES, LISTED_VALUES, TRIPS
-from spokewise.operators.timeline import BY_PUBLICATION, misses_next_snapshot, on_timeline
+from spokewise.operators.skew import join_lookup
+from spokewise.operators.timeline import (
+    BY_PUBLICATION,
+    before_all_snapshots,
+    misses_next_snapshot,
+    snapshots,
+)
+from spokewise.sources.scratch import checkpointed
 
 # The trip columns that a departure and a return fill, and the listed values that they take.
 _ORIGIN = {"start_lat": "lat", "start_lon": "lon", "pricing_plan_id": "pricing_plan_id"}
 _ENDING = {"end_time": "last_reported", "end_lat": "lat", "end_lon": "lon"}
 
 
-def turning_points(
+def merge_timeline(
     rows: DataFrame, bikes: DataFrame, order: Sequence[str] = BY_PUBLICATION
+) -> DataFrame:
+    """The snapshots of the rows, after one for each system's stored bikes."""
+    return checkpointed(snapshots(_after_stored_state(rows, bikes, order), order))
+
+
+def turning_points(
+    rows: DataFrame,
+    bikes: DataFrame,
+    order: Sequence[str] = BY_PUBLICATION,
+    timeline: DataFrame | None = None,
 ) -> DataFrame:
     """The few rows of each bike, stored or listed, that decide its state and its trips.
 
     A row is kept if it is the bike's first, if the bike `returns` in it or `leaves` after it, or
     if it `is_latest`. The latest row holds the bike's final `is_free` and `free_state_start`.
+    A caller who needs the `merge_timeline` too can pass it in.
     """
+    if timeline is None:
+        timeline = merge_timeline(rows, bikes, order)
+    history = _after_stored_state(rows, bikes, order)
     newest_first = per_bike(F.desc("seq"))
     seq, previous_seq = F.col("seq"), F.col("previous_seq")
     is_current = seq == F.col("last_seq")
     latest_spell_start = F.first(F.when(F.col("starts_spell"), F.col("earliest_from_here")), True)
     return (
-        on_timeline(_after_stored_state(rows, bikes, order), order)
+        join_lookup(history, timeline, ["system_id", *order], spread_by=["bike_id"])
         .withColumns(
             {
                 "next_seq": F.lag("seq").over(newest_first),
@@ -83,7 +102,7 @@ def _after_stored_state(rows: DataFrame, bikes: DataFrame, order: Sequence[str])
     time, *tie_breaks = order
     stored = bikes.select(
         "*",
-        (time_literal(datetime.min) - F.lit(DAY)).alias(time),
+        before_all_snapshots().alias(time),
         *(F.lit(0).alias(column) for column in tie_breaks),
         F.lit(False).alias("is_listed"),
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.columns import any_of, first_label
 from spokewise.functions.conversion import to_int, to_posix_time
 
+STANDARD_LIST_PATH = "data.bikes"
+
 _FIELDS = "map<string, string>"
 _HEAD = "last_updated: string, ttl: string"
 FEED_SCHEMA = f"struct<{_HEAD}, data: struct<bikes: array<{_FIELDS}>>>"
@@ -78,17 +80,53 @@ def read_payloads(polls: DataFrame, *, keep_json_types: bool = False) -> DataFra
     def head(field: str) -> Column:
         return F.when(is_regular, F.col(f"regular.{field}")).otherwise(F.col(f"odd.{field}"))
 
-    odd_items = _nested(fields_of(F.col("odd.data"))["bikes"], "[", "array<string>")
+    odd_items = objects_of(fields_of(F.col("odd.data"))["bikes"])
     return parsed.select(
         *polls.columns,
         (is_regular | F.isnotnull("odd")).alias("is_readable"),
         head("last_updated").alias("last_updated_text"),
         to_posix_time(head("last_updated")).alias("last_updated"),
         to_int(head("ttl")).alias("ttl"),
-        F.coalesce("regular.data.bikes", F.transform(odd_items, fields_of)).alias("bikes"),
+        F.coalesce("regular.data.bikes", odd_items).alias("bikes"),
     )
 
 
+def read_lists(polls: DataFrame, list_paths: Column) -> DataFrame:
+    """Like `read_payloads`, for documents of any kind: their list is called `items`.
+
+    `list_paths` is an array of paths, each of field names joined by dots. The first that leads to
+    a value other than null is taken, and is added as `list_path`.
+    """
+
+    def value_at(path: Column) -> Column:
+        names = F.transform(F.split(path, r"\."), _marked)
+        inner_names = F.slice(names, 2, F.array_size(names))
+        outer = F.col("envelope")[F.get(names, 0)]
+        value = F.aggregate(inner_names, outer, lambda parent, name: fields_of(parent)[name])
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    prepared = polls.withColumn("text", _with_numbers_quoted(F.col("payload")))
+    prepared = prepared.withColumn("text", _with_ambiguous_strings_marked(F.col("text")))
+    present = F.filter(F.transform(list_paths, value_at), lambda found: found.value.isNotNull())
+    return (
+        _with_document(prepared, "envelope", F.col("text"), _FIELDS)
+        .withColumn("found", F.get(present, 0))
+        .select(
+            *(column for column in polls.columns if column != "list_path"),
+            F.isnotnull("envelope").alias("is_readable"),
+            F.col("envelope.last_updated").alias("last_updated_text"),
+            to_posix_time("envelope.last_updated").alias("last_updated"),
+            to_int("envelope.ttl").alias("ttl"),
+            F.col("found.path").alias("list_path"),
+            objects_of(F.col("found.value")).alias("items"),
+        )
+    )
+
+
+def _marked(name: Column) -> Column:
+    return F.regexp_replace(name, rf"^(?=[\[{{{_MARK}])", _MARK)
+
+
 def _with_numbers_quoted(text: Column) -> Column:
     # Hardly any payload needs this or the marks, and finding that out is much cheaper.
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
@@ -141,6 +179,11 @@ def fields_of(value: Column) -> Column:
     return _nested(value, "{", _FIELDS)
 
 
+def objects_of(value: Column) -> Column:
+    """The `fields_of` each item of a nested list; null for any other value."""
+    return F.transform(_nested(value, "[", "array<string>"), fields_of)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a value that was read with `keep_json_types`."""
     types = {

@@ -21,14 +21,19 @@ def bike_sketches(rows: DataFrame) -> DataFrame:
     )
 
 
+def merged(sketches: DataFrame, *keys: str) -> DataFrame:
+    """One sketch for all those with the same keys."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def active_bikes(sketches: DataFrame) -> DataFrame:
     """Estimated distinct bikes per 'system_hour', 'system', 'hour' and for 'all'."""
     report = sketches.select(F.lit("system_hour").alias("report_scope"), "*")
     for scope, keys in _WIDER_SCOPES.items():
-        merged = sketches.groupBy(F.lit(scope).alias("report_scope"), *keys).agg(
-            F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
-        )
-        report = report.unionByName(merged, allowMissingColumns=True)
+        wider = merged(sketches.withColumn("report_scope", F.lit(scope)), "report_scope", *keys)
+        report = report.unionByName(wider, allowMissingColumns=True)
     return report.withColumn("approx_bikes", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 

@@ -1,10 +1,12 @@
 """Each system's snapshots in order, which turns "missing from a snapshot" into a gap in numbers."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import DAY, time_literal
 from spokewise.functions.windows import per_bike, whole
 from spokewise.operators.skew import join_lookup
 from spokewise.sources.scratch import checkpointed
@@ -14,6 +16,11 @@ BY_PUBLICATION = ("system_update_time",)
 BY_ARRIVAL = ("fetched_at", "poll_id")
 
 
+def before_all_snapshots() -> Column:
+    """A time that precedes any real one, at which stored state can join a timeline."""
+    return time_literal(datetime.min) - F.lit(DAY)
+
+
 def snapshots(rows: DataFrame, order: Sequence[str] = BY_PUBLICATION) -> DataFrame:
     """One row per snapshot of each system, however many bikes it lists.
 

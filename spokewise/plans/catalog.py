@@ -10,6 +10,7 @@ from spokewise.plans import (
     history,
     models,
     places,
+    prices,
     searches,
     staging,
     streams,
@@ -19,9 +20,11 @@ from spokewise.plans import (
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (feeds, staging, searches, usage, prices, history, fleet, trips, places, streams, models)
+
 JOBS: dict[str, Job] = {
     name: member
-    for module in (feeds, staging, searches, usage, history, fleet, trips, places, streams, models)
+    for module in _MODULES
     for name, member in vars(module).items()
     if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
 }

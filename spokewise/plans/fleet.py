@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.model import BIKES, STAGING, TRIPS
 from spokewise.operators import fleet, sketches, stations
 from spokewise.plans.common import STATE_TIME, open_store
-from spokewise.sources.tables import read_table, table_for
+from spokewise.sources.tables import read_table
+from spokewise.workflows.archives import sketch_bikes
 
 
 def snapshot_at_time(
@@ -60,7 +61,6 @@ def approx_active_bikes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the bikes listed per system and hour; estimate distinct bikes from them."""
-    hourly = sketches.bike_sketches(read_table(spark, data_dir, STAGING))
     with open_store(spark, data_dir, output_dir).change() as change:
-        stored = change.replace(table_for("bike_sketches", hourly), hourly)
+        stored = sketch_bikes(change, read_table(spark, data_dir, STAGING))
     return sketches.active_bikes(stored)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.model import BIKES, STAGING
-from spokewise.operators import archive, history
+from spokewise.model import ARCHIVE_STRETCHES, ARCHIVE_TIMES, BIKES, STAGING
+from spokewise.operators import history, rotation
 from spokewise.operators.integrity import IntegrityError
 from spokewise.operators.merge import bike_changes, turning_points
-from spokewise.plans.common import open_store
-from spokewise.session import run_concurrently
-from spokewise.sources.tables import read_table, table_for
+from spokewise.plans.common import export_folder, open_store
+from spokewise.sources.tables import read_table
+from spokewise.workflows import archives
 
 
 def snapshot_bike_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,35 +31,52 @@ def free_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_plan_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return each bike's pricing plans as validity periods."""
-    periods = history.plan_periods(read_table(spark, data_dir, STAGING))
+    """Extend the stored history of each bike's pricing plans, and return its validity periods."""
     with open_store(spark, data_dir, output_dir).change() as change:
-        return change.replace(table_for("pricing_plan_history", periods), periods)
+        return archives.record_plans(change, read_table(spark, data_dir, STAGING))
 
 
 def snapshot_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive the history as unchanged stretches and snapshot times, and return the stretches.
+    """Add the history to the archive of unchanged stretches and times, and return the stretches."""
+    with open_store(spark, data_dir, output_dir).change() as change:
+        return archives.archive_snapshots(change, read_table(spark, data_dir, STAGING))
+
+
+def snapshot_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn an archive's stretches and snapshot times back into staged rows, and store these."""
+    archive = (read_table(spark, data_dir, table) for table in (ARCHIVE_STRETCHES, ARCHIVE_TIMES))
+    with open_store(spark, data_dir, output_dir).change() as change:
+        return archives.restore_archive(change, *archive)
+
+
+def publish_rotated_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    publish_dir: str | None = None,
+    link_prefix: str = "https://bikes.example/rent",
+    ttl: int = 600,
+) -> DataFrame:
+    """Publish the snapshots with new bike ids after each trip; return the private register of ids.
 
-    Nothing is committed unless the stretches account for every input row.
+    The register is committed first, so that no id is ever published and then forgotten. Documents
+    go to a new folder under `publish_dir`, one per line, and are read back as a check.
     """
     rows = read_table(spark, data_dir, STAGING)
-    stretches, times = archive.unchanged_stretches(rows), archive.snapshot_times(rows)
-    table = table_for("snapshot_archive", stretches)
     with open_store(spark, data_dir, output_dir).change() as change:
-        archived, listed = run_concurrently(
-            spark,
-            lambda: _total(change.replace(table, stretches), "snapshot_count"),
-            lambda: _total(change.replace(table_for("snapshot_times", times), times), "row_count"),
-        )
-        if archived != listed:
-            raise IntegrityError(f"the archive covers {archived} rows, but the input has {listed}")
-    return change.read(table)
-
-
-def _total(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.sum(column)).first()[0]
+        register = archives.register_public_ids(change, rows)
+    named = rows.join(register, [*STAGING.key], "left")
+    complaint = F.raise_error("a snapshot has gained a bike since it was first published")
+    named = named.withColumn("public_id", F.coalesce("public_id", complaint))
+    folder = export_folder(spark, publish_dir or output_dir, "public_feed")
+    rotation.public_documents(named, link_prefix, ttl).write.text(folder)
+    if wrong := rotation.unmatched_rows(spark.read.text(folder), named).first():
+        raise IntegrityError(f"the documents in {folder} differ from the staged rows at {wrong}")
+    return register
 
 
 def bike_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spokewise.plans.common import STATE_TIME, open_store
 from spokewise.sources.tables import read_table
 from spokewise.workflows import state
 from spokewise.workflows.loads import STAGING_BY_LOAD, bulk_load
+from spokewise.workflows.staging import merge_staging, purge_staging, system_standing
 
 
 def staging_bulk_load(
@@ -27,7 +28,7 @@ def merge_snapshots_trips(
 ) -> DataFrame:
     """Merge all staged snapshots into the stored bikes and trips, and return the trips."""
     store = open_store(spark, data_dir, output_dir, STAGING, BIKES, TRIPS)
-    state.merge_staging(store)
+    merge_staging(store)
     return state.read_trips(store.current())
 
 
@@ -36,17 +37,29 @@ def merge_snapshots_bikes(
 ) -> DataFrame:
     """Merge all staged snapshots into the stored bikes alone, and return them."""
     store = open_store(spark, data_dir, output_dir, STAGING, BIKES)
-    state.merge_staging(store, with_trips=False)
+    merge_staging(store, with_trips=False)
     return store.current().read(BIKES)
 
 
+def merge_with_holdback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: datetime = STATE_TIME + timedelta(hours=21),
+) -> DataFrame:
+    """Merge staging up to a time, hold back later snapshots, and say where each system stands."""
+    store = open_store(spark, data_dir, output_dir, STAGING, BIKES, TRIPS)
+    merge_staging(store, until)
+    return system_standing(store.current())
+
+
 def recover_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Catch up after a stop: load what is waiting, merge everything staged, return the bikes."""
     store = open_store(spark, data_dir, output_dir, STAGING, BIKES, TRIPS)
     bulk_load(store, read_table(spark, data_dir, LOAD_ROWS))
-    state.merge_staging(store)
+    merge_staging(store)
     return store.current().read(BIKES)
 
 
@@ -81,7 +94,7 @@ def staging_purge(
     cutoff: datetime = STATE_TIME + timedelta(hours=12),
 ) -> DataFrame:
     """Delete staged snapshots up to the cutoff, and report per system what is still pending."""
-    return state.purge_staging(open_store(spark, data_dir, output_dir, STAGING), cutoff)
+    return purge_staging(open_store(spark, data_dir, output_dir, STAGING), cutoff)
 
 
 def load_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:

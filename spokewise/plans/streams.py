@@ -11,14 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING, TRIPS, Table
+from spokewise.model import (
+    BIKE_SEARCHES,
+    BIKES,
+    FEED_POLLS,
+    LOAD_ROWS,
+    PLAN_POLLS,
+    PRICE_PERIODS,
+    STAGING,
+    TRIPS,
+    Table,
+)
+from spokewise.operators.prices import charges
 from spokewise.operators.requests import DEFAULT_HOUR_WINDOW, DEFAULT_SEARCH, Search
 from spokewise.plans.common import NEXT_MIDNIGHT, open_store
 from spokewise.sources.store import Store, Version
 from spokewise.sources.tables import stream_table
 from spokewise.streaming import aggregates, load_gate, sessions, snapshots
 from spokewise.streaming.runner import StreamTarget
-from spokewise.streaming.watcher import watch_feeds
+from spokewise.streaming.watcher import watch_feeds, watch_prices
 from spokewise.workflows.state import read_trips
 
 _Start = Callable[[DataFrame, StreamTarget], StreamingQuery]
@@ -35,6 +46,18 @@ def feed_watch_stream(
     return read_trips(_catch_up(store, data_dir, FEED_POLLS, watch_feeds, restart_dir))
 
 
+def price_watch_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    restart_dir: str | None = None,
+) -> DataFrame:
+    """Follow the pricing feeds, and return each plan's charges in each of its periods."""
+    store = open_store(spark, data_dir, output_dir)
+    version = _catch_up(store, data_dir, PLAN_POLLS, watch_prices, restart_dir)
+    return charges(version.read(PRICE_PERIODS))
+
+
 def stream_free_bikes_near(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _FILE_SCHEMA = (
     "name_mapping map<string, string>, timestamp_conversion array<string>,"
-    " table string, sql_function string"
+    " table string, sql_function string, list_path string"
 )
 
 
@@ -13,7 +13,8 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of `<config_name>.json` files as rows of `watcher_configs`.
 
     Each file is an object with `name_mapping`, `timestamp_conversion`, `table` and optionally
-    `sql_function`. Further members, such as the address that a fetcher needs, are ignored.
+    `sql_function` and `list_path`. Further members, such as the address that a fetcher needs, are
+    ignored.
     """
     file_name = F.url_decode("_metadata.file_name")
 
@@ -31,4 +32,5 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
         required("timestamp_conversion").alias("timestamp_conversion"),
         required("table").alias("target_table"),
         "sql_function",
+        "list_path",
     )

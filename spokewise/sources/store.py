@@ -8,6 +8,7 @@ A table may be kept in named parts, such as dates, which are replaced or cleared
 """
 
 import json
+import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokewise.model import Table
 from spokewise.sources.files import Files
-from spokewise.sources.tables import empty_table
+from spokewise.sources.tables import empty_table, table_path
 
 # The part that holds the files which a table took over from outside the store.
 ADOPTED = "adopted"
@@ -33,6 +34,7 @@ class Version:
         self.number = number
         self.tables: dict[str, dict[str, list[str]]] = listing.get("tables", {})
         self.stream_batches: dict[str, int] = listing.get("stream_batches", {})
+        self.merges: list[dict] = listing.get("merges", [])
         self._adopted_paths: list[str] = listing.get("adopted_paths", [])
 
     def listing(self) -> dict:
@@ -40,6 +42,7 @@ class Version:
         return {
             "tables": self.tables,
             "stream_batches": self.stream_batches,
+            "merges": self.merges,
             "adopted_paths": self._adopted_paths,
         }
 
@@ -47,6 +50,14 @@ class Version:
         """Whether these files were ever taken over, even if their rows have been cleared since."""
         return Files(self.spark, path).absolute(path) in self._adopted_paths
 
+    def started_from_files(self, table: Table) -> bool:
+        """Whether a table began as a copy of one in a data folder, and not from nothing."""
+        return any(path.endswith(table_path("", table)) for path in self._adopted_paths)
+
+    def parts(self, table: Table) -> list[str]:
+        """The names of a table's parts."""
+        return list(self.tables.get(table.name, {}))
+
     def folders(self, table: Table, *parts: str) -> list[str]:
         """The folders of a table, or of the named parts of it."""
         stored = self.tables.get(table.name, {})
@@ -56,6 +67,10 @@ class Version:
         """A table, or the named parts of it. What was never written is empty."""
         return self._read_folders(table, self.folders(table, *parts))
 
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """Exactly these parts of a table, which may be none."""
+        return self._read_folders(table, self.folders(table, *parts) if parts else [])
+
     def all_parts(self) -> list[list[str]]:
         """The list of folders of every part of every table."""
         return [folders for table in self.tables.values() for folders in table.values()]
@@ -102,13 +117,29 @@ class Change(Version):
 
         Parts named in `extend` are added to instead.
         """
-        folder = self._new_folder()
-        rows.select(*table.columns, part.alias("part")).write.partitionBy("part").parquet(folder)
-        parts = self._files.partitions(folder, "part")
+        parts = self._write_split(rows.select(*table.columns, part.alias("part")))
         for name in parts.keys() - set(extend):
             self.clear(table, name)
         return self._add(table, parts)
 
+    def extend_parts(self, table: Table, rows: DataFrame, part: Column) -> DataFrame:
+        """Add each row to the part that `part` names, in few files however many parts there are."""
+        labelled = rows.select(*table.columns, part.alias("part"))
+        return self._add(table, self._write_split(labelled.hint("rebalance", "part")))
+
+    def move(self, table: Table, part: str, into: str) -> None:
+        """Add the rows of one part of a table to another, without copying them."""
+        if folders := self.folders(table, part):
+            self.clear(table, part)
+            self._part(table, into).extend(folders)
+
+    def take(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """Clear exactly these parts of a table, and return the rows that they held."""
+        rows = self.read_parts(table, parts)
+        for part in parts:
+            self.clear(table, part)
+        return rows
+
     def clear(self, table: Table, *parts: str) -> None:
         """Empty a table, or the named parts of it. Earlier versions keep their rows."""
         stored = self.tables.get(table.name, {})
@@ -127,6 +158,11 @@ class Change(Version):
                 folders[:] = [*(folder for folder in folders if folder not in small), merged]
                 self.written.add(merged)
 
+    def _write_split(self, rows: DataFrame) -> dict[str, str]:
+        folder = self._new_folder()
+        rows.write.partitionBy("part").parquet(folder)
+        return self._files.partitions(folder, "part")
+
     def _new_folder(self) -> str:
         return f"{self._root}/data/{self.number:08d}-{uuid4().hex}"
 
@@ -156,16 +192,29 @@ class Store:
 
     def current(self) -> Version:
         """The last committed version."""
-        number = self._last_number()
+        return self.version(self._last_number())
+
+    def version(self, number: int) -> Version:
+        """The version after a commit; 0 is the empty store."""
         return Version(self.spark, number, self._listing(number))
 
+    def keep(self, version: Version) -> None:
+        """Never remove the folders of this version."""
+        for folders in version.all_parts():
+            for folder in folders:
+                self._last_use_of_own_folders.pop(folder, None)
+
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes, and commit them together if the block ends without an error."""
-        number = self._last_number()
+        """Collect writes, and commit them together if the block ends without an error.
+
+        The commit also records how many `seconds` the change took.
+        """
+        number, started = self._last_number(), time.perf_counter()
         change = Change(self.spark, number + 1, self._listing(number), self.root)
         yield change
-        self._files.publish_text(self._listing_path(change.number), json.dumps(change.listing()))
+        listing = {**change.listing(), "seconds": round(time.perf_counter() - started, 3)}
+        self._files.publish_text(self._listing_path(change.number), json.dumps(listing))
         self._remove_own_unused_folders(change)
 
     def _listing_path(self, number: int) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.model import Table
+from spokewise.sources.files import Files
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -10,6 +11,11 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether a data folder has this table at all."""
+    return Files(spark, data_dir).exists(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokewise.functions.clock import hours_before
 from spokewise.model import BIKE_IDS, BIKES, STAGING, TRIPS, Table
 from spokewise.operators import alerts
 from spokewise.operators.merge import closed_trips, turning_points
@@ -84,8 +85,9 @@ def publish_bike_statistics(
 
     def apply(change: Change, batch: DataFrame) -> None:
         apply_snapshots(change, batch)
-        totals = bike_totals(read_trips(change), now or datetime.now(UTC), hour_window)
-        change.replace(BIKE_STATISTICS, totals)
+        time = now or datetime.now(UTC)
+        recent = read_trips(change, hours_before(time, hour_window))
+        change.replace(BIKE_STATISTICS, bike_totals(recent, time, hour_window))
 
     return _follow(rows, target, apply)
 

@@ -1,4 +1,4 @@
-"""The running watcher: polls in, current bikes and trips out."""
+"""The running watchers: polls in, and current bikes, trips and prices out."""
 
 from functools import partial
 
@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.streaming.runner import StreamTarget
 from spokewise.workflows.feeds import ingest_by_config, ingest_polls
+from spokewise.workflows.prices import ingest_price_polls
 
 
 def watch_feeds(
@@ -19,3 +20,11 @@ def watch_feeds(
     """
     ingest = ingest_polls if configs is None else partial(ingest_by_config, configs=configs)
     return target.start(polls, ingest)
+
+
+def watch_prices(polls: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Follow arriving polls of the pricing feeds, and keep the history of what each plan costs.
+
+    The history and each feed's last accepted time move on in one commit per batch.
+    """
+    return target.start(polls, ingest_price_polls)

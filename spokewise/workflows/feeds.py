@@ -2,9 +2,9 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ POLL_LOG = Table(
         "system_update_time": "timestamp_ntz",
         "mark_before": "timestamp_ntz",
         "poll_interval_seconds": "double",
+        "list_path": "string",
+        "bike_count": "int",
     },
 )
 FEED_MARKS = Table("feed_marks", {"feed_id": "bigint", "system_update_time": "timestamp_ntz"})
@@ -58,7 +60,7 @@ class Route:
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that one run loaded along one route."""
+    """Rows that were loaded along one route."""
 
     route: Route
     rows: DataFrame
@@ -69,28 +71,40 @@ class Load:
         return self.rows.select("poll_id", "system_update_time").distinct()
 
 
-Step = Callable[[Change, Load], None]
+Step = Callable[[Change, Sequence[Load]], None]
 
 
-def merge_load(change: Change, load: Load, *, with_trips: bool = True) -> None:
-    """Merge a load's snapshots in the order of their arrival, and purge them from staging."""
-    apply_snapshots(change, load.rows, BY_ARRIVAL, with_trips=with_trips)
-    change.clear(load.route.table, load.route.step)
+def merge_loads(change: Change, loads: Sequence[Load], *, with_trips: bool = True) -> None:
+    """Merge the loads' snapshots in the order of their arrival, and purge them from staging."""
+    rows = reduce(DataFrame.union, (load.rows for load in loads))
+    apply_snapshots(change, rows, BY_ARRIVAL, with_trips=with_trips)
+    for load in loads:
+        change.clear(load.route.table, load.route.step)
 
 
 # The steps that a configuration can name in `sql_function`.
 MERGE_STEP = "aggregate_free_bikes"
-BUILT_IN_STEPS: Mapping[str, Step] = {MERGE_STEP: merge_load}
+BUILT_IN_STEPS: Mapping[str, Step] = {MERGE_STEP: merge_loads}
 
 
 def stage_polls(change: Change, polls: DataFrame, step: str = "") -> Load:
     """Append the new snapshots among polls of the standard layout to staging."""
-    return _load(change, check_polls(polls), {Route(step=step): F.lit(True)})[0]
+    _, (load,) = _load(change, check_polls(polls), {Route(step=step): F.lit(True)})
+    return load
+
+
+def stage_listed_bikes(
+    change: Change, polls: DataFrame, list_paths: Column, target_table: str
+) -> tuple[DataFrame, DataFrame]:
+    """Stage the bikes that polls list at any of these paths; return the polls' log and the rows."""
+    log, (load,) = _load(change, check_polls(polls, list_paths), {Route(target_table): F.lit(True)})
+    return log.withColumnRenamed("bike_count", "row_count"), load.rows
 
 
 def ingest_polls(change: Change, polls: DataFrame, *, with_trips: bool = True) -> None:
-    """Stage polls of the standard layout and merge their snapshots."""
-    merge_load(change, stage_polls(change, polls, MERGE_STEP), with_trips=with_trips)
+    """Stage polls of the standard layout, and merge all polled snapshots that are in staging."""
+    stage_polls(change, polls, MERGE_STEP)
+    merge_loads(change, _pending(change, [Route(), Route(step=MERGE_STEP)]), with_trips=with_trips)
 
 
 def ingest_by_config(
@@ -98,8 +112,9 @@ def ingest_by_config(
 ) -> list[Load]:
     """Load each poll as its configuration says, then call the configured steps.
 
-    A step is called once, with the rows and times of all its snapshots. Polls without a
-    configuration are skipped and not logged, so a later run can pick them up.
+    A step is called once, with the loads of all its routes. Loads whose step is not among `steps`
+    wait for a run that has it. Polls without a configuration are skipped and not logged, so a later
+    run can pick them up too.
     """
     settings = configs.limit(MAX_CONFIGURATIONS + 1).collect()
     if len(settings) > MAX_CONFIGURATIONS:
@@ -111,22 +126,35 @@ def ingest_by_config(
         names[Route(config.target_table, config.sql_function or "")].append(config.config_name)
     routes = {route: F.col("config_name").isin(names[route]) for route in names}
 
-    loads = _load(change, check_configured_polls(polls, configs, depth), routes)
-    for load in loads:
-        if load.route.step in steps:
-            steps[load.route.step](change, load)
-        elif load.route.step:
-            _log.warning("the step of %s is not registered, so its rows stay loaded", load.route)
+    has_list_paths = any(config.list_path for config in settings)
+    checked = check_configured_polls(polls, configs, depth, has_list_paths=has_list_paths)
+    _, loads = _load(change, checked, routes)
+    for step in dict.fromkeys(route.step for route in routes if route.step):
+        waiting = _pending(change, [route for route in routes if route.step == step])
+        if step not in steps:
+            _log.warning("the step %s is not registered, so its loads wait", step)
+            continue
+        steps[step](change, waiting)
+        for load in waiting:
+            change.move(load.route.table, step, Route().step)
     return loads
 
 
-def _load(change: Change, checked: CheckedPolls, routes: Mapping[Route, Column]) -> list[Load]:
-    """Log a decision for every poll not seen before, and act on it.
+def _pending(change: Change, routes: Sequence[Route]) -> list[Load]:
+    """Rows wait for their step in the part of their table that is named after it."""
+    waiting = (route for route in routes if change.folders(route.table, route.step))
+    return [Load(route, change.read(route.table, route.step)) for route in waiting]
+
+
+def _load(
+    change: Change, checked: CheckedPolls, routes: Mapping[Route, Column]
+) -> tuple[DataFrame, list[Load]]:
+    """Log a decision for every poll not seen before, act on it, and return the log and the loads.
 
     Each route takes the accepted polls that meet its condition.
     """
     marks = change.read(FEED_MARKS)
-    log = change.append(POLL_LOG, gate_polls(_unseen(change, checked.polls), marks))
+    log = change.append(POLL_LOG, gate_polls(unseen_polls(change, POLL_LOG, checked.polls), marks))
 
     def stage(route: Route) -> Load:
         accepted = log.where("decision = 'accepted'").where(routes[route])
@@ -140,12 +168,13 @@ def _load(change: Change, checked: CheckedPolls, routes: Mapping[Route, Column])
         change.replace(FEED_MARKS, raised_marks(marks, log, "feed_id"))
 
     stagings = [partial(stage, route) for route in routes]
-    return run_concurrently(change.spark, *stagings, quarantine, raise_marks)[: len(routes)]
+    return log, run_concurrently(change.spark, *stagings, quarantine, raise_marks)[: len(routes)]
 
 
-def _unseen(change: Change, polls: DataFrame) -> DataFrame:
-    if not change.folders(POLL_LOG):
+def unseen_polls(change: Change, log: Table, polls: DataFrame) -> DataFrame:
+    """The polls that are not in a log yet."""
+    if not change.folders(log):
         return polls
     first_fetch = polls.agg(F.min("fetched_at")).scalar()
-    seen = change.read(POLL_LOG).where(F.col("fetched_at") >= first_fetch)
+    seen = change.read(log).where(F.col("fetched_at") >= first_fetch)
     return polls.join(seen, "poll_id", "left_anti")

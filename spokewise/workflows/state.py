@@ -1,11 +1,12 @@
 """Keep the stored bikes and trips in step with the snapshots.
 
 Trips grow without end, but a merge can only alter a bike's latest trip or replace one with the
-same start time. The trips table is therefore kept in three parts, so that a merge costs time in
+same start time. The trips table is therefore kept in parts, so that a merge costs time in
 proportion to the fleet and never rewrites the history:
 
 * `latest`: each bike's latest trip. Rewritten by every merge.
-* `settled`: trips that a later one has followed. Only ever appended to.
+* settled trips, which a later one has followed: one part per day of their start, so that a
+  trailing window reads only its own days. Only ever appended to.
 * `backdated`: the few trips that started before their bike's latest one because its clock ran
   backwards. They hide a settled trip with the same key.
 
@@ -19,7 +20,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import time_literal
 from spokewise.functions.columns import first_label, is_true
 from spokewise.functions.windows import per_bike
 from spokewise.model import BIKE_KEY, BIKES, SNAPSHOT_KEY, STAGING, TRIPS, Table
@@ -29,21 +29,24 @@ from spokewise.operators.merge import merged_bikes, merged_trips, turning_points
 from spokewise.operators.skew import join_lookup
 from spokewise.operators.timeline import BY_PUBLICATION
 from spokewise.session import run_concurrently
+from spokewise.sources.days import day_part, day_parts
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.store import ADOPTED, Change, Store, Version
-from spokewise.sources.tables import empty_table, table_for, table_path
+from spokewise.sources.tables import empty_table, has_table, read_table, table_for, table_path
 
 SYSTEM_MARKS = Table("system_marks", {column: STAGING.types[column] for column in SNAPSHOT_KEY})
 LATE_ROWS = Table("late_rows", STAGING.types)
 
-_LATEST, _SETTLED, _BACKDATED = "latest", "settled", "backdated"
+_LATEST, _BACKDATED = "latest", "backdated"
+_UNSETTLED = (ADOPTED, _LATEST, _BACKDATED)
 
 
 def start_from(store: Store, data_dir: str, *tables: Table) -> None:
     """Give a store writable copies of tables in a data folder.
 
     Bikes and trips are taken only while the store has none of its own. Staged rows are taken once
-    from each data folder, so every day's run can bring a new one.
+    from each data folder, so every day's run can bring a new one. A store that has built its bikes
+    or trips from nothing refuses a data folder that has some, since it would silently lack them.
     """
     version = store.current()
 
@@ -52,6 +55,10 @@ def start_from(store: Store, data_dir: str, *tables: Table) -> None:
             return version.has_adopted(table_path(data_dir, table))
         return table.name in version.tables
 
+    for table in tables:
+        from_nothing = is_taken(table) and not version.started_from_files(table)
+        if from_nothing and _has_rows(store, data_dir, table):
+            raise ValueError(f"{store.root} began without the {table.name} that {data_dir} holds")
     wanted = [table for table in tables if not is_taken(table)]
     if TRIPS in wanted and is_taken(BIKES):
         raise ValueError(f"{store.root} has kept bikes without trips, so the two would not match")
@@ -61,12 +68,19 @@ def start_from(store: Store, data_dir: str, *tables: Table) -> None:
                 change.adopt(table, table_path(data_dir, table))
 
 
-def read_trips(version: Version) -> DataFrame:
-    """The whole trips table."""
-    settled = version.read(TRIPS, _SETTLED)
+def _has_rows(store: Store, data_dir: str, table: Table) -> bool:
+    exists = has_table(store.spark, data_dir, table)
+    return exists and not read_table(store.spark, data_dir, table).isEmpty()
+
+
+def read_trips(version: Version, since: datetime | None = None) -> DataFrame:
+    """The whole trips table, or enough of it to hold all trips that started after `since`."""
+    too_early = set(day_parts(version, TRIPS)) - set(day_parts(version, TRIPS, since))
+    skipped = {*_UNSETTLED, *too_early}
+    settled = version.read_parts(TRIPS, [p for p in version.parts(TRIPS) if p not in skipped])
     if version.folders(TRIPS, _BACKDATED):
         settled = settled.join(version.read(TRIPS, _BACKDATED), [*TRIPS.key], "left_anti")
-    return version.read(TRIPS, ADOPTED, _LATEST, _BACKDATED).unionByName(settled)
+    return version.read(TRIPS, *_UNSETTLED).unionByName(settled)
 
 
 def apply_snapshots(
@@ -75,12 +89,13 @@ def apply_snapshots(
     order: Sequence[str] = BY_PUBLICATION,
     *,
     with_trips: bool = True,
+    timeline: DataFrame | None = None,
 ) -> None:
-    """Merge snapshots into bikes and trips.
+    """Merge snapshots into bikes and trips; see `turning_points`.
 
     Only a store that holds no trips may go without them, since they would fall out of step.
     """
-    find_points = partial(turning_points, rows, change.read(BIKES), order)
+    find_points = partial(turning_points, rows, change.read(BIKES), order, timeline)
     if not with_trips and not change.folders(TRIPS):
         write_bikes(change, find_points())
         return
@@ -108,21 +123,17 @@ def apply_if_newer(
     marks = change.read(SYSTEM_MARKS)
     writes = [partial(change.replace, SYSTEM_MARKS, raised_marks(marks, rows, "system_id"))]
     if change.folders(SYSTEM_MARKS):
-        applied_until = marks.withColumnRenamed("system_update_time", "mark")
-        marked = join_lookup(rows, applied_until, ["system_id"], spread_by=["bike_id"], how="left")
-        is_late = is_true(F.col("system_update_time") <= F.col("mark"))
-        late, rows = marked.where(is_late).drop("mark"), marked.where(~is_late).drop("mark")
+        late, rows = split_at_marks(change, rows)
         writes.append(partial(change.append, table_for(LATE_ROWS.name, late), late))
     run_concurrently(change.spark, partial(apply, change, rows), *writes)
 
 
-def merge_staging(store: Store, *, with_trips: bool = True) -> None:
-    """Merge everything staged. The purge is part of the commit, so it cannot come too early."""
-    if store.current().folders(STAGING):
-        with store.change() as change:
-            merge = partial(apply_snapshots, with_trips=with_trips)
-            apply_if_newer(change, change.read(STAGING), merge)
-            change.clear(STAGING)
+def split_at_marks(version: Version, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows up to their system's last applied snapshot in that version, and those after it."""
+    applied_until = version.read(SYSTEM_MARKS).withColumnRenamed("system_update_time", "mark")
+    marked = join_lookup(rows, applied_until, ["system_id"], spread_by=["bike_id"], how="left")
+    is_late = is_true(F.col("system_update_time") <= F.col("mark"))
+    return marked.where(is_late).drop("mark"), marked.where(~is_late).drop("mark")
 
 
 def rebuild_bikes(change: Change, history: DataFrame) -> None:
@@ -136,25 +147,6 @@ def rebuild_trips(change: Change, history: DataFrame) -> None:
     _write_trips(change, checkpointed(turning_points(history, empty_table(change.spark, BIKES))))
 
 
-def purge_staging(store: Store, cutoff: datetime) -> DataFrame:
-    """Delete staged snapshots up to `cutoff`, and count per system what went and what stays."""
-    is_processed = F.col("system_update_time") <= time_literal(cutoff)
-    with store.change() as change:
-        before = change.read(STAGING)
-        change.replace(STAGING, before.where(~is_processed))
-
-    def counted(rows: DataFrame, label: str) -> DataFrame:
-        return rows.groupBy("system_id").agg(
-            F.count_distinct("system_update_time").alias(f"{label}_snapshots"),
-            F.count("*").alias(f"{label}_rows"),
-            F.min("system_update_time").alias("next_snapshot"),
-        )
-
-    purged = counted(before.where(is_processed), "purged").drop("next_snapshot")
-    pending = counted(store.current().read(STAGING), "pending")
-    return purged.join(pending, "system_id", "full").fillna(0)
-
-
 def _write_trips(change: Change, points: DataFrame) -> None:
     latest = change.read(TRIPS, _LATEST).withColumn("latest_start", F.col("start_time"))
     live = latest.unionByName(change.read(TRIPS, _BACKDATED), allowMissingColumns=True)
@@ -162,9 +154,9 @@ def _write_trips(change: Change, points: DataFrame) -> None:
         _LATEST: F.col("start_time") == F.max("start_time").over(per_bike()),
         _BACKDATED: F.col("start_time") < F.max("latest_start").over(per_bike()),
     }
-    part = first_label(parts, otherwise=_SETTLED)
-    written = change.write_parts(TRIPS, merged_trips(points, live), part, extend=[_SETTLED])
-    enforce_rules(written, TRIPS)
+    part = first_label(parts, otherwise=day_part("start_time"))
+    change.clear(TRIPS, _LATEST, _BACKDATED)
+    enforce_rules(change.extend_parts(TRIPS, merged_trips(points, live), part), TRIPS)
 
 
 def _sort_into_parts(change: Change) -> None:
@@ -174,5 +166,6 @@ def _sort_into_parts(change: Change) -> None:
     change.clear(TRIPS, ADOPTED)
     starts = checkpointed(trips.groupBy(*BIKE_KEY).agg(F.max("start_time").alias("latest_start")))
     trips = join_lookup(trips, starts, BIKE_KEY, spread_by=["start_time"])
-    part = F.when(F.col("start_time") == F.col("latest_start"), _LATEST).otherwise(_SETTLED)
-    enforce_rules(change.write_parts(TRIPS, trips, part), TRIPS)
+    is_latest = F.col("start_time") == F.col("latest_start")
+    part = F.when(is_latest, _LATEST).otherwise(day_part("start_time"))
+    enforce_rules(change.extend_parts(TRIPS, trips, part), TRIPS)

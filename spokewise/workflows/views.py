@@ -1,10 +1,12 @@
 """A store's tables for SQL users."""
 
 from spokewise.functions.geo import register_distance_function
-from spokewise.model import BIKES, STAGING, TRIPS
+from spokewise.model import BIKES, PRICE_PERIODS, PRICING_PLANS, STAGING, TRIP_FARES, TRIPS
 from spokewise.sources.store import Version
 from spokewise.workflows.feeds import FEED_MARKS, POLL_LOG, QUARANTINED_POLLS
 from spokewise.workflows.loads import LOAD_LOG, QUARANTINED_LOADS
+from spokewise.workflows.parsers import FEED_LOADS
+from spokewise.workflows.prices import PRICE_POLL_LOG, QUARANTINED_PRICE_POLLS
 from spokewise.workflows.state import LATE_ROWS, read_trips
 
 _PLAIN_TABLES = (
@@ -16,6 +18,12 @@ _PLAIN_TABLES = (
     LOAD_LOG,
     QUARANTINED_LOADS,
     LATE_ROWS,
+    FEED_LOADS,
+    PRICE_POLL_LOG,
+    QUARANTINED_PRICE_POLLS,
+    PRICING_PLANS,
+    PRICE_PERIODS,
+    TRIP_FARES,
 )
 
 
