@@ -9,6 +9,7 @@ from spokewise.operators import skew
 from spokewise.session import build_session
 from spokewise.sources.store import Store
 from tests.support.awkward import awkward_tables
+from tests.support.awkward_records import awkward_records
 from tests.support.tables import DataFolder
 
 
@@ -57,14 +58,18 @@ def data(request, tmp_path_factory):
     if name == "empty":
         return DataFolder.create(tmp_path_factory.mktemp(name))
     if name.startswith("awkward-"):
-        tables = awkward_tables(seed=int(name.removeprefix("awkward-")))
-        return DataFolder.create(tmp_path_factory.mktemp(name), **tables)
+        return awkward_folder(tmp_path_factory.mktemp(name), int(name.removeprefix("awkward-")))
     return DataFolder(request.getfixturevalue("sample_data") / name)
 
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return DataFolder.create(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
+    return awkward_folder(tmp_path_factory.mktemp("awkward"), seed=2)
+
+
+def awkward_folder(folder, seed):
+    tables = awkward_tables(seed)
+    return DataFolder.create(folder, **tables, **awkward_records(seed, tables["trips"]))
 
 
 @pytest.fixture

@@ -55,8 +55,11 @@ def convert(value, kind: str):
         return _TRUTH.get(text.lower())
     if kind == "int" and re.fullmatch(r"[+-]?[0-9]+", text):
         return int(text) if -(2**31) <= int(text) < 2**31 else None
-    if kind == "float" and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+    is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    if kind == "float" and is_number:
         return float(np.float32(text)) if abs(float(text)) < 2**128 - 2**103 else None
+    if kind == "double" and is_number:
+        return float(text) if np.isfinite(float(text)) else None
     if kind == "posix" and re.fullmatch(r"[0-9]{1,10}", text):
         return datetime(1970, 1, 1) + timedelta(seconds=int(text))
     if kind == "timestamp_ntz" and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.ASCII):

@@ -9,6 +9,7 @@ _METERS_TOLERANCE = 0.2
 _TOLERANCES = {
     **dict.fromkeys(("distance", "moved_meters", "nearest_meters"), _METERS_TOLERANCE),
     **dict.fromkeys(("km", "miles", "nautical_miles", "total_distance"), _METERS_TOLERANCE / 1000),
+    "odometer_km": _METERS_TOLERANCE / 1000,
 }
 
 

@@ -20,6 +20,9 @@ INPUT_TABLES = (
     model.LOAD_ROWS,
     model.BIKE_SEARCHES,
     model.STATS_REQUESTS,
+    model.ARCHIVE_STRETCHES,
+    model.ARCHIVE_TIMES,
+    model.PLAN_POLLS,
 )
 
 _ARROW_TYPES = {

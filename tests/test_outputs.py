@@ -12,6 +12,7 @@ from spokewise.operators.requests import Search
 from spokewise.plans import feeds, history, searches, trips, usage
 from tests.support.by_hand import key_of
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.stores import stored
 from tests.support.tables import DataFolder, at, bike, trip
 
 
@@ -20,11 +21,6 @@ def records(folder: Path, pattern: str = "*/*/*.json"):
     return [json.loads(line) for path in paths for line in path.read_bytes().splitlines()]
 
 
-def stored(store, name):
-    parts = store.current().tables[name].values()
-    return store.spark.read.parquet(*(folder for part in parts for folder in part))
-
-
 def test_free_bikes_are_exported_nearest_first(spark, awkward, tmp_path, many_tasks):
     found = searches.free_bikes_near(spark, awkward.path, str(tmp_path))
     in_order = rows_of(found.orderBy("list_position"))

@@ -6,8 +6,10 @@ import pytest
 
 from spokewise.model import BIKES, FEED_POLLS, STAGING, TRIPS
 from spokewise.operators import documents, history, merge, searches, statistics, trips, usage
+from spokewise.plans.staging import merge_snapshots_trips
 from spokewise.sources.tables import read_table
-from tests.support.tables import MIDNIGHT
+from spokewise.workflows.state import read_trips
+from tests.support.tables import MIDNIGHT, DataFolder, at, listing, trip
 
 
 @pytest.fixture
@@ -88,3 +90,20 @@ def test_flattening_parses_a_regular_payload_once_and_needs_no_shuffle(read, pla
     plan = plan_of(documents.flatten_documents(read(FEED_POLLS)))
     assert plan.count("StructField(bikes,") == 1
     assert shuffles(plan) == []
+
+
+def test_statistics_requests_push_their_earliest_time_into_the_scan(spark, read, plan_of):
+    asked = spark.sql(
+        "SELECT named_struct('system_id', 's', 'bike_id', CAST(NULL AS string)) AS scope,"
+        " TIMESTAMP_NTZ '2025-06-01 06:00:00' AS time"
+    )
+    plan = plan_of(statistics.trips_in_scopes(read(TRIPS), asked))
+    assert "GreaterThan(start_time,2025-06-01T06:00)" in detail(plan, "PushedFilters")
+
+
+def test_a_trailing_window_opens_only_the_settled_trips_of_its_own_days(spark, tmp_path, store):
+    rides = [trip("A", -1440 * days - 60, -1440 * days - 50) for days in range(10)]
+    data = DataFolder.create(tmp_path / "input", trips=rides, current_free_bikes=[listing(0, "A")])
+    merge_snapshots_trips(spark, data.path, store.root)
+    recent = read_trips(store.current(), since=at(-3 * 1440))
+    assert len(recent.inputFiles()) == recent.count() == 3

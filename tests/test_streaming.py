@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, STAGING, TRIPS
+from spokewise.model import BIKE_SEARCHES, BIKES, FEED_POLLS, LOAD_ROWS, PLAN_POLLS, STAGING, TRIPS
 from spokewise.plans import streams
 from spokewise.sources.files import Files
 from spokewise.sources.tables import stream_table
@@ -18,6 +18,7 @@ from tests.support.tables import at, listing, trip, write_parquet
 # Each job, the table that it follows, and the column by which that must arrive in order.
 STREAMS = [
     (streams.feed_watch_stream, FEED_POLLS, "fetched_at"),
+    (streams.price_watch_stream, PLAN_POLLS, "fetched_at"),
     (streams.stream_free_bikes_near, STAGING, "system_update_time"),
     (streams.stream_bike_statistics, STAGING, "system_update_time"),
     (streams.stream_closed_trips, STAGING, "system_update_time"),

@@ -1,6 +1,5 @@
 """What jobs leave in their stores, also when they are repeated, split up or stopped midway."""
 
-import json
 from collections import Counter
 
 import pytest
@@ -14,26 +13,8 @@ from spokewise.workflows import feeds, loads, state
 from tests.support import by_hand
 from tests.support.awkward import config
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import (
-    DataFolder,
-    at,
-    bike,
-    document,
-    frame,
-    listing,
-    load_row,
-    poll,
-    trip,
-)
-
-
-def polled(poll_id, *rows, **values):
-    return poll(poll_id, json.dumps(document(list(rows))), **values)
-
-
-def assert_state(store, bikes, trips):
-    assert_same_rows(store.current().read(BIKES), bikes)
-    assert_same_rows(state.read_trips(store.current()), trips)
+from tests.support.stores import assert_state, polled
+from tests.support.tables import DataFolder, at, bike, frame, listing, load_row, poll, trip
 
 
 def stop_before_commit(patch, number):
@@ -104,7 +85,8 @@ def test_each_configured_step_is_called_with_its_snapshots_after_their_load(spar
     ]
     noted = []
 
-    def note(change, load):
+    def note(change, waiting):
+        (load,) = waiting
         assert change.read(load.route.table).count() == 2
         noted.extend(map(tuple, load.snapshot_times.collect()))
 
