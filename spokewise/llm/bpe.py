@@ -22,6 +22,7 @@ from spokewise.llm.arrays import as_lists, group_sums, list_sizes, offsets_of
 from spokewise.llm.tasks import (
     Columns,
     WorkerCache,
+    fields,
     limit_batches,
     share,
     text_function,
@@ -30,11 +31,13 @@ from spokewise.llm.tasks import (
 )
 from spokewise.llm.tokenizer_files import BYTE_SYMBOLS, PreTokenizer, from_symbols
 
+CACHE_SIZE = 340_000
+
 _NO_SYMBOL = -1
 
 
 def with_token_ids(
-    docs: DataFrame, tokenizer_path: str, text_col: str = "text", cache_size: int = 340_000
+    docs: DataFrame, tokenizer_path: str, text_col: str = "text", cache_size: int = CACHE_SIZE
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`: each whole text, encoded by the `tokenizers` file there.
 
@@ -71,6 +74,23 @@ def with_decoded_text(
     return rows.withColumn("decoded_text", decode(ids_col))
 
 
+def with_round_trip(
+    docs: DataFrame, tokenizer_path: str, text_col: str = "text", cache_size: int = CACHE_SIZE
+) -> DataFrame:
+    """`with_token_ids` and then `with_decoded_text`, in one Python worker per task, not in two."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    coders = share(docs.sparkSession, (Encoder(tokenizer, cache_size), Decoder(tokenizer)))
+
+    def both_ways(texts: pa.Array) -> Columns:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts.to_pylist())
+        return {"token_ids": ids, "n_tokens": list_sizes(ids), "decoded_text": decoder.decode(ids)}
+
+    function = text_function(both_ways, "token_ids array<int>, n_tokens long, decoded_text string")
+    columns = fields("token_ids", "n_tokens", "decoded_text")
+    return with_results(docs, function(text_of(text_col)), columns)
+
+
 def ids_digest(ids_col: str) -> Column:
     """The SHA-256, in hex, of a list of ids as little-endian unsigned 32-bit integers."""
 

@@ -4,7 +4,6 @@ import pickle
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle

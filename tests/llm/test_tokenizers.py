@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from spokewise.llm.bpe import Encoder, with_decoded_text, with_token_ids
+from spokewise.llm.bpe import Encoder, with_decoded_text, with_round_trip, with_token_ids
 from spokewise.llm.token_counts import with_token_counts
 from spokewise.llm.tokenizer_files import PreTokenizer, tokenizer_file
 from tests.llm.corpus import SYLLABLES, assert_extras_kept, documents, prose, with_odd_rows
@@ -54,7 +54,7 @@ def test_every_common_character_is_encoded_as_by_the_library(library, encoder):
 def test_documents_are_encoded_and_decoded_as_by_the_library(spark, path, library):
     docs = documents(spark, ROWS, "token_ids", "decoded_text")
     found = with_decoded_text(with_token_ids(docs, path), path).collect()
-    assert len(found) == len(ROWS)
+    assert len(found) == len(ROWS) and with_round_trip(docs, path).collect() == found
     assert_extras_kept(found)
     for row in found:
         ids = ids_of(library, row.text)
