@@ -5,9 +5,8 @@ but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spokewise.llm.bpe import with_decoded_text, with_token_ids
+from spokewise.llm.bpe import with_round_trip
 from spokewise.llm.decontamination import decontaminate
 from spokewise.llm.jaccard_join import drop_near_duplicates
 from spokewise.llm.language_id import fit_language_model, keep_languages
@@ -39,8 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and the `decoded_text`. A null text is encoded as empty."""
-    tokenizer = tokenizer_file(ENCODING_TOKENIZER)
-    return with_decoded_text(with_token_ids(docs, tokenizer), tokenizer)
+    return with_round_trip(docs, tokenizer_file(ENCODING_TOKENIZER))
 
 
 STAGES = [
