@@ -1,5 +1,6 @@
 """An M-tree over one shard of points (Ciaccia, Patella and Zezula, 1997), loaded in bulk."""
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import count
 from typing import NamedTuple
@@ -8,8 +9,12 @@ import numpy as np
 
 LEAF_SIZE = 256
 FAN_OUT = 16
+# So many queries walk the tree together, and read each page with one matrix product.
+QUERIES_PER_WALK = 256
 # Distances are trusted to this share of the points' norms, far above any rounding error.
 _TOLERANCE = 1e-5
+# The priority of a query's way down to its first leaf, which gives it a reach to prune by.
+_FIRST = -np.inf
 
 
 class _Page(NamedTuple):
@@ -23,6 +28,42 @@ class _Page(NamedTuple):
     children: list["_Page"]
 
 
+class _Visit(NamedTuple):
+    """A page that some queries have yet to read, with their distances to its routing point."""
+
+    page: _Page
+    covering_radius: float
+    asking: np.ndarray
+    to_parent: np.ndarray
+
+
+class _Neighbours:
+    """The nearest points so far of each query of a walk. No point beyond its `reach` matters."""
+
+    def __init__(self, slack: np.ndarray, k: int):
+        self._slack, self._k = slack, k
+        self._least = np.full((len(slack), k), np.inf)
+        self._found = []
+        self.reach = np.full(len(slack), np.inf)
+
+    def offer(self, asking: np.ndarray, rows: np.ndarray, squared: np.ndarray) -> None:
+        """Take in the squared distances of some queries to some points."""
+        gains = squared.min(axis=1) <= self.reach[asking] ** 2
+        asking, distances = asking[gains], np.sqrt(np.maximum(squared[gains], 0))
+        least = np.partition(np.hstack([self._least[asking], distances]), self._k - 1)
+        self._least[asking] = least[:, : self._k]
+        self.reach[asking] = least[:, self._k - 1] + self._slack[asking]
+        query, entry = np.nonzero(distances <= self.reach[asking, None])
+        self._found.append((asking[query], rows[entry], distances[query, entry]))
+
+    def rows(self, point_count: int) -> Iterator[np.ndarray]:
+        """For each query, the points that have stayed within its reach."""
+        is_near = np.zeros((len(self.reach), point_count), bool)
+        for asking, rows, distances in self._found:
+            is_near[asking, rows] = distances <= self.reach[asking]
+        return map(np.flatnonzero, is_near)
+
+
 class MTree:
     """Finds the nearest points by Euclidean distance. `measured` counts the distances computed."""
 
@@ -30,40 +71,40 @@ class MTree:
         self._points, self._leaf_size = points, leaf_size
         self._squares = np.einsum("ij,ij->i", points, points)
         self._longest = np.sqrt(self._squares.max())
-        self._root = self._page(np.arange(len(points)), np.zeros(points.shape[1]))
+        self._root = self._page(np.arange(len(points), dtype=np.int32), np.zeros(points.shape[1]))
         self.measured = 0
 
-    def nearest(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The rows of the `k` nearest points, and of all that rounding might tie with the last.
+    def nearest(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """For each query, the rows of its `k` nearest points and of all that might tie with them.
 
-        Pages are read in the order of their least possible distance. By the triangle inequality,
-        an entry's stored distance to its parent can rule it out before its own is computed.
+        Each query first follows its nearest routing points down to a leaf. All other pages are read
+        in the order of their least possible distance, by the queries that still reach that far.
         """
-        square = query @ query
-        slack = _TOLERANCE * (self._longest + np.sqrt(square))
-        rows, distances, reach = np.empty(0, np.int64), np.empty(0), np.inf
-        ticket = count()
+        for start in range(0, len(queries), QUERIES_PER_WALK):
+            yield from self._walk(queries[start : start + QUERIES_PER_WALK], k)
+
+    def _walk(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        squares = np.einsum("ij,ij->i", queries, queries)
+        neighbours = _Neighbours(_TOLERANCE * (self._longest + np.sqrt(squares)), k)
+        ticket, everyone = count(), np.arange(len(queries), dtype=np.int16)
         # The root's parent is the origin.
-        queue = [(0.0, next(ticket), self._root, np.sqrt(square))]
-        while queue and queue[0][0] <= reach:
-            _, _, page, to_parent = heappop(queue)
-            least = np.abs(page.parent_distances - to_parent) - page.covering_radii
-            entries = np.flatnonzero(least <= reach)
-            self.measured += len(entries)
-            chosen = entries if len(entries) < len(least) else slice(None)
-            squared = page.squares[chosen] - 2 * (page.points[chosen] @ query) + square
-            found = np.sqrt(np.maximum(squared, 0))
-            if page.children:
-                for entry, distance in zip(entries.tolist(), found.tolist()):
-                    bound = distance - page.covering_radii[entry]
-                    heappush(queue, (bound, next(ticket), page.children[entry], distance))
-            elif (near := found <= reach).any():
-                rows = np.concatenate([rows, page.rows[entries[near]]])
-                distances = np.concatenate([distances, found[near]])
-                if len(rows) >= k:
-                    reach = np.partition(distances, k - 1)[k - 1] + slack
-                    rows, distances = rows[distances <= reach], distances[distances <= reach]
-        return rows
+        queue = [(_FIRST, next(ticket), _Visit(self._root, np.inf, everyone, np.sqrt(squares)))]
+        while queue:
+            priority, _, visit = heappop(queue)
+            page, (asking, entries) = visit.page, _not_ruled_out(visit, neighbours.reach)
+            if not len(entries):
+                continue
+            squared = -2 * queries[asking] @ page.points[entries].T
+            squared += page.squares[entries]
+            squared += squares[asking, None]
+            self.measured += squared.size
+            if not page.children:
+                neighbours.offer(asking, page.rows[entries], squared)
+                continue
+            distances = np.sqrt(np.maximum(squared, 0))
+            for bound, below in _child_visits(page, entries, asking, distances, priority == _FIRST):
+                heappush(queue, (bound, next(ticket), below))
+        return neighbours.rows(len(self._points))
 
     def _page(self, rows: np.ndarray, parent: np.ndarray) -> _Page:
         radii, children = np.zeros(len(rows)), []
@@ -87,3 +128,28 @@ class MTree:
 
     def _distances(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
         return np.linalg.norm(self._points[rows] - point, axis=1)
+
+
+def _not_ruled_out(visit: _Visit, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The queries and entries that the triangle inequality leaves, from stored distances alone."""
+    page, reach = visit.page, reaches[visit.asking]
+    stays = visit.to_parent - visit.covering_radius <= reach
+    innermost = np.min(visit.to_parent - reach, where=stays, initial=np.inf)
+    outermost = np.max(visit.to_parent + reach, where=stays, initial=-np.inf)
+    far_enough = page.parent_distances + page.covering_radii >= innermost
+    near_enough = page.parent_distances - page.covering_radii <= outermost
+    return visit.asking[stays], np.flatnonzero(far_enough & near_enough)
+
+
+def _child_visits(
+    page: _Page, entries: np.ndarray, asking: np.ndarray, distances: np.ndarray, descending: bool
+) -> Iterator[tuple[float, _Visit]]:
+    """The visits below some entries of a page, each with its priority."""
+    goes_first = (distances.argmin(axis=1) == np.arange(len(entries))[:, None]) & descending
+    for entry, to_router, first in zip(entries.tolist(), distances.T, goes_first):
+        child, radius = page.children[entry], page.covering_radii[entry]
+        if first.any():
+            yield _FIRST, _Visit(child, radius, asking[first], to_router[first])
+        if not first.all():
+            later = _Visit(child, radius, asking[~first], to_router[~first])
+            yield later.to_parent.min() - radius, later

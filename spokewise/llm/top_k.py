@@ -103,8 +103,9 @@ def _search(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     if len(ids) and is_query.any():
         squares = np.einsum("ij,ij->i", vectors, vectors)
         tree = MTree(np.column_stack([vectors, np.sqrt(squares.max() - squares)]))
-        for query_id, query in zip(all_ids[is_query], matrix[is_query]):
-            rows = tree.nearest(np.append(query, 0.0), k + skip_own_id)
+        queries = matrix[is_query]
+        nearest = tree.nearest(np.column_stack([queries, np.zeros(len(queries))]), k + skip_own_id)
+        for query_id, query, rows in zip(all_ids[is_query], queries, nearest):
             if skip_own_id:
                 rows = rows[ids[rows] != query_id]
             scores = vectors[rows] @ query

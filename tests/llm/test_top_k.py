@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from spokewise.llm import top_k
-from spokewise.llm.m_tree import MTree
+from spokewise.llm.m_tree import QUERIES_PER_WALK, MTree
 from spokewise.llm.top_k import quantized, top_inner_products
 
 
@@ -14,12 +14,23 @@ def test_the_tree_finds_the_nearest_points_and_measures_few():
     random = np.random.default_rng(1)
     points = random.normal(size=(40, 16)).repeat(200, axis=0) * 20 + random.normal(size=(8000, 16))
     tree, queries = MTree(points, leaf_size=32), points[::400] + 0.1
-    for query in queries:
-        found, nearest = tree.nearest(query, 5), np.linalg.norm(points - query, axis=1).argsort()
+    for query, found in zip(queries, tree.nearest(queries, 5), strict=True):
+        nearest = np.linalg.norm(points - query, axis=1).argsort()
         assert set(nearest[:5]) <= set(found) <= set(nearest[:7])
     assert tree.measured < 0.2 * len(queries) * len(points)
 
 
+@pytest.mark.parametrize(("size", "dimensions", "k"), [(3000, 2, 1), (3000, 9, 40), (7, 3, 10)])
+def test_queries_that_walk_together_each_keep_all_their_ties(size, dimensions, k):
+    random = np.random.default_rng(3)
+    points = random.integers(-4, 5, (size, dimensions)).astype(float)
+    queries = random.integers(-6, 7, (2 * QUERIES_PER_WALK + 1, dimensions)).astype(float)
+    tree = MTree(points, leaf_size=8)
+    for query, found in zip(queries, tree.nearest(queries, k), strict=True):
+        squared = ((points - query) ** 2).sum(axis=1)
+        assert found.tolist() == np.flatnonzero(squared <= np.sort(squared)[:k][-1]).tolist()
+
+
 @pytest.mark.parametrize("components_per_task", [2**21, 1000])
 def test_results_equal_those_of_all_pairs(spark, monkeypatch, components_per_task):
     monkeypatch.setattr(top_k, "COMPONENTS_PER_TASK", components_per_task)
