@@ -16,12 +16,18 @@ from spokewise.functions.columns import each_row
 from spokewise.functions.terms import added_up
 from spokewise.operators.flows import CELL_KEY, ROUTE, origin_share, route_counts
 from spokewise.operators.skew import join_lookup, split_by_size
-from spokewise.sources.scratch import checkpointed
+from spokewise.sources.scratch import checkpointed, stored
 
 FOLLOW = 0.85
 
 _SHARES = "system_id string, cell_y bigint, cell_x bigint, long_run_share double"
 _STEPS_PER_CHECKPOINT = 6
+# The steps between two checkpoints shrink any error to this share. That bounds the summed error of
+# a system's shares by how far its scores have moved in them.
+_SHRINKAGE = FOLLOW**_STEPS_PER_CHECKPOINT
+_ERROR_PER_MOVE = 2 * _SHRINKAGE / (1 - _SHRINKAGE)
+# Rounding alone can keep the scores moving by nearly this much.
+_LEAST_TOLERANCE = 1e-12
 
 
 def long_run_shares(
@@ -30,8 +36,10 @@ def long_run_shares(
     """Each cell's share of its system's bikes in the stationary distribution.
 
     A system with at most `max_routes_per_task` routes is iterated inside one task. Larger ones
-    are iterated with joins.
+    are iterated with joins, until the errors of their shares add up to at most `tolerance`.
     """
+    if not _LEAST_TOLERANCE <= tolerance < 1:
+        raise ValueError(f"the tolerance must be at least {_LEAST_TOLERANCE} and below 1")
     steps = math.ceil(math.log(tolerance) / math.log(FOLLOW))
     small, large = split_by_size(route_counts(trips), "system_id", max_routes_per_task, ROUTE)
 
@@ -39,7 +47,7 @@ def long_run_shares(
         return _iterate_in_task(routes, steps)
 
     shares = small.groupBy("system_id").applyInPandas(iterate, _SHARES)
-    return shares if large is None else shares.union(_iterate_with_joins(large, steps))
+    return shares if large is None else shares.union(_iterate_with_joins(large, tolerance))
 
 
 def _iterate_in_task(routes: pd.DataFrame, steps: int) -> pd.DataFrame:
@@ -55,7 +63,7 @@ def _iterate_in_task(routes: pd.DataFrame, steps: int) -> pd.DataFrame:
     return shares.assign(system_id=routes["system_id"].iat[0], long_run_share=score / score.sum())
 
 
-def _iterate_with_joins(routes: DataFrame, steps: int) -> DataFrame:
+def _iterate_with_joins(routes: DataFrame, tolerance: float) -> DataFrame:
     # A loop with no chance keeps cells in the iteration that no trip ends in.
     targets = each_row(
         ("y", "x", "chance"), ("to_y", "to_x", "share"), ("cell_y", "cell_x", F.lit(0.0))
@@ -67,16 +75,35 @@ def _iterate_with_joins(routes: DataFrame, steps: int) -> DataFrame:
         .groupBy(*CELL_KEY, "y", "x")
         .agg(*added_up("chance"))
     )
-    scores = edges.select(*CELL_KEY, F.lit(1.0).alias("score")).distinct()
-    for step in range(1, steps + 1):
+    origin = ("cell_y", "cell_x", "chance")
+    both_ends = edges.select("system_id", each_row(origin, origin, ("y", "x", F.lit(0.0))))
+    jumps = both_ends.groupBy(*CELL_KEY).agg((1 - F.sum("chance")).alias("jump"))
+    cells, score = jumps.withColumns({"score": F.lit(1.0), "move": F.lit(math.inf)}), F.col("score")
+    while True:
+        cells = stored(cells)
+        totals = checkpointed(
+            cells.groupBy("system_id").agg(
+                F.sum(score).alias("total"),
+                F.avg(score * F.col("jump")).alias("jumps_per_cell"),
+                (_ERROR_PER_MOVE * F.sum("move") / F.sum(score)).alias("error"),
+            )
+        )
+        cells = join_lookup(cells, totals, ["system_id"], spread_by=["cell_y", "cell_x"])
+        if totals.where(F.col("error") > tolerance).isEmpty():
+            return cells.select(*CELL_KEY, (score / F.col("total")).alias("long_run_share"))
+        # In the solution, one jump starts for each cell. Scaling to that removes the slowest error.
+        cells = _advanced(cells.withColumn("score", score / F.col("jumps_per_cell")), edges)
+
+
+def _advanced(cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """The cells with their `score` at the next checkpoint, and the `move` that it has made."""
+    scores = cells.select(*CELL_KEY, "score")
+    for _ in range(_STEPS_PER_CHECKPOINT):
         scores = (
             edges.join(scores, [*CELL_KEY])
             .groupBy("system_id", F.col("y").alias("cell_y"), F.col("x").alias("cell_x"))
             .agg((1 + F.sum(F.col("score") * F.col("chance"))).alias("score"))
         )
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = checkpointed(scores)
-    totals = checkpointed(scores.groupBy("system_id").agg(F.sum("score").alias("total")))
-    return join_lookup(scores, totals, ["system_id"], spread_by=["cell_y", "cell_x"]).select(
-        *CELL_KEY, (F.col("score") / F.col("total")).alias("long_run_share")
-    )
+    earlier = cells.select(*CELL_KEY, "jump", F.col("score").alias("earlier"))
+    move = F.abs(F.col("score") - F.col("earlier"))
+    return scores.join(earlier, [*CELL_KEY]).select(*CELL_KEY, "jump", "score", move.alias("move"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,15 +108,35 @@ def test_components_are_joined_across_batches(spark, settings, monkeypatch):
 
 def test_ranking_with_joins_equals_ranking_in_a_task(spark, awkward):
     trips = read_table(spark, awkward.path, TRIPS)
-    in_task = flow_rank.long_run_shares(trips, tolerance=0.2)
-    with_joins = flow_rank.long_run_shares(trips, tolerance=0.2, max_routes_per_task=10)
-    assert_same_rows(with_joins, rows_of(in_task))
+    in_task = flow_rank.long_run_shares(trips)
+    with_joins = flow_rank.long_run_shares(trips, max_routes_per_task=10)
+    assert_same_shares(with_joins, in_task)
+
+
+def test_ranking_with_joins_stops_once_the_shares_have_settled(spark, monkeypatch):
+    random, advance = Random(2), Mock(wraps=flow_rank._advanced)
+    monkeypatch.setattr(flow_rank, "_advanced", advance)
+    # No trip starts in the last of these cells.
+    lats = [48.705 + cell / 100 for cell in range(8)]
+    rides = [
+        trip("A", -n, 1 - n, start_lat=random.choice(lats[:-1]), end_lat=random.choice(lats))
+        for n in range(1, 600)
+    ]
+    trips = frame(spark, TRIPS, rides)
+    with_joins = flow_rank.long_run_shares(trips, max_routes_per_task=0)
+    assert_same_shares(with_joins, flow_rank.long_run_shares(trips))
+    assert 1 < advance.call_count <= 6
+
+
+def assert_same_shares(found, expected):
+    found, expected = ({row[:3]: row[3] for row in own.collect()} for own in (found, expected))
+    assert found == pytest.approx(expected, rel=0, abs=1e-9)
 
 
 def test_moving_depots_with_joins_equals_moving_them_in_a_task(spark, awkward):
     trips = read_table(spark, awkward.path, TRIPS)
-    with_joins = depots.depot_sites(trips, iterations=3, max_points_per_task=0)
-    assert_same_rows(with_joins, rows_of(depots.depot_sites(trips, iterations=3)))
+    with_joins = depots.depot_sites(trips, max_points_per_task=0)
+    assert_same_rows(with_joins, rows_of(depots.depot_sites(trips)))
 
 
 @pytest.mark.parametrize(
