@@ -30,6 +30,10 @@ _CLEAR_MOVE_METERS = 200
 _CLEAR_RECHARGE_METERS = 5000
 _LONG_ABSENCE_SNAPSHOTS = 16.0
 _VANLOAD_BIKES = 4
+# When a whole fleet vanishes at once, the feed is the likely cause, and it takes so many times the
+# usual move or loss of range to show another.
+_DOUBT_IN_DROPOUT = 3
+_DEPARTURE = ("system_id", "last_seen")
 # Bikes travel together if they leave at one snapshot, and are back at another in the same cell.
 _JOURNEY = ("system_id", "missing_from", "back_at", "back_y", "back_x")
 
@@ -50,7 +54,9 @@ def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
     unridden = (F.col("moved_meters") >= _CLEAR_MOVE_METERS) & (F.col("range_drop") <= 0)
     journeys = ended.where(F.col("is_located") & unridden).groupBy(*_JOURNEY)
     groups = checkpointed(journeys.agg(F.count("*").alias("together")).where("together > 1"))
-    ended = join_lookup(ended, groups, _JOURNEY, ["bike_id"], "left").withColumns(_signs())
+    ended = join_lookup(ended, groups, _JOURNEY, ["bike_id"], "left")
+    shares = checkpointed(_vanished_shares(rows, described))
+    ended = join_lookup(ended, shares, _DEPARTURE, ["bike_id"]).withColumns(_signs())
     # The square root keeps the many rentals from taking all the groups from the rare causes.
     patterns = checkpointed(ended.groupBy(*_SIGNS).agg(F.sqrt(F.count("*")).alias("weight")))
     grouped = with_named_groups(
@@ -64,6 +70,14 @@ def absence_causes(rows: DataFrame, group_count: int = 12) -> DataFrame:
     )
 
 
+def _vanished_shares(rows: DataFrame, all_absences: DataFrame) -> DataFrame:
+    """For each snapshot after which bikes left, the share of its other bikes that left too."""
+    listed = rows.withColumnRenamed("system_update_time", "last_seen").groupBy(*_DEPARTURE).count()
+    gone = all_absences.groupBy(*_DEPARTURE).agg(F.count("*").alias("gone"))
+    share = F.zeroifnull(F.try_divide(F.col("gone") - 1, F.col("count") - 1))
+    return gone.join(listed, [*_DEPARTURE]).select(*_DEPARTURE, share.alias("vanished_share"))
+
+
 def _signs() -> dict[str, Column]:
     """Each sign in tenths from 0 to 1, so that there are few different patterns to cluster.
 
@@ -71,8 +85,9 @@ def _signs() -> dict[str, Column]:
     than a pair of riders would take. One without a position counts as moved if it lost range.
     """
     carried = clamp((F.zeroifnull("together") - 2) / (_VANLOAD_BIKES - 2), 0.0, 1.0)
-    drained = F.col("range_drop") / _CLEAR_MOVE_METERS
-    shift = F.col("moved_meters") / _CLEAR_MOVE_METERS
+    clear_move = _CLEAR_MOVE_METERS * (1 + (_DOUBT_IN_DROPOUT - 1) * F.col("vanished_share"))
+    drained = F.col("range_drop") / clear_move
+    shift = F.col("moved_meters") / clear_move
     moved = F.when(F.col("is_located"), shift).otherwise(drained)
     strengths = (
         moved,

@@ -118,3 +118,13 @@ def test_motorless_bikes_that_travel_together_were_moved_by_van(result):
         rows += [listing(20, name, current_range_meters=0, lat=lat)]
     found = result("absence_cause_groups", "bike_id cause", current_free_bikes=rows)
     assert dict(found) == {name: name.split()[0] for name in ends}
+
+
+def test_a_small_shift_is_flicker_only_when_most_of_the_fleet_vanishes(result):
+    rows = [listing(minutes, "stays") for minutes in range(0, 50, 10)]
+    rows += [listing(minutes, "van_move") for minutes in (0, 10, 20)]
+    rows += [listing(40, "van_move", lat=48.7514)]
+    for name in (f"flicker {n}" for n in range(20)):
+        rows += [listing(0, name), *(listing(back, name, lat=48.7514) for back in (20, 30, 40))]
+    found = result("absence_cause_groups", "bike_id cause", current_free_bikes=rows)
+    assert len(found) == 21 and all(name.startswith(cause) for name, cause in found)
