@@ -83,10 +83,11 @@ def check_polls(polls: DataFrame, list_paths: Column | None = None) -> CheckedPo
         in_bike = _has_other_names(F.map_keys(record.fields), [*_PLAIN_FIELDS, "rental_uris"])
         return in_bike | _has_other_names(F.map_keys(record.links), _LINK_FIELDS.values())
 
-    documents = _read_bikes(polls.select("payload").distinct(), list_paths)
+    polls = _with_document_id(polls)
+    documents = _read_bikes(_one_per_document(polls), list_paths)
     documents = documents.withColumn("records", F.transform("bikes", _standard_record))
     faults = {"unknown_field": F.exists("records", has_unknown_field)}
-    return _checked(polls, _with_verdicts(documents, _standard_text, faults), _document_id())
+    return _checked(polls, _with_verdicts(documents, _standard_text, faults))
 
 
 def check_configured_polls(
@@ -103,8 +104,9 @@ def check_configured_polls(
         texts = F.array_append(fields.value, F.col("last_updated_text"))
         return F.struct(names.alias("names"), texts.alias("texts"))
 
-    distinct = polls.select("config_name", "payload").distinct()
-    configured = join_lookup(distinct, configs, ["config_name"], spread_by=["payload"])
+    polls = _with_document_id(polls, "config_name")
+    distinct = _one_per_document(polls, "config_name")
+    configured = join_lookup(distinct, configs, ["config_name"], spread_by=["document_id"])
     flat_bikes = F.transform("bikes", lambda bike: _dotted_fields(bike, F.lit(""), depth))
     list_paths = F.array(F.coalesce("list_path", F.lit(STANDARD_LIST_PATH)))
     documents = (
@@ -118,8 +120,7 @@ def check_configured_polls(
         "unknown_field": F.exists("records", lambda r: _has_other_names(r.names, STAGING.columns)),
         "repeated_field": F.exists("records", lambda r: _has_repeats(r.names)),
     }
-    with_verdicts = _with_verdicts(documents, _configured_text, faults)
-    return _checked(polls, with_verdicts, _document_id("config_name"))
+    return _checked(polls, _with_verdicts(documents, _configured_text, faults))
 
 
 def envelope_faults(items: str) -> dict[str, Column]:
@@ -233,18 +234,23 @@ def _with_verdicts(
     )
 
 
-def _document_id(*qualifiers: str) -> Column:
+def _with_document_id(polls: DataFrame, *qualifiers: str) -> DataFrame:
     digest = F.coalesce(F.sha2("payload", 256), F.lit("no payload"))
-    return F.concat_ws(" ", digest, *qualifiers).alias("document_id")
+    return polls.withColumn("document_id", F.concat_ws(" ", digest, *qualifiers))
 
 
-def _checked(polls: DataFrame, with_verdicts: DataFrame, document_id: Column) -> CheckedPolls:
+def _one_per_document(polls: DataFrame, *qualifiers: str) -> DataFrame:
+    """Repeats go by their digest, so that no payload is compared or hashed as a shuffle key."""
+    return polls.select("document_id", "payload", *qualifiers).dropDuplicates(["document_id"])
+
+
+def _checked(polls: DataFrame, with_verdicts: DataFrame) -> CheckedPolls:
     is_valid = F.col("verdict") == VALID
     has_list = ~F.col("verdict").isin("unreadable", "bad_envelope")
     # As a table, so that looking up verdicts reads none of the parsed rows.
     documents = stored(
         with_verdicts.select(
-            document_id,
+            "document_id",
             "list_path",
             "verdict",
             F.when(has_list, F.array_size("bikes")).alias("bike_count"),
@@ -255,7 +261,7 @@ def _checked(polls: DataFrame, with_verdicts: DataFrame, document_id: Column) ->
         )
     )
     verdicts = documents.drop("staging_rows", "payload")
-    fetches = polls.select("poll_id", "feed_id", "config_name", "fetched_at", document_id)
+    fetches = polls.select("poll_id", "feed_id", "config_name", "fetched_at", "document_id")
     return CheckedPolls(
         checkpointed(join_lookup(fetches, verdicts, ["document_id"], spread_by=["poll_id"])),
         documents,

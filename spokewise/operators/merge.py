@@ -138,19 +138,16 @@ def merged_trips(points: DataFrame, trips: DataFrame) -> DataFrame:
         F.struct(*_ORIGIN).alias("origin"),
         F.struct(*_ENDING).alias("ending"),
     )
-    returns = points.where("returns").select(
-        *BIKE_KEY, (F.col("seq") * 2).alias("step"), _renamed(_ENDING).alias("ending")
-    )
-    departures = points.where("leaves").select(
-        *BIKE_KEY,
-        (F.col("seq") * 2 + 1).alias("step"),
-        F.col("last_reported").alias("start_time"),
-        _renamed(_ORIGIN).alias("origin"),
+    step, nothing = F.col("seq") * 2, F.lit(None)
+    return_and_departure = each_row(
+        ("step", "start_time", "origin", "ending"),
+        (F.when(F.col("returns"), step), nothing, nothing, _renamed(_ENDING)),
+        (F.when(F.col("leaves"), step + 1), "last_reported", _renamed(_ORIGIN), nothing),
     )
+    writes = points.select(*BIKE_KEY, return_and_departure).where("step IS NOT NULL")
     latest_start = F.max("start_time").over(so_far(per_bike("step")))
     return (
-        stored.unionByName(returns, allowMissingColumns=True)
-        .unionByName(departures, allowMissingColumns=True)
+        stored.unionByName(writes, allowMissingColumns=True)
         .withColumn("start_time", F.coalesce("start_time", latest_start))
         .where("start_time IS NOT NULL")
         .groupBy(*TRIPS.key)

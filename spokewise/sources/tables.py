@@ -42,7 +42,7 @@ def with_enough_splits(scan: DataFrame) -> DataFrame:
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def table_for(name: str, rows: DataFrame) -> Table:

@@ -15,7 +15,7 @@ from spokewise.operators.gate import gate_polls, raised_marks
 from spokewise.operators.timeline import BY_ARRIVAL
 from spokewise.session import run_concurrently
 from spokewise.sources.store import Change
-from spokewise.workflows.state import apply_snapshots
+from spokewise.workflows.state import apply_snapshots, sort_into_parts
 
 _log = logging.getLogger(__name__)
 
@@ -103,7 +103,11 @@ def stage_listed_bikes(
 
 def ingest_polls(change: Change, polls: DataFrame, *, with_trips: bool = True) -> None:
     """Stage polls of the standard layout, and merge all polled snapshots that are in staging."""
-    stage_polls(change, polls, MERGE_STEP)
+    run_concurrently(
+        change.spark,
+        lambda: sort_into_parts(change),
+        lambda: stage_polls(change, polls, MERGE_STEP),
+    )
     merge_loads(change, _pending(change, [Route(), Route(step=MERGE_STEP)]), with_trips=with_trips)
 
 

@@ -100,7 +100,7 @@ def apply_snapshots(
         write_bikes(change, find_points())
         return
     points, _ = run_concurrently(
-        change.spark, lambda: checkpointed(find_points()), lambda: _sort_into_parts(change)
+        change.spark, lambda: checkpointed(find_points()), lambda: sort_into_parts(change)
     )
     run_concurrently(
         change.spark, lambda: write_bikes(change, points), lambda: _write_trips(change, points)
@@ -144,7 +144,7 @@ def rebuild_bikes(change: Change, history: DataFrame) -> None:
 def rebuild_trips(change: Change, history: DataFrame) -> None:
     """Replace the trips table by what a history of snapshots alone gives."""
     change.clear(TRIPS)
-    _write_trips(change, checkpointed(turning_points(history, empty_table(change.spark, BIKES))))
+    _write_trips(change, turning_points(history, empty_table(change.spark, BIKES)))
 
 
 def _write_trips(change: Change, points: DataFrame) -> None:
@@ -159,7 +159,8 @@ def _write_trips(change: Change, points: DataFrame) -> None:
     enforce_rules(change.extend_parts(TRIPS, merged_trips(points, live), part), TRIPS)
 
 
-def _sort_into_parts(change: Change) -> None:
+def sort_into_parts(change: Change) -> None:
+    """Sort the trips that a store has started from into their parts, unless that is done."""
     if not change.folders(TRIPS, ADOPTED):
         return
     trips = change.read(TRIPS, ADOPTED)

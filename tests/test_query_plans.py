@@ -6,8 +6,9 @@ import pytest
 
 from spokewise.model import BIKES, FEED_POLLS, STAGING, TRIPS
 from spokewise.operators import documents, history, merge, searches, statistics, trips, usage
+from spokewise.plans import searches as search_jobs
 from spokewise.plans.staging import merge_snapshots_trips
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import empty_table, read_table
 from spokewise.workflows.state import read_trips
 from tests.support.tables import MIDNIGHT, DataFolder, at, listing, trip
 
@@ -61,6 +62,13 @@ def test_a_merge_shuffles_and_sorts_the_snapshots_once(read, plan_of):
     assert len(re.findall(r"\(\d+\) Sort\b", plan)) == 1
 
 
+def test_rebuilding_trips_shuffles_once_and_leaves_the_links_unread(spark, read, plan_of):
+    points = merge.turning_points(read(STAGING), empty_table(spark, BIKES))
+    plan = plan_of(merge.merged_trips(points, empty_table(spark, TRIPS)))
+    assert shuffles(plan) == ["system_id, bike_id"]
+    assert "rental_uri" not in detail(plan, "ReadSchema")
+
+
 @pytest.mark.parametrize(
     ("operator", "table"),
     [
@@ -107,3 +115,19 @@ def test_a_trailing_window_opens_only_the_settled_trips_of_its_own_days(spark, t
     merge_snapshots_trips(spark, data.path, store.root)
     recent = read_trips(store.current(), since=at(-3 * 1440))
     assert len(recent.inputFiles()) == recent.count() == 3
+
+
+def test_replaying_searches_reads_staging_at_most_twice(spark, awkward, read, monkeypatch):
+    rows_read, replay = spark.sparkContext.accumulator(0), searches.replay_searches
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def replay_counted(asked, rows):
+        return replay(asked, rows.mapInArrow(counted, rows.schema))
+
+    monkeypatch.setattr(searches, "replay_searches", replay_counted)
+    assert search_jobs.search_replay(spark, awkward.path).collect()
+    assert 0 < rows_read.value <= 2 * read(STAGING).count()
