@@ -5,7 +5,8 @@ spans two words, so a document's lattice is a chain of its words' lattices, and
 the product of theirs and that of its end. An add-one model of whole words serves as the baseline.
 
 The word counts grow with the corpus and stay a table. Only a bounded number of the most frequent
-words is broadcast, which also keeps all hot keys out of the join that finds the others.
+words is broadcast, as hashes, which also keeps them out of the join that finds the others, however
+long they are.
 """
 
 import math
@@ -35,7 +36,6 @@ from spokewise.sources.tables import with_enough_splits
 
 # The published scores count like so many observed pieces, so that none becomes impossible.
 _PRIOR_PIECES = 1000
-_MAX_BROADCAST_WORD_BYTES = 256
 _SUMS = "words bigint, known bigint, log_counts double, log_chance double, rare array<string>"
 
 
@@ -132,6 +132,10 @@ def _count_words(texts: pa.Array) -> Columns:
     return {"word": words, "count": counts}
 
 
+def _hash_words(words: pa.Array, counts: pa.Array) -> Columns:
+    return {"key": hash_strings(words).view(np.int64), "count": counts}
+
+
 def _expected_uses(
     word_counts: DataFrame, vocabulary: Broadcast, log_chances: np.ndarray
 ) -> np.ndarray:
@@ -153,19 +157,14 @@ class _Scorer:
     """The subword model, with the counts and likelihoods of the most frequent words at hand."""
 
     def __init__(self, model: CorpusModel, broadcast_words: int):
-        frequent = (
-            model.word_counts.where("count > 1")
-            .where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
-            .orderBy(F.desc("count"), "word")
-            .limit(broadcast_words)
-            .toArrow()
-        )
-        words = frequent["word"].combine_chunks()
+        repeated = model.word_counts.where("count > 1").select("word", "count")
+        hashed = map_texts(repeated, _hash_words, "key bigint, count bigint")
+        frequent = hashed.orderBy(F.desc("count"), "key").limit(broadcast_words).toArrow()
         self._vocabulary, self._log_chances = model.vocabulary, model.log_chances
-        self._index = HashIndex(hash_strings(words))
+        self._index = HashIndex(frequent["key"].to_numpy().view(np.uint64))
         self._log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
         # Each worker fills in a frequent word's likelihood when it first meets the word.
-        self._likelihoods = np.full(len(words) + 1, np.nan)
+        self._likelihoods = np.full(len(frequent) + 1, np.nan)
 
     def sums(self, texts: pa.Array) -> Columns:
         """The `_SUMS` of each text. `known` and `log_counts` leave out its `rare` words."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from spokewise.llm.lattice import PieceVocabulary, read_pieces
-from spokewise.llm.lm_scoring import fit_corpus_model, score_documents
+from spokewise.llm.lm_scoring import _Scorer, fit_corpus_model, score_documents
 from spokewise.llm.tokenizer_files import tokenizer_file
 from tests.llm.corpus import assert_extras_kept, documents, prose, with_odd_rows
 
@@ -72,6 +72,14 @@ def test_word_scores_equal_those_from_plain_counts(spark, model, broadcast_words
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
 
 
+def test_a_frequent_word_stays_out_of_the_join_however_long_it_is(spark, path):
+    texts = [f"{'ka' * 500} only{number}" for number in range(5)]
+    model = fit_corpus_model(documents(spark, enumerate(texts)), path, passes=0)
+    sums = _Scorer(model, broadcast_words=1).sums(pa.array(texts))
+    assert sums["rare"].to_pylist() == [[f"only{number}"] for number in range(5)]
+    assert sums["log_counts"] == pytest.approx([math.log10(6)] * 5)
+
+
 def test_a_score_is_the_marginal_probability_of_words_and_end(spark, path, model):
     numbers = {piece: number for number, piece in enumerate(read_pieces(path)[0])}
     chances, end = np.exp(model.log_chances), math.exp(model.end_log_chance)
