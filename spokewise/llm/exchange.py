@@ -70,11 +70,16 @@ class Exchange:
 
     @property
     def _widths(self) -> list[int]:
-        """For each shuffle, the size of the range of buckets that it brings a record into."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.buckets:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
+        """For each shuffle, the size of the range of buckets that it brings a record into.
+
+        All but the last fan out fully. A partition holds many buckets' worth of records, and would
+        stay in a few large pieces if the first shuffle had only a few ranges to offer.
+        """
+        stops = 0
+        while self.fan_out ** (stops + 1) < self.buckets:
+            stops += 1
+        narrowest = math.ceil(self.buckets / self.fan_out**stops)
+        return [*(narrowest * self.fan_out**stop for stop in reversed(range(stops))), 1]
 
     def _delivered(self, parcels: DataFrame) -> DataFrame:
         for width in self._widths[1:]:
