@@ -8,6 +8,7 @@ bucket fits in a task.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ MAX_FAN_OUT = 4096
 
 _PARCELS = "address bigint, size bigint, parcel binary"
 
+_OnRecords = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -54,13 +57,18 @@ class Exchange:
 
         return map_texts(texts, pack, _PARCELS)
 
-    def relay(self, parcels: DataFrame, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Parcels of the records that `answer` makes of each whole bucket."""
+    def relay(self, parcels: DataFrame, answer: _OnRecords, settle: _OnRecords) -> DataFrame:
+        """Parcels of the records that `answer` makes of each whole bucket.
+
+        Between two shuffles, `settle` answers in place what it can of the records that have met so
+        far, and returns their positions. These stay where they are, so a key that every batch sends
+        reaches its bucket from at most `fan_out` stops, however many batches there are.
+        """
 
         def pack(address: int, records: np.ndarray) -> Columns:
             return self._pack(answer(records), self._widths[0], address)
 
-        return self._at_each_address(self._delivered(parcels), pack, _PARCELS)
+        return self._at_each_address(self._delivered(parcels, settle), pack, _PARCELS)
 
     def receive(
         self, parcels: DataFrame, finish: Callable[[np.ndarray], Columns], ddl: str
@@ -81,11 +89,14 @@ class Exchange:
         narrowest = math.ceil(self.buckets / self.fan_out**stops)
         return [*(narrowest * self.fan_out**stop for stop in reversed(range(stops))), 1]
 
-    def _delivered(self, parcels: DataFrame) -> DataFrame:
+    def _delivered(self, parcels: DataFrame, settle: _OnRecords | None = None) -> DataFrame:
+        def forward(width: int, address: int, records: np.ndarray) -> Columns:
+            if settle:
+                records["bucket"][settle(records)] = address
+            return self._pack(records, width, address)
+
         for width in self._widths[1:]:
-            parcels = self._at_each_address(
-                parcels, lambda at, records, width=width: self._pack(records, width, at), _PARCELS
-            )
+            parcels = self._at_each_address(parcels, partial(forward, width), _PARCELS)
         return parcels
 
     def _at_each_address(

@@ -15,13 +15,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import HashIndex, as_lists, group_sums, mix, occurrences, owners, runs
+from spokewise.llm.arrays import (
+    HashIndex,
+    as_lists,
+    group_sums,
+    mix,
+    occurrences,
+    owners,
+    ranges,
+    runs,
+)
 from spokewise.llm.exchange import Exchange
 from spokewise.llm.tasks import Columns, look_up, map_texts, share
 from spokewise.llm.words import BETWEEN_SPACES, RunHasher, Words
 from spokewise.sources.scratch import stored
 
-# Tokens in at least so many documents are counted beforehand, and never meet in one bucket.
+# Tokens in at least so many documents are counted beforehand, and never meet in one bucket. Any that
+# this misses count only up to here, so that no more of their records have to meet.
 MIN_HOT_COUNT = 1000
 _MAX_HOT_TOKENS = 2**18
 _MIN_COUNT_IN_BATCH = 3
@@ -74,7 +84,11 @@ def shingle_sets(
     exchange = Exchange.sized_for(texts.sparkSession, _HOLDING, total or 0)
     emit = partial(_holdings, exchange, _hot_tokens(profiles), shingle_words)
     holdings = exchange.send(originals.select("text", "id"), emit)
-    shared = exchange.relay(holdings, partial(_only_shared, exchange))
+    shared = exchange.relay(
+        holdings,
+        partial(_only_shared, exchange, MIN_HOT_COUNT),
+        settle=partial(_settle_surplus, MIN_HOT_COUNT),
+    )
     return members, stored(exchange.receive(shared, partial(_sets, threshold), _SETS))
 
 
@@ -154,10 +168,20 @@ def _holdings(
     return records
 
 
-def _only_shared(exchange: Exchange, records: np.ndarray) -> np.ndarray:
+def _settle_surplus(max_count: int, records: np.ndarray) -> np.ndarray:
+    """Give `max_count` to a token's records beyond so many, which the others will reach as well."""
+    tokens = records["token"]
+    crowded = np.flatnonzero((records["count"] == 0) & (occurrences(tokens) > max_count))
+    crowded = crowded[np.lexsort([records["doc"][crowded], tokens[crowded]])]
+    surplus = crowded[ranges(0, runs(tokens[crowded])[1]) >= max_count]
+    records["count"][surplus] = max_count
+    return surplus
+
+
+def _only_shared(exchange: Exchange, max_count: int, records: np.ndarray) -> np.ndarray:
     """Count a bucket's tokens, and send all but the unique ones back to their documents."""
-    known = records["count"]
-    records["count"] = np.where(known == 0, occurrences(records["token"]), known)
+    known, counted = records["count"], np.minimum(occurrences(records["token"]), max_count)
+    records["count"] = np.where(known == 0, counted, known)
     records = records[records["count"] != 1]
     records["bucket"] = exchange.bucket_of(records["doc"])
     return records

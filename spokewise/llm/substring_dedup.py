@@ -117,7 +117,7 @@ def _with_cuts(
     emit = partial(_units, exchange, _LINE_BREAKS[unit], min_unit_words, passage_words)
     # Which repeats meet in one batch decides where they are sent, so the order must be repeatable.
     units = exchange.send(texts.sortWithinPartitions("id"), emit)
-    repeats = exchange.relay(units, partial(_only_repeats, exchange))
+    repeats = exchange.relay(units, partial(_only_repeats, exchange), settle=_mark_repeats)
     cuts = stored(exchange.receive(repeats, _runs_per_document, "key bigint, value array<bigint>"))
     cut = text_function(_cut, CUT_COLUMNS)(F.when(F.col(name).isNotNull(), text), name)
     return with_results(with_lookup(docs, doc_id, cuts, name), cut, lambda result: {name: result})
@@ -146,12 +146,13 @@ def _units(
     units["bucket"] = exchange.bucket_of(RunHasher(mix(words.hashes))(firsts, lengths))
     units["doc"], units["length"] = ids[owner], lengths
     units["first"] = firsts - words.firsts[owner]
-    _mark_repeats(exchange, units)
+    repeats = _mark_repeats(units)
+    units["bucket"][repeats] = exchange.bucket_of(units["doc"][repeats])
     return units
 
 
-def _mark_repeats(exchange: Exchange, units: np.ndarray) -> None:
-    """Mark the units that rank after an equal one, and address them to their own documents."""
+def _mark_repeats(units: np.ndarray) -> np.ndarray:
+    """Mark the units that rank after an equal one, and return their positions."""
     tied = np.flatnonzero((occurrences(units["digest"]) > 1) & (units["digest"] != _REPEAT))
     tied = tied[np.lexsort([units[field][tied] for field in ("first", "doc", "digest")])]
     starts, sizes = runs(units["digest"][tied])
@@ -159,12 +160,15 @@ def _mark_repeats(exchange: Exchange, units: np.ndarray) -> None:
     doc, first = units["doc"], units["first"]
     later = tied[(doc[tied] != doc[earliest]) | (first[tied] != first[earliest])]
     units["digest"][later] = _REPEAT
-    units["bucket"][later] = exchange.bucket_of(doc[later])
+    return later
 
 
 def _only_repeats(exchange: Exchange, units: np.ndarray) -> np.ndarray:
-    _mark_repeats(exchange, units)
-    return units[units["digest"] == _REPEAT]
+    """A bucket's repeats, addressed to their own documents."""
+    _mark_repeats(units)
+    repeats = units[units["digest"] == _REPEAT]
+    repeats["bucket"] = exchange.bucket_of(repeats["doc"])
+    return repeats
 
 
 def _runs_per_document(repeats: np.ndarray) -> Columns:

@@ -55,7 +55,12 @@ def as_at_scale(monkeypatch, without_broadcasts):
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 4)
 
 
-def test_components_equal_those_of_all_pairs(spark, as_at_scale):
+@pytest.mark.parametrize("hot_tokens_are_missed", [False, True])
+def test_components_equal_those_of_all_pairs(
+    spark, monkeypatch, as_at_scale, hot_tokens_are_missed
+):
+    if hot_tokens_are_missed:
+        monkeypatch.setattr(shingle_sets, "_MAX_HOT_TOKENS", 20)
     ids = {doc for doc, _ in ROWS} - {None}
     smallest = {doc: min(own) for own in components(ids, all_links(4, 0.85)) for doc in own}
     expected = [(doc, len(shingles(text, 4)), smallest.get(doc)) for doc, text in ROWS]
