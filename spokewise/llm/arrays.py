@@ -138,3 +138,29 @@ class HashIndex:
             slots[probing] += 1
             found[probing] = self._positions[slots[probing]]
         return found
+
+
+class BloomFilter:
+    """A set of 64-bit keys in a fixed number of bits, which errs only by holding too much."""
+
+    _PROBES = 8
+
+    def __init__(self, size_bytes: int):
+        self._bytes = np.zeros(size_bytes, np.uint8)
+
+    def _places(self, keys: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        bits = (mix(keys + np.uint64(probe)) % np.uint64(8 * len(self._bytes))).view(np.int64)
+        return bits >> 3, (1 << (bits & 7)).astype(np.uint8)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Put keys into the set."""
+        for probe in range(self._PROBES):
+            np.bitwise_or.at(self._bytes, *self._places(keys, probe))
+
+    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of the keys that may be in the set."""
+        left = np.arange(len(keys))
+        for probe in range(self._PROBES):
+            at, mask = self._places(keys[left], probe)
+            left = left[self._bytes[at] & mask != 0]
+        return left

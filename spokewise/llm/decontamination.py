@@ -2,10 +2,15 @@
 
 The benchmark's normalised word windows are broadcast as a hash set. Each task hashes the windows
 of its documents, and compares the words of every hit, so the corpus is never shuffled.
+
+A benchmark that is too large for one broadcast goes out as a Bloom filter of bounded size first.
+Only the documents that this cannot clear meet its shards, so the corpus is read twice at most.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import HashIndex, runs
+from spokewise.llm.arrays import BloomFilter, HashIndex, runs
 from spokewise.llm.tasks import (
     Columns,
     share,
@@ -28,6 +33,8 @@ from spokewise.sources.scratch import stored
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * 2**20
+# The filter takes a byte per byte of benchmark up to here. Beyond, it clears fewer documents.
+MAX_SIEVE_BYTES = 64 * 2**20
 
 _FINDINGS = f"n_words bigint, item_ids array<string>, word_runs array<bigint>, {CUT_COLUMNS}"
 
@@ -49,7 +56,7 @@ def with_contamination(
     Null and empty texts have no words, and their `clean_text` is the text itself. Texts of any
     length are scanned whole. A repeated item counts once, and an item with a null id hits words
     but is not listed. A benchmark of over `shard_bytes` is broadcast in shards of about that size,
-    with one scan of the documents for each; the result is the same.
+    with one scan of the suspect documents for each; the result is the same.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -92,49 +99,89 @@ def _with_findings(
     text_col: str,
     shard_bytes: int,
 ) -> DataFrame:
-    """Add the `_FINDINGS` of all shards as one struct. The last scan takes in the earlier ones."""
+    """Add the `_FINDINGS` of the whole benchmark as one struct."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     items = items.distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    shards = math.ceil((size or 1) / shard_bytes)
-    text, no_runs = text_of(text_col), F.lit(None).cast("array<bigint>")
-
-    def broadcast(shard: int) -> Broadcast:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        return share(docs.sparkSession, _WindowSet(own.toArrow(), window_words))
-
-    def scan(windows: Broadcast, earlier_runs: Column) -> Column:
-        function = text_function(lambda *inputs: windows.value.scan(*inputs), _FINDINGS)
-        return function(text, earlier_runs)
-
-    if shards == 1:
-        return with_results(docs, scan(broadcast(0), no_runs), lambda found: {name: found})
-
-    key, hits = F.sha2(text, 256), None
-    for shard in range(1, shards):
-        windows = broadcast(shard)
-        found = with_results(
-            docs.select(text_col), scan(windows, no_runs), lambda own: {"key": key, "own": own}
-        )
-        found = stored(
-            found.where("own.n_cut_words > 0").select("key", "own.word_runs", "own.item_ids")
-        )
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    text = text_of(text_col)
+    if size <= shard_bytes:
+        findings = _scan(_window_set(items, window_words), text)
+        return with_results(docs, findings, lambda found: {name: found})
+
+    items, count = stored(items), math.ceil(size / shard_bytes)
+    shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    shards = [items.where(shard_of_item == number) for number in range(count)]
+    sieve = share(docs.sparkSession, _Sieve(shards, window_words, min(size, MAX_SIEVE_BYTES)))
+    sift = text_function(lambda texts: sieve.value.sift(texts), f"is_clear boolean, {_FINDINGS}")
+    sifted, found = with_results(docs, sift(text), lambda own: {name: own}), F.col(name)
+    cleared = sifted.where(found["is_clear"]).withColumn(name, found.dropFields("is_clear"))
+    suspects = stored(sifted.where(~found["is_clear"]).drop(name))
+    return cleared.union(_with_findings_of_shards(suspects, name, shards, window_words, text))
+
+
+def _with_findings_of_shards(
+    docs: DataFrame, name: str, shards: Sequence[DataFrame], window_words: int, text: Column
+) -> DataFrame:
+    """Scan the documents with one shard at a time. The last scan takes in the earlier ones."""
+    key, hits = F.sha2(text, 256), []
+    for shard in shards[:-1]:
+        windows = _window_set(shard, window_words)
+        found = with_results(docs, _scan(windows, text), lambda own: {name: own})
+        found = found.select(key.alias("key"), f"{name}.word_runs", f"{name}.item_ids")
+        hits.append(stored(found.where(F.array_size("word_runs") > 0)))
         windows.destroy()
-        hits = found if hits is None else hits.union(found)
     lists = [F.flatten(F.collect_list(part)).alias(part) for part in ("word_runs", "item_ids")]
-    lookup = stored(hits.distinct().groupBy("key").agg(F.struct(*lists).alias("value")))
-    earlier = F.col(name)
+    per_text = reduce(DataFrame.union, hits).distinct().groupBy("key")
+    lookup, earlier = stored(per_text.agg(F.struct(*lists).alias("value"))), F.col(name)
 
     def with_earlier_items(found: Column) -> dict[str, Column]:
         all_items = F.array_sort(F.array_union(found["item_ids"], earlier["item_ids"]))
         return {name: found.withField("item_ids", F.coalesce(all_items, found["item_ids"]))}
 
-    last_scan = scan(broadcast(0), earlier["word_runs"])
+    last_scan = _scan(_window_set(shards[-1], window_words), text, earlier["word_runs"])
     return with_results(with_lookup(docs, key, lookup, name), last_scan, with_earlier_items)
 
 
+def _window_set(items: DataFrame, window_words: int) -> Broadcast:
+    return share(items.sparkSession, _WindowSet(items.toArrow(), window_words))
+
+
+def _scan(windows: Broadcast, text: Column, earlier_runs: Column | None = None) -> Column:
+    function = text_function(lambda *inputs: windows.value.scan(*inputs), _FINDINGS)
+    return function(text, F.lit(earlier_runs).cast("array<bigint>"))
+
+
+class _Sieve:
+    """The windows of all shards in a Bloom filter, which can clear a text but not convict it."""
+
+    def __init__(self, shards: Sequence[DataFrame], window_words: int, size_bytes: int):
+        self._filter, self._lengths = BloomFilter(size_bytes), set()
+        for shard in shards:
+            words = Words(shard.toArrow()["text"].combine_chunks(), ALPHANUMERIC)
+            firsts, lengths = words.shingles(window_words)
+            self._filter.add(RunHasher(words.hashes)(firsts, lengths))
+            self._lengths.update(np.unique(lengths).tolist())
+
+    def sift(self, texts: pa.Array) -> Columns:
+        """Whether each text `is_clear` of all windows, and its `_FINDINGS` in that case."""
+        words, is_clear = Words(texts, ALPHANUMERIC), np.ones(len(texts), bool)
+        hash_runs = RunHasher(words.hashes)
+        for length in self._lengths:
+            firsts = words.windows(length)
+            suspect = firsts[self._filter.candidates(hash_runs(firsts, length))]
+            is_clear[words.text_of(suspect)] = False
+        no_runs, nothing = np.empty(0, np.int64), [[]] * len(texts)
+        return {
+            "is_clear": is_clear,
+            "n_words": words.counts,
+            "item_ids": nothing,
+            "word_runs": nothing,
+            **words.cut(no_runs, no_runs),
+        }
+
+
 class _WindowSet:
     """The windows of some benchmark items by their hashes, with the words to verify a hit."""
 

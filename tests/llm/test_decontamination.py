@@ -72,6 +72,30 @@ def test_hits_equal_those_of_a_full_search(spark, benchmark, shard_bytes, withou
         assert hit or row.clean_text == row.text
 
 
+def test_an_overfull_sieve_changes_no_result(spark, benchmark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_BYTES", 1)
+    docs = documents(spark, ROWS)
+    whole, sharded = (with_contamination(docs, benchmark, shard_bytes=n) for n in (10**6, 150))
+    assert sharded.dtypes == whole.dtypes
+    assert sorted(sharded.collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark, benchmark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame(ROWS, schema).coalesce(2).mapInArrow(counting, schema)
+    kept = decontaminate(docs, benchmark, shard_bytes=50).collect()
+    expected = [row for row in ROWS if not by_search(row[1])[1]]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+    assert reads.value == 2 * len(ROWS)
+
+
 def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     docs = documents(spark, [(1, "Before short item Ü\nafter"), (2, "short item"), (3, None)])
     whole, cut = (decontaminate(docs, benchmark, what) for what in ("documents", "spans"))
@@ -94,4 +118,5 @@ def test_a_hash_collision_is_no_hit(monkeypatch):
 
 def test_either_table_may_be_empty(spark, benchmark):
     assert with_contamination(documents(spark, []), benchmark).collect() == []
+    assert with_contamination(documents(spark, []), benchmark, shard_bytes=150).collect() == []
     assert decontaminate(documents(spark, ROWS), benchmark.limit(0)).count() == len(ROWS)
