@@ -6,7 +6,7 @@ the product of theirs and that of its end. An add-one model of whole words serve
 
 The word counts grow with the corpus and stay a table. Only a bounded number of the most frequent
 words is broadcast, as hashes, which also keeps them out of the join that finds the others, however
-long they are.
+long they are. A word that is frequent only in the scored texts is salted in that join.
 """
 
 import math
@@ -24,6 +24,7 @@ from spokewise.llm.arrays import HashIndex, as_lists, hash_strings
 from spokewise.llm.lattice import PieceVocabulary, read_pieces
 from spokewise.llm.tasks import (
     Columns,
+    look_up,
     map_texts,
     share,
     text_function,
@@ -96,9 +97,9 @@ def score_documents(
     # The numbers of the rows stay fixed, since they are written before anything relies on them.
     number = F.monotonically_increasing_id()
     rows = stored(summed.select(F.struct("*").alias("row"), number.alias("number")))
+    rare_words = rows.select("number", F.explode(F.col("row")[name]["rare"]).alias("word"))
     rare = (
-        rows.select("number", F.explode(F.col("row")[name]["rare"]).alias("word"))
-        .join(model.word_counts, "word")
+        look_up(rare_words, model.word_counts, ["word"], spread_by="number")
         .groupBy("number")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
     )

@@ -80,6 +80,14 @@ def test_a_frequent_word_stays_out_of_the_join_however_long_it_is(spark, path):
     assert sums["log_counts"] == pytest.approx([math.log10(6)] * 5)
 
 
+def test_a_word_that_is_hot_only_when_scoring_is_salted(spark, path, without_broadcasts):
+    model = fit_corpus_model(documents(spark, [(1, "kaki to")]), path, passes=0)
+    scored = score_documents(documents(spark, enumerate(["kaki unseen kaki"] * 40)), model)
+    assert "_salt" in scored._jdf.queryExecution().optimizedPlan().toString()
+    expected = 4, 3, pytest.approx(math.log10(2**3 / 7**4))
+    assert scored.select("n_tokens", "n_known", "base_score").collect() == [expected] * 40
+
+
 def test_a_score_is_the_marginal_probability_of_words_and_end(spark, path, model):
     numbers = {piece: number for number, piece in enumerate(read_pieces(path)[0])}
     chances, end = np.exp(model.log_chances), math.exp(model.end_log_chance)
