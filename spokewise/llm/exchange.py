@@ -21,6 +21,8 @@ from spokewise.llm.tasks import Columns, arrow_schema, as_batch, map_texts
 RECORDS_PER_BUCKET = 750_000
 # With more buckets than this, records get there in several shuffles, so that parcels stay full.
 MAX_FAN_OUT = 4096
+# A task sorts about so many buckets at most, however few shuffle partitions the session sets.
+BUCKETS_PER_TASK = 16
 
 _PARCELS = "address bigint, size bigint, parcel binary"
 
@@ -110,6 +112,9 @@ class Exchange:
             result = compute(group["address"][0].as_py(), records)
             return pa.Table.from_batches([as_batch(result, schema)])
 
+        tasks = math.ceil(self.buckets / BUCKETS_PER_TASK)
+        if tasks > int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            parcels = parcels.repartition(tasks, "address")
         return parcels.groupBy("address").applyInArrow(unpack, ddl)
 
     def _pack(self, records: np.ndarray, width: int, sender: int) -> Columns:
