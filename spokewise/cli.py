@@ -86,6 +86,8 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, asking)
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", help="one for each ? in the statement")
+
+    command("unused", _unused, asking)
     return parser
 
 
@@ -157,3 +159,10 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a SQL statement over a store's tables."""
     register_views(_last_commit(spark, options))
     return spark.sql(options.statement, options.values)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders that a store no longer needs. Nothing is removed."""
+    _last_commit(spark, options)
+    unused = Store(spark, options.store).unused_folders()
+    return spark.createDataFrame([*unused.items()], "folder string, bytes bigint")

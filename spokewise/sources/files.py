@@ -24,11 +24,14 @@ class Files:
         """The bytes of all files in a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
 
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's files and subfolders, in order."""
+        found = self._system.listStatus(self._path(folder))
+        return sorted(status.getPath().getName() for status in found)
+
     def partitions(self, folder: str, column: str) -> dict[str, str]:
         """The subfolders that `partitionBy(column)` wrote, by their value."""
-        found = self._system.listStatus(self._path(folder))
-        names = sorted(status.getPath().getName() for status in found)
-        prefix = f"{column}="
+        names, prefix = self.names(folder), f"{column}="
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
 
     def read_text(self, path: str) -> str:

@@ -8,6 +8,7 @@ A table may be kept in named parts, such as dates, which are replaced or cleared
 """
 
 import json
+import re
 import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ ADOPTED = "adopted"
 
 _WHOLE = "whole"
 _SMALL_FOLDER_BYTES = 64 * 2**20
+_FOLDER_NAME = re.compile(r"(?P<commit>\d{8,})-[0-9a-f]{32}")
 
 
 class Version:
@@ -180,7 +182,8 @@ class Store:
     """A set of tables under `root`.
 
     A long-running job removes the folders that it wrote itself once they have been out of use for
-    `keep_versions` commits. Adopted files and those of earlier runs are never removed.
+    `keep_versions` commits. Adopted files and those of earlier runs are never removed, but
+    `unused_folders` tells which of the latter may go.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int = 20):
@@ -204,6 +207,28 @@ class Store:
             for folder in folders:
                 self._last_use_of_own_folders.pop(folder, None)
 
+    def unused_folders(self) -> dict[str, int]:
+        """The folders that earlier and failed changes have left behind, with their bytes.
+
+        A folder is in use if one of the last versions lists it, or a version that late snapshots
+        may be merged from, or if a change that is still under way may have written it.
+        """
+        current, data = self.current(), f"{self.root}/data"
+        recent = range(max(current.number - self._keep_versions, 0), current.number + 1)
+        kept = {*recent, *(merge["commit"] - 1 for merge in current.merges)}
+        listed = (folder for n in kept for part in self.version(n).all_parts() for folder in part)
+        # The writer may have reached the store by another path, such as a link or a mount.
+        used = {f"{data}/{folder.rpartition('/data/')[2]}" for folder in listed}
+        unused = []
+        for name in self._files.names(data) if self._files.exists(data) else []:
+            made = _FOLDER_NAME.fullmatch(name)
+            if made and int(made["commit"]) <= current.number:
+                folder = f"{data}/{name}"
+                parts = self._files.partitions(folder, "part").values()
+                is_needed = not used.isdisjoint([folder, *parts])
+                unused += [part for part in parts if part not in used] if is_needed else [folder]
+        return {folder: self._files.size(folder) for folder in unused}
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and commit them together if the block ends without an error.

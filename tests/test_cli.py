@@ -63,6 +63,8 @@ def test_watching_plain_documents_fills_a_store_that_can_be_asked(spark, tmp_pat
     miles = "calculate_distance(start_lat, start_lon, end_lat, end_lon, 'M') AS miles"
     asked = answer("sql", store, f"SELECT {miles} FROM trips WHERE bike_id = ?", "A")
     assert asked.first().miles == pytest.approx(0.125 * 60 * 1.1515)
+    (purged_staging,) = answer("unused", store).collect()
+    assert spark.read.parquet(purged_staging.folder).count() == sum(map(len, snapshots))
 
 
 def test_a_job_takes_its_parameters_as_options(tmp_path, answer):

@@ -72,6 +72,42 @@ def test_only_own_folders_are_removed_and_only_once_readers_have_had_time(spark,
     assert ids(versions[-3], FIRST) == [0, 1, 2, 3]
 
 
+def test_only_folders_that_no_kept_version_lists_are_unused(spark, tmp_path):
+    def earlier_run():
+        return Store(spark, str(tmp_path)).change()
+
+    with earlier_run() as before_a_merge:
+        before_a_merge.append(FIRST, spark.range(1))
+    with earlier_run() as outdated:
+        outdated.merges.append({"commit": outdated.number, "until": None})
+        outdated.replace(FIRST, spark.range(2))
+        outdated.write_parts(SECOND, spark.range(2), F.col("id"))
+    with pytest.raises(InterruptedError), earlier_run() as failed:
+        failed.append(FIRST, spark.range(9))
+        raise InterruptedError
+    for size in (3, 4):
+        with earlier_run() as recent:
+            recent.replace(FIRST, spark.range(size))
+            recent.clear(SECOND, "0")
+    (tmp_path / "data" / "notes").mkdir()
+
+    with earlier_run() as under_way:
+        under_way.append(FIRST, spark.range(5))
+        unused = Store(spark, str(tmp_path), keep_versions=1).unused_folders()
+    expected = {*outdated.folders(FIRST), *outdated.folders(SECOND, "0"), *failed.written}
+    assert unused.keys() == expected and all(unused.values())
+    assert ids(outdated, FIRST) == [0, 1]
+
+
+def test_a_store_that_is_reached_by_another_path_knows_its_folders(spark, store, tmp_path):
+    assert store.unused_folders() == {}
+    with store.change() as change:
+        change.append(FIRST, spark.range(1))
+        change.write_parts(SECOND, spark.range(2), F.col("id"))
+    (tmp_path / "link").symlink_to(tmp_path / "store")
+    assert Store(spark, str(tmp_path / "link")).unused_folders() == {}
+
+
 def test_compaction_keeps_all_rows_in_one_folder(spark, store):
     for number in range(3):
         with store.change() as change:
