@@ -11,7 +11,7 @@ from spokewise.llm.decontamination import decontaminate
 from spokewise.llm.jaccard_join import drop_near_duplicates
 from spokewise.llm.language_id import fit_language_model, keep_languages
 from spokewise.llm.queries import ENCODING_TOKENIZER, read_corpus_table, read_documents
-from spokewise.llm.substring_dedup import drop_repeats
+from spokewise.llm.substring_dedup import BOILERPLATE_COUNT, drop_repeats
 from spokewise.llm.tokenizer_files import tokenizer_file
 from spokewise.sources.scratch import stored
 
@@ -28,7 +28,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines and passages that came before, update `n_chars`, and drop what that empties."""
-    return drop_repeats(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
+    length_col = "n_chars" if "n_chars" in docs.columns else None
+    return drop_repeats(docs, length_col=length_col, min_short_count=BOILERPLATE_COUNT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from spokewise.llm.decontamination import with_contamination
 from spokewise.llm.jaccard_join import similarity_components
 from spokewise.llm.language_id import fit_language_model, with_language
 from spokewise.llm.lm_scoring import fit_corpus_model, score_documents
-from spokewise.llm.substring_dedup import remove_repeats
+from spokewise.llm.substring_dedup import BOILERPLATE_COUNT, remove_repeats
 from spokewise.llm.tasks import text_of
 from spokewise.llm.token_counts import with_token_counts
 from spokewise.llm.tokenizer_files import tokenizer_file
@@ -103,7 +103,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that came before, and where they stood."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    docs = read_documents(spark, data_dir)
+    return remove_repeats(docs, min_short_count=BOILERPLATE_COUNT).select(
         "doc_id", "text", "n_removed_words", "removed_spans"
     )
 

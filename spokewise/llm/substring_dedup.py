@@ -6,6 +6,7 @@ seldom begin or end with a line, so besides lines or paragraphs, each window of
 words is a unit too.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,8 +28,12 @@ from spokewise.llm.tasks import (
 from spokewise.llm.words import BETWEEN_SPACES, CUT_COLUMNS, RunHasher, Words, merge_runs
 from spokewise.sources.scratch import stored
 
-MIN_UNIT_WORDS = 20
+MIN_UNIT_WORDS = 1
 PASSAGE_WORDS = 50
+# Unrelated texts share lines of up to so many words by chance.
+SHORT_UNIT_WORDS = 2
+# For `min_short_count`: a short line that occurs so often is taken for boilerplate.
+BOILERPLATE_COUNT = 10
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _UNIT = np.dtype(
@@ -38,6 +43,27 @@ _UNIT = np.dtype(
 _REPEAT = 0
 
 
+@dataclass(frozen=True)
+class _Rules:
+    """Which runs of words are units, and how often a short one must occur to be cut."""
+
+    unit: str
+    min_unit_words: int
+    passage_words: int | None
+    min_short_count: int
+
+    def __post_init__(self) -> None:
+        if self.unit not in _LINE_BREAKS:
+            raise ValueError(f"unit must be 'line' or 'paragraph', not {self.unit!r}")
+        if self.min_short_count < 2:
+            raise ValueError(f"min_short_count must be at least 2, not {self.min_short_count}")
+
+    def needed_counts(self, lengths: np.ndarray) -> np.ndarray:
+        """How often a unit of each length must occur for its repeats to be cut."""
+        is_short = (lengths <= SHORT_UNIT_WORDS) & (lengths != (self.passage_words or 0))
+        return np.where(is_short, self.min_short_count, 1)
+
+
 def remove_repeats(
     docs: DataFrame,
     unit: str = "line",
@@ -45,14 +71,16 @@ def remove_repeats(
     passage_words: int | None = PASSAGE_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    min_short_count: int = 2,
 ) -> DataFrame:
     """Cut from each text the lines and passages that occurred earlier, in it or in another.
 
     A word is cut exactly if it lies in a repeat of a `unit` (`"line"` or `"paragraph"`) of at least
-    `min_unit_words` words, or of `passage_words` consecutive words anywhere. Shorter units, such as
-    headings and notices, recur in documents that are otherwise original; `min_unit_words=1` strips
-    them too. Words lie between ASCII white space and compare with A-Z lower-cased. Occurrences
-    rank by the integer `id_col`, then by position.
+    `min_unit_words` words, or of `passage_words` consecutive words anywhere. A line or paragraph of
+    up to `SHORT_UNIT_WORDS` words must also occur `min_short_count` times in the whole corpus. By
+    default every repeat goes; a greater count spares those that come about by chance. Words lie
+    between ASCII white space and compare with A-Z lower-cased. Occurrences rank by the integer
+    `id_col`, then by position.
 
     Replaces the text, and adds `n_removed_words` and `removed_spans`: half-open character offsets
     into the original text. A text that loses words is also trimmed, and may become empty.
@@ -68,7 +96,8 @@ def remove_repeats(
         "n_removed_words": F.col(name)["n_cut_words"],
         "removed_spans": F.col(name)["cut_spans"],
     }
-    cut = _with_cuts(docs, name, unit, min_unit_words, passage_words, id_col, text_col)
+    rules = _Rules(unit, min_unit_words, passage_words, min_short_count)
+    cut = _with_cuts(docs, name, rules, id_col, text_col)
     return cut.withColumns(columns).drop(name)
 
 
@@ -80,6 +109,7 @@ def drop_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     length_col: str | None = None,
+    min_short_count: int = 2,
 ) -> DataFrame:
     """Like `remove_repeats`, but adding no column, and dropping the rows that lose every word.
 
@@ -90,82 +120,89 @@ def drop_repeats(
     columns = {text_col: F.coalesce(new_text, text_col)}
     if length_col:
         columns[length_col] = F.coalesce(F.length(new_text), length_col)
-    cut = _with_cuts(docs, name, unit, min_unit_words, passage_words, id_col, text_col)
+    rules = _Rules(unit, min_unit_words, passage_words, min_short_count)
+    cut = _with_cuts(docs, name, rules, id_col, text_col)
     return cut.where(~new_text.eqNullSafe("")).withColumns(columns).drop(name)
 
 
-def _with_cuts(
-    docs: DataFrame,
-    name: str,
-    unit: str,
-    min_unit_words: int,
-    passage_words: int | None,
-    id_col: str,
-    text_col: str,
-) -> DataFrame:
+def _with_cuts(docs: DataFrame, name: str, rules: _Rules, id_col: str, text_col: str) -> DataFrame:
     """Add the `CUT_COLUMNS` as one struct."""
-    if unit not in _LINE_BREAKS:
-        raise ValueError(f"unit must be 'line' or 'paragraph', not {unit!r}")
     doc_id, text = F.col(id_col).cast("bigint"), text_of(text_col)
     texts = docs.select(text.alias("text"), doc_id.alias("id")).where("id IS NOT NULL")
-    word_counts = map_texts(
-        texts.select("text"), lambda own: {"words": [len(Words(own, BETWEEN_SPACES))]}, "words long"
-    )
+    unit_counts = map_texts(texts.select("text"), partial(_most_units, rules), "units long")
     exchange = Exchange.sized_for(
-        docs.sparkSession, _UNIT, word_counts.agg(F.sum("words")).first()[0] or 0
+        docs.sparkSession, _UNIT, unit_counts.agg(F.sum("units")).first()[0] or 0
     )
-    emit = partial(_units, exchange, _LINE_BREAKS[unit], min_unit_words, passage_words)
+    emit = partial(_units, exchange, rules)
     # Which repeats meet in one batch decides where they are sent, so the order must be repeatable.
     units = exchange.send(texts.sortWithinPartitions("id"), emit)
-    repeats = exchange.relay(units, partial(_only_repeats, exchange), settle=_mark_repeats)
+    repeats = exchange.relay(
+        units, partial(_only_repeats, exchange, rules), settle=partial(_mark_repeats, rules)
+    )
     cuts = stored(exchange.receive(repeats, _runs_per_document, "key bigint, value array<bigint>"))
     cut = text_function(_cut, CUT_COLUMNS)(F.when(F.col(name).isNotNull(), text), name)
     return with_results(with_lookup(docs, doc_id, cuts, name), cut, lambda result: {name: result})
 
 
-def _units(
-    exchange: Exchange,
-    line_breaks: int,
-    min_unit_words: int,
-    passage_words: int | None,
-    texts: pa.Array,
-    ids: pa.Array,
-) -> np.ndarray:
-    """A batch's units. Only the earliest of equal ones goes to their bucket, so none gets hot."""
+def _most_units(rules: _Rules, texts: pa.Array) -> Columns:
+    """An upper bound on a batch's units: its lines or paragraphs, and a window for each word."""
+    words = Words(texts, BETWEEN_SPACES)
+    return {"units": [len(words.blocks(_LINE_BREAKS[rules.unit])[0]) + len(words)]}
+
+
+def _units(exchange: Exchange, rules: _Rules, texts: pa.Array, ids: pa.Array) -> np.ndarray:
+    """A batch's units. Only the first few of equal ones go to their bucket, so none gets hot."""
     ids, rows = np.unique(ids.to_numpy(), return_index=True)
     words = Words(texts.take(rows), BETWEEN_SPACES)
-    firsts, lengths = words.blocks(line_breaks)
-    firsts, lengths = firsts[lengths >= min_unit_words], lengths[lengths >= min_unit_words]
-    if passage_words:
-        windows = words.windows(passage_words)
+    firsts, lengths = words.blocks(_LINE_BREAKS[rules.unit])
+    is_unit = lengths >= rules.min_unit_words
+    firsts, lengths = firsts[is_unit], lengths[is_unit]
+    if rules.passage_words:
+        windows = words.windows(rules.passage_words)
         firsts = np.concatenate([firsts, windows])
-        lengths = np.concatenate([lengths, np.full(len(windows), passage_words)])
+        lengths = np.concatenate([lengths, np.full(len(windows), rules.passage_words)])
     owner = words.text_of(firsts)
     units = np.empty(len(firsts), _UNIT)
     units["digest"] = RunHasher(words.hashes)(firsts, lengths) | np.uint64(1)
     units["bucket"] = exchange.bucket_of(RunHasher(mix(words.hashes))(firsts, lengths))
     units["doc"], units["length"] = ids[owner], lengths
     units["first"] = firsts - words.firsts[owner]
-    repeats = _mark_repeats(units)
+    repeats = _mark_repeats(rules, units)
     units["bucket"][repeats] = exchange.bucket_of(units["doc"][repeats])
     return units
 
 
-def _mark_repeats(units: np.ndarray) -> np.ndarray:
-    """Mark the units that rank after an equal one, and return their positions."""
+def _ranked(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the units that have equals, their ranks from 0, and how often each occurs.
+
+    An occurrence that came several times, from a repeated row, has one rank and counts once.
+    """
     tied = np.flatnonzero((occurrences(units["digest"]) > 1) & (units["digest"] != _REPEAT))
     tied = tied[np.lexsort([units[field][tied] for field in ("first", "doc", "digest")])]
     starts, sizes = runs(units["digest"][tied])
-    earliest = np.repeat(tied[starts], sizes)
-    doc, first = units["doc"], units["first"]
-    later = tied[(doc[tied] != doc[earliest]) | (first[tied] != first[earliest])]
+    doc, first = units["doc"][tied], units["first"][tied]
+    places = np.zeros(len(tied), np.int64)
+    places[1:] = np.cumsum((doc[1:] != doc[:-1]) | (first[1:] != first[:-1]))
+    ranks = places - np.repeat(places[starts], sizes)
+    return tied, ranks, np.repeat(ranks[starts + sizes - 1] + 1, sizes)
+
+
+def _mark_repeats(rules: _Rules, units: np.ndarray) -> np.ndarray:
+    """Mark the units that are repeats whatever else the corpus holds, and return their positions.
+
+    Of equal units, as many stay unmarked as their bucket must see to know that they are frequent.
+    """
+    tied, ranks, _ = _ranked(units)
+    later = tied[ranks >= rules.needed_counts(units["length"][tied])]
     units["digest"][later] = _REPEAT
     return later
 
 
-def _only_repeats(exchange: Exchange, units: np.ndarray) -> np.ndarray:
+def _only_repeats(exchange: Exchange, rules: _Rules, units: np.ndarray) -> np.ndarray:
     """A bucket's repeats, addressed to their own documents."""
-    _mark_repeats(units)
+    tied, ranks, counts = _ranked(units)
+    is_frequent = counts >= rules.needed_counts(units["length"][tied])
+    units["digest"][tied[(ranks > 0) & is_frequent]] = _REPEAT
     repeats = units[units["digest"] == _REPEAT]
     repeats["bucket"] = exchange.bucket_of(repeats["doc"])
     return repeats

@@ -1,11 +1,14 @@
 """Substring deduplication, against a pass through all units in order."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from spokewise.llm import exchange
+from spokewise.llm.queries import deduplicated_texts
 from spokewise.llm.substring_dedup import drop_repeats, remove_repeats
 from tests.llm.corpus import assert_extras_kept, documents, prose, with_odd_rows
 
@@ -77,5 +80,40 @@ def test_what_is_left_keeps_its_lines_and_emptied_rows_go(spark):
     assert sorted(kept.collect()) == [(*rows[0], -1), (2, "x\ny\nz", 5), (4, "", -1), (5, None, -1)]
 
 
+@pytest.mark.parametrize("job", ["query", "stage"])
+def test_the_jobs_cut_short_lines_and_spare_chance_repeats(spark, tmp_path, job):
+    # These notices are made up for the test.
+    counts = {"all rights reserved": 2, "la " * 18 + "end": 2, "read more": 10, "menu": 10}
+    by_chance = {"of course": 9, "yes": 2}
+    lines = list(Counter(counts | by_chance).elements())
+    rows = [(doc, f"own{doc}\n{line}") for doc, line in enumerate(lines)]
+    docs = documents(spark, rows)
+    if job == "query":
+        docs.write.parquet(f"{tmp_path}/documents.parquet")
+        found = deduplicated_texts(spark, str(tmp_path))
+    else:
+        found = cut_repeated_passages(spark, docs, str(tmp_path))
+    assert sorted(found.select("doc_id", "text").collect()) == [
+        (doc, text if line in by_chance or doc == lines.index(line) else f"own{doc}")
+        for (doc, text), line in zip(rows, lines)
+    ]
+
+
+@pytest.mark.parametrize(("fan_out", "passage_words"), [(4096, None), (2, None), (4096, 1)])
+def test_short_lines_are_counted_exactly_across_batches(spark, monkeypatch, fan_out, passage_words):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
+    counts = Counter({f"w{word}": 1 + word % 7 for word in range(70)} | {"hot": 120})
+    lines = Random(5).sample(list(counts.elements()), counts.total())
+    rows = [(doc, "\n".join(lines[doc : doc + 8])) for doc in range(0, len(lines), 8)]
+    docs = documents(spark, Random(6).sample(rows * 2, 2 * len(rows)))
+    found = remove_repeats(docs, passage_words=passage_words, min_short_count=4).collect()
+    spared = set() if passage_words else {line for line in counts if counts[line] < 4}
+    assert len(found) == 2 * len(rows)
+    for row in found:
+        own = enumerate(lines[row.doc_id : row.doc_id + 8], row.doc_id)
+        kept = [line for at, line in own if line in spared or at == lines.index(line)]
+        assert row.text.split() == kept
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
