@@ -2,19 +2,22 @@
 
 import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import SECOND, period_number
+from spokewise.functions.clock import HOUR, SECOND, period_number
 from spokewise.functions.columns import clamp
 from spokewise.functions.windows import per_bike, so_far
-from spokewise.model import BIKE_KEY, LISTED_VALUES, SNAPSHOT_KEY, STAGING
+from spokewise.model import BIKE_KEY, LISTED_VALUES, STAGING
+from spokewise.operators.skew import tasks_for
 from spokewise.operators.timeline import on_timeline
 
 _LAST_POSIX_SECOND = 10**10 - 1
 _PUBLISHED_IDS = (
     "last_updated bigint, data struct<bikes: array<struct<system_id: string, bike_id: string>>>"
 )
+# A system's snapshots of one hour travel together, so that the ids which they share compress.
+_BATCH = ("system_id", "hour")
 
 
 def public_ids(rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -30,8 +33,10 @@ def public_ids(rows: DataFrame, published: DataFrame) -> DataFrame:
     named = F.when(F.isnotnull("public_id"), F.struct("id_since", "public_id")).when(
         returns, F.struct(F.col("system_update_time").alias("id_since"), new_id.alias("public_id"))
     )
+    keys = rows.select(*STAGING.key).unionByName(published, allowMissingColumns=True)
     return (
-        on_timeline(rows.select(*STAGING.key).unionByName(published, allowMissingColumns=True))
+        on_timeline(keys)
+        .repartition(tasks_for(keys), *BIKE_KEY)
         .withColumn("name", named)
         .withColumn("name", F.last("name", ignorenulls=True).over(so_far(in_order)))
         .where("public_id IS NULL")
@@ -39,8 +44,27 @@ def public_ids(rows: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def with_public_ids(rows: DataFrame, register: DataFrame, tasks: int) -> DataFrame:
+    """Give staged rows their `public_id` and `hour`. A row that the register lacks is an error.
+
+    A join would scatter each snapshot. Here it lands in one of the `tasks`, where its document is
+    made and checked without moving the rows again.
+    """
+    ids = register.select(*STAGING.key, "public_id").dropna()
+    own_id = F.max("public_id").over(Window.partitionBy(*STAGING.key, "hour"))
+    complaint = F.raise_error("a snapshot has gained a bike since it was first published")
+    return (
+        rows.unionByName(ids, allowMissingColumns=True)
+        .withColumn("hour", _hour(_posix("system_update_time")))
+        .repartition(tasks, *_BATCH)
+        .withColumn("own_id", own_id)
+        .where("public_id IS NULL")
+        .select(*rows.columns, "hour", F.coalesce("own_id", complaint).alias("public_id"))
+    )
+
+
 def public_documents(rows: DataFrame, link_prefix: str, ttl: int) -> DataFrame:
-    """One JSON document per snapshot. Each row's `public_id` also gives its place and links."""
+    """One JSON document per snapshot of rows `with_public_ids`, which also give order and links."""
     values = {name: F.col(name) for name in LISTED_VALUES if not name.startswith("rental_uri")}
     values["last_reported"] = _posix("last_reported")
     links = (
@@ -58,19 +82,30 @@ def public_documents(rows: DataFrame, link_prefix: str, ttl: int) -> DataFrame:
         F.lit(ttl).alias("ttl"),
         F.struct(F.sort_array(F.collect_list(bike)).alias("bikes")).alias("data"),
     )
-    return rows.groupBy(*SNAPSHOT_KEY).agg(F.to_json(document).alias("value")).select("value")
+    by_snapshot = rows.groupBy(*_BATCH, "system_update_time")
+    return by_snapshot.agg(F.to_json(document).alias("value")).select("value")
+
 
+def unmatched_rows(documents: DataFrame, rows: DataFrame, tasks: int) -> DataFrame:
+    """The listings that the documents hold more or less often than rows `with_public_ids` do.
 
-def unmatched_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """The listings that the documents hold more or less often than the rows do."""
+    Only the listings are shuffled, if the rows were dealt to the same number of `tasks`.
+    """
     listed = (
         documents.select(F.from_json("value", _PUBLISHED_IDS).alias("document"))
         .select("document.last_updated", F.inline_outer("document.data.bikes"))
+        .withColumn("hour", _hour(F.col("last_updated")))
+        .repartition(tasks, *_BATCH)
         .withColumn("excess", F.lit(1))
     )
-    expected = rows.select(_posix("system_update_time"), "system_id", "public_id", F.lit(-1))
-    totals = listed.union(expected).groupBy("last_updated", *BIKE_KEY)
-    return totals.agg(F.sum("excess").alias("excess")).where("excess != 0")
+    last_updated = _posix("system_update_time")
+    expected = rows.select(last_updated, "system_id", "public_id", "hour", F.lit(-1))
+    totals = listed.union(expected).groupBy("last_updated", *BIKE_KEY, "hour")
+    return totals.agg(F.sum("excess").alias("excess")).where("excess != 0").drop("hour")
+
+
+def _hour(posix: Column) -> Column:
+    return F.floor(posix / HOUR.total_seconds())
 
 
 def _posix(time: str) -> Column:

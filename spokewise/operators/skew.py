@@ -1,6 +1,7 @@
 """Joins, running totals and rankings that keep working when one key holds most of the rows."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,9 +23,13 @@ from spokewise.sources.scratch import checkpointed
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_ROWS_PER_WINDOW = 1_000_000
+ROWS_PER_TASK = 500_000
 # Any key that is not among this many largest holds less than that fraction of the rows.
 _MAX_HOT_KEYS = 10_000
 _SALTS_PER_TASK = 4
+# By default, Spark sorts a shuffle to more tasks than this, which spills sooner than fuller tasks.
+_UNSORTED_SHUFFLE_TASKS = 200
+_MAX_OVERFILL = 5
 
 
 def join_lookup(
@@ -96,6 +101,17 @@ def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(max(_shuffle_tasks(rows), cores), *by)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to sort or group rows in memory. They are counted, so they should be stored.
+
+    Spark sizes tasks by compressed bytes, which says little about rows as alike as a parked bike's.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    if tasks <= _MAX_OVERFILL * _UNSORTED_SHUFFLE_TASKS:
+        tasks = min(tasks, _UNSORTED_SHUFFLE_TASKS)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def split_by_size(
     rows: DataFrame, key: str, max_rows: int, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:

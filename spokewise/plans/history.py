@@ -1,12 +1,12 @@
 """Jobs that read the snapshot history bike by bike."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.model import ARCHIVE_STRETCHES, ARCHIVE_TIMES, BIKES, STAGING
 from spokewise.operators import history, rotation
 from spokewise.operators.integrity import IntegrityError
 from spokewise.operators.merge import bike_changes, turning_points
+from spokewise.operators.skew import tasks_for
 from spokewise.plans.common import export_folder, open_store
 from spokewise.sources.tables import read_table
 from spokewise.workflows import archives
@@ -64,17 +64,18 @@ def publish_rotated_feed(
     """Publish the snapshots with new bike ids after each trip; return the private register of ids.
 
     The register is committed first, so that no id is ever published and then forgotten. Documents
-    go to a new folder under `publish_dir`, one per line, and are read back as a check.
+    go to gzip files in a new folder under `publish_dir`, one per line, and are read back as a
+    check.
     """
     rows = read_table(spark, data_dir, STAGING)
     with open_store(spark, data_dir, output_dir).change() as change:
         register = archives.register_public_ids(change, rows)
-    named = rows.join(register, [*STAGING.key], "left")
-    complaint = F.raise_error("a snapshot has gained a bike since it was first published")
-    named = named.withColumn("public_id", F.coalesce("public_id", complaint))
+    tasks = tasks_for(register)
+    named = rotation.with_public_ids(rows, register, tasks)
     folder = export_folder(spark, publish_dir or output_dir, "public_feed")
-    rotation.public_documents(named, link_prefix, ttl).write.text(folder)
-    if wrong := rotation.unmatched_rows(spark.read.text(folder), named).first():
+    rotation.public_documents(named, link_prefix, ttl).write.text(folder, compression="gzip")
+    unmatched = rotation.unmatched_rows(spark.read.text(folder), named, tasks)
+    if wrong := unmatched.orderBy("last_updated").first():
         raise IntegrityError(f"the documents in {folder} differ from the staged rows at {wrong}")
     return register
 

@@ -1,5 +1,6 @@
 """Stores that several jobs, or the runs of several days, write to."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -166,7 +167,9 @@ def test_public_ids_change_with_each_spell_and_outlast_runs(spark, awkward, tmp_
     assert len({key[0] for key in by_id} - {row["bike_id"] for row in rows}) == len(by_id)
 
     lines = [
-        line for path in Path(public).glob("*/*/part*") for line in path.open(encoding="utf-8")
+        line
+        for path in Path(public).glob("*/*/part*")
+        for line in gzip.open(path, "rt", encoding="utf-8")
     ]
     documents = [by_hand.standard_rows(poll(1, line)) for line in lines]
     listed = [(row["system_update_time"], row["bike_id"]) for own in documents for row in own]
