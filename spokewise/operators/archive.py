@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import is_true
@@ -13,6 +13,8 @@ from spokewise.operators.timeline import on_timeline
 from spokewise.sources.scratch import checkpointed
 
 SPAN = ("first_seen", "last_seen", "snapshot_count")
+# A system's times are taken in blocks, with one bit of a bigint for each time.
+_BLOCK = 64
 
 
 class Coverage(NamedTuple):
@@ -119,21 +121,25 @@ def covered_rows(covering: Coverage) -> DataFrame:
     """One row per bike and covered time, from the stretch that began last among those covering it.
 
     The archive keeps only the last `last_reported` of a stretch, so it is null in the other rows.
+    Overlaps are settled and times looked up before the stretches are spread out, so that the many
+    rows need no sort, join or shuffle.
     """
-    newest_first = Window.partitionBy(*BIKE_KEY, "seq").orderBy(F.desc("first_seen"))
-    # The stretches are dealt by bike before they are spread out, which spares the rows a shuffle.
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "system_update_time")))
+    blocks = checkpointed(
+        covering.times.groupBy("system_id", _block("seq").alias("block")).agg(
+            in_order["system_update_time"].alias("times")
+        )
+    )
+    own_times = F.posexplode(F.expr("slice(times, low + 1, high - low + 1)"))
     spread = (
-        covering.stretches.where("first_seq <= last_seq")
-        .repartition(*BIKE_KEY)
-        .withColumn("seq", F.explode(F.sequence("first_seq", "last_seq")))
-        .withColumn("place", F.row_number().over(newest_first))
-        .where("place = 1")
+        join_lookup(_pieces(covering.stretches), blocks, ["system_id", "block"], ["bike_id"])
+        .select("*", own_times.alias("place", "system_update_time"))
+        .where("bit_get(overruled, low + place) = 0")
     )
     values = {column: F.col(column) for column in _values(spread)}
     if "last_reported" in values:
         values["last_reported"] = F.expr("IF(system_update_time = last_seen, last_reported, NULL)")
-    rows = join_lookup(spread, covering.times, ["system_id", "seq"], spread_by=["bike_id"])
-    return rows.select(*STAGING.key, *(value.alias(name) for name, value in values.items()))
+    return spread.select(*STAGING.key, *(value.alias(name) for name, value in values.items()))
 
 
 def with_report_times(rows: DataFrame) -> DataFrame:
@@ -158,5 +164,30 @@ def faults(covering: Coverage) -> DataFrame:
     )
 
 
+def _pieces(stretches: DataFrame) -> DataFrame:
+    """Each stretch once per `block` of times, of which it covers the places `low` to `high`.
+
+    `overruled` has a bit set for each place that a later stretch, or a copy of this one, supplies.
+    """
+    newer = before(Window.partitionBy(*BIKE_KEY, "block").orderBy(F.desc("first_seen")))
+    start = F.col("block") * _BLOCK + 1
+    places = {
+        "low": F.greatest(F.col("first_seq") - start, F.lit(0)).cast("int"),
+        "high": F.least(F.col("last_seq") - start, F.lit(_BLOCK - 1)).cast("int"),
+    }
+    covered = F.expr(f"shiftleft(-1L, low) & shiftrightunsigned(-1L, {_BLOCK - 1} - high)")
+    return (
+        stretches.where("first_seq <= last_seq")
+        .repartition(*BIKE_KEY)
+        .withColumn("block", F.explode(F.sequence(_block("first_seq"), _block("last_seq"))))
+        .withColumns(places)
+        .withColumn("overruled", F.zeroifnull(F.bit_or(covered).over(newer)))
+    )
+
+
+def _block(seq: str) -> Column:
+    return F.expr(f"({seq} - 1) DIV {_BLOCK}")
+
+
 def _values(rows: DataFrame) -> list[str]:
     return [column for column in LISTED_VALUES if column in rows.columns]

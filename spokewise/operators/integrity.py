@@ -1,27 +1,36 @@
 """Key and not-null rules, which Parquet files cannot enforce themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import any_of
 from spokewise.model import Table
+from spokewise.operators.skew import tasks_for
 
 
 class IntegrityError(ValueError):
     """Rows break a rule of the table that they were meant for."""
 
 
-def rule_breaches(rows: DataFrame, table: Table) -> DataFrame:
-    """The keys that occur twice or have a null in a required column."""
+def rule_breaches(rows: DataFrame, table: Table, deal_by: Sequence[str] = ()) -> DataFrame:
+    """The keys of stored rows that occur twice or have a null in a required column.
+
+    Keys are dealt out before they are counted, since subtotals of unique keys only fill memory.
+    They compress better if dealt by a part of the key, but `deal_by` must have no large groups.
+    """
     has_null = any_of(map(F.isnull, table.required))
     return (
-        rows.groupBy(*table.key)
-        .agg(F.count("*").alias("row_count"), F.bool_or(has_null).alias("has_null"))
+        rows.select(*table.key, has_null.alias("has_null"))
+        .repartition(tasks_for(rows), *(deal_by or table.key))
+        .groupBy(*table.key)
+        .agg(F.count("*").alias("row_count"), F.bool_or("has_null").alias("has_null"))
         .where("row_count > 1 OR has_null")
     )
 
 
-def enforce_rules(rows: DataFrame, table: Table) -> None:
+def enforce_rules(rows: DataFrame, table: Table, deal_by: Sequence[str] = ()) -> None:
     """Raise an `IntegrityError` with an example if any row breaks the table's rules."""
-    if example := rule_breaches(rows, table).first():
+    if example := rule_breaches(rows, table, deal_by).orderBy(*table.key).first():
         raise IntegrityError(f"{table.name} breaks its key or not-null rules at {example}")

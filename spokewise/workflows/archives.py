@@ -92,7 +92,8 @@ def restore_archive(change: Change, stretches: DataFrame, times: DataFrame) -> D
     """Store an archive's rows once each, report its `archive_faults`, and return all such rows."""
     coverage = archive.coverage(stretches, times)
     rows = archive.with_report_times(archive.covered_rows(coverage))
-    enforce_rules(upsert_by_day(change, RESTORED_ROWS, rows, "system_update_time"), RESTORED_ROWS)
+    written = upsert_by_day(change, RESTORED_ROWS, rows, "system_update_time")
+    enforce_rules(written, RESTORED_ROWS, deal_by=BIKE_KEY)
     faults = archive.faults(coverage)
     change.replace(table_for("archive_faults", faults), faults)
     return change.read(RESTORED_ROWS)
