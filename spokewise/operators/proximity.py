Shuffle each listed bike once, as a bare position, in search_replay

Symptom: search_replay shuffled 208 MB for 45 MB of input (ten times sf0.1).
Evidence: One stage wrote 158 MB of it: 4,591,117 site rows for 3,582,893 staged ones, with their coordinates in space and snapshot times, copied for each hour of a snapshot and again for each split of a cell.
Fix: A site now travels once, as cell, position and weight; coordinates in space are computed after the shuffle, in tasks sized by row count, and only cell summaries are listed under several hours.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 862 s, shuffle 3.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 338 -> 153 MB; at 6 GB of input CPU 3053 -> 2682 s, shuffle 22.28 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 369 -> 236 MB; with hot keys, at 1 GB of input CPU 862 -> 878 s, shuffle 3.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 338 -> 153 MB.

@@ -7,9 +7,9 @@ enough to measure site by site. A crowded cell that is none of these is split, a
 in its parts. So a probe is never paired with all the sites of a heap.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ MAX_SITES_PER_CELL = 512
 ANY_DISTANCE = 4 * EARTH_RADIUS_METERS
 
 _PARTS_PER_AXIS = 8
+_MAX_BROADCAST_CELLS = 100_000
 # Probes enter through cubes of few sizes, from 256 m up to more than the whole earth.
 _CUBE_EDGES = tuple(256 * 4**step for step in range(10))
 _POSITION = ("site_lat", "site_lon")
@@ -39,6 +40,8 @@ class Pairing:
         condition: a test on a probe's columns and a site's `layers` and `rising` columns. It is
             also applied to whole cells, to rule them out early.
         layers: site columns whose values a cell never mixes.
+        on_layers: further probe columns, each with an expression over `layers` that it must equal.
+            One that explodes lists a cell under several values without copying its sites.
         rising: site columns of which a cell shows the greatest value, so the condition must never
             turn false as they rise.
         min_cell_meters: how wide cells are at first; wide ones suit thinly spread layers.
@@ -47,6 +50,7 @@ class Pairing:
     on: Sequence[str] = ()
     condition: Column | bool = True
     layers: Sequence[str] = ()
+    on_layers: Mapping[str, Column] = field(default_factory=dict, kw_only=True)
     rising: Sequence[str] = ()
     min_cell_meters: float = 0
 
@@ -85,12 +89,13 @@ def sites_in_reach(
     descent = _Descent(probes.columns, details, pairing, nearest, count_rest)
     level = descent.enter(probes, sites)
     decided = latest = descent.decide(level)
-    members = level.members
+    settled = []
     while not (crowded := latest.where("action = 'split'")).isEmpty():
+        settled.append(_without_split_cells(level.members, crowded))
         level = descent.split(crowded, level.members)
         latest = descent.decide(level)
-        decided, members = decided.unionByName(latest), members.unionByName(level.members)
-    return descent.finish(decided, members)
+        decided = decided.unionByName(latest)
+    return descent.finish(decided, reduce(DataFrame.unionByName, settled, level.members))
 
 
 class _Level(NamedTuple):
@@ -107,6 +112,7 @@ class _Descent:
 
     A visit's `reach` is the square of its probe's straight-line radius, and its `bound` is a square
     that is known to hold the nearest sites. Cells are named by 64-bit hashes to keep joins narrow.
+    For the same reason, a site's place in space is computed where it is needed, and never moved.
     """
 
     probe_columns: Sequence[str]
@@ -140,18 +146,21 @@ class _Descent:
         def cube(size: Column, index: Callable[[str], Column]) -> Column:
             return F.xxhash64(*self.pairing.on, size, *map(index, AXES))
 
+        def parent(index: Callable[[str], Column]) -> Column:
+            return F.xxhash64(cube(edge, index), *self.pairing.on_layers)
+
         smallest = cube(F.lit(min(in_use)), lambda a: F.floor(F.col(f"site_{a}") / min(in_use)))
-        members = sites.withColumns(in_space(*_POSITION, prefix="site_"))
-        cell = F.xxhash64(smallest, *self.pairing.layers)
-        members = checkpointed(members.withColumn("cell", cell))
+        cell = F.xxhash64(smallest, *self.pairing.layers).alias("cell")
+        members = checkpointed(sites.withColumns(_site_in_space()).select(*sites.columns, cell))
         cells = (
             self._cells(members, *self.pairing.on, is_merged=False)
+            .withColumns({**self.pairing.on_layers})
             .withColumn("edge", F.explode(F.lit(in_use)))
-            .withColumn("parent", cube(edge, lambda a: F.floor(F.col(f"low_{a}") / edge)))
+            .withColumn("parent", parent(lambda a: F.floor(F.col(f"low_{a}") / edge)))
         )
         return _Level(
-            visits.select(*self._visit, cube(edge, lambda a: F.col(f"cube_{a}")).alias("parent")),
-            cells.drop("edge", *self.pairing.on),
+            visits.select(*self._visit, parent(lambda a: F.col(f"cube_{a}")).alias("parent")),
+            cells.drop("edge", *self.pairing.on, *self.pairing.on_layers),
             members.drop(*self.pairing.on),
         )
 
@@ -177,11 +186,11 @@ class _Descent:
         on_point = (F.when(F.col("extent") == 0, F.col(column)) for column in self.pairing.rising)
         members = checkpointed(
             join_lookup(members, boxes, ["cell"], spread_by=_POSITION)
+            .withColumns(_site_in_space())
             .groupBy(
                 F.col("cell").alias("parent"),
                 F.xxhash64("cell", *part, *on_point).alias("cell"),
                 *_POSITION,
-                *(f"site_{axis}" for axis in AXES),
                 *self.site_details,
             )
             .agg(F.sum("weight").alias("weight"))
@@ -191,12 +200,12 @@ class _Descent:
 
     def finish(self, decided: DataFrame, members: DataFrame) -> DataFrame:
         """Measure the sites of the cells that call for it, each site as a cell of its own."""
-        corners = {f"{end}_{a}": F.col(f"site_{a}") for end in ("low", "high") for a in AXES}
-        sites = members.withColumns(
-            {**corners, "parent": F.col("cell"), "cell": F.hash(*_POSITION), "site_count": F.lit(1)}
-        )
-        meet = partial(self._meet, sites)
-        visits = self._going_on(decided.where("action = 'measure'"))
+        corners = in_space(*_POSITION, prefix="low_") | in_space(*_POSITION, prefix="high_")
+        as_cell = {**corners, "cell": F.hash(*_POSITION), "site_count": F.lit(1)}
+        # All sites of a cell share its layers, so the visits bring these along.
+        sites = members.drop(*self.pairing.layers).withColumnRenamed("cell", "parent")
+        meet = partial(self._meet, sites, **as_cell)
+        visits = self._going_on(decided.where("action = 'measure'"), *self.pairing.layers)
         pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
         distance = meters("lat", "lon", *_POSITION)
         # The costly formula has to decide only for pairs on the very edge of the circle.
@@ -211,10 +220,12 @@ class _Descent:
         counted = decided.where("action = 'count'").select(*shared, *self.pairing.tested)
         return measured.unionByName(counted, allowMissingColumns=True)
 
-    def _meet(self, cells: DataFrame, visits: DataFrame) -> DataFrame:
+    def _meet(self, cells: DataFrame, visits: DataFrame, **derived: Column) -> DataFrame:
         """Most visits may share a few parents, so their meetings are spread by probe."""
         visits = spread_over_cores(visits, *self.probe_columns)
-        meetings = join_lookup(visits, cells, ["parent"], self.probe_columns, fans_out=True)
+        meetings = join_lookup(
+            visits, cells, ["parent"], self.probe_columns, fans_out=True, derived=derived
+        )
         return self._with_gaps(meetings)
 
     def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
@@ -224,7 +235,8 @@ class _Descent:
         varies = (F.min(column) < F.max(column) for column in self.pairing.rising)
         can_shrink = (extent > 0) | F.col("is_divisible")
         return (
-            members.groupBy("cell", *kept)
+            members.withColumns(_site_in_space())
+            .groupBy("cell", *kept)
             .agg(
                 F.count("*").alias("site_count"),
                 F.sum("weight").alias("weight"),
@@ -240,8 +252,8 @@ class _Descent:
     def _may_be_listed(self) -> Column:
         return _at_most("least_gap", "bound") if self.nearest != 0 else F.lit(False)
 
-    def _going_on(self, decided: DataFrame) -> DataFrame:
-        return decided.select(*self._visit, F.col("cell").alias("parent"))
+    def _going_on(self, decided: DataFrame, *kept: str) -> DataFrame:
+        return decided.select(*self._visit, *kept, F.col("cell").alias("parent"))
 
     def _with_gaps(self, meetings: DataFrame) -> DataFrame:
         """Add the squared gaps between probe and box, and drop the cells that they rule out."""
@@ -272,6 +284,20 @@ class _Descent:
         return visits.drop("bound").join(bounds, [*self.probe_columns])
 
 
+def _without_split_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Spare the last join the members of split cells, which are only ever visited in the parts.
+
+    Only the fullest cells are named, so that the list stays small. The rest match no visit.
+    """
+    fullest = crowded.select("cell", "weight").distinct().orderBy(F.desc("weight"))
+    named = checkpointed(fullest.limit(_MAX_BROADCAST_CELLS).select("cell"))
+    return members.join(F.broadcast(named), "cell", "left_anti")
+
+
+def _site_in_space() -> dict[str, Column]:
+    return in_space(*_POSITION, prefix="site_")
+
+
 def _at_most(square: str, limit: str) -> Column:
     """Compare squared lengths with room for the rounding in the great-circle formula."""
     return F.col(square) <= F.col(limit) * (1 + 1e-14) + 0.1

@@ -128,9 +128,9 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     first_hour, last_hour = (period_number(time, HOUR) for time in span)
     hours = F.when(last_hour - first_hour <= 24, F.sequence(first_hour, last_hour))
     periods = F.explode(hours.otherwise(F.lit([_LASTING_PERIOD])))
-    timeline = checkpointed(snapshots(rows).select("system_id", *span, periods.alias("period")))
+    timeline = checkpointed(snapshots(rows).select("system_id", *span))
     listed = join_lookup(rows.where(is_available()), timeline, SNAPSHOT_KEY, spread_by=["bike_id"])
-    sites = _as_sites(listed.select(*_POINT, *span, "period"))
+    sites = _as_sites(listed.select(*_POINT, *span))
     own_periods = F.array(period_number("requested_at", HOUR), F.lit(_LASTING_PERIOD))
     probes = searches.select(
         "request_id",
@@ -141,7 +141,10 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     )
     has_begun, has_ended = (is_true(F.col(time) <= F.col("requested_at")) for time in span)
     is_current = Pairing(
-        on=["period"], condition=has_begun & ~has_ended, layers=span, min_cell_meters=_TOWN_METERS
+        condition=has_begun & ~has_ended,
+        layers=span,
+        on_layers={"period": periods},
+        min_cell_meters=_TOWN_METERS,
     )
     matches = sites_in_reach(probes, sites, is_current, nearest=1, count_rest=True)
     totals = (F.sum("weight").alias("match_count"), F.min("distance").alias("nearest_meters"))

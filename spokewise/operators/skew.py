@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ def join_lookup(
     broadcast_share: float = 1.0,
     *,
     fans_out: bool = False,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, however the keys are distributed.
 
@@ -48,11 +49,13 @@ def join_lookup(
     and the rows stay where they are. Otherwise each hot key is salted by the `spread_by` columns,
     into as many pieces as its size calls for. Jobs that are short of memory broadcast only up to a
     `broadcast_share` of the usual limit. If the lookup may have many rows per key after all, so
-    that the join `fans_out`, a key's size is that of its result.
+    that the join `fans_out`, a key's size is that of its result. Columns that can be `derived`
+    from the lookup's own are added to it after its shuffle.
     """
-    size = _measured_bytes(lookup)
+    full = lookup.withColumns(derived) if derived else lookup
+    size = _measured_bytes(full)
     if size <= MAX_BROADCAST_BYTES * broadcast_share:
-        return rows.join(F.broadcast(lookup), [*keys], how)
+        return rows.join(F.broadcast(full), [*keys], how)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     pieces = F.ceil(F.col("_rows") / ROWS_PER_SALT)
     if fans_out:
@@ -73,6 +76,10 @@ def join_lookup(
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if derived:
+        # The rows widen on arrival, so their shuffled bytes are no measure for the size of a task.
+        tasks = max(_shuffle_tasks(rows), tasks_for(lookup))
+        copies = copies.repartition(tasks, *keys, "_salt").withColumns(derived)
     # A hash join spares the rows a sort, but each task's share of the lookup must fit in memory.
     strategy = "shuffle_hash" if size <= MAX_BROADCAST_BYTES * _shuffle_tasks(rows) else "merge"
     return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
