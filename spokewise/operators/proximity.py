Number the answers of answer_bike_searches where they are found

Symptom: answer_bike_searches wrote 68 MB and read 71 MB of shuffle for 4 MB of input (ten times sf0.1).
Evidence: 60 MB were one range shuffle of all 1,440,270 answers, made only to number them, and sampling its ranges ran the spatial join a second time.
Fix: Searches in one place now share a task that gets a copy of their bikes, so each list is sorted and numbered in place; busy places are dealt over several tasks, and lists too long for a task still take the range sort. The JSON files hold the same records, each list nearest first, but requests no longer follow in order of id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 664 -> 603 s, shuffle 0.90 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 3283 -> 1966 s, shuffle 18.35 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 268 -> 470 MB; with hot keys, at 1 GB of input CPU 591 -> 605 s, shuffle 0.90 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.columns import any_of, first_label, total_of
 from spokewise.functions.geo import AXES, EARTH_RADIUS_METERS, chord, in_space, meters
-from spokewise.operators.skew import join_lookup, spread_over_cores
+from spokewise.operators.skew import BATCH_COLUMNS, join_in_batches, join_lookup, spread_over_cores
 from spokewise.sources.scratch import checkpointed
 
 MAX_SITES_PER_CELL = 512
@@ -70,6 +70,7 @@ def sites_in_reach(
     *,
     nearest: int | None = None,
     count_rest: bool = False,
+    batch_by: str | None = None,
 ) -> DataFrame:
     """Pair each probe with the sites strictly under its `radius` in metres from it.
 
@@ -81,12 +82,14 @@ def sites_in_reach(
         nearest: how many of a probe's nearest sites must be listed; None lists all of them.
             Ties and some farther sites may be listed too.
         count_rest: also give rows without a distance that carry the weight of unlisted sites.
+        batch_by: a probe column by which the pairs are to be numbered. They then come from
+            `join_in_batches`, with its columns.
 
     Returns:
         The columns of probe and site, and the `distance` in metres.
     """
     details = [c for c in sites.columns if c not in (*_POSITION, "weight", *pairing.on)]
-    descent = _Descent(probes.columns, details, pairing, nearest, count_rest)
+    descent = _Descent(probes.columns, details, pairing, nearest, count_rest, batch_by)
     level = descent.enter(probes, sites)
     decided = latest = descent.decide(level)
     settled = []
@@ -120,6 +123,7 @@ class _Descent:
     pairing: Pairing
     nearest: int | None
     count_rest: bool
+    batch_by: str | None
 
     @property
     def _visit(self) -> list[str]:
@@ -171,7 +175,7 @@ class _Descent:
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
         action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
-        kept = [*self._visit, "cell", "weight", *self.pairing.tested, *_BOX]
+        kept = [*self._visit, "cell", "site_count", "weight", *self.pairing.tested, *_BOX]
         meetings = meet(self._tightened(level.visits, meet))
         return checkpointed(meetings.select(*kept, action.alias("action")))
 
@@ -205,16 +209,20 @@ class _Descent:
         # All sites of a cell share its layers, so the visits bring these along.
         sites = members.drop(*self.pairing.layers).withColumnRenamed("cell", "parent")
         meet = partial(self._meet, sites, **as_cell)
-        visits = self._going_on(decided.where("action = 'measure'"), *self.pairing.layers)
-        pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
+        to_measure, shared = decided.where("action = 'measure'"), [*self.probe_columns, "weight"]
+        details = [*self.site_details, *_POSITION]
+        if self.batch_by:
+            visits = self._going_on(to_measure, *self.pairing.layers, "site_count")
+            pairs = join_in_batches(visits, sites, "parent", self.batch_by, "site_count", as_cell)
+            pairs, details = self._with_gaps(pairs), [*details, *BATCH_COLUMNS]
+        else:
+            visits = self._going_on(to_measure, *self.pairing.layers)
+            pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
         distance = meters("lat", "lon", *_POSITION)
         # The costly formula has to decide only for pairs on the very edge of the circle.
         is_within = ~_at_most("reach", "least_gap") | (distance < F.col("radius"))
-        shared = [*self.probe_columns, "weight"]
         listed_distance = F.when(self._may_be_listed(), distance).alias("distance")
-        measured = pairs.where(is_within).select(
-            *shared, *self.site_details, *_POSITION, listed_distance
-        )
+        measured = pairs.where(is_within).select(*shared, *details, listed_distance)
         if not self.count_rest:
             return measured
         counted = decided.where("action = 'count'").select(*shared, *self.pairing.tested)

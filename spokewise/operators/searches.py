@@ -12,7 +12,12 @@ from spokewise.functions.terms import is_available, is_rentable
 from spokewise.model import BIKE_KEY, SNAPSHOT_KEY
 from spokewise.operators.proximity import ANY_DISTANCE, Pairing, sites_in_reach
 from spokewise.operators.requests import DEFAULT_SEARCH, Search
-from spokewise.operators.skew import join_lookup, with_list_position, with_position_in_group
+from spokewise.operators.skew import (
+    BATCH_COLUMNS,
+    join_lookup,
+    with_list_position,
+    with_position_in_group,
+)
 from spokewise.operators.timeline import departures, snapshots
 from spokewise.sources.scratch import checkpointed
 
@@ -73,12 +78,12 @@ def answer_searches(searches: DataFrame, bikes: DataFrame) -> DataFrame:
         condition=F.expr("hour >= since_hour"), rising=["hour"], min_cell_meters=_TOWN_METERS
     )
     found = (
-        sites_in_reach(probes, sites, recent_enough)
+        sites_in_reach(probes, sites, recent_enough, batch_by="request_id")
         .where("free_state_start > since")
         .withColumns({"lat": F.col("site_lat"), "lon": F.col("site_lon")})
-        .select("request_id", *FOUND_BIKE_COLUMNS)
+        .select("request_id", *FOUND_BIKE_COLUMNS, *BATCH_COLUMNS)
     )
-    return with_position_in_group(found, "request_id", NEAREST_FIRST)
+    return with_position_in_group(found, "request_id", NEAREST_FIRST, in_batches=True)
 
 
 def nearest_bikes(searches: DataFrame, bikes: DataFrame, count: int = 3) -> DataFrame:

@@ -24,6 +24,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_ROWS_PER_WINDOW = 1_000_000
 ROWS_PER_TASK = 500_000
+MIN_ROWS_PER_BATCH = 50_000
+BATCH_COLUMNS = ("_batch", "_is_batched")
 # Any key that is not among this many largest holds less than that fraction of the rows.
 _MAX_HOT_KEYS = 10_000
 _SALTS_PER_TASK = 4
@@ -85,6 +87,84 @@ def join_lookup(
     return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_batches(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    group: str,
+    matches: str,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Join rows to a lookup that fans out, such that a group's results arise in a single task.
+
+    The lookup is copied to the tasks that need it, so the far larger result need not be gathered.
+    The column `matches`, which is dropped, tells how many rows a key has in the lookup. Groups that
+    would overfill a task are left spread out, and so are all if they share too few of the copies.
+    The result's `BATCH_COLUMNS` tell `with_position_in_group` which rows lie together.
+    """
+    own_group = Window.partitionBy(group)
+    columns = [column for column in rows.columns if column != matches]
+    # Groups with the same least key tend to have more keys in common, so that key is their home.
+    rows = checkpointed(
+        rows.withColumns(
+            {"_size": F.sum(matches).over(own_group), "_home": F.min(key).over(own_group)}
+        )
+    )
+
+    def spread_out(some: DataFrame) -> DataFrame:
+        some = some.select(*columns, F.lit(0).alias("_batch"), F.lit(False).alias("_is_batched"))
+        return join_lookup(some, lookup, [key], [group], fans_out=True, derived=derived)
+
+    total, largest = rows.agg(F.zeroifnull(F.sum(matches)), F.max("_size")).first()
+    # Batches fill unevenly, so each is planned for half of a shuffle task's share.
+    half_share = total / _shuffle_tasks(rows) / 2
+    batch_size = min(max(half_share, MIN_ROWS_PER_BATCH), MAX_ROWS_PER_WINDOW)
+    # Spark would shuffle a single partition again for the join.
+    tasks = max(math.ceil(total / batch_size), 2)
+    piece_size = batch_size / _SALTS_PER_TASK
+    fits = F.col("_size") <= piece_size
+    batched = _dealt_to_batches(rows.where(fits), group, matches, tasks, piece_size)
+    needed = checkpointed(
+        batched.groupBy(key, "_batch").agg(
+            F.max(matches).alias("_copies"), F.sum(matches).alias("_pairs")
+        )
+    )
+    copied, paired, most_copies = (
+        needed.groupBy("_batch")
+        .agg(F.sum("_copies").alias("_copies"), F.sum("_pairs").alias("_pairs"))
+        .agg(F.sum("_copies"), F.sum("_pairs"), F.max("_copies"))
+        .first()
+    )
+    if not paired or 2 * copied > paired:
+        return spread_out(rows)
+    copies = join_lookup(needed.select(key, "_batch"), lookup, [key], ["_batch"], fans_out=True)
+    copies = copies.repartitionById(tasks, "_batch").withColumns({**(derived or {})})
+    strategy = "shuffle_hash" if most_copies <= ROWS_PER_SALT else "merge"
+    together = (
+        batched.select(*columns, "_batch")
+        .repartitionById(tasks, "_batch")
+        .join(copies.hint(strategy), [key, "_batch"])
+        .withColumn("_is_batched", F.lit(True))
+    )
+    return together.unionByName(spread_out(rows.where(~fits))) if largest > piece_size else together
+
+
+def _dealt_to_batches(
+    rows: DataFrame, group: str, matches: str, tasks: int, piece_size: float
+) -> DataFrame:
+    """Give the groups of a `_home` one `_batch`, or one for each piece if the home is hot."""
+    salt_counts = checkpointed(
+        rows.groupBy("_home")
+        .agg(F.ceil(F.sum(matches) / piece_size).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_HOT_KEYS)
+    )
+    salt = F.pmod(F.xxhash64(group), F.coalesce("_salts", F.lit(1)))
+    batch = F.pmod(F.hash("_home") + salt, F.lit(tasks)).cast("int")
+    return rows.join(F.broadcast(salt_counts), "_home", "left").withColumn("_batch", batch)
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -216,8 +296,23 @@ def with_list_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFr
     return ordered.select(*rows.columns, positions.alias("list_position"))
 
 
-def with_position_in_group(rows: DataFrame, group: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Like `with_list_position`, but counting anew in each group, which may span many tasks."""
+def with_position_in_group(
+    rows: DataFrame, group: str, order: Sequence[ColumnOrName], *, in_batches: bool = False
+) -> DataFrame:
+    """Like `with_list_position`, but counting anew in each group, which may span many tasks.
+
+    Rows without a group are left out. If the rows come `in_batches`, from `join_in_batches`, the
+    groups that it kept together are numbered where they lie, without a shuffle.
+    """
+    if in_batches:
+        place = F.row_number().over(Window.partitionBy("_batch", group).orderBy(*order))
+        in_place = checkpointed(
+            rows.where(F.col("_is_batched") & F.isnotnull(group))
+            .withColumn("list_position", place.cast("bigint"))
+            .drop(*BATCH_COLUMNS)
+        )
+        spread_out = rows.where(~F.col("_is_batched")).drop(*BATCH_COLUMNS)
+        return in_place.unionByName(with_position_in_group(spread_out, group, order))
     ordered = _sorted_with_ids(rows, [group, *order])
     up_to_task = F.sum("_size").over(so_far(Window.partitionBy(group).orderBy("_task")))
     shift = up_to_task - F.col("_size") + 1 - F.col("_first_id")

@@ -4,13 +4,14 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokewise.operators import proximity, skew
 from spokewise.plans import sql
 from spokewise.plans.catalog import JOBS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import DataFolder, at, listing
+from tests.support.tables import DataFolder, at, bike, listing
 
 
 def search(request_id, minutes=0, **texts):
@@ -40,6 +41,18 @@ def odd_searches():
     ]
 
 
+def odd_bikes():
+    fleet = [*places(30), *places(2) * 4, {"lat": 0.0, "lon": 0.0}, {"lat": -0.0, "lon": 0.0}]
+    bikes = [bike(str(n), free_state_start=at(4 * n), **place) for n, place in enumerate(fleet)]
+    return [
+        *bikes,
+        bike("5", lat=48.7502),
+        bike(None, lat=48.7501),
+        bike("flag unknown", is_reserved=None),
+        bike("time unknown", free_state_start=None),
+    ]
+
+
 def shuffled_columns(query, capsys):
     """The columns of each shuffle in a query's plan."""
     query.explain("formatted")
@@ -53,6 +66,20 @@ def either_join(request):
         request.getfixturevalue("without_broadcasts")
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch, capsys):
+    """A list that gets the columns of every shuffle on the way to a checkpoint."""
+    noted, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def noting_checkpoint(rows):
+        noted.extend(shuffled_columns(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting_checkpoint)
+    return noted
+
+
 def test_a_replay_shuffles_each_listing_once_as_a_bare_position(
     spark, tmp_path, without_broadcasts, monkeypatch, capsys
 ):
@@ -66,9 +93,9 @@ def test_a_replay_shuffles_each_listing_once_as_a_bare_position(
 
     monkeypatch.setattr(proximity, "join_lookup", noting_join)
     monkeypatch.setattr(proximity, "MAX_SITES_PER_CELL", 5)
-    shuffles = shuffled_columns(JOBS["search_replay"](spark, data.path), capsys)
+    moved = shuffled_columns(JOBS["search_replay"](spark, data.path), capsys)
     assert lookups[-1].count() == len(rows)
-    assert [columns for columns in shuffles if "site_lat" in columns] == [
+    assert [columns for columns in moved if "site_lat" in columns] == [
         {"parent", "_salt", "site_lat", "site_lon", "weight"}
     ]
 
@@ -97,3 +124,61 @@ def test_derived_columns_reach_the_result_of_a_lookup(spark, either_join):
     lookup, derived = spark.range(4).toDF("key"), {"square": F.col("key") ** 2}
     joined = skew.join_lookup(rows, lookup, ["key"], ["id"], "left", derived=derived)
     assert_same_rows(joined, rows_of(rows.join(lookup.withColumns(derived), "key", "left")))
+
+
+def test_answers_are_numbered_without_being_shuffled(spark, tmp_path, either_join, shuffles):
+    bikes = [bike(str(n), **place) for n, place in enumerate(places(40))]
+    log = [search(n, lat=str(place["lat"])) for n, place in enumerate(places(30, seed=2))]
+    data = DataFolder.create(tmp_path, bikes=bikes, bike_searches=log)
+    expected = data.query(sql.statement("answer_bike_searches")).to_pylist()
+    assert_same_rows(JOBS["answer_bike_searches"](spark, data.path), expected)
+    assert expected and shuffles
+    assert not any({"request_id", "bike_id"} <= columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("batch_size", [150, 50_000])
+def test_answers_cope_with_odd_rows(spark, tmp_path, monkeypatch, batch_size):
+    # One id stands for two different searches, whose bikes are numbered as one list.
+    log = [*odd_searches(), search(2, 70, lat="48.751"), *(search(n, 90) for n in range(10, 30))]
+    usable = DataFolder.create(tmp_path / "usable", bikes=odd_bikes(), bike_searches=log)
+    data = DataFolder.create(
+        tmp_path / "all",
+        bikes=[*odd_bikes(), bike("nowhere", lon=None)],
+        bike_searches=[*log, search(None)],
+    )
+    monkeypatch.setattr(proximity, "MAX_SITES_PER_CELL", 12)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_BATCH", batch_size)
+    expected = usable.query(sql.statement("answer_bike_searches")).to_pylist()
+    assert_same_rows(JOBS["answer_bike_searches"](spark, data.path), expected)
+
+
+@pytest.mark.parametrize("name", ["answer_bike_searches", "nearest_bikes", "search_replay"])
+@pytest.mark.parametrize("has_searches", [True, False])
+def test_searches_or_bikes_may_be_missing(spark, tmp_path, name, has_searches):
+    fleet = {"bikes": [bike("A")], "current_free_bikes": [listing(0, "A")]}
+    data = DataFolder.create(tmp_path, **{"bike_searches": [search(1)]} if has_searches else fleet)
+    assert_same_rows(JOBS[name](spark, data.path), data.query(sql.statement(name)).to_pylist())
+
+
+def test_batches_spread_a_hot_key_and_leave_out_a_huge_group(spark, either_join, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_BATCH", 1)
+    # Group 0 meets all 100 keys, and each of the 300 other groups meets key 0.
+    rows = spark.range(400).selectExpr(
+        "if(id < 100, 0, id) AS group", "if(id < 100, id, 0) AS key", "10 AS matches"
+    )
+    lookup = spark.range(1000).selectExpr("id AS item", "id % 100 AS key")
+    pairs = skew.join_in_batches(rows, lookup, "key", "group", "matches")
+    assert {row.group for row in pairs.where("NOT _is_batched").collect()} == {0}
+    tasks = pairs.where("_is_batched").groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 3000 / 4
+    place = F.row_number().over(Window.partitionBy("group").orderBy("item"))
+    expected = rows.join(lookup, "key").drop("matches").withColumn("list_position", place)
+    numbered = skew.with_position_in_group(pairs, "group", ["item"], in_batches=True)
+    assert_same_rows(numbered, rows_of(expected))
+
+
+def test_a_lookup_is_not_copied_for_groups_that_share_none_of_it(spark):
+    rows = spark.range(50).selectExpr("id AS group", "id AS key", "2 AS matches")
+    lookup = spark.range(100).selectExpr("id AS item", "id % 50 AS key")
+    pairs = skew.join_in_batches(rows, lookup, "key", "group", "matches")
+    assert [row["_is_batched"] for row in pairs.collect()] == [False] * 100
