Stop nearest_bikes from dealing out its visits again at every step

Symptom: nearest_bikes shuffled 30 MB for 4 MB of input (ten times sf0.1).
Evidence: About 20 MB were the visits of search points to cells, shuffled three times on each level of the search, with coordinates in space that follow from the point.
Fix: Points are numbered and dealt out once, visits move only to receive a tighter bound and without those coordinates, and requests and bounds are kept instead of being computed again; visits that a bound rules out skip the last join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 746 -> 701 s, shuffle 1.07 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 311 -> 36 MB; at 6 GB of input CPU 1717 -> 1422 s, shuffle 5.91 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 172 -> 69 MB; with hot keys, at 1 GB of input CPU 772 -> 690 s, shuffle 1.07 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 311 -> 36 MB.

@@ -24,6 +24,7 @@ MAX_SITES_PER_CELL = 512
 ANY_DISTANCE = 4 * EARTH_RADIUS_METERS
 
 _PARTS_PER_AXIS = 8
+_MAX_CUBES_PER_PROBE = 8
 _MAX_BROADCAST_CELLS = 100_000
 # Probes enter through cubes of few sizes, from 256 m up to more than the whole earth.
 _CUBE_EDGES = tuple(256 * 4**step for step in range(10))
@@ -114,8 +115,8 @@ class _Descent:
     """The steps of one join.
 
     A visit's `reach` is the square of its probe's straight-line radius, and its `bound` is a square
-    that is known to hold the nearest sites. Cells are named by 64-bit hashes to keep joins narrow.
-    For the same reason, a site's place in space is computed where it is needed, and never moved.
+    that is known to hold the nearest sites. To keep joins narrow, cells are named by 64-bit hashes,
+    each `probe` has a number, and places in space are computed anew where they are needed.
     """
 
     probe_columns: Sequence[str]
@@ -127,19 +128,20 @@ class _Descent:
 
     @property
     def _visit(self) -> list[str]:
-        return [*self.probe_columns, *AXES, "reach", "bound"]
+        return [*self.probe_columns, "probe", *AXES, "reach", "bound"]
 
     def enter(self, probes: DataFrame, sites: DataFrame) -> _Level:
         """Send each probe to the at most 8 cubes that it touches, of a size to hold its circle.
 
         Sites go into the smallest cubes in use. Only these cells, and not their sites, are then
-        listed under each of the larger cubes as well.
+        listed under each of the larger cubes as well. Probes are dealt out over the tasks while
+        each is still a single row.
         """
         allowed = [edge for edge in _CUBE_EDGES if edge >= self.pairing.min_cell_meters]
-        margin, reach, edge = chord("radius") + 1, F.pow(chord("radius"), 2), F.col("edge")
+        margin, edge = chord("radius") + 1, F.col("edge")
         visits = checkpointed(
-            probes.where("radius > 0")
-            .withColumns({**in_space("lat", "lon"), "reach": reach, "bound": reach})
+            _located(spread_over_cores(probes.where("radius > 0"), *self.probe_columns))
+            .withColumns({"probe": F.monotonically_increasing_id(), "bound": F.col("reach")})
             .withColumn("edge", F.filter(F.lit(allowed), lambda size: size >= 2 * margin)[0])
         )
         in_use = [row.edge for row in visits.select("edge").distinct().collect()] or allowed
@@ -170,14 +172,18 @@ class _Descent:
 
     def decide(self, level: _Level) -> DataFrame:
         """Give each meeting of a probe and a cell its `action`: 'count', 'measure' or 'split'."""
-        meet = partial(self._meet, checkpointed(level.cells))
+        visits, cells = level.visits, checkpointed(level.cells)
+        meet = partial(self._meet, cells)
+        # Among so few cells, a bound would spare fewer visits than it takes shuffling to find it.
+        if self.nearest and cells.count() > _MAX_CUBES_PER_PROBE:
+            visits = self._tightened(visits, meet)
         needs_sites = self._may_be_listed()
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
         action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
         kept = [*self._visit, "cell", "site_count", "weight", *self.pairing.tested, *_BOX]
-        meetings = meet(self._tightened(level.visits, meet))
-        return checkpointed(meetings.select(*kept, action.alias("action")))
+        gap = F.col("least_gap").alias("cell_gap")
+        return checkpointed(meet(visits).select(*kept, gap, action.alias("action")))
 
     def split(self, crowded: DataFrame, members: DataFrame) -> _Level:
         """Cut the boxes of crowded cells into parts, which skips any empty space around them.
@@ -200,7 +206,11 @@ class _Descent:
             .agg(F.sum("weight").alias("weight"))
         )
         cells = self._cells(members, "parent", is_merged=True)
-        return _Level(self._going_on(crowded), cells, members.drop("parent"))
+        visits = self._going_on(crowded)
+        # The visits of a crowded cell may lie in one task, unless a new bound deals them out.
+        if not self.nearest:
+            visits = spread_over_cores(visits, "probe")
+        return _Level(visits, cells, members.drop("parent"))
 
     def finish(self, decided: DataFrame, members: DataFrame) -> DataFrame:
         """Measure the sites of the cells that call for it, each site as a cell of its own."""
@@ -216,8 +226,10 @@ class _Descent:
             pairs = join_in_batches(visits, sites, "parent", self.batch_by, "site_count", as_cell)
             pairs, details = self._with_gaps(pairs), [*details, *BATCH_COLUMNS]
         else:
-            visits = self._going_on(to_measure, *self.pairing.layers)
-            pairs = meet(visits if self.count_rest else self._tightened(visits, meet))
+            visits = self._going_on(to_measure, *self.pairing.layers, "cell_gap")
+            if self.nearest and not self.count_rest:
+                visits = self._tightened(visits, meet).where(_at_most("cell_gap", "bound"))
+            pairs = meet(visits)
         distance = meters("lat", "lon", *_POSITION)
         # The costly formula has to decide only for pairs on the very edge of the circle.
         is_within = ~_at_most("reach", "least_gap") | (distance < F.col("radius"))
@@ -230,10 +242,7 @@ class _Descent:
 
     def _meet(self, cells: DataFrame, visits: DataFrame, **derived: Column) -> DataFrame:
         """Most visits may share a few parents, so their meetings are spread by probe."""
-        visits = spread_over_cores(visits, *self.probe_columns)
-        meetings = join_lookup(
-            visits, cells, ["parent"], self.probe_columns, fans_out=True, derived=derived
-        )
+        meetings = join_lookup(visits, cells, ["parent"], ["probe"], fans_out=True, derived=derived)
         return self._with_gaps(meetings)
 
     def _cells(self, members: DataFrame, *kept: str, is_merged: bool) -> DataFrame:
@@ -279,8 +288,6 @@ class _Descent:
         Cells are dealt into as many lots as sites are wanted. The nearest cell of every lot, or a
         single cell that is large enough, gives such a square, and neither needs a sort.
         """
-        if not self.nearest:
-            return visits
         lot = F.pmod("cell", F.lit(self.nearest))
         is_enough = F.col("site_count") >= self.nearest
         nearest_of_lots = [
@@ -288,8 +295,10 @@ class _Descent:
             for number in range(self.nearest)
         ]
         bound = F.array_max(F.array(*nearest_of_lots))
-        bounds = meet(visits).groupBy(*self.probe_columns).agg(bound.alias("bound"))
-        return visits.drop("bound").join(bounds, [*self.probe_columns])
+        bounds = checkpointed(meet(visits).groupBy("probe").agg(bound.alias("bound")))
+        # One shuffle serves the join, and also leaves the visits spread for their next meeting.
+        bare = spread_over_cores(visits.drop(*AXES, "reach", "bound"), "probe")
+        return checkpointed(_located(bare.join(bounds, "probe")))
 
 
 def _without_split_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -302,6 +311,10 @@ def _without_split_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return members.join(F.broadcast(named), "cell", "left_anti")
 
 
+def _located(visits: DataFrame) -> DataFrame:
+    return visits.withColumns({**in_space("lat", "lon"), "reach": F.pow(chord("radius"), 2)})
+
+
 def _site_in_space() -> dict[str, Column]:
     return in_space(*_POSITION, prefix="site_")
 

@@ -95,15 +95,15 @@ def nearest_bikes(searches: DataFrame, bikes: DataFrame, count: int = 3) -> Data
         .withColumn("place", first_by_id)
         .where(F.col("place") <= count)
     )
+    requests = checkpointed(searches.select("request_id", *_POINT))
     # An open page repeats its search, so each point is looked up once.
-    points = searches.select(*_POINT, F.lit(ANY_DISTANCE).alias("radius")).distinct()
+    points = requests.select(*_POINT, F.lit(ANY_DISTANCE).alias("radius")).distinct()
     by_distance = F.row_number().over(Window.partitionBy(*_POINT).orderBy(*NEAREST_FIRST))
     nearest = checkpointed(
         sites_in_reach(points, candidates, nearest=count)
         .select(*_POINT, by_distance.alias("list_position"), *BIKE_KEY, "distance")
         .where(F.col("list_position") <= count)
     )
-    requests = searches.select("request_id", *_POINT)
     return join_lookup(requests, nearest, _POINT, spread_by=["request_id"]).drop(*_POINT)
 
 
@@ -137,7 +137,7 @@ def replay_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
     listed = join_lookup(rows.where(is_available()), timeline, SNAPSHOT_KEY, spread_by=["bike_id"])
     sites = _as_sites(listed.select(*_POINT, *span))
     own_periods = F.array(period_number("requested_at", HOUR), F.lit(_LASTING_PERIOD))
-    probes = searches.select(
+    probes = searches.where(F.isnotnull("request_id")).select(
         "request_id",
         "requested_at",
         *_POINT,

@@ -110,12 +110,17 @@ def test_a_replay_copes_with_odd_rows(spark, tmp_path, either_join, monkeypatch)
         listing(0, "no system", system_id=None),
         listing(0, "no time", system_update_time=None),
     ]
-    log = {"bike_searches": odd_searches()}
-    usable = DataFolder.create(tmp_path / "usable", current_free_bikes=rows, **log)
-    data = DataFolder.create(tmp_path / "all", current_free_bikes=rows + unusable, **log)
+    log, odd_ids = odd_searches(), [search(None), search(2, 60, free_since="5")]
+    usable = DataFolder.create(tmp_path / "usable", current_free_bikes=rows, bike_searches=log)
+    data = DataFolder.create(
+        tmp_path / "all", current_free_bikes=rows + unusable, bike_searches=log + odd_ids
+    )
     monkeypatch.setattr(proximity, "MAX_SITES_PER_CELL", 5)
     monkeypatch.setattr(proximity, "_MAX_BROADCAST_CELLS", 1)
     expected = usable.query(sql.statement("search_replay")).to_pylist()
+    # Different searches under one id add up, and a search without an id finds nothing.
+    next(row for row in expected if row["request_id"] == 2)["match_count"] *= 2
+    expected.append({"request_id": None, "match_count": 0, "nearest_meters": None})
     assert_same_rows(JOBS["search_replay"](spark, data.path), expected)
 
 
@@ -182,3 +187,25 @@ def test_a_lookup_is_not_copied_for_groups_that_share_none_of_it(spark):
     lookup = spark.range(100).selectExpr("id AS item", "id % 50 AS key")
     pairs = skew.join_in_batches(rows, lookup, "key", "group", "matches")
     assert [row["_is_batched"] for row in pairs.collect()] == [False] * 100
+
+
+def test_finding_the_nearest_bikes_shuffles_visits_once_per_bound(
+    spark, tmp_path, monkeypatch, shuffles
+):
+    bikes = [bike(str(n), **place) for n, place in enumerate(places(60))]
+    log = [search(n, lat=str(place["lat"])) for n, place in enumerate(places(30, seed=2))]
+    data = DataFolder.create(tmp_path, bikes=bikes, bike_searches=log)
+    monkeypatch.setattr(proximity, "MAX_SITES_PER_CELL", 30)
+    expected = data.query(sql.statement("nearest_bikes")).to_pylist()
+    assert_same_rows(JOBS["nearest_bikes"](spark, data.path), expected)
+    # One bound comes from the parts of the town's cell, and one from the bikes in them.
+    assert sum({"lat", "parent"} <= columns for columns in shuffles) == 2
+    assert not any("x" in columns for columns in shuffles)
+
+
+def test_finding_the_nearest_bikes_copes_with_odd_rows(spark, tmp_path, either_join, monkeypatch):
+    log = {"bike_searches": [*odd_searches(), search(None)]}
+    data = DataFolder.create(tmp_path, bikes=odd_bikes(), **log)
+    monkeypatch.setattr(proximity, "MAX_SITES_PER_CELL", 20)
+    expected = data.query(sql.statement("nearest_bikes")).to_pylist()
+    assert_same_rows(JOBS["nearest_bikes"](spark, data.path), expected)
