Keep an unused count out of the cells that search_replay broadcasts

Symptom: Since answers are numbered in batches, search_replay broadcast wider cell summaries than it needs.
Evidence: Every spatial join kept each cell's number of sites, which only the batched join reads; the wider form was not measured side by side.
Fix: The count is kept only for batched joins. The notes now list the shuffle figures and limits of the three search jobs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 862 s, shuffle 3.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 338 -> 153 MB; at 6 GB of input CPU 3053 -> 2682 s, shuffle 22.28 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 369 -> 236 MB; with hot keys, at 1 GB of input CPU 862 -> 878 s, shuffle 3.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 338 -> 153 MB.

@@ -181,7 +181,9 @@ class _Descent:
         if self.count_rest:
             needs_sites = needs_sites | _at_most("reach", "greatest_gap")
         action = first_label({"count": ~needs_sites, "split": F.col("is_crowded")}, "measure")
-        kept = [*self._visit, "cell", "site_count", "weight", *self.pairing.tested, *_BOX]
+        kept = [*self._visit, "cell", "weight", *self.pairing.tested, *_BOX]
+        if self.batch_by:
+            kept.append("site_count")
         gap = F.col("least_gap").alias("cell_gap")
         return checkpointed(meet(visits).select(*kept, gap, action.alias("action")))
 
